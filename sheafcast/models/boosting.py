@@ -1,0 +1,255 @@
+"""Gradient-boosted trees with early stopping, in a few Spark jobs per hundred trees.
+
+MLlib's booster runs a job for every level of every tree, which is thousands of passes over the data
+for a small learning rate, and it has neither patience nor leaf penalties. Here the rows are hashed
+into shards, and boosting advances in blocks of two jobs:
+
+1. *Propose.* A few shards, taking turns, grow candidate trees on their own residuals.
+2. *Measure.* All training rows are aggregated into the residual sum of each candidate leaf and the
+   number of rows that any two leaves share.
+
+For squared loss those totals are all that further boosting steps depend on. Each step takes the
+candidate that gains most over all training rows and gives it exactly the leaf values that a pass
+over all rows would. The totals' size depends on the candidates, not on the data, and tasks keep no
+state between jobs, so a lost executor costs only the rereading of its shards.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sheafcast.models.tree_growing import BinnedInputs, grow_tree, leaf_gain
+from sheafcast.models.trees import Tree, merge_equal_splits, sum_of_trees
+
+SHARD_ROWS = 131_072
+PROPOSING_SHARDS = 8
+# The candidates of one block have about this many leaves in all.
+CANDIDATE_LEAVES = 384
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """Boosting stops after ``patience`` trees without a lower validation error, or at ``max_trees``."""
+
+    depth: int = 3
+    rate: float = 0.01
+    max_trees: int = 1000
+    patience: int = 50
+    split_penalty: float = 5.0
+    leaf_penalty: float = 5.0
+    row_share: float = 1.0
+    input_share: float = 1.0
+    seed: int = 42
+
+    @property
+    def trees_per_block(self) -> int:
+        """As many as it takes to use up what one set of candidates can explain."""
+        return math.ceil(1 / self.rate)
+
+    @property
+    def candidates_per_shard(self) -> int:
+        """At least two, so that some candidates address what the first ones leave over."""
+        return max(2, CANDIDATE_LEAVES // (PROPOSING_SHARDS * 2**self.depth))
+
+
+class Boosted(NamedTuple):
+    """The trees up to the best one, and each watched split's mean absolute error after every tree tried."""
+
+    trees: list[Tree]
+    errors: dict[str, np.ndarray]
+
+
+class _Shard(NamedTuple):
+    split: str
+    number: int
+    inputs: np.ndarray
+    residuals: np.ndarray
+
+
+def shard_count(n_rows: int) -> int:
+    """How many shards to hash rows into. It ignores the cluster, so that a seed gives one result."""
+    return max(PROPOSING_SHARDS, math.ceil(n_rows / SHARD_ROWS))
+
+
+def boost(
+    rows: DataFrame,
+    inputs: Sequence[str],
+    sizes: dict[str, int],
+    settings: BoostingSettings,
+    watch: Sequence[str] = ("val",),
+) -> Boosted:
+    """Fit trees whose sum predicts ``residual`` from ``inputs`` on the rows whose ``split`` is 'train'.
+
+    ``row_hash`` must be a hash of each row's key, and ``sizes`` the row count of each split. Rows
+    of 'val' decide only when to stop; without any, all ``max_trees`` trees are kept.
+    """
+    watched = [split for split in dict.fromkeys(["val", *watch]) if sizes.get(split)]
+    shards = _pack(rows, inputs, {split: sizes[split] for split in ("train", *watched)}).persist()
+    try:
+        trees: list[Tree] = []
+        errors = {split: np.empty(0) for split in watched}
+        n_measured = 0
+        for block in range(math.ceil(settings.max_trees / settings.trees_per_block) + 1):
+            n_wanted = min(settings.trees_per_block, settings.max_trees - len(trees))
+            candidates = _propose(shards, trees, block, sizes["train"], settings) if n_wanted else []
+            # The errors of the previous block's trees ride along with this block's totals.
+            totals = _measure(shards, trees[:n_measured], trees[n_measured:], watched, candidates)
+            for split in watched:
+                errors[split] = np.append(errors[split], totals(split, len(trees) - n_measured) / sizes[split])
+            n_measured = len(trees)
+            n_tried = _stopping_point(errors.get("val", ()), settings.patience)
+            if n_tried or not n_wanted:
+                break
+            trees += _boost_on_totals(candidates, totals, n_wanted, settings)
+    finally:
+        shards.unpersist()
+    errors = {split: curve[:n_tried] for split, curve in errors.items()}
+    return Boosted(trees[: errors["val"].argmin() + 1] if "val" in errors else trees, errors)
+
+
+def _stopping_point(errors: Sequence[float], patience: int) -> int | None:
+    """The number of trees after which patience ran out, if it did."""
+    best = 0
+    for position, error in enumerate(errors):
+        if error < errors[best]:
+            best = position
+        elif position - best >= patience:
+            return position + 1
+    return None
+
+
+def _pack(rows: DataFrame, inputs: Sequence[str], sizes: dict[str, int]) -> DataFrame:
+    """One row per shard, holding its rows as NumPy buffers in a reproducible order."""
+
+    def pack(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("row_hash")
+        matrix = np.stack([shard[name].to_numpy() for name in inputs])
+        buffers = {"inputs": [matrix.tobytes()], "residuals": [shard["residual"].to_numpy().tobytes()]}
+        return pa.table({"split": shard["split"][:1], "shard": shard["shard"][:1], **buffers})
+
+    counts = {split: shard_count(size) for split, size in sizes.items()}
+    count_of_split = F.create_map(*[F.lit(item) for pair in counts.items() for item in pair])[F.col("split")]
+    sharded = rows.where(F.col("split").isin(*counts)).select(
+        "split",
+        F.pmod("row_hash", count_of_split).cast("int").alias("shard"),
+        "row_hash",
+        "residual",
+        *[F.col(name).cast("float") for name in inputs],
+    )
+    # A task gets the shards of one number. Hashing the numbers instead would leave some tasks empty.
+    by_shard = sharded.repartitionById(max(counts.values()), "shard").groupBy("shard", "split")
+    return by_shard.applyInArrow(pack, "split string, shard int, inputs binary, residuals binary")
+
+
+def _map_shards(shards: DataFrame, trees: list[Tree], work: Callable[[_Shard], Iterator[dict]], schema: str) -> DataFrame:
+    """Run ``work`` on every shard, with the residuals that ``trees`` leave; it yields batches of columns."""
+    merged = merge_equal_splits(trees)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for split, number, inputs, residuals in zip(*batch.columns):
+                start = np.frombuffer(residuals.as_buffer())
+                matrix = np.frombuffer(inputs.as_buffer(), np.float32).reshape(-1, len(start))
+                shard = _Shard(split.as_py(), number.as_py(), matrix, start - sum_of_trees(merged, matrix))
+                yield from map(pa.record_batch, work(shard))
+
+    return shards.mapInArrow(run, schema)
+
+
+def _propose(shards: DataFrame, trees: list[Tree], block: int, n_train: int, settings: BoostingSettings) -> list[Tree]:
+    turn = F.pmod(F.col("shard") - block * PROPOSING_SHARDS, F.lit(shard_count(n_train)))
+    proposing = shards.where((F.col("split") == "train") & (turn < PROPOSING_SHARDS))
+    schema = """shard bigint, rank bigint, input_pos array<bigint>, threshold array<double>,
+                low_child array<bigint>, high_child array<bigint>, leaf_value array<double>"""
+    grown = _map_shards(proposing, trees, partial(_grow_candidates, block=block, settings=settings), schema)
+    in_order = grown.toArrow().sort_by([("rank", "ascending"), ("shard", "ascending")])
+    return [Tree(*(np.array(row[name]) for name in Tree._fields)) for row in in_order.to_pylist()]
+
+
+def _grow_candidates(shard: _Shard, block: int, settings: BoostingSettings) -> Iterator[dict]:
+    """Boost the shard alone through the block, in a few large steps."""
+    random = np.random.default_rng([settings.seed, block, shard.number])
+    binned, residuals = BinnedInputs.of(shard.inputs), shard.residuals
+    step = 1 - (1 - settings.rate) ** (settings.trees_per_block / settings.candidates_per_shard)
+    for rank in range(settings.candidates_per_shard):
+        inputs, rows = (
+            np.sort(random.permutation(size)[: max(1, int(share * size))])
+            for share, size in zip((settings.input_share, settings.row_share), shard.inputs.shape)
+        )
+        tree = grow_tree(binned, residuals, rows, inputs, settings.depth, settings.split_penalty, settings.leaf_penalty)
+        residuals = residuals - step * tree.predict(shard.inputs)
+        yield {"shard": [shard.number], "rank": [rank]} | {name: [column] for name, column in tree._asdict().items()}
+
+
+def _measure(
+    shards: DataFrame, measured: list[Tree], recent: list[Tree], watched: Sequence[str], candidates: list[Tree]
+) -> Callable[[str, int], np.ndarray]:
+    """Add up :func:`_shard_totals` over all shards; the result looks a vector up by name and length."""
+
+    def non_zero_totals(shard: _Shard) -> Iterator[dict]:
+        for name, vector in _shard_totals(shard, recent, shard.split in watched, candidates):
+            cells = np.flatnonzero(vector)
+            # Doubles add 32-bit floats of similar size exactly, so the order of the tasks cannot change a tree.
+            yield {"name": pa.repeat(name, len(cells)), "cell": cells, "value": vector[cells].astype(np.float32)}
+
+    partial_totals = _map_shards(shards, measured, non_zero_totals, "name string, cell bigint, value float")
+    totals = partial_totals.groupBy("name", "cell").agg(F.sum("value").alias("value")).toArrow()
+
+    def vector(name: str, length: int) -> np.ndarray:
+        entries = totals.filter(pc.field("name") == name)
+        return np.bincount(entries["cell"].to_numpy(), entries["value"].to_numpy(), length).astype(float)
+
+    return vector
+
+
+def _shard_totals(
+    shard: _Shard, recent: list[Tree], is_watched: bool, candidates: list[Tree]
+) -> Iterator[tuple[str, np.ndarray]]:
+    """A shard's absolute error after each recent tree, and its part of the candidates' totals."""
+    residuals = shard.residuals
+    if is_watched:
+        errors = []
+        for tree in recent:
+            residuals = residuals - tree.predict(shard.inputs)
+            errors.append(np.abs(residuals).sum())
+        yield shard.split, np.array(errors)
+    else:
+        residuals = residuals - sum_of_trees(merge_equal_splits(recent), shard.inputs)
+    if shard.split != "train" or not candidates:
+        return
+    width = max(len(tree.leaves()) for tree in candidates)
+    routes = [tree.route(shard.inputs) for tree in candidates]
+    yield "residual_sums", np.concatenate([np.bincount(route, residuals, width) for route in routes])
+    shared = np.zeros((len(routes), len(routes), width * width), np.int32)
+    for first, route in enumerate(routes):
+        row_start = route.astype(np.intp) * width
+        for second in range(first, len(routes)):
+            shared[first, second] = np.bincount(row_start + routes[second], minlength=width * width)
+    yield "shared_rows", shared.ravel()
+
+
+def _boost_on_totals(
+    candidates: list[Tree], totals: Callable[[str, int], np.ndarray], n_trees: int, settings: BoostingSettings
+) -> list[Tree]:
+    """Take boosting steps over all training rows from their totals alone."""
+    count, width = len(candidates), max(len(tree.leaves()) for tree in candidates)
+    sums = totals("residual_sums", count * width).reshape(count, width)
+    shared = totals("shared_rows", (count * width) ** 2).reshape(count, count, width, width)
+    first, second = np.triu_indices(count, 1)
+    shared[second, first] = shared[first, second].transpose(0, 2, 1)
+    leaf_rows = np.einsum("ttll->tl", shared)
+    trees = []
+    for _ in range(n_trees):
+        best = leaf_gain(sums, leaf_rows, settings.leaf_penalty).sum(axis=1).argmax()
+        values = settings.rate * sums[best] / np.maximum(leaf_rows[best] + settings.leaf_penalty, 1)
+        sums -= shared[:, best] @ values
+        trees.append(candidates[best].with_leaf_values(values[: len(candidates[best].leaves())]))
+    return trees

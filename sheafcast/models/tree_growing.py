@@ -1,0 +1,89 @@
+"""Growing one regression tree on the rows that a task holds, by histograms of the residuals."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from sheafcast.models.trees import Tree
+
+BINS = 256
+
+
+class BinnedInputs(NamedTuple):
+    """Each value's quantile bin as a (row, input) array, and the least value of each input's bins."""
+
+    bins: np.ndarray
+    lower_edges: list[np.ndarray]
+
+    @classmethod
+    def of(cls, inputs: np.ndarray) -> "BinnedInputs":
+        """Bin an (input, row) array of 32-bit floats."""
+        ranks = np.arange(BINS) * inputs.shape[1] // BINS
+        edges = [np.unique(np.sort(values)[ranks]) for values in inputs]
+        bins = [np.searchsorted(lower, values, side="right") - 1 for lower, values in zip(edges, inputs)]
+        return cls(np.column_stack(bins), edges)
+
+    def threshold(self, input_pos: int, first_high_bin: int) -> float:
+        """The least double that rounds to the bin's edge, so that both precisions take the same branch."""
+        edge = self.lower_edges[input_pos][first_high_bin]
+        halfway = (float(edge) + float(np.nextafter(edge, np.float32(-np.inf)))) / 2
+        return float(np.nextafter(halfway, np.inf))
+
+
+def grow_tree(
+    binned: BinnedInputs,
+    residuals: np.ndarray,
+    rows: np.ndarray,
+    inputs: np.ndarray,
+    depth: int,
+    split_penalty: float,
+    leaf_penalty: float,
+) -> Tree:
+    """The greedy squared-error tree over the given rows and inputs.
+
+    A leaf holds its residual sum divided by its row count plus ``leaf_penalty``, and a split must
+    gain more than ``split_penalty``.
+    """
+    cells = binned.bins[:, inputs] + np.arange(len(inputs)) * BINS
+    nodes: list[dict] = []
+
+    def histogram(members: np.ndarray) -> np.ndarray:
+        flat, size = cells[members].ravel(), len(inputs) * BINS
+        sums = np.bincount(flat, np.repeat(residuals[members], len(inputs)), size)
+        return np.stack([sums, np.bincount(flat, minlength=size)]).reshape(2, len(inputs), BINS)
+
+    def add_node(members: np.ndarray, totals: np.ndarray | None, levels_left: int) -> int:
+        number = len(nodes)
+        nodes.append({"leaf_value": residuals[members].sum() / (len(members) + leaf_penalty)})
+        if levels_left == 0:
+            return number
+        low = totals.cumsum(axis=2)
+        high = low[:, :, -1:] - low
+        gain = leaf_gain(*low, leaf_penalty) + leaf_gain(*high, leaf_penalty) - leaf_gain(*low[:, 0, -1], leaf_penalty)
+        gain[(low[1] == 0) | (high[1] == 0)] = -np.inf
+        column, last_low_bin = divmod(int(gain.argmax()), BINS)
+        if not gain[column, last_low_bin] > split_penalty:
+            return number
+        goes_low = binned.bins[members, inputs[column]] <= last_low_bin
+        sides = [members[goes_low], members[~goes_low]]
+        side_totals = [None, None]
+        if levels_left > 1:
+            # Only the smaller side is counted; the larger one is what remains.
+            smaller = int(len(sides[1]) < len(sides[0]))
+            side_totals[smaller] = histogram(sides[smaller])
+            side_totals[1 - smaller] = totals - side_totals[smaller]
+        nodes[number] = {
+            "input_pos": inputs[column],
+            "threshold": binned.threshold(inputs[column], last_low_bin + 1),
+            "low_child": add_node(sides[0], side_totals[0], levels_left - 1),
+            "high_child": add_node(sides[1], side_totals[1], levels_left - 1),
+        }
+        return number
+
+    add_node(rows, histogram(rows), depth)
+    return Tree.from_nodes(nodes)
+
+
+def leaf_gain(residual_sum: np.ndarray, n_rows: np.ndarray, leaf_penalty: float) -> np.ndarray:
+    """How much the best value for a leaf lowers the penalised squared error; 0 for an empty leaf."""
+    return residual_sum**2 / np.maximum(n_rows + leaf_penalty, 1)
