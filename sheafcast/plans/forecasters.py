@@ -22,45 +22,51 @@ from sheafcast.operators.champions import SERIES_MODEL, one_per_series_key, pick
 from sheafcast.operators.panel import monthly_history
 from sheafcast.operators.series import HOLDOUT_MONTHS, regular_series, series_profile
 from sheafcast.runtime import checkpoint, together
-from sheafcast.sources.schemas import schema_of
-from sheafcast.sources.store import OutputFolder
+from sheafcast.sources.store import OutputFolder, Table
 from sheafcast.sources.tables import read_table
 
 _HOLDOUT_ERRORS = ["mae", "rmse", "mape", "mase"]
+_SAVED_COLUMNS = [
+    "model_name", "trained_through", "intercept", "slope", "harmonics", "ar", "past_values", "ma", "past_errors",
+]
 
 
-def train_series_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, only_backlog: bool = False
-) -> DataFrame:
+def train_series_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit three forecasters to every eligible series, keep the best on its last year, and store it.
 
     Winners replace their series' entry in ``series_models``. ``series_performance.csv`` lists their
-    errors and ``series_wins`` counts them per method. With ``only_backlog``, series whose stored
-    model is current are left alone.
+    errors and ``series_wins`` counts them per method.
     """
     out = OutputFolder(spark, output_dir)
-    store = out.table("series_models", ["series_key"])
     feed = read_table(spark, data_dir, "monthly_harvest")
-    due = series_profile(feed).where("eligible")
-    if only_backlog and store.exists():
-        current = _backlog(due, store.read()).where("status = 'current'")
-        due = due.withColumn("series_key", series_key()).join(current, "series_key", "left_anti")
-    series = regular_series(monthly_history(feed)).join(due, SERIES, "left_semi")
-    saved_columns = schema_of("series_models").names
-    fits = _judged_fits(series, HOLDOUT_MONTHS)
-    winners = checkpoint(
-        pick_best(fits.select(*SERIES, *saved_columns[1:], "n_train", "forecasts", *_HOLDOUT_ERRORS), SERIES_MODELS)
-    )
-    models = one_per_series_key(winners.withColumnRenamed("best_model", "model_name"), saved_columns)
+    winners = _winners(feed, series_profile(feed).where("eligible"))
     together(
         spark,
-        lambda: store.upsert(models),
+        lambda: _store(winners, out.table("series_models", ["series_key"])),
         lambda: out.file("series_performance.csv").replace(winners.select(*SERIES, "best_model", *_HOLDOUT_ERRORS)),
         lambda: out.table("series_wins").replace(winners.groupBy("best_model").agg(F.count("*").alias("n_series"))),
     )
     return winners.select(*SERIES, "n_train", "trained_through", "best_model", "forecasts", *_HOLDOUT_ERRORS)
 
 
+def refresh_series_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Work off the backlog: train only the series whose saved model is missing or stale.
+
+    The output folder's ``series_models`` starts as a copy of the data folder's. Returns the series
+    that were trained, so a second run returns none.
+    """
+    store = OutputFolder(spark, output_dir).table("series_models", ["series_key"])
+    if not store.exists():
+        store.replace(read_table(spark, data_dir, "series_models"))
+    feed = read_table(spark, data_dir, "monthly_harvest")
+    eligible = series_profile(feed).where("eligible").withColumn("series_key", series_key())
+    backlog = _backlog(eligible, store.read()).where("status IN ('missing', 'stale')")
+    due = checkpoint(eligible.join(backlog, "series_key").selectExpr(*SERIES, "status AS reason"))
+    winners = _winners(feed, due)
+    _store(winners, store)
+    return winners.join(due, SERIES).select(*SERIES, "reason", "trained_through", "best_model", *_HOLDOUT_ERRORS)
+
+
 def compare_series_methods(
     spark: SparkSession,
     data_dir: str,
@@ -110,23 +116,20 @@ def fit_fixed_sarima(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_test_month(fitted).selectExpr(*SERIES_MONTH, "production", "ma[0] AS ma", "forecast")
 
 
-def actual_vs_fitted_series(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seasonal: bool = False
-) -> DataFrame:
-    """Write ``series_timelines``: production beside one-step fits before the test period and forecasts in it.
+def actual_vs_fitted_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``arima_timelines``: production beside the fits and forecasts of order (5,1,0).
 
-    The order is (5,1,0), or (1,1,1)(1,1,1,12) if ``seasonal``. The first months, which the model
-    needs to get started, have no fit.
+    Months before the test period get one-step fits, except for the first six; later ones get forecasts.
     """
-    name = SARIMA if seasonal else ARIMA
-    months = by_month(fit_each(cut_at(_series(spark, data_dir)), {name: REPORT_METHODS[name]}))
-    timelines = months.selectExpr(
-        *SERIES_MONTH,
-        "production",
-        "if(is_train, 'fitted', 'forecast') AS kind",
-        "if(position < orders.order_p + orders.order_d + 12 * orders.season_d, NULL, predicted) AS predicted",
-    )
-    return OutputFolder(spark, output_dir).publish("series_timelines", timelines)
+    return OutputFolder(spark, output_dir).publish("arima_timelines", _timelines(spark, data_dir, ARIMA))
+
+
+def actual_vs_fitted_seasonal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``sarima_timelines``: production beside the fits and forecasts of order (1,1,1)(1,1,1,12).
+
+    Months before the test period get one-step fits, except for the first fourteen; later ones get forecasts.
+    """
+    return OutputFolder(spark, output_dir).publish("sarima_timelines", _timelines(spark, data_dir, SARIMA))
 
 
 def series_model_backlog(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
@@ -143,6 +146,26 @@ def _holdout_months(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return by_test_month(fit_each(cut_off_last(_series(spark, data_dir)), {name: AUTOMATIC_METHODS[name]}))
 
 
+def _timelines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return by_month(fit_each(cut_at(_series(spark, data_dir)), {name: REPORT_METHODS[name]})).selectExpr(
+        *SERIES_MONTH,
+        "production",
+        "if(is_train, 'fitted', 'forecast') AS kind",
+        "if(position < orders.order_p + orders.order_d + 12 * orders.season_d, NULL, predicted) AS predicted",
+    )
+
+
+def _winners(feed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The best fit of each wanted series."""
+    fits = _judged_fits(regular_series(monthly_history(feed)).join(wanted, SERIES, "left_semi"), HOLDOUT_MONTHS)
+    kept = fits.where(F.isnotnull("intercept")).select(*SERIES, *_SAVED_COLUMNS, "n_train", "forecasts", *_HOLDOUT_ERRORS)
+    return checkpoint(pick_best(kept, SERIES_MODELS))
+
+
+def _store(winners: DataFrame, store: Table) -> None:
+    store.upsert(one_per_series_key(winners.withColumnRenamed("best_model", "model_name"), _SAVED_COLUMNS))
+
+
 def _judged_fits(series: DataFrame, holdout: int) -> DataFrame:
     fits = fit_each(cut_off_last(series, holdout), AUTOMATIC_METHODS)
     judged = fits.select("*", *Errors.over_arrays().columns("mae", "rmse", mape="mape_epsilon"))
