@@ -1,6 +1,7 @@
 """Calendar months: names, first days, distances, cyclic encoding and chronological splits."""
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -25,12 +26,12 @@ MONTH_COSINES = [round(math.cos(2 * math.pi * month / 12), 15) + 0.0 for month i
 
 def month_number(name: Column) -> Column:
     """1 to 12 for an exact English month name, else null."""
-    return F.nullif(F.array_position(F.lit(MONTH_NAMES), name), F.lit(0)).cast("int")
+    return F.try_element_at(F.map_from_arrays(_table(MONTH_NAMES, "string"), _table(range(1, 13), "int")), name)
 
 
 def month_name(number: Column) -> Column:
     """The English name of month 1 to 12, else null."""
-    return F.get(F.lit(MONTH_NAMES), number - 1)
+    return F.get(_table(MONTH_NAMES, "string"), number - 1)
 
 
 def is_plausible_year(year: Column) -> Column:
@@ -64,11 +65,16 @@ def calendar_inputs(month: Column | str) -> dict[str, Column]:
     number = F.month(month)
     return {
         "yr": F.year(month),
-        "month_sin": F.element_at(F.lit(MONTH_SINES), number),
-        "month_cos": F.element_at(F.lit(MONTH_COSINES), number),
+        "month_sin": F.element_at(_table(MONTH_SINES, "double"), number),
+        "month_cos": F.element_at(_table(MONTH_COSINES, "double"), number),
     }
 
 
+def _table(values: Iterable, item_type: str) -> Column:
+    """An array literal, built in one call to the JVM rather than one per item."""
+    return F.expr(f"CAST(array{tuple(map(str, values))} AS array<{item_type}>)")
+
+
 @dataclass(frozen=True)
 class Splits:
     """Two dates that cut time into training, validation and test months."""

@@ -22,7 +22,8 @@ def finite_or_null(name: str) -> Column:
 def parse_decimal(text: Column) -> Column:
     """The finite decimal that ``text`` spells out in full, else null."""
     number = F.when(text.rlike(DECIMAL_PATTERN), text).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    # The remainder turns an overflow into NaN. A comparison would run the pattern a second time.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_padded_decimal(text: Column) -> Column:
@@ -38,7 +39,7 @@ def parse_truncated_int(text: Column) -> Column:
 def parse_whole_int(text: Column) -> Column:
     """A padded decimal without a fraction, such as 7 for "7.0"; else null."""
     number = parse_padded_decimal(text)
-    return F.when(number == F.rint(number), number.try_cast("int"))
+    return F.when(number % 1 == 0, number.try_cast("int"))
 
 
 def parse_grid_figure(text: Column) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafcast.models.tree_growing import BinnedInputs, grow_tree, leaf_gain
-from sheafcast.models.trees import Tree, merge_equal_splits, sum_of_trees
+from sheafcast.models.trees import Ensemble, Tree
 
 SHARD_ROWS = 131_072
 PROPOSING_SHARDS = 8
@@ -151,14 +151,14 @@ def _pack(rows: DataFrame, inputs: Sequence[str], sizes: dict[str, int]) -> Data
 
 def _map_shards(shards: DataFrame, trees: list[Tree], work: Callable[[_Shard], Iterator[dict]], schema: str) -> DataFrame:
     """Run ``work`` on every shard, with the residuals that ``trees`` leave; it yields batches of columns."""
-    merged = merge_equal_splits(trees)
+    so_far = Ensemble(trees)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for split, number, inputs, residuals in zip(*batch.columns):
                 start = np.frombuffer(residuals.as_buffer())
                 matrix = np.frombuffer(inputs.as_buffer(), np.float32).reshape(-1, len(start))
-                shard = _Shard(split.as_py(), number.as_py(), matrix, start - sum_of_trees(merged, matrix))
+                shard = _Shard(split.as_py(), number.as_py(), matrix, start - so_far.predict(matrix))
                 yield from map(pa.record_batch, work(shard))
 
     return shards.mapInArrow(run, schema)
@@ -222,7 +222,7 @@ def _shard_totals(
             errors.append(np.abs(residuals).sum())
         yield shard.split, np.array(errors)
     else:
-        residuals = residuals - sum_of_trees(merge_equal_splits(recent), shard.inputs)
+        residuals = residuals - Ensemble(recent).predict(shard.inputs)
     if shard.split != "train" or not candidates:
         return
     width = max(len(tree.leaves()) for tree in candidates)

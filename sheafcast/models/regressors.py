@@ -4,7 +4,7 @@ Linear, forest and boosted models share one form and one table, which also holds
 their ordered inputs. So models trained here and models trained elsewhere are scored by the same code.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sheafcast.functions.labels import GLOBAL_MODELS
-from sheafcast.models.trees import Tree, merge_equal_splits, sum_of_trees
+from sheafcast.models.trees import Ensemble, Tree
 from sheafcast.sources.schemas import schema_of
 
+# Gives the predictions for a batch of unscaled inputs, which it takes by name.
+Predictor = Callable[[Mapping[str, np.ndarray]], np.ndarray]
+
 
 class Input(NamedTuple):
     """A model input: its column, how it is standardised, and its linear weight."""
@@ -37,15 +40,16 @@ class Regressor:
     inputs: Sequence[Input]
     trees: Sequence[Tree] = ()
 
-    def predict(self, columns: Mapping[str, np.ndarray]) -> np.ndarray:
-        """Predictions for a batch of unscaled inputs, given by name."""
-        scaled = np.stack([(columns[one.feature] - one.center) / one.spread for one in self.inputs])
-        linear = sum(one.weight * values for one, values in zip(self.inputs, scaled) if one.weight)
-        return self.intercept + linear + sum_of_trees(self.trees, scaled)
+    def predictor(self) -> Predictor:
+        """The model as a compact function, for sending to tasks."""
+        intercept, inputs, trees = self.intercept, self.inputs, Ensemble(self.trees)
+
+        def predict(columns: Mapping[str, np.ndarray]) -> np.ndarray:
+            scaled = np.stack([(columns[one.feature] - one.center) / one.spread for one in inputs])
+            linear = sum(one.weight * values for one, values in zip(inputs, scaled) if one.weight)
+            return intercept + linear + trees.predict(scaled)
 
-    def compact(self) -> "Regressor":
-        """The same model with as few trees as possible, for sending to tasks."""
-        return replace(self, trees=merge_equal_splits(self.trees))
+        return predict
 
 
 def regressor_table(spark: SparkSession, models: Iterable[Regressor]) -> DataFrame:
@@ -98,13 +102,13 @@ def prediction(model: Regressor, only_where: Column | None = None) -> Column:
         ]
         return F.when(wanted, F.expr(" + ".join([f"{model.intercept}D", *terms])))
 
-    model, names = model.compact(), [one.feature for one in model.inputs]
+    predict, names = model.predictor(), [one.feature for one in model.inputs]
 
     @F.arrow_udf("double")
     def apply_trees(is_wanted: pa.Array, *inputs: pa.Array) -> pa.Array:
         rows = is_wanted.to_numpy(zero_copy_only=False)
         predicted = np.zeros(len(rows))
-        predicted[rows] = model.predict({name: one.fill_null(0).to_numpy()[rows] for name, one in zip(names, inputs)})
+        predicted[rows] = predict({name: one.fill_null(0).to_numpy()[rows] for name, one in zip(names, inputs)})
         return pa.array(predicted, mask=~rows)
 
     return apply_trees(wanted, *names)

@@ -1,11 +1,14 @@
 """Regression trees as arrays of nodes, applied to a whole batch of rows at a time."""
 
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
 LEAF = -1
+# Below this many rows, the cost of a NumPy call per node outweighs the cost per row.
+FEW_ROWS = 1000
 
 
 class Tree(NamedTuple):
@@ -78,9 +81,31 @@ def merge_equal_splits(trees: Iterable[Tree]) -> list[Tree]:
     return list(merged.values())
 
 
-def sum_of_trees(trees: Iterable[Tree], inputs: np.ndarray) -> np.ndarray:
-    """The sum of the trees' leaf values for each row of an (input, row) array."""
-    total = np.zeros(inputs.shape[1])
-    for tree in trees:
-        total += tree.predict(inputs)
-    return total
+class Ensemble:
+    """The sum of some trees."""
+
+    def __init__(self, trees: Iterable[Tree]):
+        self.trees = merge_equal_splits(trees)
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        """The sum of the trees' leaf values for each row of an (input, row) array."""
+        n_rows = inputs.shape[1]
+        if n_rows >= FEW_ROWS or not self.trees:
+            return sum((tree.predict(inputs) for tree in self.trees), np.zeros(n_rows))
+        roots, nodes = self._as_one_tree
+        at, rows = np.repeat(roots[:, None], n_rows, axis=1), np.arange(n_rows)
+        while (input_pos := nodes.input_pos[at]).max(initial=LEAF) != LEAF:
+            at = np.where(inputs[input_pos, rows] < nodes.threshold[at], nodes.low_child[at], nodes.high_child[at])
+        return nodes.leaf_value[at].cumsum(axis=0)[-1]
+
+    @cached_property
+    def _as_one_tree(self) -> tuple[np.ndarray, Tree]:
+        """The roots, and all nodes in one numbering in which a leaf leads back to itself."""
+        sizes = [len(tree.input_pos) for tree in self.trees]
+        roots = np.cumsum(sizes) - sizes
+        nodes = Tree(*map(np.concatenate, zip(*self.trees)))
+        low, high = (
+            np.where(nodes.input_pos == LEAF, np.arange(sum(sizes)), children + np.repeat(roots, sizes))
+            for children in (nodes.low_child, nodes.high_child)
+        )
+        return roots, nodes._replace(low_child=low, high_child=high)

@@ -17,6 +17,7 @@ from sheafcast.functions.tails import tail_inputs
 from sheafcast.models.recursion import recursive_path
 from sheafcast.models.regressors import Regressor, routed_forecast
 from sheafcast.operators.questions import ASKED_BY, answer_once
+from sheafcast.runtime import never_broadcast
 
 _IS_BAD_REQUEST = "crop IS NULL OR district IS NULL OR month_start IS NULL"
 
@@ -48,7 +49,7 @@ def one_shot_answers(requests: DataFrame, request_id: str, series: DataFrame, mo
     """
 
     def answer(questions: DataFrame) -> DataFrame:
-        inputs = questions.join(series, SERIES).withColumns(calendar_inputs("month_start"))
+        inputs = questions.join(never_broadcast(series), SERIES).withColumns(calendar_inputs("month_start"))
         return inputs.select(*questions.columns, "model_name", "accuracy", routed_forecast(models).alias("predicted"))
 
     answered = answer_once(requests.withColumn("month_start", lenient_month_start()), request_id, SERIES_MONTH, answer)
@@ -63,7 +64,7 @@ def recursive_answers(requests: DataFrame, state: DataFrame, model: Regressor) -
     """
 
     def answer(questions: DataFrame) -> DataFrame:
-        series = _by_series(questions).join(state, SERIES).withColumn("model_name", F.lit(model.name))
+        series = _by_series(questions).join(never_broadcast(state), SERIES).withColumn("model_name", F.lit(model.name))
         paths = series.withColumn("path", recursive_path({model.name: model}, months_from("last_month", "furthest")))
         months = _by_question(paths).withColumn("horizon", F.greatest(months_from("last_month", "month_start"), F.lit(0)))
         known = "coalesce(get(`values`, int(array_position(months, month_start)) - 1), element_at(`values`, -1))"
@@ -89,7 +90,8 @@ def forecaster_answers(requests: DataFrame, series: DataFrame, forecasters: Data
         ends = series.withColumn("last_month", F.add_months("first_month", F.col("n_months") - 1))
         reach = months_from(F.least("last_month", "trained_through"), "furthest")
         steps = F.when(F.col("furthest") > F.col("last_month"), reach)
-        paths = modelled.join(ends, SERIES, "left").withColumn("steps", steps).withColumn("path", forecast_path("steps"))
+        known = modelled.join(never_broadcast(ends), SERIES, "left")
+        paths = known.withColumn("steps", steps).withColumn("path", forecast_path("steps"))
         distances = {
             "position": months_from("first_month", "month_start"),
             "ahead": months_from("last_month", "month_start"),
@@ -111,7 +113,7 @@ def past_answers(requests: DataFrame, state: DataFrame) -> DataFrame:
     """An as-of join: the ``production`` of the latest known month, ``source_month``, not after the requested one."""
 
     def answer(questions: DataFrame) -> DataFrame:
-        months = _by_question(_by_series(questions).join(state, SERIES))
+        months = _by_question(_by_series(questions).join(never_broadcast(state), SERIES))
         found = months.withColumn("position", F.expr("size(filter(months, month -> month <= month_start)) - 1"))
         status = """CASE WHEN position < 0 THEN 'before' WHEN source_month = month_start THEN 'exact'
                          WHEN month_start < last_month THEN 'gap' ELSE 'after' END"""

@@ -11,6 +11,7 @@ from sheafcast.functions.tails import LAG_COLUMNS, MEAN_COLUMNS
 from sheafcast.operators.ordering import number_rows
 from sheafcast.operators.panel import SIDE_MEASURES, monthly_panel, reported_months, usable_rows
 from sheafcast.operators.windows import add_lags_and_means
+from sheafcast.runtime import never_broadcast, stage
 
 CODE_COLUMNS = ["crop_code", "district_code"]
 # The model inputs in order, and the five of them that are standardised.
@@ -44,12 +45,16 @@ def scoring_features(feed: DataFrame) -> DataFrame:
 
 
 def assign_label_codes(feed: DataFrame) -> DataFrame:
-    """(kind, label, code): the panel's crops, and its districts, numbered from 0 in code point order."""
+    """(kind, label, code): the panel's crops, and its districts, numbered from 0 in code point order.
+
+    The codes are written out, so Spark knows their true size and broadcasts them only while they are few.
+    """
     labels = usable_rows(feed).unpivot([], SERIES, "kind", "label").distinct()
     numbered = number_rows(labels, ["kind", "label"], "_number")
     firsts = numbered.groupBy("kind").agg(F.min("_number").alias("_first"))
     # There are two kinds, hence two rows to broadcast.
-    return numbered.join(F.broadcast(firsts), "kind").selectExpr("kind", "label", "_number - _first AS code")
+    codes = numbered.join(F.broadcast(firsts), "kind").selectExpr("kind", "label", "_number - _first AS code")
+    return stage(codes, "label-codes")
 
 
 def add_series_codes(series: DataFrame, codes: DataFrame) -> DataFrame:
@@ -66,7 +71,7 @@ def add_codes(features: DataFrame, feed: DataFrame, codes: DataFrame) -> DataFra
     Codes are joined by series, which is how feature rows are partitioned already. Joining by crop
     would shuffle them again and send all rows of a big crop to one task.
     """
-    return features.join(add_series_codes(feed.select(SERIES).distinct(), codes), SERIES)
+    return never_broadcast(features).join(add_series_codes(feed.select(SERIES).distinct(), codes), SERIES)
 
 
 def input_statistics(train: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheafcast.runtime import never_broadcast
+
 # The number of ways in which the requests for one question are split.
 SALTS = 1024
 # The column in which a question carries the salts of the requests that ask it.
@@ -26,7 +28,7 @@ def answer_once(
     salted = requests.withColumn("_salt", F.pmod(F.hash(request_id), F.lit(SALTS)))
     questions = salted.dropna(subset=list(question)).groupBy(*question).agg(F.collect_set("_salt").alias(ASKED_BY))
     answers = answer(questions).withColumn("_salt", F.explode(ASKED_BY)).drop(ASKED_BY)
-    return salted.join(answers, [*question, "_salt"], "left").drop("_salt")
+    return salted.join(never_broadcast(answers), [*question, "_salt"], "left").drop("_salt")
 
 
 def look_up(requests: DataFrame, request_id: str, entries: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from sheafcast.operators.features import add_series_codes
 from sheafcast.operators.panel import SIDE_MEASURES, monthly_history
 from sheafcast.operators.series import regular_series, series_state
 from sheafcast.plans.saved import SavedModels
+from sheafcast.runtime import never_broadcast
 from sheafcast.sources.tables import read_table
 
 ORIGINS = tuple(date(year, 1, 1) for year in range(2020, 2024))
@@ -81,9 +82,10 @@ def recursive_backtest(
     series = add_series_codes(state, saved.codes).withColumns(tail_inputs("last_values", whole_windows_only=True))
     forecasts = recursive_months(series.withColumn("model_name", F.explode(F.lit(list(models)))), models, months_ahead)
     actuals = history.where((month >= start) & (month < F.add_months(start, months_ahead)))
-    judged = forecasts.join(actuals.select(*SERIES_MONTH, "production"), SERIES_MONTH).withColumns(calendar_inputs(month))
     return (
-        judged.withColumn("one_shot", routed_forecast(models))
+        forecasts.join(never_broadcast(actuals.select(*SERIES_MONTH, "production")), SERIES_MONTH)
+        .withColumns(calendar_inputs(month))
+        .withColumn("one_shot", routed_forecast(models))
         .groupBy("model_name", "step")
         .agg(
             F.count("*").alias("n_series"),

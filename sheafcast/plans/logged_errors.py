@@ -10,6 +10,7 @@ from sheafcast.operators.champions import PREDICTION_KEY, SERIES_MODEL, current_
 from sheafcast.operators.ordering import sketched_quantiles
 from sheafcast.operators.panel import monthly_history
 from sheafcast.operators.windows import add_differences, fill_calendar
+from sheafcast.runtime import never_broadcast
 from sheafcast.sources.tables import read_table
 
 
@@ -74,7 +75,7 @@ def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     side_by_side = current_predictions(log).groupBy(SERIES_MONTH).agg(*by_model)
     logged_series = log.dropna(subset=PREDICTION_KEY).select(SERIES).distinct()
     history = monthly_history(read_table(spark, data_dir, "monthly_harvest")).join(logged_series, SERIES, "left_semi")
-    return history.join(side_by_side, SERIES_MONTH, "left")
+    return history.join(never_broadcast(side_by_side), SERIES_MONTH, "left")
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:

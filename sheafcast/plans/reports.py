@@ -13,6 +13,7 @@ from sheafcast.operators.panel import monthly_history
 from sheafcast.operators.questions import answer_once
 from sheafcast.operators.series import MIN_MONTHS, regular_series
 from sheafcast.plans.saved import SavedModels
+from sheafcast.runtime import never_broadcast
 from sheafcast.sources.store import OutputFolder
 from sheafcast.sources.tables import read_table
 
@@ -73,7 +74,9 @@ def evaluation_reports_series(spark: SparkSession, data_dir: str, *, requests: D
     has_data = F.expr(f"n_train >= {MIN_MONTHS} AND n_test >= 1")
 
     def refit(questions: DataFrame) -> DataFrame:
-        series = questions.join(cut, SERIES).withColumn("train", F.when(has_data, F.col("train")))
+        # Spark moves this semi-join down to the scan if few series are asked for.
+        asked_for = never_broadcast(cut.join(questions, SERIES, "left_semi"))
+        series = questions.join(asked_for, SERIES).withColumn("train", F.when(has_data, F.col("train")))
         errors = Errors.over_arrays().columns("mae", "rmse", accuracy="volume_accuracy")
         return fit_named(series, REPORT_METHODS).select(*questions.columns, "n_train", "n_test", "forecasts", *errors)
 

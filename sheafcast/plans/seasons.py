@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sheafcast.functions.months import month_name
 from sheafcast.operators.ordering import sorted_by
 from sheafcast.operators.seasons import MAHA_MONTHS, YALA_MONTHS, SeasonCalendar, drop_reason, expand_to_months
-from sheafcast.runtime import together
+from sheafcast.runtime import spread_scan, together
 from sheafcast.sources.schemas import schema_of
 from sheafcast.sources.store import OutputFolder
 from sheafcast.sources.tables import read_files, read_table
@@ -33,7 +33,7 @@ def expand_seasons_to_months(
     out = OutputFolder(spark, output_dir)
     calendar = SeasonCalendar({"Yala": yala_months, "Maha": maha_months})
     seasonal = read_files(spark, f"{data_dir}/{input_name}", schema_of("seasonal_harvest"), ("row_id", "loaded_at"))
-    months = expand_to_months(seasonal, calendar).withColumn("month_name", month_name(F.col("month_no")))
+    months = expand_to_months(spread_scan(seasonal), calendar).withColumn("month_name", month_name(F.col("month_no")))
     columns = ["row_id", "yr", "month_name", "district", "crop", "harvested", "production", "crop_yield"]
     skipped = seasonal.withColumn("reason", drop_reason(calendar)).where("reason IS NOT NULL")
     together(

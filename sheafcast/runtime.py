@@ -56,6 +56,15 @@ def spread_scan(rows: DataFrame, *unique_key: str) -> DataFrame:
     return spread(rows, *unique_key)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of ``rows`` a sort-merge join.
+
+    Spark guesses sizes from compressed input bytes, so it would broadcast derived tables that are
+    really many times larger than its limit.
+    """
+    return rows.hint("merge")
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
