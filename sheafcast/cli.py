@@ -108,7 +108,8 @@ def _forecast(spark: SparkSession, asked: argparse.Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, asked: argparse.Namespace) -> DataFrame:
     request = spark.createDataFrame(
-        [(1, asked.model, asked.crop, asked.district)], "report_id bigint, model_name string, crop string, district string"
+        [(1, asked.model, asked.crop, asked.district)],
+        "report_id bigint, model_name string, crop string, district string",
     )
     if (asked.model or "").upper() in REPORT_METHODS:
         return evaluation_reports_series(spark, asked.data_dir, requests=request).drop("report_id")

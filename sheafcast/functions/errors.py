@@ -77,7 +77,7 @@ class Errors:
         return self.mean_actual() < LOW_VOLUME_TONNES
 
     def volume_accuracy(self) -> Column:
-        """Plain accuracy, but judging low-volume series by their error in tonnes."""
+        """Plain accuracy, but rating low-volume series by their error in tonnes."""
         share = F.try_divide(self.mae(), self.mean_actual() + LOW_VOLUME_SMOOTHING)
         return F.when(self.low_volume(), _at_least_zero(100 * (1 - share))).otherwise(self.plain_accuracy())
 

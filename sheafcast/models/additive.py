@@ -52,7 +52,8 @@ def _design(length: int) -> np.ndarray:
     # In under two years, a trend cannot be told from the yearly pattern.
     time = months / length if length >= 24 else np.zeros(length)
     bends = np.linspace(-1, BENDING_SHARE - 1, min(MAX_BENDS, length // 12) + 1)[1:]
-    return np.column_stack([np.ones(length), time, np.sin(angles), np.cos(angles), np.maximum(bends - time[:, None], 0)])
+    ramps = np.maximum(bends - time[:, None], 0)
+    return np.column_stack([np.ones(length), time, np.sin(angles), np.cos(angles), ramps])
 
 
 def _most_probable_weights(design: np.ndarray, series: np.ndarray) -> np.ndarray:

@@ -149,7 +149,9 @@ def _pack(rows: DataFrame, inputs: Sequence[str], sizes: dict[str, int]) -> Data
     return by_shard.applyInArrow(pack, "split string, shard int, inputs binary, residuals binary")
 
 
-def _map_shards(shards: DataFrame, trees: list[Tree], work: Callable[[_Shard], Iterator[dict]], schema: str) -> DataFrame:
+def _map_shards(
+    shards: DataFrame, trees: list[Tree], work: Callable[[_Shard], Iterator[dict]], schema: str
+) -> DataFrame:
     """Run ``work`` on every shard, with the residuals that ``trees`` leave; it yields batches of columns."""
     so_far = Ensemble(trees)
 

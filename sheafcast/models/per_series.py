@@ -1,7 +1,7 @@
 """Fitting one forecaster to each series.
 
 Spark builds one row per series, cuts it into training and test months, spreads the rows over the
-cluster, and afterwards runs and judges the forecasters. Only the estimation of each series'
+cluster, and afterwards runs and scores the forecasters. Only the estimation of each series'
 handful of weights happens in NumPy, on a task's batch of series at a time.
 """
 
@@ -60,7 +60,9 @@ def cut_off_last(series: DataFrame, holdout: int = HOLDOUT_MONTHS) -> DataFrame:
     return _cut(long_enough, F.col("n_months") - holdout)
 
 
-def cut_at(series: DataFrame, first_test_month: Column | date = SPLITS.test_from, min_train: int = MIN_MONTHS) -> DataFrame:
+def cut_at(
+    series: DataFrame, first_test_month: Column | date = SPLITS.test_from, min_train: int = MIN_MONTHS
+) -> DataFrame:
     """Cut each regular series at a date, keeping those with at least ``min_train`` months before it."""
     n_train = F.greatest(F.lit(0), F.least("n_months", months_from("first_month", F.lit(first_test_month))))
     return _cut(series.where(n_train >= min_train), n_train)
@@ -113,10 +115,12 @@ def fit_or_fail(method: Method, series: Sequence[np.ndarray], last_months: np.nd
 
 def by_test_month(fitted: DataFrame) -> DataFrame:
     """One row per fit and test month, with its ``step``, ``month_start``, ``production`` and ``forecast``."""
-    months = fitted.select("*", F.posexplode("actuals").alias("_position", "production"))
-    step = F.col("_position") + 1
-    dated = {"step": step, "month_start": F.add_months("trained_through", step), "forecast": F.get("forecasts", "_position")}
-    return months.withColumns(dated).drop("_position")
+    return fitted.selectExpr("*", "posexplode(actuals) AS (position, production)").selectExpr(
+        "* EXCEPT (position)",
+        "position + 1 AS step",
+        "add_months(trained_through, position + 1) AS month_start",
+        "get(forecasts, position) AS forecast",
+    )
 
 
 def by_month(fitted: DataFrame) -> DataFrame:

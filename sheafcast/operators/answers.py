@@ -41,7 +41,9 @@ def lenient_month_start() -> Column:
     return month_start(F.col("yr"), F.coalesce(month_number(F.col("month_name")), F.lit(1)))
 
 
-def one_shot_answers(requests: DataFrame, request_id: str, series: DataFrame, models: Mapping[str, Regressor]) -> DataFrame:
+def one_shot_answers(
+    requests: DataFrame, request_id: str, series: DataFrame, models: Mapping[str, Regressor]
+) -> DataFrame:
     """Predict the requested month straight from the series' latest values, however far off it is.
 
     ``series`` holds :func:`one_shot_inputs`, codes and champions. Adds ``status``, ``model_name``,
@@ -66,7 +68,8 @@ def recursive_answers(requests: DataFrame, state: DataFrame, model: Regressor) -
     def answer(questions: DataFrame) -> DataFrame:
         series = _by_series(questions).join(never_broadcast(state), SERIES).withColumn("model_name", F.lit(model.name))
         paths = series.withColumn("path", recursive_path({model.name: model}, months_from("last_month", "furthest")))
-        months = _by_question(paths).withColumn("horizon", F.greatest(months_from("last_month", "month_start"), F.lit(0)))
+        horizon = F.greatest(months_from("last_month", "month_start"), F.lit(0))
+        months = _by_question(paths).withColumn("horizon", horizon)
         known = "coalesce(get(`values`, int(array_position(months, month_start)) - 1), element_at(`values`, -1))"
         return months.selectExpr(
             *questions.columns,
@@ -131,7 +134,8 @@ def past_answers(requests: DataFrame, state: DataFrame) -> DataFrame:
 def _answer_strictly(requests: DataFrame, answer, otherwise: str) -> DataFrame:
     """Answer requests whose month must be named exactly; those left unanswered get status ``otherwise``."""
     answered = answer_once(requests.withColumn("month_start", named_month_start()), "request_id", SERIES_MONTH, answer)
-    return answered.withColumn("status", F.expr(f"if({_IS_BAD_REQUEST}, 'bad_request', coalesce(status, '{otherwise}'))"))
+    status = f"if({_IS_BAD_REQUEST}, 'bad_request', coalesce(status, '{otherwise}'))"
+    return answered.withColumn("status", F.expr(status))
 
 
 def _by_series(questions: DataFrame) -> DataFrame:

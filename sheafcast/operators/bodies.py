@@ -10,11 +10,11 @@ REQUEST_FIELDS = ["yr", "month_name", "crop", "district"]
 
 
 def validate_bodies(messages: DataFrame) -> DataFrame:
-    """One row per message with its ``status``, the ``missing`` keys and, if 'ok', the typed request.
+    """Each message with its ``status``, the ``missing`` keys and, if 'ok', the typed request.
 
     ``overrides`` maps the model inputs that the caller supplied to their values.
     """
-    decoded = messages.select("message_id", "body_text").distinct().withColumn("body", decoded_body(F.col("body_text")))
+    decoded = messages.withColumn("body", decoded_body(F.col("body_text")))
     digits = F.regexp_substr("body.year", F.lit(r"\A[0-9]+\z"))
     year = F.coalesce(F.col("body.year_number").try_cast("int"), digits.try_cast("int"))
     has_texts = F.expr("body.month IS NOT NULL AND body.crop IS NOT NULL AND body.district IS NOT NULL")

@@ -1,4 +1,4 @@
-"""Judging logged predictions and choosing the best model for each series."""
+"""Assessing logged predictions and choosing the best model for each series."""
 
 from collections.abc import Sequence
 
@@ -28,7 +28,7 @@ def current_predictions(log: DataFrame, *also: str) -> DataFrame:
 
 
 def pairs(predictions: DataFrame) -> DataFrame:
-    """The current predictions that can be judged: those with an actual and a predicted value."""
+    """The current predictions that can be assessed: those with an actual and a predicted value."""
     return predictions.where("actual IS NOT NULL AND predicted IS NOT NULL")
 
 
@@ -67,16 +67,16 @@ def pick_best(scores: DataFrame, preference: Sequence[str]) -> DataFrame:
 
 def global_champions(predictions: DataFrame) -> DataFrame:
     """The global model with the least test error per series, with its ``mae``, ``accuracy`` and ``n_test``."""
-    judged = in_test_months(pairs(predictions)).where(F.col("model_name").isin(GLOBAL_MODELS))
+    assessed = in_test_months(pairs(predictions)).where(F.col("model_name").isin(GLOBAL_MODELS))
     measures = Errors.over_rows().columns("mae", accuracy="plain_accuracy")
-    return pick_best(judged.groupBy(SERIES_MODEL).agg(*measures, F.count("*").alias("n_test")), GLOBAL_MODELS)
+    return pick_best(assessed.groupBy(SERIES_MODEL).agg(*measures, F.count("*").alias("n_test")), GLOBAL_MODELS)
 
 
 def series_champions(predictions: DataFrame) -> DataFrame:
     """The per-series forecaster with the least error; one that missed a known month has failed."""
-    judged = predictions.where(F.col("model_name").isin(SERIES_MODELS) & F.isnotnull("actual"))
+    assessed = predictions.where(F.col("model_name").isin(SERIES_MODELS) & F.isnotnull("actual"))
     measures = Errors.over_rows().columns("mae", "rmse", mape="mape_epsilon")
-    scores = judged.groupBy(SERIES_MODEL).agg(*measures, F.bool_or(F.isnull("predicted")).alias("failed"))
+    scores = assessed.groupBy(SERIES_MODEL).agg(*measures, F.bool_or(F.isnull("predicted")).alias("failed"))
     return pick_best(scores.where("NOT failed").drop("failed"), SERIES_MODELS)
 
 

@@ -25,7 +25,9 @@ def inspect_files(files: DataFrame) -> DataFrame:
     lines = spread_scan(files, "file_path").select(
         "file_path", file_kind().alias("kind"), csv_records(F.col("file_text")).alias("lines")
     )
-    split = lines.withColumns({"header": csv_fields(F.get("lines", 0)), "records": F.slice("lines", 2, F.size("lines"))})
+    split = lines.withColumns(
+        {"header": csv_fields(F.get("lines", 0)), "records": F.slice("lines", 2, F.size("lines"))}
+    )
     offered = F.when(F.array_contains("header", "month_num"), F.array_append("header", "month"))
     required = F.when(F.col("kind") == "seasonal", F.lit(REQUIRED_HEADERS["seasonal"]))
     absent = F.array_except(required.otherwise(F.lit(REQUIRED_HEADERS["monthly"])), F.coalesce(offered, "header"))

@@ -37,7 +37,7 @@ def series_state(history: DataFrame) -> DataFrame:
 
 def regular_series(history: DataFrame) -> DataFrame:
     """Each series' ``values`` for all ``n_months`` from ``first_month`` to its last, gaps filled forward."""
-    filled = F.flatten(F.zip_with("values", _months_to_next("months"), lambda value, count: F.array_repeat(value, count)))
+    filled = F.flatten(F.zip_with("values", _months_to_next("months"), F.array_repeat))
     n_months = months_from("first_month", "last_month") + 1
     return series_state(history).select(*SERIES, "first_month", n_months.alias("n_months"), filled.alias("values"))
 

@@ -38,8 +38,11 @@ def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         *SERIES, "model_name", *Errors.over_arrays().columns("mae", "rmse")
     )
     ranked = scores.groupBy(SERIES).agg(ranked_candidates(baselines, "mae", "rmse").alias("candidates"))
-    beside_best = ranked.withColumn("best", best_candidate("candidates", least_scale=1.0)).select("*", F.inline("candidates"))
-    return beside_best.selectExpr(*SERIES, "model_name AS baseline", "mae", "rmse", "rank = best.rank AS is_best")
+    return (
+        ranked.withColumn("best", best_candidate("candidates", least_scale=1.0))
+        .select("*", F.inline("candidates"))
+        .selectExpr(*SERIES, "model_name AS baseline", "mae", "rmse", "rank = best.rank AS is_best")
+    )
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str, *, origins: Sequence[date] = ORIGINS) -> DataFrame:

@@ -59,7 +59,8 @@ WITH scores AS (
     FROM ({PAIRS}) GROUP BY ALL HAVING val_mae IS NOT NULL AND test_mae IS NOT NULL
 )
 SELECT crop, district, on_val.best_model AS val_model, on_test.best_model AS test_model,
-       on_val.test_mae AS honest_mae, on_test.test_mae AS optimistic_mae, on_val.best_model = on_test.best_model AS agree
+       on_val.test_mae AS honest_mae, on_test.test_mae AS optimistic_mae,
+       on_val.best_model = on_test.best_model AS agree
 FROM ({_best("FROM scores", GLOBAL_MODELS, "val_mae")}) on_val
 JOIN ({_best("FROM scores", GLOBAL_MODELS, "test_mae")}) on_test USING (crop, district)"""
 

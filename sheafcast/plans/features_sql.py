@@ -62,7 +62,8 @@ JOIN (SELECT label AS district, code AS district_code FROM ({LABEL_CODES}) WHERE
 
 
 def _standardised(*names: str) -> str:
-    return ", ".join(f"(SELECT ({name} - center) / spread FROM scaler WHERE feature = '{name}') AS {name}_z" for name in names)
+    item = "(SELECT ({0} - center) / spread FROM scaler WHERE feature = '{0}') AS {0}_z"
+    return ", ".join(map(item.format, names))
 
 
 MODEL_MATRIX = f"""

@@ -43,7 +43,8 @@ def load_seasonal_files(
 
     Refused files, ragged records and bad years are quarantined. A rerun loads only new files.
     """
-    return _load(_files(spark, data_dir, drop_folder), "seasonal", seasonal_file_records, OutputFolder(spark, output_dir))
+    files = _files(spark, data_dir, drop_folder)
+    return _load(files, "seasonal", seasonal_file_records, OutputFolder(spark, output_dir))
 
 
 def load_monthly_files(
@@ -53,7 +54,8 @@ def load_monthly_files(
 
     Refused files, ragged records and bad dates are quarantined. A rerun loads only new files.
     """
-    return _load(_files(spark, data_dir, drop_folder), "monthly", monthly_file_records, OutputFolder(spark, output_dir))
+    files = _files(spark, data_dir, drop_folder)
+    return _load(files, "monthly", monthly_file_records, OutputFolder(spark, output_dir))
 
 
 def _files(spark: SparkSession, data_dir: str, drop_folder: str | None) -> DataFrame:

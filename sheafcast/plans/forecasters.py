@@ -83,7 +83,7 @@ def compare_series_methods(
     for name, wanted in zip(SERIES, (crops, districts)):
         if wanted:
             series = series.where(F.col(name).isin(*wanted))
-    return _judged_fits(series, holdout).select(*SERIES_MODEL, "n_train", "mean_actual", "forecasts", *_HOLDOUT_ERRORS)
+    return _scored_fits(series, holdout).select(*SERIES_MODEL, "n_train", "mean_actual", "forecasts", *_HOLDOUT_ERRORS)
 
 
 def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,8 +157,9 @@ def _timelines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _winners(feed: DataFrame, wanted: DataFrame) -> DataFrame:
     """The best fit of each wanted series."""
-    fits = _judged_fits(regular_series(monthly_history(feed)).join(wanted, SERIES, "left_semi"), HOLDOUT_MONTHS)
-    kept = fits.where(F.isnotnull("intercept")).select(*SERIES, *_SAVED_COLUMNS, "n_train", "forecasts", *_HOLDOUT_ERRORS)
+    fits = _scored_fits(regular_series(monthly_history(feed)).join(wanted, SERIES, "left_semi"), HOLDOUT_MONTHS)
+    succeeded = fits.where(F.isnotnull("intercept"))
+    kept = succeeded.select(*SERIES, *_SAVED_COLUMNS, "n_train", "forecasts", *_HOLDOUT_ERRORS)
     return checkpoint(pick_best(kept, SERIES_MODELS))
 
 
@@ -166,10 +167,10 @@ def _store(winners: DataFrame, store: Table) -> None:
     store.upsert(one_per_series_key(winners.withColumnRenamed("best_model", "model_name"), _SAVED_COLUMNS))
 
 
-def _judged_fits(series: DataFrame, holdout: int) -> DataFrame:
+def _scored_fits(series: DataFrame, holdout: int) -> DataFrame:
     fits = fit_each(cut_off_last(series, holdout), AUTOMATIC_METHODS)
-    judged = fits.select("*", *Errors.over_arrays().columns("mae", "rmse", mape="mape_epsilon"))
-    return judged.withColumns(
+    assessed = fits.select("*", *Errors.over_arrays().columns("mae", "rmse", mape="mape_epsilon"))
+    return assessed.withColumns(
         {
             "n_train": F.col("n_train").cast("bigint"),
             "mean_actual": Errors.over_arrays("actuals", "actuals").mean_actual(),

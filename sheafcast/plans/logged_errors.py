@@ -1,4 +1,4 @@
-"""Jobs that judge models by their logged predictions. A month that was scored again counts by its last row."""
+"""Jobs that assess models by their logged predictions. A month that was scored again counts by its last row."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ def prediction_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn test errors into an accuracy percentage per series and model, judging low-volume series more gently."""
+    """Turn test errors into an accuracy percentage per series and model, rating low-volume series more gently."""
     measures = Errors.over_rows().columns("mean_actual", "mae", "plain_accuracy", "low_volume", "volume_accuracy")
     return in_test_months(_pairs(spark, data_dir)).groupBy(SERIES_MODEL).agg(*measures)
 
@@ -45,7 +45,8 @@ def scaled_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     scales = {"mase_naive": "monthly_change", "mase_seasonal": "yearly_change", "mase_order_12": "twelfth_difference"}
     beside = scores.withColumn("twelfth_difference", twelfth_difference_scale("actuals")).join(movement, SERIES, "left")
-    return beside.select(*SERIES_MODEL, "mae", *[scaled_error("mae", F.col(scale)).alias(name) for name, scale in scales.items()])
+    scaled = [scaled_error("mae", F.col(scale)).alias(name) for name, scale in scales.items()]
+    return beside.select(*SERIES_MODEL, "mae", *scaled)
 
 
 def errors_by_split(spark: SparkSession, data_dir: str) -> DataFrame:

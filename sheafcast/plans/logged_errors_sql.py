@@ -8,7 +8,8 @@ CURRENT_PREDICTIONS = """
 SELECT * REPLACE (if(isfinite(actual), actual, NULL) AS actual, if(isfinite(predicted), predicted, NULL) AS predicted)
 FROM prediction_log
 WHERE crop IS NOT NULL AND district IS NOT NULL AND month_start IS NOT NULL AND model_name IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY crop, district, month_start, model_name ORDER BY logged_at DESC, log_id DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY crop, district, month_start, model_name ORDER BY logged_at DESC, log_id DESC) = 1"""
 
 PAIRS = f"FROM ({CURRENT_PREDICTIONS}) WHERE actual IS NOT NULL AND predicted IS NOT NULL"
 TEST_PAIRS = f"FROM ({PAIRS}) WHERE year(month_start) >= 2022"
@@ -35,7 +36,7 @@ FROM ({TEST_PAIRS}) GROUP BY ALL"""
 SCALED_ERRORS = f"""
 WITH scores AS (
     SELECT crop, district, model_name, {MAE} AS mae, coalesce(avg(abs(difference)), 1) AS own_scale
-    FROM ({differenced_twelve_times(f"SELECT *, actual AS difference FROM ({TEST_PAIRS})", "crop, district, model_name")})
+    FROM ({differenced_twelve_times(TEST_PAIRS, "actual", "crop, district, model_name")})
     GROUP BY ALL
 ), movement AS (
     SELECT crop, district, avg(abs(diff_1)) AS monthly, avg(abs(diff_year)) AS yearly

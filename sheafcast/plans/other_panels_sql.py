@@ -18,7 +18,8 @@ WITH sums AS (
     FROM events WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND ts IS NOT NULL AND isfinite(value)
     GROUP BY ALL
 ), calendar AS (
-    SELECT user_id, event_type, unnest(generate_series(min(event_day), max(event_day), INTERVAL 1 DAY))::DATE AS event_day
+    SELECT user_id, event_type,
+           unnest(generate_series(min(event_day), max(event_day), INTERVAL 1 DAY))::DATE AS event_day
     FROM sums GROUP BY user_id, event_type
 ), filled AS (
     SELECT calendar.*, day_value, sums.event_day < calendar.event_day AS is_filled

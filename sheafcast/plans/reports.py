@@ -39,16 +39,17 @@ def evaluation_reports(
     'arima' or 'sarima' get the status 'series_model'; :func:`evaluation_reports_series` answers those.
     """
     saved = SavedModels(spark, data_dir, model_dir)
-    measures = {"mae": "mae", "rmse": "rmse", "mape": "mape_masked", "low_volume": "low_volume", "accuracy": "volume_accuracy"}
+    measures = {"mape": "mape_masked", "low_volume": "low_volume", "accuracy": "volume_accuracy"}
 
     def score(series: DataFrame) -> DataFrame:
         months = in_test_months(saved.scorable_months()).join(series, SERIES, "left_semi")
         scores = predictions_by_model(months, saved.regressors(), SERIES).groupBy(SERIES_MODEL).agg(
-            F.struct(*Errors.over_rows().columns(**measures)).alias("score")
+            F.struct(*Errors.over_rows().columns("mae", "rmse", **measures)).alias("score")
         )
-        by_model = scores.groupBy(SERIES).agg(F.expr("map_from_entries(collect_list(struct(model_name, score))) AS scores"))
+        by_model = F.map_from_entries(F.collect_list(F.struct("model_name", "score"))).alias("scores")
+        scored = series.join(scores.groupBy(SERIES).agg(by_model), SERIES, "left")
         champions = saved.champion_map().select("series_key", "best_model")
-        return series.join(by_model, SERIES, "left").withColumn("series_key", series_key()).join(champions, "series_key", "left")
+        return scored.withColumn("series_key", series_key()).join(champions, "series_key", "left")
 
     reports = answer_once(read_table(spark, data_dir, "report_requests", requests), "report_id", SERIES, score)
     name = F.coalesce("model_name", "best_model")
@@ -59,11 +60,17 @@ def evaluation_reports(
         .when(mentioned_model(name).isNull(), "bad_model")
         .otherwise("ok")
     )
-    routed = reports.withColumn("status", status).withColumn("model_used", F.when(F.col("status") == "ok", mentioned_model(name)))
-    return routed.selectExpr("report_id", "status", "model_used", *[f"scores[model_used].{one} AS {one}" for one in measures])
+    return (
+        reports.withColumn("status", status)
+        .withColumn("model_used", F.when(F.col("status") == "ok", mentioned_model(name)))
+        .withColumn("score", F.try_element_at("scores", "model_used"))
+        .select("report_id", "status", "model_used", "score.*")
+    )
 
 
-def evaluation_reports_series(spark: SparkSession, data_dir: str, *, requests: DataFrame | str | None = None) -> DataFrame:
+def evaluation_reports_series(
+    spark: SparkSession, data_dir: str, *, requests: DataFrame | str | None = None
+) -> DataFrame:
     """Answer the report requests for 'arima' and 'sarima' by fitting on the months before the test period.
 
     The orders are (5,1,0) and (1,1,1)(1,1,1,12). A series needs two years to fit on and a month to

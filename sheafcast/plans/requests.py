@@ -74,7 +74,7 @@ def lookup_past_production(spark: SparkSession, data_dir: str, *, requests: Data
 
 def validate_request_bodies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse raw JSON requests into typed fields; refused bodies go to ``refused_bodies`` with their status."""
-    bodies = checkpoint(validate_bodies(read_table(spark, data_dir, "request_bodies")))
+    bodies = checkpoint(validate_bodies(read_table(spark, data_dir, "request_bodies").distinct()))
     refused = bodies.where("status != 'ok'").select("message_id", "status", "missing", "body_text")
     OutputFolder(spark, output_dir).table("refused_bodies").replace(refused)
     return bodies.select("message_id", "status", "missing", *REQUEST_FIELDS)
@@ -86,12 +86,14 @@ def what_if_forecasts(spark: SparkSession, data_dir: str, *, model_dir: str | No
     A supplied value replaces that one input; the others aren't recomputed from it.
     """
     saved = SavedModels(spark, data_dir, model_dir)
-    bodies = validate_bodies(read_table(spark, data_dir, "request_bodies"))
+    bodies = validate_bodies(read_table(spark, data_dir, "request_bodies").distinct())
     asked = checkpoint(bodies.where("status = 'ok' AND size(overrides) > 0").drop("body_text"))
-    served = look_up(asked, "message_id", one_shot_inputs(saved.served_series()), SERIES).where(F.isnotnull("model_name"))
     supplied = {name: f"supplied_{name}" for name in (*LAG_COLUMNS, *MEAN_COLUMNS)}
-    inputs = served.withColumn("month_start", lenient_month_start()).withColumns(
-        calendar_inputs("month_start") | {column: F.expr(f"coalesce(overrides['{name}'], {name})") for name, column in supplied.items()}
+    inputs = (
+        look_up(asked, "message_id", one_shot_inputs(saved.served_series()), SERIES)
+        .where(F.isnotnull("model_name"))
+        .withColumns(calendar_inputs(lenient_month_start()))
+        .withColumns({column: F.expr(f"coalesce(overrides['{name}'], {name})") for name, column in supplied.items()})
     )
     models = saved.regressors()
     on_supplied = {name: with_inputs_renamed(model, supplied) for name, model in models.items()}

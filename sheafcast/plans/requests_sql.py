@@ -45,7 +45,7 @@ SELECT request_id,
 FROM ({REQUESTS}) LEFT JOIN answers USING (request_id)"""
 
 ANSWER_REQUESTS_SERIES_MODELS = f"""
-WITH judged AS MATERIALIZED (
+WITH assessed AS MATERIALIZED (
     SELECT request_id, series_key, month_start, production,
            CASE WHEN status = 'bad_request' THEN status WHEN series_key IS NULL THEN 'no_model'
                 WHEN production IS NULL THEN 'no_history' WHEN status = 'after' THEN 'forecast'
@@ -54,9 +54,9 @@ WITH judged AS MATERIALIZED (
            if(verdict = 'forecast', date_diff('month', trained_through, month_start), NULL) AS aligned_step
     FROM ({REQUESTS}) JOIN ({LOOKUP_PAST_PRODUCTION}) USING (request_id)
     LEFT JOIN series_models ON series_key = crop || '_' || district
-), paths AS MATERIALIZED ({forecaster_steps("step < (SELECT max(greatest(horizon, aligned_step)) FROM judged)")})
+), paths AS MATERIALIZED ({forecaster_steps("step < (SELECT max(greatest(horizon, aligned_step)) FROM assessed)")})
 SELECT request_id, verdict AS status, plain.model_name, horizon,
        if(verdict = 'actual', production, plain.forecast) AS answer, aligned.forecast AS aligned_answer
-FROM judged
-LEFT JOIN paths plain ON plain.series_key = judged.series_key AND plain.step = horizon
-LEFT JOIN paths aligned ON aligned.series_key = judged.series_key AND aligned.step = aligned_step"""
+FROM assessed
+LEFT JOIN paths plain ON plain.series_key = assessed.series_key AND plain.step = horizon
+LEFT JOIN paths aligned ON aligned.series_key = assessed.series_key AND aligned.step = aligned_step"""

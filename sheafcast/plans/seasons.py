@@ -36,9 +36,10 @@ def expand_seasons_to_months(
     months = expand_to_months(spread_scan(seasonal), calendar).withColumn("month_name", month_name(F.col("month_no")))
     columns = ["row_id", "yr", "month_name", "district", "crop", "harvested", "production", "crop_yield"]
     skipped = seasonal.withColumn("reason", drop_reason(calendar)).where("reason IS NOT NULL")
+    in_order = sorted_by(months, F.expr("yr * 12L + month_no"), "row_id")
     together(
         spark,
-        lambda: out.file(output_name).replace(sorted_by(months, F.expr("yr * 12L + month_no"), "row_id").select(columns)),
+        lambda: out.file(output_name).replace(in_order.select(columns)),
         lambda: out.table("skipped_seasonal_rows").replace(skipped),
     )
     return months.select(columns)

@@ -5,8 +5,9 @@ from sheafcast.plans.panel_sql import DATED_ROWS, HISTORY
 IN_MONTH_ORDER = "WINDOW w AS (PARTITION BY crop, district ORDER BY month_start)"
 
 
-def differenced_twelve_times(rows: str, partition: str) -> str:
-    """The rows with their column ``difference`` differenced twelve times over, in month order."""
+def differenced_twelve_times(rows: str, value: str, partition: str) -> str:
+    """The rows with ``difference``, their value differenced twelve times over in month order."""
+    rows = f"SELECT *, {value} AS difference FROM ({rows})"
     for _ in range(12):
         earlier = f"lag(difference) OVER (PARTITION BY {partition} ORDER BY month_start)"
         rows = f"SELECT * REPLACE (difference - {earlier} AS difference) FROM ({rows})"
@@ -46,7 +47,7 @@ GROUP BY crop, district"""
 SERIES_DIFFERENCES = f"""
 SELECT crop, district, month_start, production, production - lag(production) OVER w AS diff_1,
        production - lag(production, 12) OVER w AS diff_year, difference AS diff_order_12
-FROM ({differenced_twelve_times(f"SELECT *, production AS difference FROM ({FILL_SERIES_CALENDAR})", "crop, district")})
+FROM ({differenced_twelve_times(FILL_SERIES_CALENDAR, "production", "crop, district")})
 {IN_MONTH_ORDER}"""
 
 HOLDOUT_LAST_MONTHS = f"""

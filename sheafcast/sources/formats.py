@@ -24,9 +24,9 @@ def format_of(path: str) -> str | None:
     return FORMAT_BY_ENDING.get(dot + ending)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, on any file system that Spark can read."""
+def matching_paths(spark: SparkSession, folder: str, pattern: str = "") -> list[str]:
+    """The paths in a folder that match a glob, on any file system that Spark can read."""
     context = spark.sparkContext
-    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(pattern)
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(f"{folder}/{pattern}")
     matches = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
     return [match.getPath().toString() for match in matches or ()]

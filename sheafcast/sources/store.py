@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,10 +19,14 @@ from sheafcast.operators.latest import latest_per_key
 from sheafcast.runtime import checkpoint, fresh_folder
 from sheafcast.sources.formats import READ_OPTIONS, WRITE_OPTIONS, format_of, matching_paths
 
-# Reads slow down with every pending upsert, so this many are folded into a full version.
-MAX_PENDING_UPSERTS = 16
+# Every version slows reads down a little, so beyond this many they are folded together.
+MAX_LIVE_VERSIONS = 16
+# Folding rewrites the whole table only once the changes amount to this share of its rows.
+REWRITE_SHARE = 0.1
 
 _VERSION_NAME = re.compile(r"/v(\d+)-(full|append|upsert)(?:-([\w-]+))?$")
+# The name of a version that stands for all changes since the last full one.
+_FOLDED = "folded"
 
 
 class Version(NamedTuple):
@@ -35,16 +39,26 @@ class Version(NamedTuple):
 
 
 class Table:
-    """A stored table. Its format follows the path's ending and is CSV for an unknown one."""
+    """A stored table. Its format follows the path's ending and is CSV for an unknown one.
+
+    ``growing`` names columns whose values tend to rise as rows arrive, such as ids and days. A
+    lookup by them skips the files that hold only older values.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: StructType | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        schema: StructType | None = None,
+        growing: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
         self._format = format_of(path) or "csv"
         self._schema = schema
+        self._growing = growing
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -55,10 +69,12 @@ class Table:
         return any(version.batch == batch for version in self._complete_versions())
 
     def live_versions(self) -> list[Version]:
-        """The versions that make up the current table: the last full one and all after it."""
-        versions = self._complete_versions()
-        start = max((at for at, version in enumerate(versions) if version.kind == "full"), default=0)
-        return versions[start:]
+        """The versions that make up the current table: the last full one and the changes since."""
+        live = []
+        for version in self._complete_versions():
+            n_kept = 0 if version.kind == "full" else 1 if version.batch == _FOLDED else len(live)
+            live = [*live[:n_kept], version]
+        return live
 
     def superseded_paths(self) -> list[str]:
         """Folders that new readers no longer need, for a retention policy to clear."""
@@ -67,49 +83,31 @@ class Table:
         return [old.path for old in self._versions("v*") if old.number < newest and old not in live]
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that equal some row of ``matching`` in all its columns."""
+        """The current rows, or only those that equal some row of ``matching`` in all its columns.
+
+        Those columns must be ones that an upsert of a key never changes.
+        """
         live = self.live_versions()
         if not live:
             raise FileNotFoundError(f"{self.path} holds no complete table.")
         n_settled = next((at for at, version in enumerate(live) if version.kind == "upsert"), len(live))
-        settled = self._scan(live[:n_settled], matching)
-        if n_settled == len(live):
+        settled, pending = self._scan(live[:n_settled]), live[n_settled:]
+        if matching is not None:
+            rows = self._numbered(live) if pending else settled
+            found = rows.where(self._in_range_of(matching)).join(matching, matching.columns, "left_semi")
+            return (self._newest(found, pending) if pending else found).select(settled.columns)
+        if not pending:
             return settled
-        pending = reduce(
-            DataFrame.unionByName,
-            [self._scan([one], matching).withColumn("_version", F.lit(one.number)) for one in live[n_settled:]],
-        )
-        key = self._key_of(live[n_settled])
-        untouched = settled.join(pending.select(key), key, "left_anti")
-        changed = latest_per_key(pending, key, ["_version"], keep=settled.columns)
+        changed = self._newest(self._numbered(pending), pending)
+        untouched = settled.join(self._scan(pending), self._key_of(pending), "left_anti")
         return untouched.unionByName(changed).select(settled.columns)
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> "Table":
-        """Make ``rows`` the whole table."""
-        return self._write(rows, "full", batch)
-
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key isn't stored yet."""
         if not self.exists():
             return rows
-        return rows.join(self.read(matching=rows.select(self.key)).select(self.key), self.key, "left_anti")
-
-    def add_missing(self, rows: DataFrame) -> "Table":
-        """Append the rows whose key isn't stored yet. Repeating this writes nothing."""
-        if not self.exists():
-            return self.replace(rows)
-        new = checkpoint(self.missing(rows).select(rows.columns))
-        return self if new.isEmpty() else self._write(new, "append", None)
-
-    def upsert(self, rows: DataFrame, batch: str | None = None) -> "Table":
-        """Insert or replace rows by their unique key. Only these rows are written."""
-        if not self.exists():
-            return self.replace(rows, batch)
-        marked = [rows[name].alias(name, metadata={"key": name in self.key}) for name in rows.columns]
-        self._write(rows.select(marked), "upsert", batch)
-        if len(self.live_versions()) > MAX_PENDING_UPSERTS:
-            self.replace(self.read())
-        return self
+        stored = self.read(matching=rows.select(self.key).distinct()).select(self.key).distinct()
+        return rows.join(stored, self.key, "left_anti").select(rows.columns)
 
     def newer(self, rows: DataFrame, order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
         """Those of ``rows``, unique by key, that are new or come later in ``order`` than the stored row.
@@ -122,32 +120,79 @@ class Table:
         beside = rows.join(stored, self.key, "left")
         return beside.where(F.isnull("_stored") | (F.struct(*order) > F.col("_stored"))).select(*rows.columns, *carry)
 
-    def _key_of(self, upsert: Version) -> list[str]:
-        """An upsert marks its key columns, so that readers needn't know them."""
-        return self.key or [field.name for field in self.spark.read.parquet(upsert.path).schema if field.metadata.get("key")]
+    def replace(self, rows: DataFrame, batch: str | None = None) -> "Table":
+        """Make ``rows`` the whole table."""
+        return self._write(rows, "full", batch)
+
+    def append(self, rows: DataFrame) -> "Table":
+        """Add rows whose key isn't stored yet."""
+        return self._write(rows, "append", None)._fold_if_due() if self.exists() else self.replace(rows)
+
+    def add_missing(self, rows: DataFrame) -> "Table":
+        """Append those of the rows that are :meth:`missing`. Repeating this writes nothing."""
+        if not self.exists():
+            return self.replace(rows)
+        new = checkpoint(self.missing(rows))
+        return self if new.isEmpty() else self.append(new)
+
+    def upsert(self, rows: DataFrame, batch: str | None = None) -> "Table":
+        """Insert or replace rows by their unique key. Only these rows are written."""
+        return self._write(rows, "upsert", batch)._fold_if_due() if self.exists() else self.replace(rows, batch)
 
     def _versions(self, pattern: str) -> list[Version]:
-        folders = (path.removesuffix("/_SUCCESS") for path in matching_paths(self.spark, f"{self.path}/{pattern}"))
-        names = filter(None, map(_VERSION_NAME.search, folders))
+        paths = matching_paths(self.spark, self.path, pattern)
+        names = filter(None, (_VERSION_NAME.search(path.removesuffix("/_SUCCESS")) for path in paths))
         return sorted(Version(int(name[1]), name[2], name[3], name.string) for name in names)
 
     def _complete_versions(self) -> list[Version]:
         return self._versions("v*/_SUCCESS")
 
-    def _scan(self, versions: list[Version], matching: DataFrame | None) -> DataFrame:
+    def _scan(self, versions: list[Version]) -> DataFrame:
         paths = [version.path for version in versions]
         rows = self.spark.read.load(paths, self._format, self._schema, **READ_OPTIONS[self._format])
         self._schema = rows.schema
-        return rows if matching is None else rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+        return rows
+
+    def _numbered(self, versions: list[Version]) -> DataFrame:
+        scans = [self._scan([version]).withColumn("_version", F.lit(version.number)) for version in versions]
+        return reduce(DataFrame.unionByName, scans)
+
+    def _newest(self, numbered: DataFrame, changes: list[Version]) -> DataFrame:
+        return latest_per_key(numbered, self._key_of(changes), ["_version"]).drop("_version")
+
+    def _key_of(self, changes: list[Version]) -> list[str]:
+        """Writers mark the key in the Parquet schema, so that readers needn't know it."""
+        if self.key:
+            return self.key
+        return [field.name for field in self.spark.read.parquet(changes[0].path).schema if field.metadata.get("key")]
+
+    def _in_range_of(self, matching: DataFrame) -> Column:
+        condition = F.lit(True)
+        for name in set(self._growing) & set(matching.columns):
+            condition &= F.col(name).between(*matching.select(F.min(name), F.max(name)).first())
+        return condition
+
+    def _fold_if_due(self) -> "Table":
+        base, *changes = self.live_versions()
+        if len(changes) < MAX_LIVE_VERSIONS:
+            return self
+        if self._scan(changes).count() >= REWRITE_SHARE * self._scan([base]).count():
+            return self.replace(self.read())
+        if all(version.kind == "append" for version in changes):
+            return self._write(self._scan(changes), "append", _FOLDED)
+        return self._write(self._newest(self._numbered(changes), changes), "upsert", _FOLDED)
 
     def _write(self, rows: DataFrame, kind: str, batch: str | None) -> "Table":
+        if batch and not re.fullmatch(r"[\w-]+", batch):
+            raise ValueError(f"A batch name may hold letters, digits, '_' and '-', not {batch!r}.")
+        if kind == "full":
+            self._schema = rows.schema
+        if kind == "upsert":
+            rows = reduce(lambda marked, name: marked.withMetadata(name, {"key": True}), self.key, rows)
         number = max((version.number for version in self._versions("v*")), default=0) + 1
         folder = f"{self.path}/v{number:06d}-{kind}" + (f"-{batch}" if batch else "")
-        if not _VERSION_NAME.search(folder):
-            raise ValueError(f"A batch name may hold letters, digits, '_' and '-', not {batch!r}.")
         options = WRITE_OPTIONS[self._format] | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         rows.write.save(folder, self._format, **options)
-        self._schema = rows.schema
         return self
 
 
@@ -158,9 +203,9 @@ class OutputFolder:
         self.spark = spark
         self.path = (path or fresh_folder(spark, "output")).rstrip("/")
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
+    def table(self, name: str, key: Sequence[str] = (), growing: Sequence[str] = ()) -> Table:
         """The Parquet table of that name."""
-        return Table(self.spark, f"{self.path}/{name}.parquet", key)
+        return Table(self.spark, f"{self.path}/{name}.parquet", key, growing=growing)
 
     def file(self, name: str, schema: StructType | None = None) -> Table:
         """An export in the format that the name's ending stands for, or CSV."""

@@ -24,8 +24,8 @@ DELIVERED_NAMES = {
 
 def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
     """The path of the named table in a folder, in whichever format it has."""
-    candidates = (f"{folder.rstrip('/')}/{name}{ending}" for ending in (".parquet", ".json", ".csv"))
-    return next((path for path in candidates if matching_paths(spark, path)), None)
+    found = (path for ending in (".parquet", ".json", ".csv") for path in matching_paths(spark, folder, name + ending))
+    return next(found, None)
 
 
 def read_table(spark: SparkSession, folder: str, name: str, instead: DataFrame | str | None = None) -> DataFrame:
@@ -63,11 +63,11 @@ def read_files(spark: SparkSession, path: str, schema: StructType, optional: Col
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The named Parquet table as a stream of the files that land in it."""
-    # As a glob, the path may name a single file as well as a folder of files.
-    pattern = f"{folder.rstrip('/')}/{{{name}.parquet}}"
-    if not matching_paths(spark, pattern):
+    if not matching_paths(spark, folder, f"{name}.parquet"):
         raise FileNotFoundError(f"{folder} holds no Parquet table {name}.")
-    return spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    reader = spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch)
+    # As a glob, the path may name a single file as well as a folder of files.
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:

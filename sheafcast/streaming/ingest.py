@@ -11,12 +11,14 @@ from sheafcast.operators.grids import FETCH_ORDER, RECORD_COLUMNS, is_html_page,
 from sheafcast.operators.latest import latest_per_key
 from sheafcast.operators.panel import DELIVERY_ORDER, monthly_history
 from sheafcast.operators.seasons import drop_reason, expand_to_months, seasonal_year
-from sheafcast.runtime import checkpoint
+from sheafcast.runtime import checkpoint, together
 from sheafcast.sources.store import OutputFolder
 from sheafcast.streaming.micro_batches import Pace, keep_current
 
 
-def stream_page_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_page_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the seasonal table current as pages arrive; a newer download replaces all rows of its file.
 
     ``seasonal_by_file`` holds each file's rows nested in one record, so that they are replaced
@@ -27,7 +29,8 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     def merge(fetches: DataFrame) -> None:
         newest = latest_per_key(fetches.where(is_html_page()), files.key, FETCH_ORDER)
         grids = checkpoint(read_grids(files.newer(newest, FETCH_ORDER)))
-        records = seasonal_records(grids).groupBy("fetch_id").agg(F.collect_list(F.struct(*RECORD_COLUMNS)).alias("records"))
+        nested = F.collect_list(F.struct(*RECORD_COLUMNS)).alias("records")
+        records = seasonal_records(grids).groupBy("fetch_id").agg(nested)
         files.upsert(grids.select("file_path", *FETCH_ORDER, "status").join(records, "fetch_id", "left"))
 
     return keep_current(files, data_dir, "crop_pages", merge, pace).select("file_path", "fetch_id", F.inline("records"))
@@ -41,20 +44,24 @@ def stream_seasons_to_panel(
     Unusable rows go to ``unusable_seasonal_rows`` with a reason.
     """
     out = OutputFolder(spark, output_dir)
-    months, unusable = out.table("seasonal_months", SERIES_MONTH), out.table("unusable_seasonal_rows", ["row_id"])
+    months = out.table("seasonal_months", SERIES_MONTH)
+    unusable = out.table("unusable_seasonal_rows", ["row_id"], growing=["row_id"])
     columns = [*SERIES_MONTH, "row_id", "harvested", "production", "crop_yield"]
 
     def merge(rows: DataFrame) -> None:
-        judged = rows.withColumn("reason", _unusable_reason())
-        unusable.add_missing(judged.where("reason IS NOT NULL").distinct())
-        usable = judged.where("reason IS NULL").withColumn("yr", seasonal_year()).drop("reason")
+        assessed = rows.withColumn("reason", _unusable_reason())
+        usable = assessed.where("reason IS NULL").withColumn("yr", seasonal_year()).drop("reason")
         winners = latest_per_key(usable, [*SERIES, "yr", "season"], DELIVERY_ORDER)
-        months.upsert(months.newer(expand_to_months(winners).select(*columns, "loaded_at"), DELIVERY_ORDER))
+        changes = months.newer(expand_to_months(winners).select(*columns, "loaded_at"), DELIVERY_ORDER)
+        rejects = assessed.where("reason IS NOT NULL").distinct()
+        together(spark, lambda: months.upsert(changes), lambda: unusable.add_missing(rejects))
 
     return keep_current(months, data_dir, "seasonal_harvest", merge, pace).select(columns)
 
 
-def stream_tail_state(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_tail_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Keep every series' latest lags and means ready in ``series_tails`` while late and revised months arrive.
 
     Months are never withdrawn, so a series' last twelve are all that has to be remembered.
@@ -67,7 +74,8 @@ def stream_tail_state(spark: SparkSession, data_dir: str, output_dir: str | None
             remembered = tails.read(matching=rows.select(SERIES).distinct()).select(*SERIES, F.inline("tail"))
             months = latest_per_key(months.unionByName(remembered), SERIES_MONTH, DELIVERY_ORDER)
         in_order = F.sort_array(F.collect_list(F.struct("month_start", "production", *DELIVERY_ORDER)))
-        series = months.groupBy(SERIES).agg(F.max("month_start").alias("last_month"), last_items(in_order, TAIL_LENGTH).alias("tail"))
+        tail = last_items(in_order, TAIL_LENGTH).alias("tail")
+        series = months.groupBy(SERIES).agg(F.max("month_start").alias("last_month"), tail)
         tails.upsert(series.withColumns(tail_inputs("tail.production")))
 
     return keep_current(tails, data_dir, "monthly_harvest", merge, pace).drop("tail")

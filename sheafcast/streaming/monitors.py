@@ -36,14 +36,20 @@ def stream_error_monitor(
 
 
 def stream_request_demand(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Count requests per day and crop in ``request_demand``, with those that are invalid or lack a champion.
 
     A request counts once, however late or often it arrives.
     """
     out = OutputFolder(spark, output_dir)
-    seen, demand = out.table("seen_requests", ["request_id"]), out.table("request_demand", ["request_day", "crop"])
+    seen = out.table("seen_requests", ["request_id"], growing=["request_id", "request_day"])
+    demand = out.table("request_demand", ["request_day", "crop"])
     champions = SavedModels(spark, data_dir, model_dir).champion_map().select("series_key", "best_model")
 
     def merge(rows: DataFrame) -> None:
@@ -54,7 +60,7 @@ def stream_request_demand(
             series_key().alias("series_key"),
             (F.isnull("district") | named_month_start().isNull()).alias("is_invalid"),
         )
-        seen.add_missing(look_up(requests.distinct(), "request_id", champions, ["series_key"]))
+        seen.append(look_up(seen.missing(requests.distinct()), "request_id", champions, ["series_key"]))
         counts = seen.read(matching=requests.select(demand.key).distinct()).groupBy(demand.key).agg(
             F.count("*").alias("n_requests"),
             F.count_if("is_invalid").alias("n_invalid"),

@@ -12,26 +12,32 @@ from sheafcast.streaming.micro_batches import Pace, keep_current
 
 
 def serve_request_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Append exactly one reply per JSON request to ``replies``: a one-shot forecast or a typed error.
 
     ``reply_code`` is 200, 400 for a refused body, or 500 for a series without history. Models and
     series are loaded once, when the stream starts.
     """
-    replies = OutputFolder(spark, output_dir).table("replies", ["message_id"])
+    replies = OutputFolder(spark, output_dir).table("replies", ["message_id"], growing=["message_id"])
     saved = SavedModels(spark, data_dir, model_dir)
     models, series = saved.regressors(), checkpoint(one_shot_inputs(saved.served_series()))
 
     def reply(messages: DataFrame) -> None:
-        bodies = validate_bodies(messages).selectExpr("message_id", "nullif(status, 'ok') AS refusal", *REQUEST_FIELDS)
-        answers = one_shot_answers(checkpoint(bodies), "message_id", series, models).select(
+        bodies = validate_bodies(replies.missing(messages.distinct()))
+        requests = checkpoint(bodies.selectExpr("message_id", "nullif(status, 'ok') AS refusal", *REQUEST_FIELDS))
+        answers = one_shot_answers(requests, "message_id", series, models).select(
             "message_id",
             F.when(F.isnotnull("refusal"), 400).when(F.col("status") == "ok", 200).otherwise(500).alias("reply_code"),
             F.expr("coalesce(refusal, nullif(status, 'ok')) AS error_name"),
             *REQUEST_FIELDS,
             F.bround("predicted", 2).alias("predicted_production"),
         )
-        replies.add_missing(answers)
+        replies.append(answers)
 
     return keep_current(replies, data_dir, "request_bodies", reply, pace)

@@ -178,9 +178,12 @@ def read_body(text: str | None) -> tuple[dict, dict]:
     is_year = is_real(year) or (isinstance(year, str) and year.isascii() and year.isdigit())
     if not is_year or not 1900 <= int(year) <= 2099 or not all(isinstance(one, str) for one in texts):
         return fields | {"status": "bad_value"}, {}
-    allowed = [("lag_values", f"lag_{k}") for k in (1, 2, 3, 6, 12)] + [("rolling_values", f"mean_{w}") for w in (3, 6, 12)]
+    allowed = {"lag_values": [f"lag_{k}" for k in (1, 2, 3, 6, 12)], "rolling_values": ["mean_3", "mean_6", "mean_12"]}
     overrides = {
-        name: body[key][name] for key, name in allowed if isinstance(body.get(key), dict) and is_real(body[key].get(name))
+        name: body[key][name]
+        for key, names in allowed.items()
+        for name in names
+        if isinstance(body.get(key), dict) and is_real(body[key].get(name))
     }
     return dict(zip(fields, ["ok", None, int(year), *texts])), overrides
 
@@ -230,7 +233,8 @@ class GlobalForecaster:
         usable = [
             (row["crop"], row["district"])
             for row in table_rows(folder, "monthly_harvest")
-            if None not in (row["crop"], row["district"], month_of(row)) and is_real(row["production"]) and row["production"] >= 0
+            if None not in (row["crop"], row["district"], month_of(row))
+            if is_real(row["production"]) and row["production"] >= 0
         ]
         self.crops, self.districts = (sorted(set(labels)) for labels in zip(*usable))
 
@@ -251,7 +255,8 @@ class GlobalForecaster:
         rows = [row for known, row in self.histories[series].items() if known < before]
         values = [row["production"] for row in rows]
         for step in range(1, n_steps + 1):
-            values.append(self._predict(model, self._inputs(series, rows, values, add_months(month_of(rows[-1]), step))))
+            month = add_months(month_of(rows[-1]), step)
+            values.append(self._predict(model, self._inputs(series, rows, values, month)))
         return values[len(rows) :]
 
     def _inputs(self, series, rows, values, month) -> dict:
@@ -262,7 +267,8 @@ class GlobalForecaster:
             "month_cos": math.cos(angle),
             **{f"lag_{k}": values[-k] if len(values) >= k else 0.0 for k in (1, 2, 3, 6, 12)},
             **{f"mean_{w}": fmean(values[-w:]) for w in (3, 6, 12)},
-            **{name: fmean([row[name] for row in rows if is_real(row[name])] or [0]) for name in ("harvested", "crop_yield")},
+            "harvested": fmean([row["harvested"] for row in rows if is_real(row["harvested"])] or [0]),
+            "crop_yield": fmean([row["crop_yield"] for row in rows if is_real(row["crop_yield"])] or [0]),
             "crop_code": self.crops.index(series[0]),
             "district_code": self.districts.index(series[1]),
         }

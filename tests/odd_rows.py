@@ -9,7 +9,9 @@ from tests.tables import feed_row, feed_series, fetch, grid, new_id
 LATE, LATER = datetime(2024, 12, 31, 23, 59, 59), datetime(2026, 1, 1)
 MARCH = date(2022, 3, 1)
 WAVE = [float(40 + 25 * (month % 12 < 6) + month % 5 + month / 4) for month in range(80)]
-AWKWARD_LABELS = ["", " ", ' a,"b" ', "line\nbreak", "return\r\nfeed\r", "\\", "#1", "null", "Ünï\u00a0", "\uff5e", "\U0001f33e"]
+AWKWARD_LABELS = [
+    "", " ", ' a,"b" ', "line\nbreak", "return\r\nfeed\r", "\\", "#1", "null", "Ünï\u00a0", "\uff5e", "\U0001f33e",
+]
 
 _MONTHLY = [
     # Two series that share the key Red_Bean_Hill.
@@ -44,8 +46,9 @@ _SEASONAL = [
     {"row_id": new_id(), "yr": "2010", "season": "Maha", "district": "Hill", "crop": "Red", "harvested": 12.0,
      "production": 60.0, "loaded_at": LATE} | change
     for change in [
-        *[{"yr": year} for year in (None, "", " 2011 ", "2011\n", "\t2011", "+2.012e3", "-0.9", ".5e4", "2013.", "1e999")],
-        *[{"yr": year} for year in ("2147483647.9", "2147483648", "-2147483648.9", "0x7DA", "\u0662\u0660", "2099", "Infinity")],
+        *[{"yr": year} for year in (None, "", " 2011 ", "2011\n", "\t2011", "+2.012e3", "-0.9", ".5e4", "2013.")],
+        *[{"yr": year} for year in ("2099", "2147483647.9", "2147483648", "-2147483648.9")],
+        *[{"yr": year} for year in ("1e999", "Infinity", "0x7DA", "\u0662\u0660")],
         *[{"season": season} for season in (None, "", "maha", "Yala ")],
         *[{"yr": f"{1990 + at}", "harvested": area} for at, area in enumerate((0.0, -0.0, -6.0, None, nan, inf))],
         *[{"yr": "1980", "harvested": 0.0, "production": amount} for amount in (6.0, None, nan, -1.0)],
@@ -67,11 +70,19 @@ _PAGES = [
     fetch("raw/a/Blank.html", None),
     fetch("raw/a/Empty.html", ""),
     fetch("raw/a/Red.HTML", grid(_YEARS, ["Hill", *_FIGURES])),
-    fetch("raw/b/Pea.html.html", grid(_YEARS, ["TOTAL", *_FIGURES], ["National Total", *_FIGURES[:11]], [], [" ", *_FIGURES])),
-    fetch("raw/b/Mean.html", grid('<td colspan=6>1999</td><td colspan=2>Mean</td><td>2001</td>', ["Över", *range(14)])),
-    fetch("raw/b/Wide.html", grid('<td colspan=3></td><td colspan=2147483647>2001</td><td>2002</td>', ["A", *range(12)])),
-    fetch("raw/b/Words.html", grid("<td>x2019</td><td>20190</td><td>é2019</td><td>2019_</td><td>2100</td>", ["A", *range(12)])),
-    *[fetch(f"raw/c/{span}.html", grid(f'<td colspan="{span}">D</td>{_YEARS}')) for span in ("0", "-1", "", "2147483648")],
+    fetch(
+        "raw/b/Pea.html.html",
+        grid(_YEARS, ["TOTAL", *_FIGURES], ["National Total", *_FIGURES[:11]], [], [" ", *_FIGURES]),
+    ),
+    *[
+        fetch(f"raw/b/{crop}.html", grid(header, ["Över", *range(14)]))
+        for crop, header in {
+            "Mean": "<td colspan=6>1999</td><td colspan=2>Mean</td><td>2001</td>",
+            "Wide": "<td colspan=3></td><td colspan=2147483647>2001</td><td>2002</td>",
+            "Words": "<td>x2019</td><td>20190</td><td>é2019</td><td>2019_</td><td>2100</td>",
+            **{span: f'<td colspan="{span}">D</td>{_YEARS}' for span in ("0", "-1", "", "2147483648")},
+        }.items()
+    ],
     fetch("raw/c/Bare.html", grid(_YEARS)),
     fetch("raw/c/Two.html", "<table><tr><td>2019<tr><td>x</table>"),
     fetch("raw/c/None.html", "<table></table>" + grid(_YEARS, ["Hill", *_FIGURES])),
@@ -82,8 +93,10 @@ _SEASONAL_HEADER = "year,Season,Location_district,Crop_nam,harvested,Productio"
 _FILES = [
     {"file_path": path, "landed_at": LATE, "file_text": text}
     for path, text in {
-        "seasonal/quoted.csv": f'\ufeff\r\n{_SEASONAL_HEADER}\r\n2001.9,"Yala","Hill,\r\n""Top""",, 1e1 ,"1,200"\r\n\r\n \n',
-        "seasonal/twice.csv": f"Productio,{_SEASONAL_HEADER}\n-1,2002,maha,5\" pipe,\"\",NaN,2\nx,n/a,Yala,A,B,1,2\n1,2\n",
+        "seasonal/quoted.csv": f"\ufeff\r\n{_SEASONAL_HEADER}\r\n"
+        + '2001.9,"Yala","Hill,\r\n""Top""",, 1e1 ,"1,200"\r\n\r\n \n',
+        "seasonal/twice.csv": f"Productio,{_SEASONAL_HEADER}\n"
+        + '-1,2002,maha,5" pipe,"",NaN,2\nx,n/a,Yala,A,B,1,2\n1,2\n',
         "seasonal/unclosed.csv": f'{_SEASONAL_HEADER},remark\n2003,Yala,A,B,1,2,"open\n2004,Yala,A,B,1,2,\n',
         "seasonal/header.csv": _SEASONAL_HEADER,
         "seasonal/lower.csv": _SEASONAL_HEADER.lower(),
@@ -91,15 +104,17 @@ _FILES = [
         "seasonal/upper.CSV": _SEASONAL_HEADER,
         "monthly/empty.csv": "",
         "monthly/numbers.csv": "month,month_num,year,Location_district,Crop_nam,Productio\n"
-        + "".join(f"May,{month},{year},A,B,x\n" for month in ("7.0", " 12 ", "13", "1.5", "June", "") for year in ("2e3", "2000.5")),
-        "other/names.csv": "year,month,Location_district,Crop_nam,Productio,yield\n1900,May,,B,1,inf\n2100,May,A,B,1,2\n2000,may,A,B,1,2",
+        + "".join(f"May,{month},2e3,A,B,x\n" for month in ("7.0", " 12 ", "13", "1.5", "June", "")),
+        "other/names.csv": "year,month,Location_district,Crop_nam,Productio,yield\n"
+        + "1900,May,,B,1,inf\n2100,May,A,B,1,2\n2000.5,May,A,B,1,2\n2000,may,A,B,1,2",
         "monthly/lacking.csv": "year,Crop_nam\n2000,B\n",
     }.items()
 ]
 
 _ASKED_SERIES = [
     ("Red_Bean", "Hill"), ("Red", "Bean_Hill"), ("Gap", "Hill"), ("Loss", "Sink"), ("Flat", "Ages"), ("Short", "1"),
-    ("Short", "5"), ("Short", "11"), ("Flat", "Plain"), ("Flat", "Zero"), ("Void", "Hill"), ("", ""), ("Red", None), (None, "Hill"),
+    ("Short", "5"), ("Short", "11"), ("Flat", "Plain"), ("Flat", "Zero"), ("Void", "Hill"), ("", ""), ("Red", None),
+    (None, "Hill"),
 ]
 _ASKED_MONTHS = [
     (1900, "January"), (2019, "January"), (2020, "July"), (2022, "March"), (2025, "August"), (2025, "September"),
@@ -117,8 +132,10 @@ _BODIES = [
     for text in [
         *[None, "", "null", "[]", "{}", "7", "[" * 100_000, str(_BODY), f"[{json.dumps(_BODY)}]"],
         *[json.dumps(_BODY) + tail for tail in (" \n", " x", "{}")],
-        *[json.dumps(_BODY)[:-1] + tail for tail in (",}", ', "year": 2030}', ', "crop": null}', f', "n": {"9" * 5000}}}')],
-        *[json.dumps(_BODY | {"year": year}) for year in (2099.9, 1899.9, "02027", " 2027", "2027.0", "", True, nan, 1e300, [2027])],
+        *[json.dumps(_BODY)[:-1] + tail for tail in (",}", ', "year": 2030}', ', "crop": null}')],
+        json.dumps(_BODY)[:-1] + f', "extra": {"9" * 5000}}}',
+        *[json.dumps(_BODY | {"year": year}) for year in (2099.9, 1899.9, True, nan, 1e300, [2027])],
+        *[json.dumps(_BODY | {"year": year}) for year in ("02027", " 2027", "2027.0", "")],
         *[json.dumps(_BODY | change) for change in ({"month": 6}, {"month": ""}, {"crop": "Loss", "district": "Sink"})],
         json.dumps({"Year": 2027, "district": "Hill", "month": None}),
         json.dumps(_BODY | {"lag_values": {"lag_1": 500, "lag_2": "9", "lag_3": True, "lag_5": 1, "mean_3": 2}}),
@@ -141,7 +158,7 @@ _LOG = [
         for at, model in enumerate(_MODELS)
         for month in (date(2019, 12, 1), date(2020, 1, 1), date(2021, 12, 1), date(2022, 1, 1))
     ],
-    *[_logged(f"Actual {actual}", model, actual, 1.0) for model in _MODELS for actual in (0.0, -5.0, -1e-8, -20.0, nan)],
+    *[_logged(f"Is {actual}", model, actual, 1.0) for model in _MODELS for actual in (0.0, -5.0, -1e-8, -20.0, nan)],
     _logged("Failed", "ARIMA", 5.0, 5.0),
     _logged("Failed", "ARIMA", 5.0, inf, date(2022, 4, 1)),
     _logged("Failed", "Additive", 5.0, 9.0),

@@ -59,8 +59,8 @@ def feed_series(crop, district, first_month: date, values: Iterable, **fields) -
 
 
 def fetch(file_path: str, html: str | None, day: int = 1, http_status: int | None = 200) -> dict:
-    fetched_at = datetime(2026, 1, day)
-    return {"fetch_id": new_id(), "file_path": file_path, "fetched_at": fetched_at, "http_status": http_status, "html": html}
+    attempt = {"fetch_id": new_id(), "file_path": file_path, "fetched_at": datetime(2026, 1, day)}
+    return attempt | {"http_status": http_status, "html": html}
 
 
 def grid(header: str, *rows: Iterable) -> str:

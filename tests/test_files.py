@@ -20,7 +20,8 @@ REQUIRED = {
 
 def check(file: dict) -> dict:
     kind = "seasonal" if file["file_path"].startswith("seasonal/") else "monthly"
-    verdict = {"file_path": file["file_path"], "kind": kind} | dict.fromkeys(("status", "missing", "n_records", "n_ragged"))
+    verdict = {"file_path": file["file_path"], "kind": kind}
+    verdict |= dict.fromkeys(("status", "missing", "n_records", "n_ragged"))
     header, *records = brute_force.csv_table(file["file_text"]) or [None]
     if not file["file_path"].endswith(".csv"):
         return verdict | {"status": "bad_format"}
@@ -29,7 +30,8 @@ def check(file: dict) -> dict:
     absent = [name for name in REQUIRED[kind] if name not in header and not (name == "month" and "month_num" in header)]
     if absent:
         return verdict | {"status": "missing_columns", "missing": ",".join(absent)}
-    return verdict | {"status": "ok", "n_records": len(records), "n_ragged": sum(len(one) != len(header) for one in records)}
+    n_ragged = sum(len(record) != len(header) for record in records)
+    return verdict | {"status": "ok", "n_records": len(records), "n_ragged": n_ragged}
 
 
 def whole_records(folder: str, kind: str):
@@ -39,7 +41,8 @@ def whole_records(folder: str, kind: str):
             header, *records = brute_force.csv_table(file["file_text"])
             for record_no, record in enumerate(records, 1):
                 if len(record) == len(header):
-                    yield {"file_path": file["file_path"], "record_no": record_no}, dict(zip(header[::-1], record[::-1]))
+                    first_of_each_name = dict(zip(header[::-1], record[::-1]))
+                    yield {"file_path": file["file_path"], "record_no": record_no}, first_of_each_name
 
 
 def number(fields: dict, name: str) -> float | None:

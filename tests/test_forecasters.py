@@ -94,7 +94,7 @@ def test_the_stored_winner_has_the_least_error_and_reproduces_its_forecasts(spar
 
 def test_a_longer_holdout_of_chosen_series_never_influences_their_forecasts(spark, tmp_path):
     endings = {"Same": WAVE[-18:], "Other": [3 * value for value in WAVE[:18]], "Unwanted": WAVE[-18:]}
-    feed = [row for name, end in endings.items() for row in feed_series("Red", name, date(2015, 1, 1), WAVE[:-18] + end)]
+    feed = [row for name in endings for row in feed_series("Red", name, date(2015, 1, 1), WAVE[:-18] + endings[name])]
     result = forecasters.compare_series_methods(
         spark, write_tables(tmp_path, monthly_harvest=feed), holdout=18, crops=["Red"], districts=["Same", "Other"]
     ).collect()
@@ -160,7 +160,8 @@ def test_seasonal_timelines_fit_better_than_the_month_before_and_forecast_sensib
     for months in by_series(forecasters.actual_vs_fitted_seasonal(spark, medium_sample)).values():
         assert list(months.predicted.isna()) == [at < 14 for at in range(len(months))]
         fitted, later = months[months.kind == "fitted"], months[months.kind == "forecast"]
-        fit_errors.append([(fitted.production - guess).abs().mean() for guess in (fitted.predicted, fitted.production.shift())])
+        month_before = fitted.production.shift()
+        fit_errors.append([(fitted.production - guess).abs().mean() for guess in (fitted.predicted, month_before)])
         last_year = np.resize(fitted.production.tail(12), len(later))
         forecast_errors.append([(later.production - guess).abs().mean() for guess in (later.predicted, last_year)])
     assert np.divide(*np.nanmean(fit_errors, axis=0)) < 1
@@ -176,15 +177,17 @@ def test_rolling_origins(spark, tables, series):
             for step, (actual, forecast, year_before) in enumerate(zip(test, forecasts, train[-12:]), 1):
                 errors[crop, origin, step].append((abs(actual - forecast), abs(actual - year_before)))
     expected = [
-        dict(zip(("crop", "origin", "step", "n_series", "mae", "naive_mae"), (*key, len(misses), *map(fmean, zip(*misses)))))
-        for key, misses in errors.items()
+        {"crop": crop, "origin": origin, "step": step, "n_series": len(misses)}
+        | dict(zip(("mae", "naive_mae"), map(fmean, zip(*misses))))
+        for (crop, origin, step), misses in errors.items()
     ]
     assert_same_rows(backtests.rolling_origin_backtest(spark, tables), expected, tolerance=1e-7)
 
 
 def test_reports_that_refit_a_series(spark, tables, series):
     result = {row["report_id"]: row for row in rows_of(reports.evaluation_reports_series(spark, tables))}
-    requests = [one for one in table_rows(tables, "report_requests") if (one["model_name"] or "").lower() in ("arima", "sarima")]
+    requests = table_rows(tables, "report_requests")
+    requests = [request for request in requests if (request["model_name"] or "").lower() in ("arima", "sarima")]
     expected = []
     for request in requests:
         train, test = cut(series.get((request["crop"], request["district"]), {}))
@@ -196,7 +199,8 @@ def test_reports_that_refit_a_series(spark, tables, series):
             errors = np.abs(np.subtract(test, forecasts))
             shares = [error / abs(actual) for error, actual in zip(errors, test) if actual] or [0]
             share = errors.mean() / (fmean(test) + 5) if fmean(test) < 10 else fmean(shares)
-            report = dict(zip(report, ("ok", forecasts, errors.mean(), fmean(errors**2) ** 0.5, max(0.0, 100 * (1 - share)))))
+            scores = errors.mean(), fmean(errors**2) ** 0.5, max(0.0, 100 * (1 - share))
+            report = dict(zip(report, ("ok", forecasts, *scores)))
         sizes = {"n_train": len(train), "n_test": len(test)}
         expected.append({"report_id": request["report_id"], "model_used": model} | sizes | report)
     assert_same_rows(result.values(), expected, tolerance=1e-7)

@@ -111,7 +111,7 @@ def test_strict_lookup_sets_unmapped_requests_aside(spark, tables, tmp_path):
     lenient = rows_of(champions.champion_lookup(spark, tables))
     strict = champions.champion_lookup(spark, tables, str(tmp_path), strict=True)
     assert_same_rows(strict, [row for row in lenient if row["is_mapped"]])
-    unmapped = [{"request_id": row["request_id"], "series_key": row["series_key"]} for row in lenient if not row["is_mapped"]]
+    unmapped = [{name: row[name] for name in ("request_id", "series_key")} for row in lenient if not row["is_mapped"]]
     assert_same_rows(OutputFolder(spark, str(tmp_path)).table("unmapped_requests").read(), unmapped)
 
 
