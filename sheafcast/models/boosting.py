@@ -1,4 +1,4 @@
-"""Gradient-boosted trees with early stopping, in a few Spark jobs per hundred trees.
+"""Gradient-boosted trees with early stopping, in about ten Spark jobs per thousand trees.
 
 MLlib's booster runs a job for every level of every tree, which is thousands of passes over the data
 for a small learning rate, and it has neither patience nor leaf penalties. Here the rows are hashed
@@ -31,8 +31,11 @@ from sheafcast.models.trees import Ensemble, Tree
 
 SHARD_ROWS = 131_072
 PROPOSING_SHARDS = 8
-# The candidates of one block have about this many leaves in all.
-CANDIDATE_LEAVES = 384
+# The rates of a block's trees add up to this. Shorter blocks cost more passes and fit no better.
+BLOCK_RATE = 2.5
+# The totals grow with the square of the candidates' leaves, so deep trees get fewer candidates.
+MAX_CANDIDATES_PER_SHARD = 8
+MAX_CANDIDATE_LEAVES = 3072
 
 
 @dataclass(frozen=True)
@@ -49,15 +52,19 @@ class BoostingSettings:
     input_share: float = 1.0
     seed: int = 42
 
+    def __post_init__(self):
+        if not (1 <= self.depth <= 8 and 0 < self.rate <= 1 and self.max_trees >= 1 and self.patience >= 1):
+            raise ValueError("Boosting needs a depth of 1 to 8, a rate in (0, 1], and positive tree counts.")
+
     @property
     def trees_per_block(self) -> int:
-        """As many as it takes to use up what one set of candidates can explain."""
-        return math.ceil(1 / self.rate)
+        """How many trees are drawn from one set of candidates."""
+        return math.ceil(BLOCK_RATE / self.rate)
 
     @property
     def candidates_per_shard(self) -> int:
-        """At least two, so that some candidates address what the first ones leave over."""
-        return max(2, CANDIDATE_LEAVES // (PROPOSING_SHARDS * 2**self.depth))
+        """How many candidates a shard grows, each on what the ones before it leave unexplained."""
+        return min(MAX_CANDIDATES_PER_SHARD, MAX_CANDIDATE_LEAVES // (PROPOSING_SHARDS * 2**self.depth))
 
 
 class Boosted(NamedTuple):
@@ -230,12 +237,19 @@ def _shard_totals(
     width = max(len(tree.leaves()) for tree in candidates)
     routes = [tree.route(shard.inputs) for tree in candidates]
     yield "residual_sums", np.concatenate([np.bincount(route, residuals, width) for route in routes])
-    shared = np.zeros((len(routes), len(routes), width * width), np.int32)
-    for first, route in enumerate(routes):
-        row_start = route.astype(np.intp) * width
-        for second in range(first, len(routes)):
-            shared[first, second] = np.bincount(row_start + routes[second], minlength=width * width)
-    yield "shared_rows", shared.ravel()
+    yield "shared_rows", _shared_rows(np.column_stack(routes), width).ravel()
+
+
+def _shared_rows(routes: np.ndarray, width: int) -> np.ndarray:
+    """From each row's leaf in each tree, the rows per pair of leaves, for each pair of trees in one order."""
+    n_trees = routes.shape[1]
+    # Most rows go the same way through all trees as many others do, so each way is counted once.
+    ways, n_rows = np.unique(routes.view(f"V{routes[0].nbytes}"), return_counts=True)
+    leaves = np.ascontiguousarray(ways.view(routes.dtype).reshape(-1, n_trees).T, np.intp)
+    shared = np.zeros((n_trees, n_trees, width * width), np.int32)
+    for first, second in zip(*np.triu_indices(n_trees)):
+        shared[first, second] = np.bincount(leaves[first] * width + leaves[second], n_rows, width * width)
+    return shared
 
 
 def _boost_on_totals(

@@ -23,7 +23,7 @@ def file_kind() -> Column:
 def inspect_files(files: DataFrame) -> DataFrame:
     """One row per file with its ``kind``, ``status``, ``missing`` columns, ``header`` and ``records``."""
     lines = spread_scan(files, "file_path").select(
-        "file_path", file_kind().alias("kind"), csv_records(F.col("file_text")).alias("lines")
+        "file_path", "landed_at", file_kind().alias("kind"), csv_records(F.col("file_text")).alias("lines")
     )
     split = lines.withColumns(
         {"header": csv_fields(F.get("lines", 0)), "records": F.slice("lines", 2, F.size("lines"))}
@@ -39,7 +39,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     )
     missing = F.when(F.col("status") == "missing_columns", F.array_join(absent, ","))
     return split.withColumn("status", status).select(
-        "file_path", "kind", "status", missing.alias("missing"), "header", "records"
+        "file_path", "landed_at", "kind", "status", missing.alias("missing"), "header", "records"
     )
 
 
@@ -59,6 +59,7 @@ def seasonal_file_records(inspected: DataFrame) -> DataFrame:
         _label("Crop_nam").alias("crop"),
         _number("harvested").alias("harvested"),
         _number("Productio").alias("production"),
+        "landed_at",
         "record",
         "reason",
     )
@@ -83,6 +84,7 @@ def monthly_file_records(inspected: DataFrame) -> DataFrame:
         F.zeroifnull(_number("harvested")).alias("harvested"),
         _number("Productio").alias("production"),
         F.zeroifnull(_number("yield")).alias("crop_yield"),
+        "landed_at",
         "record",
         "reason",
     )
@@ -91,7 +93,7 @@ def monthly_file_records(inspected: DataFrame) -> DataFrame:
 
 def _records(inspected: DataFrame) -> DataFrame:
     records = inspected.selectExpr(
-        "file_path", "header", "posexplode(if(status = 'ok', records, NULL)) AS (position, record)"
+        "file_path", "landed_at", "header", "posexplode(if(status = 'ok', records, NULL)) AS (position, record)"
     )
     split = records.withColumns({"record_no": F.expr("position + 1L"), "fields": csv_fields(F.col("record"))})
     return split.withColumn("reason", F.when(F.size("fields") != F.size("header"), "ragged"))

@@ -1,10 +1,9 @@
 """Jobs on dropped CSV files. ``drop_folder`` reads real files instead of the ``harvest_files`` table."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheafcast.functions.months import month_name
 from sheafcast.operators.dropped_files import (
     count_ragged,
     file_kind,
@@ -12,11 +11,15 @@ from sheafcast.operators.dropped_files import (
     monthly_file_records,
     seasonal_file_records,
 )
+from sheafcast.operators.ordering import number_rows
+from sheafcast.operators.seasons import expand_to_months
 from sheafcast.runtime import checkpoint, together
+from sheafcast.sources.schemas import schema_of
 from sheafcast.sources.store import OutputFolder
 from sheafcast.sources.tables import read_drop_folder, read_table
 
 _VERDICT = ["file_path", "kind", "status", "missing"]
+_TYPED_RECORDS = {"seasonal": seasonal_file_records, "monthly": monthly_file_records}
 
 
 def check_harvest_files(
@@ -43,8 +46,7 @@ def load_seasonal_files(
 
     Refused files, ragged records and bad years are quarantined. A rerun loads only new files.
     """
-    files = _files(spark, data_dir, drop_folder)
-    return _load(files, "seasonal", seasonal_file_records, OutputFolder(spark, output_dir))
+    return _load(_files(spark, data_dir, drop_folder), "seasonal", OutputFolder(spark, output_dir)).drop("landed_at")
 
 
 def load_monthly_files(
@@ -54,21 +56,38 @@ def load_monthly_files(
 
     Refused files, ragged records and bad dates are quarantined. A rerun loads only new files.
     """
+    return _load(_files(spark, data_dir, drop_folder), "monthly", OutputFolder(spark, output_dir)).drop("landed_at")
+
+
+def build_feed_from_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, drop_folder: str | None = None
+) -> DataFrame:
+    """Load both kinds of dropped files and publish them as ``monthly_harvest``, for all other jobs to run on.
+
+    Seasonal records are spread over their months. Row ids rise with the landing time and then with
+    the position in the file, so that a later record revises an earlier one.
+    """
+    out = OutputFolder(spark, output_dir)
     files = _files(spark, data_dir, drop_folder)
-    return _load(files, "monthly", monthly_file_records, OutputFolder(spark, output_dir))
+    seasonal, monthly = together(spark, lambda: _load(files, "seasonal", out), lambda: _load(files, "monthly", out))
+    monthly = monthly.withColumns({"yr": F.year("month_start"), "month_no": F.month("month_start")})
+    months = monthly.unionByName(expand_to_months(seasonal).drop("season"))
+    numbered = number_rows(months, ["landed_at", "file_path", "record_no", "month_no"], "row_id")
+    feed = numbered.withColumns({"month_name": month_name(F.col("month_no")), "loaded_at": F.col("landed_at")})
+    return out.publish("monthly_harvest", feed.select(schema_of("monthly_harvest").names))
 
 
 def _files(spark: SparkSession, data_dir: str, drop_folder: str | None) -> DataFrame:
     return read_drop_folder(spark, drop_folder) if drop_folder else read_table(spark, data_dir, "harvest_files")
 
 
-def _load(files: DataFrame, kind: str, typed_records: Callable[[DataFrame], DataFrame], out: OutputFolder) -> DataFrame:
+def _load(files: DataFrame, kind: str, out: OutputFolder) -> DataFrame:
     loaded, rejected, refused, seen = (
         out.table(f"{kind}_{name}", ["file_path"])
         for name in ("records", "rejected_records", "refused_files", "seen_files")
     )
     inspected = checkpoint(inspect_files(seen.missing(files.where(file_kind() == kind))))
-    records = typed_records(inspected)
+    records = _TYPED_RECORDS[kind](inspected)
     rejects = records.where("reason IS NOT NULL").select("file_path", "record_no", "reason", "record")
     # Each table takes a file once, and files count as seen last of all, so a stop anywhere is safe.
     together(

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,7 +40,8 @@ def read_files(spark: SparkSession, path: str, schema: StructType, optional: Col
     """Read CSV, JSON lines or Parquet, chosen by the path's ending, as the declared columns.
 
     Columns are found by name. An unknown ending or a missing column that isn't ``optional`` stops
-    the job. CSV may use the delivered header names, and values that don't fit their type are null.
+    the job. Values of another type are converted, or null if they don't fit. CSV may use the
+    delivered header names and do without ``row_id`` and ``loaded_at``.
     """
     file_format = format_of(path)
     if file_format is None:
@@ -54,7 +55,10 @@ def read_files(spark: SparkSession, path: str, schema: StructType, optional: Col
 
     found = load(None)
     if file_format == "csv":
-        return _as_declared(found.withColumnsRenamed(DELIVERED_NAMES), schema, optional, path)
+        return _as_declared(_as_delivery(found), schema, optional, path)
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    if file_format == "parquet" and any(types.get(name, kind) != kind for name, kind in found.dtypes):
+        return _as_declared(found, schema, optional, path)
     # JSON without rows has no columns to show.
     if found.columns:
         require_columns(found.columns, [name for name in schema.names if name not in optional], path)
@@ -86,6 +90,21 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _whole_files(spark, folder, "*").toDF("file_path", "landed_at", "file_text")
 
 
+def _as_delivery(rows: DataFrame) -> DataFrame:
+    """Unless a file says otherwise, its equal rows are copies and were loaded when it was written."""
+    present = rows.columns
+    defaults = {
+        "row_id": F.xxhash64(F.to_json(F.struct("*"))),
+        "loaded_at": _in_utc("_metadata.file_modification_time"),
+    }
+    completed = rows.select("*", *[value.alias(name) for name, value in defaults.items() if name not in present])
+    return completed.withColumnsRenamed(DELIVERED_NAMES)
+
+
+def _in_utc(instant: str) -> Column:
+    return F.convert_timezone(None, F.lit("UTC"), F.col(instant).cast("timestamp_ntz"))
+
+
 def _as_declared(rows: DataFrame, schema: StructType, optional: Collection[str], source: str) -> DataFrame:
     present = rows.columns
     require_columns(present, [name for name in schema.names if name not in optional], source)
@@ -105,6 +124,6 @@ def _whole_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFra
     (root,) = matching_paths(spark, folder)
     return files.select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("changed_at"),
+        _in_utc("modificationTime").alias("changed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
     )

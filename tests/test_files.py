@@ -1,16 +1,16 @@
 """Checking and loading dropped CSV files. The damaged files here are made up for the tests."""
 
 import random
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from sheafcast.plans import files
+from sheafcast.plans import features, files, panel
 from sheafcast.sources.csv_text import csv_fields, csv_records
 from sheafcast.sources.store import OutputFolder
 from tests import brute_force
 from tests.compare import assert_same_rows
-from tests.tables import files_under, table_rows
+from tests.tables import files_under, table_rows, write_tables
 
 REQUIRED = {
     "seasonal": "year Season Location_district Crop_nam harvested Productio".split(),
@@ -120,3 +120,26 @@ def test_reruns_load_only_new_files_and_quarantine_the_rest(spark, tmp_path):
     rejected = out.table("seasonal_rejected_records").read().select("record_no", "reason")
     assert sorted(map(tuple, rejected.collect())) == [(2, "bad_year"), (3, "ragged")]
     assert [row.status for row in out.table("seasonal_refused_files").read().collect()] == ["bad_format"]
+
+
+def test_dropped_files_become_a_feed_in_which_later_records_win(spark, tmp_path):
+    def dropped(path: str, day: int, *records: str) -> dict:
+        text = "\n".join([",".join(REQUIRED[path.split("/")[0]]), *records])
+        return {"file_path": path, "landed_at": datetime(2026, 1, day), "file_text": text}
+
+    drops = [
+        dropped("monthly/early.csv", 1, "2001,April,Hill,Red,1", "2001,March,Hill,Red,2"),
+        dropped("seasonal/season.csv", 2, "2001,Yala,Hill,Red,6,60"),
+        dropped("monthly/late.csv", 3, "2001,May,Hill,Red,4", "2001,5,Hill,Red,3", "2001,June,Hill,Red,n.a."),
+    ]
+    out = str(tmp_path / "out")
+    assert files.build_feed_from_files(spark, write_tables(tmp_path, harvest_files=drops), out).count() == 11
+    months = panel.clean_monthly_panel(spark, out).selectExpr("month(month_start)", "production")
+    assert dict(months.collect()) == {3: 2, 4: 10, 5: 3, 6: 10, 7: 10, 8: 10, 9: 10}
+
+
+def test_a_plain_monthly_csv_file_serves_as_the_feed(spark, tmp_path):
+    lines = ["year,month,Location_district,Crop_nam,harvested,Productio,yield", "2001,June,Hill,Red,1,8,8"]
+    (tmp_path / "monthly_harvest.csv").write_text("\n".join([*lines, lines[1], "2001,May,Hill,Red,,6,"]))
+    built = features.build_feature_table(spark, str(tmp_path)).orderBy("month_start")
+    assert [(row.production, row.crop_yield, row.lag_1) for row in built.collect()] == [(6, 0, None), (8, 8, 6)]
