@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from sheafcast.models.tree_growing import BinnedInputs, grow_tree, leaf_gain
 from sheafcast.models.trees import Ensemble, Tree
+from sheafcast.runtime import task_count
 
 SHARD_ROWS = 131_072
 PROPOSING_SHARDS = 8
@@ -151,8 +152,9 @@ def _pack(rows: DataFrame, inputs: Sequence[str], sizes: dict[str, int]) -> Data
         "residual",
         *[F.col(name).cast("float") for name in inputs],
     )
-    # A task gets the shards of one number. Hashing the numbers instead would leave some tasks empty.
-    by_shard = sharded.repartitionById(max(counts.values()), "shard").groupBy("shard", "split")
+    # Shards are dealt out in turn. Hashing their numbers instead would leave some tasks empty.
+    n_tasks = task_count(rows.sparkSession, max(counts.values()))
+    by_shard = sharded.repartitionById(n_tasks, "shard").groupBy("shard", "split")
     return by_shard.applyInArrow(pack, "split string, shard int, inputs binary, residuals binary")
 
 
@@ -174,8 +176,8 @@ def _map_shards(
 
 
 def _propose(shards: DataFrame, trees: list[Tree], block: int, n_train: int, settings: BoostingSettings) -> list[Tree]:
-    turn = F.pmod(F.col("shard") - block * PROPOSING_SHARDS, F.lit(shard_count(n_train)))
-    proposing = shards.where((F.col("split") == "train") & (turn < PROPOSING_SHARDS))
+    in_turn = [(block * PROPOSING_SHARDS + at) % shard_count(n_train) for at in range(PROPOSING_SHARDS)]
+    proposing = shards.where((F.col("split") == "train") & F.col("shard").isin(in_turn))
     schema = """shard bigint, rank bigint, input_pos array<bigint>, threshold array<double>,
                 low_child array<bigint>, high_child array<bigint>, leaf_value array<double>"""
     grown = _map_shards(proposing, trees, partial(_grow_candidates, block=block, settings=settings), schema)

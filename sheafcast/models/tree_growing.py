@@ -24,7 +24,7 @@ class BinnedInputs(NamedTuple):
         return cls(np.column_stack(bins), edges)
 
     def threshold(self, input_pos: int, first_high_bin: int) -> float:
-        """The least double that rounds to the bin's edge, so that both precisions take the same branch."""
+        """The least double whose nearest float is the bin's edge, so both precisions take the same branch."""
         edge = self.lower_edges[input_pos][first_high_bin]
         halfway = (float(edge) + float(np.nextafter(edge, np.float32(-np.inf)))) / 2
         return float(np.nextafter(halfway, np.inf))

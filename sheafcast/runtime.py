@@ -8,7 +8,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from sheafcast.filesystem import total_bytes
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The usual size of a Parquet row group, which one task must read alone.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,17 +45,24 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def task_count(spark: SparkSession, n_pieces: int) -> int:
+    """A task per piece of work, but no more than there are cores or shuffle partitions."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(n_pieces, max(spark.sparkContext.defaultParallelism, shuffle_partitions))
+
+
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal rows out to all cores ahead of work that costs far more than their bytes suggest."""
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(cores, min(configured, 4 * cores)), *unique_key)
+    n_pieces = max(spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    return rows.repartition(task_count(spark, n_pieces), *unique_key)
 
 
 def spread_scan(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """:func:`spread`, unless the rows come from enough files to occupy every core anyway."""
-    if len(rows.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism:
+    """:func:`spread`, unless the rows come from enough files or bytes to occupy every core anyway."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores or total_bytes(spark, files) >= cores * _ROW_GROUP_BYTES:
         return rows
     return spread(rows, *unique_key)
 

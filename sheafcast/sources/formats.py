@@ -1,7 +1,5 @@
 """File formats, and the options under which any text survives a write and a read."""
 
-from pyspark.sql import SparkSession
-
 FORMAT_BY_ENDING = {".csv": "csv", ".json": "json", ".jsonl": "json", ".parquet": "parquet"}
 
 _CSV = {"header": "true", "escape": '"'}
@@ -22,11 +20,3 @@ def format_of(path: str) -> str | None:
     """The format that the path's ending stands for, if any."""
     _, dot, ending = path.rstrip("/").rpartition(".")
     return FORMAT_BY_ENDING.get(dot + ending)
-
-
-def matching_paths(spark: SparkSession, folder: str, pattern: str = "") -> list[str]:
-    """The paths in a folder that match a glob, on any file system that Spark can read."""
-    context = spark.sparkContext
-    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(f"{folder}/{pattern}")
-    matches = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
-    return [match.getPath().toString() for match in matches or ()]

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sheafcast.filesystem import matching_paths
 from sheafcast.operators.latest import latest_per_key
 from sheafcast.runtime import checkpoint, fresh_folder
-from sheafcast.sources.formats import READ_OPTIONS, WRITE_OPTIONS, format_of, matching_paths
+from sheafcast.sources.formats import READ_OPTIONS, WRITE_OPTIONS, format_of
 
 # Every version slows reads down a little, so beyond this many they are folded together.
 MAX_LIVE_VERSIONS = 16

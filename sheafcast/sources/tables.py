@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheafcast.sources.formats import FORMAT_BY_ENDING, READ_OPTIONS, format_of, matching_paths
+from sheafcast.filesystem import matching_paths
+from sheafcast.sources.formats import FORMAT_BY_ENDING, READ_OPTIONS, format_of
 from sheafcast.sources.schemas import OPTIONAL_COLUMNS, require_columns, schema_of
 from sheafcast.sources.store import Table
 
