@@ -13,6 +13,7 @@ from sheafcast.catalog import all_jobs
 from sheafcast.models.per_series import REPORT_METHODS
 from sheafcast.plans.reports import evaluation_reports, evaluation_reports_series
 from sheafcast.plans.requests import answer_requests_one_shot, answer_requests_recursive, answer_requests_series_models
+from sheafcast.sources.schemas import MissingColumnsError
 from sheafcast.sources.store import Table
 
 FORECAST_METHODS = {
@@ -25,9 +26,13 @@ _CONVERTERS = {int: int, float: float, date: date.fromisoformat}
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, then save or show its result."""
-    arguments = build_parser().parse_args(argv)
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"sheafcast {arguments.command}").getOrCreate()
-    result = arguments.run(spark, arguments)
+    try:
+        result = arguments.run(spark, arguments)
+    except (FileNotFoundError, MissingColumnsError) as problem:
+        parser.error(str(problem))
     if arguments.save_as:
         Table(spark, arguments.save_as).replace(result)
     else:
