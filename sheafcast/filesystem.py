@@ -1,9 +1,8 @@
 """Looking at files on any file system that Spark can read. PySpark has no call of its own for this."""
 
-from collections.abc import Iterable
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str = "") -> list[str]:
@@ -12,9 +11,14 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str = "") -> list[
     return [match.getPath().toString() for match in file_system.globStatus(path) or ()]
 
 
-def total_bytes(spark: SparkSession, uris: Iterable[str]) -> int:
-    """The size of files that are named as ``DataFrame.inputFiles`` names them."""
-    located = (_locate(spark, unquote(uri)) for uri in uris)
+def input_file_count(rows: DataFrame) -> int:
+    """How many files the rows come from. ``inputFiles`` would fetch their names one call at a time."""
+    return len(rows._jdf.inputFiles())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows come from, which should be few."""
+    located = (_locate(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
     return sum(file_system.getFileStatus(path).getLen() for file_system, path in located)
 
 

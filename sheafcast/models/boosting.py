@@ -1,16 +1,16 @@
-"""Gradient-boosted trees with early stopping, in about ten Spark jobs per thousand trees.
+"""Gradient-boosted trees with early stopping, in a handful of passes over the data.
 
 MLlib's booster runs a job for every level of every tree, which is thousands of passes over the data
 for a small learning rate, and it has neither patience nor leaf penalties. Here the rows are hashed
-into shards, and boosting advances in blocks of two jobs:
+into shards, and boosting advances in blocks of many trees, with two steps each:
 
 1. *Propose.* A few shards, taking turns, grow candidate trees on their own residuals.
 2. *Measure.* All training rows are aggregated into the residual sum of each candidate leaf and the
    number of rows that any two leaves share.
 
-For squared loss those totals are all that further boosting steps depend on. Each step takes the
-candidate that gains most over all training rows and gives it exactly the leaf values that a pass
-over all rows would. The totals' size depends on the candidates, not on the data, and tasks keep no
+For squared loss those totals are all that the block's trees depend on. Each of them is the
+candidate that gains most over all training rows, with exactly the leaf values that a pass over
+all rows would give. The totals' size depends on the candidates, not on the data, and tasks keep no
 state between jobs, so a lost executor costs only the rereading of its shards.
 """
 
@@ -135,7 +135,10 @@ def _stopping_point(errors: Sequence[float], patience: int) -> int | None:
 
 
 def _pack(rows: DataFrame, inputs: Sequence[str], sizes: dict[str, int]) -> DataFrame:
-    """One row per shard, holding its rows as NumPy buffers in a reproducible order."""
+    """One row per shard, holding its rows as NumPy buffers in a reproducible order.
+
+    Keys are unique, so hashing gives every shard about ``SHARD_ROWS`` rows at most.
+    """
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("row_hash")

@@ -22,13 +22,12 @@ from sheafcast.operators.champions import SERIES_MODEL, one_per_series_key, pick
 from sheafcast.operators.panel import monthly_history
 from sheafcast.operators.series import HOLDOUT_MONTHS, regular_series, series_profile
 from sheafcast.runtime import checkpoint, together
+from sheafcast.sources.schemas import FORECASTER_TYPES
 from sheafcast.sources.store import OutputFolder, Table
 from sheafcast.sources.tables import read_table
 
 _HOLDOUT_ERRORS = ["mae", "rmse", "mape", "mase"]
-_SAVED_COLUMNS = [
-    "model_name", "trained_through", "intercept", "slope", "harmonics", "ar", "past_values", "ma", "past_errors",
-]
+_SAVED_COLUMNS = ["model_name", "trained_through", *FORECASTER_TYPES]
 
 
 def train_series_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """The model folder: what training jobs save in it, and what scoring and serving jobs load from it."""
 
+import uuid
 from collections.abc import Sequence
 from functools import cached_property, partial
 
@@ -18,17 +19,22 @@ from sheafcast.sources.store import OutputFolder
 from sheafcast.sources.tables import find_table, read_table
 
 
-def save_preparation(out: OutputFolder, data: TrainingSet) -> None:
+def save_preparation(out: OutputFolder, data: TrainingSet, run: str | None = None) -> None:
     """Save ``label_codes``, ``scaler`` and the ordered ``model_inputs``."""
     inputs = out.spark.range(1, numPartitions=1).select(F.posexplode(F.lit(INPUTS)).alias("input_pos", "feature"))
     tables = {"label_codes": data.codes, "scaler": data.statistics, "model_inputs": inputs}
-    together(out.spark, *[partial(out.table(name).replace, rows) for name, rows in tables.items()])
+    together(out.spark, *[partial(out.table(name).replace, rows, run) for name, rows in tables.items()])
 
 
 def save_regressors(out: OutputFolder, data: TrainingSet, models: Sequence[Regressor]) -> dict[str, Regressor]:
-    """Save the models as ``global_models`` with their preparation, and return them as loaded again."""
-    save_preparation(out, data)
-    saved = out.publish("global_models", regressor_table(out.spark, models))
+    """Save the models as ``global_models`` with their preparation, and return them as loaded again.
+
+    All tables are written under one batch name, and the models last. Earlier models therefore keep
+    their own codes if this is stopped midway.
+    """
+    run = uuid.uuid4().hex[:12]
+    save_preparation(out, data, run)
+    saved = out.table("global_models").replace(regressor_table(out.spark, models), run).read()
     return load_regressors(saved, [model.name for model in models])
 
 
@@ -46,6 +52,10 @@ class SavedModels:
     @cached_property
     def codes(self) -> DataFrame:
         """The label codes that were saved with the models or, if there are none, those of the feed."""
+        folder = OutputFolder(self._spark, self._model_dir)
+        runs = [version.batch for version in folder.table("global_models").live_versions() if version.batch]
+        if runs:
+            return folder.table("label_codes").read_batch(runs[-1])
         if find_table(self._spark, self._model_dir, "label_codes"):
             return read_table(self._spark, self._model_dir, "label_codes")
         return assign_label_codes(self.feed)

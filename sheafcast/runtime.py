@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from sheafcast.filesystem import total_bytes
+from sheafcast.filesystem import input_bytes, input_file_count
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The usual size of a Parquet row group, which one task must read alone.
@@ -46,7 +46,7 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def task_count(spark: SparkSession, n_pieces: int) -> int:
-    """A task per piece of work, but no more than there are cores or shuffle partitions."""
+    """A task per piece of work, up to the number of cores or of shuffle partitions, whichever is greater."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return min(n_pieces, max(spark.sparkContext.defaultParallelism, shuffle_partitions))
 
@@ -54,15 +54,14 @@ def task_count(spark: SparkSession, n_pieces: int) -> int:
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal rows out to all cores ahead of work that costs far more than their bytes suggest."""
     spark = rows.sparkSession
-    n_pieces = max(spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    n_pieces = max(spark.sparkContext.defaultParallelism, input_file_count(rows))
     return rows.repartition(task_count(spark, n_pieces), *unique_key)
 
 
 def spread_scan(rows: DataFrame, *unique_key: str) -> DataFrame:
     """:func:`spread`, unless the rows come from enough files or bytes to occupy every core anyway."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores or total_bytes(spark, files) >= cores * _ROW_GROUP_BYTES:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if input_file_count(rows) >= cores or input_bytes(rows) >= cores * _ROW_GROUP_BYTES:
         return rows
     return spread(rows, *unique_key)
 

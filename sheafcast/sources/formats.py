@@ -10,7 +10,8 @@ WRITE_OPTIONS = {
 }
 READ_OPTIONS = {
     # An empty field still reads as null; naming another null marker keeps a quoted "" as empty text.
-    "csv": _CSV | {"multiLine": "true", "nullValue": "\x00null\x00"},
+    # Files whose headers disagree are refused rather than read by position.
+    "csv": _CSV | {"multiLine": "true", "nullValue": "\x00null\x00", "enforceSchema": "false"},
     "json": {},
     "parquet": {},
 }

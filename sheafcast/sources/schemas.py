@@ -4,9 +4,13 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import StructType
 
-FORECASTER_FIELDS = """
-    intercept double, slope double, harmonics array<struct<sin_weight: double, cos_weight: double>>,
-    ar array<double>, past_values array<double>, ma array<double>, past_errors array<double>"""
+FORECASTER_TYPES = {
+    "intercept": "double",
+    "slope": "double",
+    "harmonics": "array<struct<sin_weight: double, cos_weight: double>>",
+    **dict.fromkeys(("ar", "past_values", "ma", "past_errors"), "array<double>"),
+}
+FORECASTER_FIELDS = ", ".join(f"{name} {kind}" for name, kind in FORECASTER_TYPES.items())
 
 _TABLES = {
     "monthly_harvest": """

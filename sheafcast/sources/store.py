@@ -103,6 +103,13 @@ class Table:
         untouched = settled.join(self._scan(pending), self._key_of(pending), "left_anti")
         return untouched.unionByName(changed).select(settled.columns)
 
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that were written under that name, whatever has been written since."""
+        versions = [version for version in self._complete_versions() if version.batch == batch]
+        if not versions:
+            raise FileNotFoundError(f"{self.path} holds no batch {batch}.")
+        return self._scan(versions)
+
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key isn't stored yet."""
         if not self.exists():

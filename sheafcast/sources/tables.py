@@ -70,7 +70,8 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     """The named Parquet table as a stream of the files that land in it."""
     if not matching_paths(spark, folder, f"{name}.parquet"):
         raise FileNotFoundError(f"{folder} holds no Parquet table {name}.")
-    reader = spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch)
+    # By default, Spark would ignore a file that was written over a week before the newest one.
+    reader = spark.readStream.schema(schema_of(name)).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # As a glob, the path may name a single file as well as a folder of files.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

@@ -2,23 +2,30 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from sheafcast.catalog import all_jobs
-from tests.compare import assert_same_rows, sql_rows
+from tests.compare import assert_same_rows, rows_of, sql_rows
 
 
-def _jobs_with_sql():
-    for name, job in all_jobs().items():
-        beside = f"{job.__module__}_sql"
-        sql = importlib.util.find_spec(beside) and getattr(importlib.import_module(beside), name.upper(), None)
-        if sql:
-            yield pytest.param(job, sql, id=name)
+def sql_of(job) -> str | None:
+    beside = f"{job.__module__}_sql"
+    return importlib.util.find_spec(beside) and getattr(importlib.import_module(beside), job.__name__.upper(), None)
 
 
-@pytest.mark.parametrize(("job", "sql"), list(_jobs_with_sql()))
-def test_job_agrees_with_its_sql(spark, tables, job, sql):
-    expected = sql_rows(tables, sql)
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The selected jobs' future results. On so little data a job mostly waits, so several run at once."""
+    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(lambda job: rows_of(job(spark, tables)), job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", [job for job in all_jobs().values() if sql_of(job)], ids=lambda job: job.__name__)
+def test_job_agrees_with_its_sql(results, tables, job):
+    expected = sql_rows(tables, sql_of(job))
     assert expected
-    assert_same_rows(job(spark, tables), expected, tolerance=1e-7)
+    assert_same_rows(results[job].result(), expected, tolerance=1e-7)
