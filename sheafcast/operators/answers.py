@@ -5,7 +5,7 @@ A request names ``crop``, ``district``, ``yr`` and ``month_name``. Every request
 series is stepped forward once, as far as its furthest question reaches.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -131,7 +131,7 @@ def past_answers(requests: DataFrame, state: DataFrame) -> DataFrame:
     return _answer_strictly(requests, answer, otherwise="no_history")
 
 
-def _answer_strictly(requests: DataFrame, answer, otherwise: str) -> DataFrame:
+def _answer_strictly(requests: DataFrame, answer: Callable[[DataFrame], DataFrame], otherwise: str) -> DataFrame:
     """Answer requests whose month must be named exactly; those left unanswered get status ``otherwise``."""
     answered = answer_once(requests.withColumn("month_start", named_month_start()), "request_id", SERIES_MONTH, answer)
     status = f"if({_IS_BAD_REQUEST}, 'bad_request', coalesce(status, '{otherwise}'))"

@@ -10,7 +10,7 @@ from sheafcast.models.per_series import REPORT_METHODS, cut_at, fit_named
 from sheafcast.models.regressors import prediction, predictions_by_model
 from sheafcast.operators.champions import SERIES_MODEL, in_test_months
 from sheafcast.operators.panel import monthly_history
-from sheafcast.operators.questions import answer_once
+from sheafcast.operators.questions import answer_once, narrowed_to
 from sheafcast.operators.series import MIN_MONTHS, regular_series
 from sheafcast.plans.saved import SavedModels
 from sheafcast.runtime import never_broadcast
@@ -38,7 +38,8 @@ def evaluation_reports(
     A request names the model in free text, or names none to get the series' champion. Requests for
     'arima' or 'sarima' get the status 'series_model'; :func:`evaluation_reports_series` answers those.
     """
-    saved = SavedModels(spark, data_dir, model_dir)
+    asked = read_table(spark, data_dir, "report_requests", requests)
+    saved = SavedModels(spark, data_dir, model_dir, asked)
     measures = {"mape": "mape_masked", "low_volume": "low_volume", "accuracy": "volume_accuracy"}
 
     def score(series: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def evaluation_reports(
         champions = saved.champion_map().select("series_key", "best_model")
         return scored.withColumn("series_key", series_key()).join(champions, "series_key", "left")
 
-    reports = answer_once(read_table(spark, data_dir, "report_requests", requests), "report_id", SERIES, score)
+    reports = answer_once(asked, "report_id", SERIES, score)
     name = F.coalesce("model_name", "best_model")
     status = (
         F.when(name.isNull(), "no_mapping")
@@ -77,13 +78,12 @@ def evaluation_reports_series(
     test on; it is fitted once per model, however often it is asked for.
     """
     wanted = read_table(spark, data_dir, "report_requests", requests).where(F.lower("model_name").isin(_REFITTED_NAMES))
-    cut = cut_at(regular_series(monthly_history(read_table(spark, data_dir, "monthly_harvest"))), min_train=0)
+    feed = narrowed_to(read_table(spark, data_dir, "monthly_harvest"), wanted)
+    cut = cut_at(regular_series(monthly_history(feed)), min_train=0)
     has_data = F.expr(f"n_train >= {MIN_MONTHS} AND n_test >= 1")
 
     def refit(questions: DataFrame) -> DataFrame:
-        # Spark moves this semi-join down to the scan if few series are asked for.
-        asked_for = never_broadcast(cut.join(questions, SERIES, "left_semi"))
-        series = questions.join(asked_for, SERIES).withColumn("train", F.when(has_data, F.col("train")))
+        series = questions.join(never_broadcast(cut), SERIES).withColumn("train", F.when(has_data, F.col("train")))
         errors = Errors.over_arrays().columns("mae", "rmse", accuracy="volume_accuracy")
         return fit_named(series, REPORT_METHODS).select(*questions.columns, "n_train", "n_test", "forecasts", *errors)
 

@@ -21,7 +21,7 @@ from sheafcast.operators.answers import (
 )
 from sheafcast.operators.bodies import REQUEST_FIELDS, validate_bodies
 from sheafcast.operators.panel import monthly_history
-from sheafcast.operators.questions import look_up
+from sheafcast.operators.questions import look_up, narrowed_to
 from sheafcast.operators.series import regular_series, series_state
 from sheafcast.plans.saved import SavedModels
 from sheafcast.runtime import checkpoint
@@ -39,9 +39,10 @@ def answer_requests_one_shot(
 
     The requested date sets only the year and month inputs; an unknown month name means January.
     """
-    saved = SavedModels(spark, data_dir, model_dir)
+    asked = _requests(spark, data_dir, requests)
+    saved = SavedModels(spark, data_dir, model_dir, asked)
     series = one_shot_inputs(saved.served_series())
-    answers = one_shot_answers(_requests(spark, data_dir, requests), "request_id", series, saved.regressors())
+    answers = one_shot_answers(asked, "request_id", series, saved.regressors())
     return answers.select("request_id", "status", "model_name", "accuracy", "predicted")
 
 
@@ -49,9 +50,10 @@ def answer_requests_recursive(
     spark: SparkSession, data_dir: str, *, requests: DataFrame | str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Answer each request by stepping the boosted model month by month on its own predictions."""
-    saved = SavedModels(spark, data_dir, model_dir)
+    asked = _requests(spark, data_dir, requests)
+    saved = SavedModels(spark, data_dir, model_dir, asked)
     model = saved.regressors([BOOSTED])[BOOSTED]
-    answers = recursive_answers(_requests(spark, data_dir, requests), saved.coded_series(), model)
+    answers = recursive_answers(asked, saved.coded_series(), model)
     return answers.select("request_id", "status", "horizon", "answer")
 
 
@@ -59,16 +61,18 @@ def answer_requests_series_models(
     spark: SparkSession, data_dir: str, *, requests: DataFrame | str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Answer each request from its series' own saved forecaster, or from history for past months."""
-    saved = SavedModels(spark, data_dir, model_dir)
+    asked = _requests(spark, data_dir, requests)
+    saved = SavedModels(spark, data_dir, model_dir, asked)
     series = regular_series(monthly_history(saved.feed))
-    answers = forecaster_answers(_requests(spark, data_dir, requests), series, saved.forecasters())
+    answers = forecaster_answers(asked, series, saved.forecasters())
     return answers.select("request_id", "status", "model_name", "horizon", "answer", "aligned_answer")
 
 
 def lookup_past_production(spark: SparkSession, data_dir: str, *, requests: DataFrame | str | None = None) -> DataFrame:
     """Look up the production known for each requested month, or for the latest month before it."""
-    state = series_state(monthly_history(read_table(spark, data_dir, "monthly_harvest")))
-    answers = past_answers(_requests(spark, data_dir, requests), state)
+    asked = _requests(spark, data_dir, requests)
+    feed = narrowed_to(read_table(spark, data_dir, "monthly_harvest"), asked)
+    answers = past_answers(asked, series_state(monthly_history(feed)))
     return answers.select("request_id", "status", "source_month", "production", "age_months")
 
 
@@ -85,9 +89,9 @@ def what_if_forecasts(spark: SparkSession, data_dir: str, *, model_dir: str | No
 
     A supplied value replaces that one input; the others aren't recomputed from it.
     """
-    saved = SavedModels(spark, data_dir, model_dir)
     bodies = validate_bodies(read_table(spark, data_dir, "request_bodies").distinct())
     asked = checkpoint(bodies.where("status = 'ok' AND size(overrides) > 0").drop("body_text"))
+    saved = SavedModels(spark, data_dir, model_dir, asked)
     supplied = {name: f"supplied_{name}" for name in (*LAG_COLUMNS, *MEAN_COLUMNS)}
     inputs = (
         look_up(asked, "message_id", one_shot_inputs(saved.served_series()), SERIES)

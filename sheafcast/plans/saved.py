@@ -13,6 +13,7 @@ from sheafcast.models.training import TrainingSet
 from sheafcast.operators.answers import add_champions
 from sheafcast.operators.features import INPUTS, add_codes, add_series_codes, assign_label_codes, scoring_features
 from sheafcast.operators.panel import SIDE_MEASURES, monthly_history
+from sheafcast.operators.questions import narrowed_to
 from sheafcast.operators.series import series_state
 from sheafcast.runtime import together
 from sheafcast.sources.store import OutputFolder
@@ -39,15 +40,25 @@ def save_regressors(out: OutputFolder, data: TrainingSet, models: Sequence[Regre
 
 
 class SavedModels:
-    """The monthly feed of ``data_dir`` beside the models of ``model_dir``, which defaults to the same folder."""
+    """The monthly feed of ``data_dir`` beside the models of ``model_dir``, which defaults to the same folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str, model_dir: str | None = None):
+    Given ``requests``, series that none of them names may be left out.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, model_dir: str | None = None, requests: DataFrame | None = None
+    ):
         self._spark, self._data_dir, self._model_dir = spark, data_dir, model_dir or data_dir
+        self._requests = requests
+
+    @cached_property
+    def _whole_feed(self) -> DataFrame:
+        return read_table(self._spark, self._data_dir, "monthly_harvest")
 
     @cached_property
     def feed(self) -> DataFrame:
         """The monthly feed."""
-        return read_table(self._spark, self._data_dir, "monthly_harvest")
+        return self._whole_feed if self._requests is None else narrowed_to(self._whole_feed, self._requests)
 
     @cached_property
     def codes(self) -> DataFrame:
@@ -58,7 +69,7 @@ class SavedModels:
             return folder.table("label_codes").read_batch(runs[-1])
         if find_table(self._spark, self._model_dir, "label_codes"):
             return read_table(self._spark, self._model_dir, "label_codes")
-        return assign_label_codes(self.feed)
+        return assign_label_codes(self._whole_feed)
 
     def regressors(self, names: Sequence[str] = GLOBAL_MODELS) -> dict[str, Regressor]:
         """The global models by name, each with its scaler and input list."""

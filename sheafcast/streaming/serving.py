@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sheafcast.operators.answers import one_shot_answers, one_shot_inputs
 from sheafcast.operators.bodies import REQUEST_FIELDS, validate_bodies
+from sheafcast.operators.questions import narrowed_to
 from sheafcast.plans.saved import SavedModels
 from sheafcast.runtime import checkpoint
 from sheafcast.sources.store import OutputFolder
@@ -31,7 +32,7 @@ def serve_request_stream(
     def reply(messages: DataFrame) -> None:
         bodies = validate_bodies(replies.missing(messages.distinct()))
         requests = checkpoint(bodies.selectExpr("message_id", "nullif(status, 'ok') AS refusal", *REQUEST_FIELDS))
-        answers = one_shot_answers(requests, "message_id", series, models).select(
+        answers = one_shot_answers(requests, "message_id", narrowed_to(series, requests), models).select(
             "message_id",
             F.when(F.isnotnull("refusal"), 400).when(F.col("status") == "ok", 200).otherwise(500).alias("reply_code"),
             F.expr("coalesce(refusal, nullif(status, 'ok')) AS error_name"),
