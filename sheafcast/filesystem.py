@@ -11,6 +11,12 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str = "") -> list[
     return [match.getPath().toString() for match in file_system.globStatus(path) or ()]
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A path with its scheme and host, so that it means the same to other tools and on other machines."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def input_file_count(rows: DataFrame) -> int:
     """How many files the rows come from. ``inputFiles`` would fetch their names one call at a time."""
     return len(rows._jdf.inputFiles())
