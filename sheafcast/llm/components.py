@@ -1,0 +1,70 @@
+"""Connected components of a graph of any size."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sheafcast.llm.joins import join_salted, salts_seen
+from sheafcast.runtime import stage
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For links given as two id columns, the rows (node, root): the smallest id that each node can reach.
+
+    Roots themselves get no row. Links with a null end, loops and repeats are ignored.
+
+    Every link points from the larger id to the smaller. A pass flattens the links of each batch into
+    stars, then moves every node up to its parent's parent. These are the small-star and large-star
+    steps of Kiveris et al., "Connected Components in MapReduce and Beyond": the links never become
+    more, and the passes grow with the logarithm of the longest chain. Each pass is written to the
+    shared folder.
+    """
+    one, other = (links[name].cast("long") for name in links.columns)
+    edges = links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+    while True:
+        together = edges.hint("rebalance", "node").sortWithinPartitions("node", "parent")
+        edges = stage(together.mapInArrow(_flatten, "node long, parent long"), "stars")
+        inner = stage(_inner_nodes(edges), "inner-nodes")
+        if inner.isEmpty():
+            return edges.toDF("node", "root")
+        lifted = join_salted(edges, inner, ["parent"], "node", "left")
+        edges = lifted.select("node", F.coalesce("grandparent", "parent").alias("parent"))
+
+
+def smallest_reachable(n_nodes: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The same for one batch: nodes are numbered from 0, and link ``i`` joins ``ones[i]`` and ``others[i]``."""
+    roots = np.arange(n_nodes)
+    while len(ones):
+        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        apart = roots[ones] != roots[others]
+        ones, others = roots[ones[apart]], roots[others[apart]]
+    return roots
+
+
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that keep the graph from being separate stars: with two parents, or a parent and a child."""
+    as_parent = edges.select("parent", F.col("node").alias("child"))
+    as_child = edges.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
+    ends = as_parent.unionByName(as_child, allowMissingColumns=True)
+    nodes = ends.groupBy("parent").agg(
+        F.min("above").alias("grandparent"), F.count("*").alias("degree"), salts_seen("child")
+    )
+    return nodes.where(F.isnotnull("grandparent") & (F.col("degree") > 1)).drop("degree")
+
+
+def _flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each batch of sorted edges into stars. Its last node waits, as the next batch may go on with it."""
+    waiting = np.empty((2, 0), np.int64)
+    for batch in batches:
+        edges = np.hstack([waiting, [column.to_numpy() for column in batch.columns]])
+        ids, ends = np.unique(edges, return_inverse=True)
+        roots = ids[smallest_reachable(len(ids), *ends.reshape(2, -1))]
+        stars = np.stack([ids, roots])[:, ids != roots]
+        waiting = stars[:, -1:]
+        yield pa.record_batch(list(stars[:, :-1]), ["node", "parent"])
+    yield pa.record_batch(list(waiting), ["node", "parent"])

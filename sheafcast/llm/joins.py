@@ -1,0 +1,68 @@
+"""Joins that stay even when one key holds a large share of the rows.
+
+Rows get one of 64 salts from a column that varies within a key, usually their id. A key's partner
+row is copied only to the salts that occur with that key, so rare keys cost nothing extra. Both sides
+are plain shuffles, which lets adaptive execution split a salt further if it is still too large.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sheafcast.runtime import never_broadcast
+
+BROADCAST_SETTING = "spark.sheafcast.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 32 << 20
+# A row's entry in a broadcast hash table, besides its values.
+_ENTRY_BYTES = 64
+_SALT, _SALTS = "_salt", "_salts"
+
+
+def salts_seen(spread_by: Column | str) -> Column:
+    """The aggregate that :func:`join_salted` needs: the salts of a group's rows, one bit each."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread_by))).alias(_SALTS)
+
+
+def join_salted(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` with a summary of their groups that was aggregated along with :func:`salts_seen`."""
+    only_salt = F.array(F.bit_count(F.col(_SALTS) - 1))
+    all_salts = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda salt: F.getbit(_SALTS, salt) == 1)
+    salts = F.when((F.bit_count(_SALTS) == 1) & (F.col(_SALTS) > 0), only_salt).otherwise(all_salts)
+    copies = summary.withColumn(_SALT, F.explode(salts)).drop(_SALTS)
+    return rows.withColumn(_SALT, _salt(spread_by)).join(never_broadcast(copies), [*keys, _SALT], how).drop(_SALT)
+
+
+def with_group_summary(
+    rows: DataFrame, keys: Sequence[str], spread_by: Column | str, having: Column | None = None, **aggregates: Column
+) -> DataFrame:
+    """Give each row aggregates of its group, as a window would, and drop the groups that fail ``having``."""
+    summary = rows.groupBy(*keys).agg(salts_seen(spread_by), *(value.alias(name) for name, value in aggregates.items()))
+    return join_salted(rows, summary if having is None else summary.where(having), keys, spread_by)
+
+
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` with a table that is cheap to read twice.
+
+    The table is measured. Up to ``spark.sheafcast.broadcastBytes`` (32 MB) it is broadcast and the
+    rows stay where they are; a larger one meets them in a salted join. The result is the same.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    if _measured_bytes(table) <= limit:
+        return rows.join(F.broadcast(table.drop(_SALTS)), list(keys), how)
+    if _SALTS not in table.columns:
+        table = table.join(never_broadcast(rows.groupBy(*keys).agg(salts_seen(spread_by))), list(keys))
+    return join_salted(rows, table, keys, spread_by, how)
+
+
+def _salt(spread_by: Column | str) -> Column:
+    return F.pmod(F.xxhash64(spread_by), F.lit(64)).cast("int")
+
+
+def _measured_bytes(table: DataFrame) -> int:
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))).cast("long") + _ENTRY_BYTES
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
