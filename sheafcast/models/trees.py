@@ -64,12 +64,6 @@ class Tree(NamedTuple):
         """The leaf value of each row of an (input, row) array."""
         return self.leaf_value[self.leaves()].take(self.route(inputs))
 
-    def with_leaf_values(self, values: np.ndarray) -> "Tree":
-        """The same splits with other values, given in the order of :meth:`leaves`."""
-        leaf_value = np.zeros(len(self.leaf_value))
-        leaf_value[self.leaves()] = values
-        return self._replace(leaf_value=leaf_value)
-
 
 def merge_equal_splits(trees: Iterable[Tree]) -> list[Tree]:
     """Fewer trees with the same sum: those that split alike become one."""
