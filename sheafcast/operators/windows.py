@@ -16,6 +16,9 @@ from sheafcast.functions.labels import SERIES
 from sheafcast.functions.months import months_from
 from sheafcast.functions.tails import LAGS, WINDOWS
 
+# A gap is filled so many periods at a time, so that one far-off date makes no huge array.
+_CHUNK_PERIODS = 4096
+
 
 @dataclass(frozen=True)
 class Axes:
@@ -96,10 +99,12 @@ def fill_calendar(rows: DataFrame, axes: Axes = PRODUCTION) -> DataFrame:
     """
     next_time = F.lead(axes.time).over(axes.in_time_order())
     spans = rows.withColumn("_gap", F.coalesce(axes.periods_until(next_time) - 1, F.lit(0)))
-    repeated = spans.withColumn("_age", F.explode(F.sequence(F.lit(0), "_gap", F.lit(1))))
+    chunks = spans.withColumn("_from", F.explode(F.sequence(F.lit(0), "_gap", F.lit(_CHUNK_PERIODS))))
+    last_age = F.least("_gap", F.col("_from") + (_CHUNK_PERIODS - 1))
+    repeated = chunks.withColumn("_age", F.explode(F.sequence("_from", last_age, F.lit(1))))
     age = F.col("_age")
     dated = repeated.withColumns({"source_time": F.col(axes.time), axes.time: axes.moved_by(age), "is_filled": age > 0})
-    return dated.drop("_gap", "_age")
+    return dated.drop("_gap", "_from", "_age")
 
 
 def hold_out_last(rows: DataFrame, holdout: int, min_rows: int, axes: Axes = PRODUCTION) -> DataFrame:

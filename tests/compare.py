@@ -38,6 +38,11 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: Iterable[dict
         assert not wrong, f"{wrong} differ:\n{got}\ninstead of\n{wanted}"
 
 
+def assert_values(actual: DataFrame, *expected: tuple) -> None:
+    """:func:`assert_same_rows` for rows that are given as values in the order of the columns."""
+    assert_same_rows(actual, [dict(zip(actual.columns, row, strict=True)) for row in expected])
+
+
 def _sortable(value) -> tuple:
     if value is None:
         return (0,)
