@@ -1,7 +1,8 @@
 """A bending trend plus a yearly pattern, for a task's batch of series (Taylor and Letham, 2018).
 
 The trend may change slope at evenly spaced months in the first four fifths of a series. A Laplace
-prior keeps most of those changes at zero; its mode is found by reweighted ridge regression.
+prior keeps most of those changes at zero; its mode is found by reweighted ridge regression. Where a
+series is too short to tell its trend from its yearly pattern, the priors settle it.
 """
 
 from collections.abc import Sequence
@@ -49,8 +50,7 @@ def _design(length: int) -> np.ndarray:
     """Columns: final level, final slope, six sines, six cosines, and ramps that end at each bend."""
     months = np.arange(1 - length, 1)
     angles = 2 * np.pi * np.outer(months, HARMONICS) / 12
-    # In under two years, a trend cannot be told from the yearly pattern.
-    time = months / length if length >= 24 else np.zeros(length)
+    time = months / length
     bends = np.linspace(-1, BENDING_SHARE - 1, min(MAX_BENDS, length // 12) + 1)[1:]
     ramps = np.maximum(bends - time[:, None], 0)
     return np.column_stack([np.ones(length), time, np.sin(angles), np.cos(angles), ramps])
