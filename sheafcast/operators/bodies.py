@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafcast.functions.months import is_plausible_year
-from sheafcast.sources.json_bodies import decoded_body
+from sheafcast.sources.json_bodies import decode_bodies
 
 REQUEST_FIELDS = ["yr", "month_name", "crop", "district"]
 
 
 def validate_bodies(messages: DataFrame) -> DataFrame:
-    """Each message with its ``status``, the ``missing`` keys and, if 'ok', the typed request.
+    """Each message once, with its ``status``, the ``missing`` keys and, if 'ok', the typed request.
 
     ``overrides`` maps the model inputs that the caller supplied to their values.
     """
-    decoded = messages.withColumn("body", decoded_body(F.col("body_text")))
+    decoded = decode_bodies(messages.select("message_id", "body_text").dropDuplicates(["message_id"]))
     digits = F.regexp_substr("body.year", F.lit(r"\A[0-9]+\z"))
     year = F.coalesce(F.col("body.year_number").try_cast("int"), digits.try_cast("int"))
     has_texts = F.expr("body.month IS NOT NULL AND body.crop IS NOT NULL AND body.district IS NOT NULL")

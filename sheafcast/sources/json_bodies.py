@@ -1,14 +1,16 @@
 """Strict decoding of the JSON bodies of forecast requests.
 
-Spark's JSON functions are too lenient to refuse a request with: they ignore trailing text and
-turn numbers into strings. So each body goes through the standard decoder, which keeps the types.
+Bodies are parsed in the JVM as variants, which keep their types. Only what that parser refuses goes to
+Python's decoder, since it also refuses some valid JSON: repeated keys and numbers of over 1,000 digits.
 """
 
 import json
 import math
+import uuid
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -28,25 +30,56 @@ _BODY = pa.struct(
 )
 
 
-def decoded_body(text: Column) -> Column:
-    """The body as a struct; null unless it is exactly one JSON object.
+def decode_bodies(messages: DataFrame) -> DataFrame:
+    """Add ``body``: ``body_text`` as a struct, or null unless it is exactly one JSON object.
 
     ``absent`` lists the required keys that are missing or null. The field of each required key is
     set only if its value is a string; a numeric year is in ``year_number``. ``overrides`` maps the
     model inputs that the caller supplied to their finite values.
     """
+    # The parser ignores text after the first value. In a list before a marker that no sender can know, it can't.
+    marker = uuid.uuid4().hex
+    listed = messages.withColumn("_list", F.try_parse_json(F.concat(F.lit("["), "body_text", F.lit(f',"{marker}"]'))))
+    is_alone = F.try_variant_get("_list", "$[1]", "string") == marker
+    parsed = listed.withColumn("_value", F.when(is_alone, F.variant_get("_list", "$[0]", "variant")))
+    refused = F.when(F.isnull("_value"), F.col("body_text"))
+    read = parsed.withColumns({"body": F.expr(_variant_as_body("_value")), "_refused": refused}).drop("_list", "_value")
 
     @F.arrow_udf(from_arrow_type(_BODY))
-    def decode_bodies(bodies: pa.Array) -> pa.Array:
-        return pa.array(map(_decode, bodies.to_pylist()), _BODY)
+    def decode_refused(texts: pa.Array) -> pa.Array:
+        is_null = texts.is_null().to_numpy(zero_copy_only=False)
+        bodies = pa.array(map(_decode, texts.drop_null().to_pylist()), _BODY)
+        return bodies.take(pa.array(np.cumsum(~is_null) - 1, mask=is_null))
 
     # The flag stops Spark from copying the call into later filters, which would decode twice.
-    return decode_bodies.asNondeterministic()(text)
+    return read.withColumn("body", F.coalesce("body", decode_refused.asNondeterministic()("_refused"))).drop("_refused")
 
 
-def _decode(text: str | None) -> dict | None:
+def _variant_as_body(variant: str) -> str:
+    """SQL that gives for a parsed body what :func:`_decode` gives for its text."""
+
+    def kind(path: str) -> str:
+        return f"schema_of_variant(variant_get({variant}, '$.{path}'))"
+
+    def text(path: str) -> str:
+        return f"if({kind(path)} = 'STRING', try_variant_get({variant}, '$.{path}', 'string'), NULL)"
+
+    def number(path: str) -> str:
+        value = f"try_variant_get({variant}, '$.{path}', 'double')"
+        return f"if(abs({value}) < double('infinity') AND {kind(path)} NOT IN ('STRING', 'BOOLEAN'), {value}, NULL)"
+
+    absent = (f"if({kind(key)} != 'VOID', NULL, '{key}')" for key in REQUIRED_KEYS)
+    supplied = (f"'{name}', {number(f'{key}.{name}')}" for key, names in OVERRIDE_KEYS.items() for name in names)
+    return f"""if(try_variant_get({variant}, '$', 'struct<year: variant>') IS NULL, NULL, struct(
+        array_compact(array({", ".join(absent)})) AS absent,
+        {number("year")} AS year_number,
+        {", ".join(f"{text(key)} AS {key}" for key in REQUIRED_KEYS)},
+        map_filter(map({", ".join(supplied)}), (name, value) -> value IS NOT NULL) AS overrides))"""
+
+
+def _decode(text: str) -> dict | None:
     try:
-        body = json.loads(text or "", parse_int=float, parse_constant=_refuse)
+        body = json.loads(text, parse_int=float, parse_constant=_refuse)
     except (ValueError, RecursionError):
         return None
     if not isinstance(body, dict):
