@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -11,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheafcast.catalog import all_jobs
 from sheafcast.models.per_series import REPORT_METHODS
+from sheafcast.plans.champions import champion_lookup
 from sheafcast.plans.reports import evaluation_reports, evaluation_reports_series
 from sheafcast.plans.requests import answer_requests_one_shot, answer_requests_recursive, answer_requests_series_models
+from sheafcast.plans.saved import ModelMismatchError
 from sheafcast.sources.schemas import MissingColumnsError
 from sheafcast.sources.store import Table
 
@@ -25,13 +28,15 @@ _CONVERTERS = {int: int, float: float, date: date.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, then save or show its result."""
+    """Run one command, then save or show its result. The folder of every table that is written whole is printed."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("sheafcast").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"sheafcast {arguments.command}").getOrCreate()
     try:
         result = arguments.run(spark, arguments)
-    except (FileNotFoundError, MissingColumnsError) as problem:
+    except (FileNotFoundError, MissingColumnsError, ModelMismatchError) as problem:
         parser.error(str(problem))
     if arguments.save_as:
         Table(spark, arguments.save_as).replace(result)
@@ -107,8 +112,11 @@ def _forecast(spark: SparkSession, asked: argparse.Namespace) -> DataFrame:
         [(1, asked.year, asked.month, asked.crop, asked.district)],
         "request_id bigint, yr int, month_name string, crop string, district string",
     )
-    job = FORECAST_METHODS[asked.method]
-    return job(spark, asked.data_dir, requests=request, model_dir=asked.model_dir).drop("request_id")
+    answer = FORECAST_METHODS[asked.method](spark, asked.data_dir, requests=request, model_dir=asked.model_dir)
+    if asked.method == "one-shot":
+        champion = champion_lookup(spark, asked.data_dir, requests=request, model_dir=asked.model_dir)
+        answer = answer.join(champion.select("request_id", "mae"), "request_id")
+    return answer.drop("request_id")
 
 
 def _report(spark: SparkSession, asked: argparse.Namespace) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Looking at files on any file system that Spark can read. PySpark has no call of its own for this."""
+"""Small file operations on any file system that Spark can read. PySpark has no calls of its own for them."""
 
+from contextlib import closing
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,6 +19,25 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """A small file's text; None if it is absent, or unreadable because it is just being written."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return None
+    try:
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+    except Py4JJavaError:
+        return None
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Give a small file this text."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+
+
 def input_file_count(rows: DataFrame) -> int:
     """How many files the rows come from. ``inputFiles`` would fetch their names one call at a time."""
     return len(rows._jdf.inputFiles())

@@ -1,5 +1,7 @@
 """Labels of series and models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,15 @@ def series_key() -> Column:
     return F.concat("crop", F.lit("_"), "district")
 
 
+def is_chosen(crops: Sequence[str], districts: Sequence[str]) -> Column:
+    """Whether a row has one of the crops and one of the districts. An empty list chooses all."""
+
+    def is_among(label: str, wanted: Sequence[str]) -> Column:
+        return F.col(label).isin(*wanted) if wanted else F.lit(True)
+
+    return is_among("crop", crops) & is_among("district", districts)
+
+
 def serving_model(best_model: Column) -> Column:
     """The global model that serves a champion entry; boosted trees stand in for unknown names."""
     return F.when(best_model.isin(LINEAR, FOREST), best_model).otherwise(BOOSTED)

@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sheafcast.functions.numbers import parse_whole_int
+
 # English month names in calendar order; they are matched exactly, whatever the locale.
 MONTH_NAMES = [
     "January", "February", "March", "April", "May", "June",
@@ -29,6 +31,11 @@ def month_number(name: Column) -> Column:
     return F.try_element_at(F.map_from_arrays(_table(MONTH_NAMES, "string"), _table(range(1, 13), "int")), name)
 
 
+def delivered_month_number(text: Column) -> Column:
+    """The month that a delivered file gives by its exact English name or as a whole number."""
+    return F.coalesce(month_number(text), parse_whole_int(text))
+
+
 def month_name(number: Column) -> Column:
     """The English name of month 1 to 12, else null."""
     return F.get(_table(MONTH_NAMES, "string"), number - 1)

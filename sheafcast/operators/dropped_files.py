@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheafcast.functions.months import month_number, month_start
+from sheafcast.functions.months import delivered_month_number, month_start
 from sheafcast.functions.numbers import parse_padded_decimal, parse_truncated_int, parse_whole_int
 from sheafcast.runtime import spread_scan
 from sheafcast.sources.csv_text import csv_fields, csv_records
@@ -72,7 +72,7 @@ def monthly_file_records(inspected: DataFrame) -> DataFrame:
     dated = _records(inspected).withColumns(
         {
             "yr": parse_whole_int(_field("year")),
-            "month_no": F.coalesce(month_number(month_text), parse_whole_int(month_text)),
+            "month_no": delivered_month_number(month_text),
         }
     )
     records = dated.select(

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from sheafcast.functions.labels import SERIES, SERIES_MONTH
 from sheafcast.functions.months import calendar_inputs
 from sheafcast.functions.tails import LAG_COLUMNS, MEAN_COLUMNS
+from sheafcast.operators.broadcasts import within_broadcast_limit
 from sheafcast.operators.ordering import number_rows
 from sheafcast.operators.panel import SIDE_MEASURES, monthly_panel, reported_months, usable_rows
+from sheafcast.operators.questions import look_up
 from sheafcast.operators.windows import add_lags_and_means
-from sheafcast.runtime import never_broadcast, stage
+from sheafcast.runtime import stage
 
 CODE_COLUMNS = ["crop_code", "district_code"]
 # The model inputs in order, and the five of them that are standardised.
@@ -45,10 +47,7 @@ def scoring_features(feed: DataFrame) -> DataFrame:
 
 
 def assign_label_codes(feed: DataFrame) -> DataFrame:
-    """(kind, label, code): the panel's crops, and its districts, numbered from 0 in code point order.
-
-    The codes are written out, so Spark knows their true size and broadcasts them only while they are few.
-    """
+    """(kind, label, code): the panel's crops, and its districts, numbered from 0 in code point order."""
     labels = usable_rows(feed).unpivot([], SERIES, "kind", "label").distinct()
     numbered = number_rows(labels, ["kind", "label"], "_number")
     firsts = numbered.groupBy("kind").agg(F.min("_number").alias("_first"))
@@ -57,21 +56,22 @@ def assign_label_codes(feed: DataFrame) -> DataFrame:
     return stage(codes, "label-codes")
 
 
-def add_series_codes(series: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add both codes to one row per series, dropping series with a label that has none."""
-    for kind in SERIES:
-        of_kind = codes.where(F.col("kind") == kind).selectExpr(f"label AS {kind}", f"code AS {kind}_code")
-        series = series.join(of_kind, kind)
-    return series
-
-
-def add_codes(features: DataFrame, feed: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add both codes to the feed's feature rows, dropping rows with a label that has none.
+def add_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add both codes to rows that name a series, dropping those with a label that has none.
 
-    Codes are joined by series, which is how feature rows are partitioned already. Joining by crop
-    would shuffle them again and send all rows of a big crop to one task.
+    Each kind of code is measured and broadcast on its own, so crops stay broadcast when districts
+    become too many. A kind that is too large is joined with the other label as salt, which spreads
+    a big crop or district over many tasks.
     """
-    return never_broadcast(features).join(add_series_codes(feed.select(SERIES).distinct(), codes), SERIES)
+    by_kind = codes.where(F.col("kind").isin(SERIES)).groupBy("kind")
+    fitting = dict(by_kind.agg(within_broadcast_limit(codes.sparkSession)).collect())
+    for kind, other in (SERIES, reversed(SERIES)):
+        of_kind = codes.where(F.col("kind") == kind).selectExpr(f"label AS {kind}", f"code AS {kind}_code")
+        if fitting.get(kind, True):
+            rows = rows.join(F.broadcast(of_kind), kind)
+        else:
+            rows = look_up(rows, other, of_kind, [kind]).where(F.isnotnull(f"{kind}_code"))
+    return rows
 
 
 def input_statistics(train: DataFrame) -> DataFrame:

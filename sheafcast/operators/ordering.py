@@ -30,7 +30,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     shifts = [0] * (sizes[-1]["_range"] + 1 if sizes else 1)
     for (number, _, first_id), begin in zip(sizes, accumulate((one.size for one in sizes), initial=start)):
         shifts[number] = begin - first_id
-    return ranges.select(F.expr(f"_id + array({', '.join(map(str, shifts))})[_range]").alias(name), *rows.columns)
+    number = F.expr(f"_id + array({', '.join(map(str, shifts))})[_range]")
+    return ranges.select(number.alias(name), "*").drop("_range", "_id")
 
 
 def exact_median(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafcast.functions.labels import SERIES
+from sheafcast.operators.broadcasts import fits_broadcast
 from sheafcast.runtime import never_broadcast
 
 # The number of ways in which the requests for one question are split.
 SALTS = 1024
 # The column in which a question carries the salts of the requests that ask it.
 ASKED_BY = "_salts"
-MAX_BROADCAST_BYTES = 32 << 20
 
 
 def answer_once(
@@ -41,11 +41,8 @@ def look_up(requests: DataFrame, request_id: str, entries: DataFrame, key: Seque
 def narrowed_to(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows without the series that no request names, if that can be had without a shuffle.
 
-    The requested series are broadcast only if they measure less than :data:`MAX_BROADCAST_BYTES`.
-    Otherwise all rows are returned, and the later join to the questions drops the unwanted ones.
+    The requested series are broadcast only if they measure within the limit. Otherwise all rows are
+    returned, and the later join to the questions drops the unwanted ones.
     """
-    wanted = requests.select(SERIES).distinct()
-    (size,) = wanted.selectExpr("sum(octet_length(crop) + octet_length(district) + 32L)").first()
-    if (size or 0) > MAX_BROADCAST_BYTES:
-        return rows
-    return rows.join(F.broadcast(wanted.dropna()), SERIES, "left_semi")
+    wanted = requests.select(SERIES).dropna().distinct()
+    return rows.join(F.broadcast(wanted), SERIES, "left_semi") if fits_broadcast(wanted) else rows

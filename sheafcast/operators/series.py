@@ -3,13 +3,14 @@
 The arrays hold one item per distinct month of a plausible year, so at most 2,400.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheafcast.functions.labels import SERIES
+from sheafcast.functions.labels import SERIES, SERIES_MONTH
 from sheafcast.functions.months import months_from
 from sheafcast.functions.tails import TAIL_LENGTH, last_items
-from sheafcast.operators.panel import SIDE_MEASURES, dated_rows
+from sheafcast.operators.latest import latest_per_key
+from sheafcast.operators.panel import DELIVERY_ORDER, SIDE_MEASURES, dated_rows
 
 # A series gets a model of its own from two years on: one to learn from and one to hold out.
 MIN_MONTHS = 24
@@ -42,6 +43,18 @@ def regular_series(history: DataFrame) -> DataFrame:
     return series_state(history).select(*SERIES, "first_month", n_months.alias("n_months"), filled.alias("values"))
 
 
+def eligible_series(feed: DataFrame) -> DataFrame:
+    """The :func:`regular_series` that :func:`series_profile` accepts, from a single pass over the feed.
+
+    Months without production count towards a series' length, so they stay until it has been counted.
+    """
+    dated = dated_rows(feed).withColumn("_observed", F.isnotnull("production"))
+    months = latest_per_key(dated, SERIES_MONTH, ["_observed", *DELIVERY_ORDER], keep=["production"])
+    counted = months.withColumn("_n_dated", F.count("*").over(Window.partitionBy(SERIES)))
+    history = counted.where(F.isnotnull("production") & (F.col("_n_dated") >= MIN_MONTHS))
+    return regular_series(history).where(F.col("n_months") >= MIN_MONTHS)
+
+
 def series_profile(feed: DataFrame) -> DataFrame:
     """Each series' length and gaps, and whether it is ``eligible`` for a model of its own."""
     observed = F.when(F.isnotnull("production"), F.col("month_start"))

@@ -14,7 +14,7 @@ from sheafcast.models.per_series import REPORT_METHODS, by_test_month, cut_at, c
 from sheafcast.models.recursion import recursive_months
 from sheafcast.models.regressors import routed_forecast
 from sheafcast.operators.champions import best_candidate, ranked_candidates
-from sheafcast.operators.features import add_series_codes
+from sheafcast.operators.features import add_codes
 from sheafcast.operators.panel import SIDE_MEASURES, monthly_history
 from sheafcast.operators.series import regular_series, series_state
 from sheafcast.plans.saved import SavedModels
@@ -82,7 +82,7 @@ def recursive_backtest(
     history = monthly_history(saved.feed, *SIDE_MEASURES)
     month, start = F.col("month_start"), F.lit(origin)
     state = series_state(history.where(month < start)).where(F.col("last_month") == F.add_months(start, -1))
-    series = add_series_codes(state, saved.codes).withColumns(tail_inputs("last_values", whole_windows_only=True))
+    series = add_codes(state, saved.codes).withColumns(tail_inputs("last_values", whole_windows_only=True))
     forecasts = recursive_months(series.withColumn("model_name", F.explode(F.lit(list(models)))), models, months_ahead)
     actuals = history.where((month >= start) & (month < F.add_months(start, months_ahead)))
     return (

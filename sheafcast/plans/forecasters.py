@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheafcast.functions.errors import Errors, scaled_error, twelfth_difference_scale
-from sheafcast.functions.labels import ADDITIVE, ARIMA, SARIMA, SERIES, SERIES_MODELS, SERIES_MONTH, series_key
+from sheafcast.functions.labels import (
+    ADDITIVE,
+    ARIMA,
+    SARIMA,
+    SERIES,
+    SERIES_MODELS,
+    SERIES_MONTH,
+    is_chosen,
+    series_key,
+)
 from sheafcast.models.forecaster import Order
 from sheafcast.models.per_series import (
     AUTOMATIC_METHODS,
@@ -20,7 +29,8 @@ from sheafcast.models.per_series import (
 )
 from sheafcast.operators.champions import SERIES_MODEL, one_per_series_key, pick_best
 from sheafcast.operators.panel import monthly_history
-from sheafcast.operators.series import HOLDOUT_MONTHS, regular_series, series_profile
+from sheafcast.operators.questions import narrowed_to
+from sheafcast.operators.series import HOLDOUT_MONTHS, eligible_series, regular_series, series_profile
 from sheafcast.runtime import checkpoint, together
 from sheafcast.sources.schemas import FORECASTER_TYPES
 from sheafcast.sources.store import OutputFolder, Table
@@ -37,8 +47,7 @@ def train_series_models(spark: SparkSession, data_dir: str, output_dir: str | No
     errors and ``series_wins`` counts them per method.
     """
     out = OutputFolder(spark, output_dir)
-    feed = read_table(spark, data_dir, "monthly_harvest")
-    winners = _winners(feed, series_profile(feed).where("eligible"))
+    winners = _winners(eligible_series(read_table(spark, data_dir, "monthly_harvest")))
     together(
         spark,
         lambda: _store(winners, out.table("series_models", ["series_key"])),
@@ -61,7 +70,7 @@ def refresh_series_models(spark: SparkSession, data_dir: str, output_dir: str |
     eligible = series_profile(feed).where("eligible").withColumn("series_key", series_key())
     backlog = _backlog(eligible, store.read()).where("status IN ('missing', 'stale')")
     due = checkpoint(eligible.join(backlog, "series_key").selectExpr(*SERIES, "status AS reason"))
-    winners = _winners(feed, due)
+    winners = _winners(regular_series(monthly_history(narrowed_to(feed, due))).join(due, SERIES, "left_semi"))
     _store(winners, store)
     return winners.join(due, SERIES).select(*SERIES, "reason", "trained_through", "best_model", *_HOLDOUT_ERRORS)
 
@@ -78,10 +87,7 @@ def compare_series_methods(
 
     ``crops`` and ``districts`` narrow the comparison to some series.
     """
-    series = _series(spark, data_dir)
-    for name, wanted in zip(SERIES, (crops, districts)):
-        if wanted:
-            series = series.where(F.col(name).isin(*wanted))
+    series = _series(spark, data_dir, crops, districts)
     return _scored_fits(series, holdout).select(*SERIES_MODEL, "n_train", "mean_actual", "forecasts", *_HOLDOUT_ERRORS)
 
 
@@ -115,20 +121,38 @@ def fit_fixed_sarima(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_test_month(fitted).selectExpr(*SERIES_MONTH, "production", "ma[0] AS ma", "forecast")
 
 
-def actual_vs_fitted_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def actual_vs_fitted_series(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    crops: Sequence[str] = (),
+    districts: Sequence[str] = (),
+) -> DataFrame:
     """Write ``arima_timelines``: production beside the fits and forecasts of order (5,1,0).
 
     Months before the test period get one-step fits, except for the first six; later ones get forecasts.
+    ``crops`` and ``districts`` narrow it to some series.
     """
-    return OutputFolder(spark, output_dir).publish("arima_timelines", _timelines(spark, data_dir, ARIMA))
+    timelines = _timelines(_series(spark, data_dir, crops, districts), ARIMA)
+    return OutputFolder(spark, output_dir).publish("arima_timelines", timelines)
 
 
-def actual_vs_fitted_seasonal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def actual_vs_fitted_seasonal(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    crops: Sequence[str] = (),
+    districts: Sequence[str] = (),
+) -> DataFrame:
     """Write ``sarima_timelines``: production beside the fits and forecasts of order (1,1,1)(1,1,1,12).
 
     Months before the test period get one-step fits, except for the first fourteen; later ones get forecasts.
+    ``crops`` and ``districts`` narrow it to some series.
     """
-    return OutputFolder(spark, output_dir).publish("sarima_timelines", _timelines(spark, data_dir, SARIMA))
+    timelines = _timelines(_series(spark, data_dir, crops, districts), SARIMA)
+    return OutputFolder(spark, output_dir).publish("sarima_timelines", timelines)
 
 
 def series_model_backlog(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
@@ -137,16 +161,17 @@ def series_model_backlog(spark: SparkSession, data_dir: str, *, model_dir: str |
     return _backlog(eligible, read_table(spark, model_dir or data_dir, "series_models"))
 
 
-def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regular_series(monthly_history(read_table(spark, data_dir, "monthly_harvest")))
+def _series(spark: SparkSession, data_dir: str, crops: Sequence[str] = (), districts: Sequence[str] = ()) -> DataFrame:
+    feed = read_table(spark, data_dir, "monthly_harvest")
+    return regular_series(monthly_history(feed.where(is_chosen(crops, districts))))
 
 
 def _holdout_months(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return by_test_month(fit_each(cut_off_last(_series(spark, data_dir)), {name: AUTOMATIC_METHODS[name]}))
 
 
-def _timelines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return by_month(fit_each(cut_at(_series(spark, data_dir)), {name: REPORT_METHODS[name]})).selectExpr(
+def _timelines(series: DataFrame, name: str) -> DataFrame:
+    return by_month(fit_each(cut_at(series), {name: REPORT_METHODS[name]})).selectExpr(
         *SERIES_MONTH,
         "production",
         "if(is_train, 'fitted', 'forecast') AS kind",
@@ -154,10 +179,9 @@ def _timelines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     )
 
 
-def _winners(feed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The best fit of each wanted series."""
-    fits = _scored_fits(regular_series(monthly_history(feed)).join(wanted, SERIES, "left_semi"), HOLDOUT_MONTHS)
-    succeeded = fits.where(F.isnotnull("intercept"))
+def _winners(series: DataFrame) -> DataFrame:
+    """The best fit of each regular series."""
+    succeeded = _scored_fits(series, HOLDOUT_MONTHS).where(F.isnotnull("intercept"))
     kept = succeeded.select(*SERIES, *_SAVED_COLUMNS, "n_train", "forecasts", *_HOLDOUT_ERRORS)
     return checkpoint(pick_best(kept, SERIES_MODELS))
 

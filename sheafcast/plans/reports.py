@@ -1,5 +1,7 @@
 """Jobs behind charts and on-demand error reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +23,22 @@ _REFITTED_NAMES = [name.lower() for name in REPORT_METHODS]
 
 
 def actual_vs_predicted_global(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    crops: Sequence[str] = (),
+    districts: Sequence[str] = (),
 ) -> DataFrame:
-    """Write ``global_timelines``: every month's production beside each saved global model's prediction."""
+    """Write ``global_timelines``: every month's production beside each saved global model's prediction.
+
+    ``crops`` and ``districts`` narrow it to some series.
+    """
     saved = SavedModels(spark, data_dir, model_dir)
     predicted = [prediction(model).alias(PREDICTION_COLUMNS[name]) for name, model in saved.regressors().items()]
-    timelines = saved.scorable_months().select(*SERIES_MONTH, SPLITS.of().alias("split"), "production", *predicted)
+    months = saved.scorable_months(crops, districts)
+    timelines = months.select(*SERIES_MONTH, SPLITS.of().alias("split"), "production", *predicted)
     return OutputFolder(spark, output_dir).publish("global_timelines", timelines)
 
 

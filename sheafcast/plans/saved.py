@@ -1,17 +1,16 @@
 """The model folder: what training jobs save in it, and what scoring and serving jobs load from it."""
 
-import uuid
 from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheafcast.functions.labels import GLOBAL_MODELS
+from sheafcast.functions.labels import GLOBAL_MODELS, is_chosen
 from sheafcast.models.regressors import Regressor, load_regressors, regressor_table
 from sheafcast.models.training import TrainingSet
 from sheafcast.operators.answers import add_champions
-from sheafcast.operators.features import INPUTS, add_codes, add_series_codes, assign_label_codes, scoring_features
+from sheafcast.operators.features import INPUTS, add_codes, assign_label_codes, scoring_features
 from sheafcast.operators.panel import SIDE_MEASURES, monthly_history
 from sheafcast.operators.questions import narrowed_to
 from sheafcast.operators.series import series_state
@@ -20,23 +19,44 @@ from sheafcast.sources.store import OutputFolder
 from sheafcast.sources.tables import find_table, read_table
 
 
-def save_preparation(out: OutputFolder, data: TrainingSet, run: str | None = None) -> None:
+class ModelMismatchError(ValueError):
+    """A model cannot join the others of a model folder."""
+
+
+def save_preparation(out: OutputFolder, data: TrainingSet) -> None:
     """Save ``label_codes``, ``scaler`` and the ordered ``model_inputs``."""
     inputs = out.spark.range(1, numPartitions=1).select(F.posexplode(F.lit(INPUTS)).alias("input_pos", "feature"))
     tables = {"label_codes": data.codes, "scaler": data.statistics, "model_inputs": inputs}
-    together(out.spark, *[partial(out.table(name).replace, rows, run) for name, rows in tables.items()])
+    together(out.spark, *[partial(out.table(name).replace, rows) for name, rows in tables.items()])
+
+
+def other_regressors(out: OutputFolder, data: TrainingSet, name: str) -> list[Regressor]:
+    """The saved models that stay when the named one is fitted anew on ``data``.
+
+    Each model holds its own scaler, but all share one set of label codes. So other codes are refused.
+    """
+    table = out.table("global_models")
+    saved = table.read().select("model_name").collect() if table.exists() else []
+    others = [other for (other,) in saved if other != name]
+    if not others:
+        return []
+    codes = SavedModels(out.spark, out.path).codes
+    if not codes.exceptAll(data.codes).union(data.codes.exceptAll(codes)).isEmpty():
+        raise ModelMismatchError(
+            f"{out.path} also holds {' and '.join(others)}, fitted on other crops or districts."
+            " Train all models together, or choose another folder."
+        )
+    return list(load_regressors(table.read(), others).values())
 
 
 def save_regressors(out: OutputFolder, data: TrainingSet, models: Sequence[Regressor]) -> dict[str, Regressor]:
-    """Save the models as ``global_models`` with their preparation, and return them as loaded again.
+    """Make the models the folder's ``global_models``, with their preparation, and return them as loaded again.
 
-    All tables are written under one batch name, and the models last. Earlier models therefore keep
-    their own codes if this is stopped midway.
+    A copy of the codes is part of the same version, so models keep theirs whatever else is written or cleared.
     """
-    run = uuid.uuid4().hex[:12]
-    save_preparation(out, data, run)
-    saved = out.table("global_models").replace(regressor_table(out.spark, models), run).read()
-    return load_regressors(saved, [model.name for model in models])
+    save_preparation(out, data)
+    saved = out.table("global_models").replace(regressor_table(out.spark, models), {"label_codes": data.codes})
+    return load_regressors(saved.read(), [model.name for model in models])
 
 
 class SavedModels:
@@ -63,10 +83,9 @@ class SavedModels:
     @cached_property
     def codes(self) -> DataFrame:
         """The label codes that were saved with the models or, if there are none, those of the feed."""
-        folder = OutputFolder(self._spark, self._model_dir)
-        runs = [version.batch for version in folder.table("global_models").live_versions() if version.batch]
-        if runs:
-            return folder.table("label_codes").read_batch(runs[-1])
+        own = OutputFolder(self._spark, self._model_dir).table("global_models").companion("label_codes")
+        if own is not None:
+            return own
         if find_table(self._spark, self._model_dir, "label_codes"):
             return read_table(self._spark, self._model_dir, "label_codes")
         return assign_label_codes(self._whole_feed)
@@ -83,13 +102,13 @@ class SavedModels:
         """The saved forecaster of each series."""
         return read_table(self._spark, self._model_dir, "series_models")
 
-    def scorable_months(self) -> DataFrame:
-        """The evaluation features of all series that the global models have codes for."""
-        return add_codes(scoring_features(self.feed), self.feed, self.codes)
+    def scorable_months(self, crops: Sequence[str] = (), districts: Sequence[str] = ()) -> DataFrame:
+        """The evaluation features of all series that the global models have codes for, or of the chosen ones."""
+        return add_codes(scoring_features(self.feed.where(is_chosen(crops, districts))), self.codes)
 
     def coded_series(self) -> DataFrame:
         """The state of all series that the global models have codes for."""
-        return add_series_codes(series_state(monthly_history(self.feed, *SIDE_MEASURES)), self.codes)
+        return add_codes(series_state(monthly_history(self.feed, *SIDE_MEASURES)), self.codes)
 
     def served_series(self) -> DataFrame:
         """:meth:`coded_series` with each one's champion."""

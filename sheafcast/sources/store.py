@@ -1,13 +1,13 @@
 """Output tables that change atomically on plain files.
 
-Every write goes to a new numbered subfolder and counts only once Spark has marked it with
-``_SUCCESS``. Readers therefore see the old table or the new one, never a mix, and a stopped job
-leaves the last complete table in place. Nothing is overwritten or deleted. A table has one writer
-at a time.
+Every write goes to a new numbered subfolder and counts only once it is complete. Readers therefore
+see the old table or the new one, never a mix, and a stopped job leaves the last complete table in
+place. No rows are overwritten or deleted. A table has one writer at a time.
 """
 
-import re
-from collections.abc import Sequence
+import json
+import logging
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -15,35 +15,48 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheafcast.filesystem import matching_paths
+from sheafcast.filesystem import matching_paths, read_text, write_text
+from sheafcast.operators.broadcasts import broadcast_if, within_broadcast_limit
 from sheafcast.operators.latest import latest_per_key
-from sheafcast.runtime import checkpoint, fresh_folder
+from sheafcast.runtime import fresh_folder, held
 from sheafcast.sources.formats import READ_OPTIONS, WRITE_OPTIONS, format_of
+from sheafcast.sources.versions import FOLDED, Version, Versions
+
+log = logging.getLogger(__name__)
 
 # Every version slows reads down a little, so beyond this many they are folded together.
 MAX_LIVE_VERSIONS = 16
 # Folding rewrites the whole table only once the changes amount to this share of its rows.
 REWRITE_SHARE = 0.1
 
-_VERSION_NAME = re.compile(r"/v(\d+)-(full|append|upsert)(?:-([\w-]+))?$")
-# The name of a version that stands for all changes since the last full one.
-_FOLDED = "folded"
+# Inside a version. Readers of its rows skip names that start with an underscore.
+_SCHEMA_FILE = "_schema.json"
+_COMPANIONS = "_companions"
+
 
+class Layout(NamedTuple):
+    """The partition folders of a Parquet table. Every lookup must name the columns that ``value`` uses."""
 
-class Version(NamedTuple):
-    """One write to a table. ``batch`` is the writer's name for it, if it gave one."""
+    name: str
+    value: Column
 
-    number: int
-    kind: str
-    batch: str | None
-    path: str
+    @classmethod
+    def by_year(cls, year: Column) -> "Layout":
+        """For tables whose batches tend to touch a few years."""
+        return cls("in_year", year)
+
+    @classmethod
+    def by_hash(cls, *columns: str, n_buckets: int = 16) -> "Layout":
+        """For tables whose batches tend to touch a few values of ``columns``."""
+        return cls(f"in_bucket_of_{n_buckets}", F.pmod(F.xxhash64(*columns), F.lit(n_buckets)).cast("int"))
 
 
 class Table:
     """A stored table. Its format follows the path's ending and is CSV for an unknown one.
 
-    ``growing`` names columns whose values tend to rise as rows arrive, such as ids and days. A
-    lookup by them skips the files that hold only older values.
+    A lookup reads only the partitions of the ``layout`` that it touches. ``growing`` names columns whose
+    values tend to rise as rows arrive, such as ids and days; a lookup by them skips the files that hold
+    only older values.
     """
 
     def __init__(
@@ -53,6 +66,7 @@ class Table:
         key: Sequence[str] = (),
         schema: StructType | None = None,
         growing: Sequence[str] = (),
+        layout: Layout | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -60,61 +74,57 @@ class Table:
         self._format = format_of(path) or "csv"
         self._schema = schema
         self._growing = growing
+        self._layout = layout
+        self._versions = Versions(spark, self.path)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._complete_versions())
-
-    def has_batch(self, batch: str) -> bool:
-        """Whether a write of that name has completed, so that a resumed job can skip it."""
-        return any(version.batch == batch for version in self._complete_versions())
+        return bool(self.live_versions())
 
     def live_versions(self) -> list[Version]:
         """The versions that make up the current table: the last full one and the changes since."""
-        live = []
-        for version in self._complete_versions():
-            n_kept = 0 if version.kind == "full" else 1 if version.batch == _FOLDED else len(live)
-            live = [*live[:n_kept], version]
-        return live
+        return self._versions.live()
+
+    def current_path(self) -> str:
+        """The folder in which any other tool finds exactly the current rows. ``_CURRENT`` names it too."""
+        full, *changes = self._existing_versions()
+        if changes:
+            raise ValueError(f"{self.path} has changed since it was written whole; compact() it first.")
+        return full.path
 
     def superseded_paths(self) -> list[str]:
         """Folders that new readers no longer need, for a retention policy to clear."""
-        live = self.live_versions()
-        newest = live[-1].number if live else 0
-        return [old.path for old in self._versions("v*") if old.number < newest and old not in live]
+        return [version.path for version in self._versions.superseded()]
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that equal some row of ``matching`` in all its columns.
 
-        Those columns must be ones that an upsert of a key never changes.
+        Those columns must be ones that an upsert of a key never changes. ``matching`` is read twice.
         """
-        live = self.live_versions()
-        if not live:
-            raise FileNotFoundError(f"{self.path} holds no complete table.")
+        live = self._existing_versions()
         n_settled = next((at for at, version in enumerate(live) if version.kind == "upsert"), len(live))
-        settled, pending = self._scan(live[:n_settled]), live[n_settled:]
+        pending = live[n_settled:]
         if matching is not None:
-            rows = self._numbered(live) if pending else settled
-            found = rows.where(self._in_range_of(matching)).join(matching, matching.columns, "left_semi")
-            return (self._newest(found, pending) if pending else found).select(settled.columns)
+            found = self._look_up(live, matching)
+            return (self._newest(found, pending) if pending else found).select(self._schema.names)
+        settled = self._scan(live[:n_settled])
         if not pending:
             return settled
         changed = self._newest(self._numbered(pending), pending)
         untouched = settled.join(self._scan(pending), self._key_of(pending), "left_anti")
         return untouched.unionByName(changed).select(settled.columns)
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that were written under that name, whatever has been written since."""
-        versions = [version for version in self._complete_versions() if version.batch == batch]
-        if not versions:
-            raise FileNotFoundError(f"{self.path} holds no batch {batch}.")
-        return self._scan(versions)
+    def companion(self, name: str) -> DataFrame | None:
+        """The table of that name that the last :meth:`replace` stored along with its rows, if any."""
+        folders = [f"{full.path}/{_COMPANIONS}" for full in self.live_versions()[:1]]
+        paths = [path for folder in folders for path in matching_paths(self.spark, folder, name)]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key isn't stored yet."""
         if not self.exists():
             return rows
-        stored = self.read(matching=rows.select(self.key).distinct()).select(self.key).distinct()
+        stored = self._look_up(self.live_versions(), rows.select(self.key).distinct()).select(self.key).distinct()
         return rows.join(stored, self.key, "left_anti").select(rows.columns)
 
     def newer(self, rows: DataFrame, order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
@@ -128,43 +138,63 @@ class Table:
         beside = rows.join(stored, self.key, "left")
         return beside.where(F.isnull("_stored") | (F.struct(*order) > F.col("_stored"))).select(*rows.columns, *carry)
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> "Table":
-        """Make ``rows`` the whole table."""
-        return self._write(rows, "full", batch)
+    def replace(self, rows: DataFrame, companions: Mapping[str, DataFrame] | None = None) -> "Table":
+        """Make ``rows`` the whole table. ``companions`` become visible with them, and are superseded with them."""
+        return self._write(rows, "full", companions)
 
     def append(self, rows: DataFrame) -> "Table":
-        """Add rows whose key isn't stored yet."""
-        return self._write(rows, "append", None)._fold_if_due() if self.exists() else self.replace(rows)
+        """Add rows whose key isn't stored yet. Without rows, nothing is written."""
+        return self._change(rows, "append")
 
     def add_missing(self, rows: DataFrame) -> "Table":
         """Append those of the rows that are :meth:`missing`. Repeating this writes nothing."""
-        if not self.exists():
-            return self.replace(rows)
-        new = checkpoint(self.missing(rows))
-        return self if new.isEmpty() else self.append(new)
+        return self.append(self.missing(rows))
 
-    def upsert(self, rows: DataFrame, batch: str | None = None) -> "Table":
+    def upsert(self, rows: DataFrame) -> "Table":
         """Insert or replace rows by their unique key. Only these rows are written."""
-        return self._write(rows, "upsert", batch)._fold_if_due() if self.exists() else self.replace(rows, batch)
+        return self._change(rows, "upsert")
 
-    def _versions(self, pattern: str) -> list[Version]:
-        paths = matching_paths(self.spark, self.path, pattern)
-        names = filter(None, (_VERSION_NAME.search(path.removesuffix("/_SUCCESS")) for path in paths))
-        return sorted(Version(int(name[1]), name[2], name[3], name.string) for name in names)
+    def compact(self) -> "Table":
+        """Write the current rows as one full version, unless they already are."""
+        return self.replace(self.read()) if len(self.live_versions()) > 1 else self
 
-    def _complete_versions(self) -> list[Version]:
-        return self._versions("v*/_SUCCESS")
+    def _existing_versions(self) -> list[Version]:
+        live = self.live_versions()
+        if not live:
+            raise FileNotFoundError(f"{self.path} holds no complete table.")
+        return live
 
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        paths = [version.path for version in versions]
-        rows = self.spark.read.load(paths, self._format, self._schema, **READ_OPTIONS[self._format])
-        self._schema = rows.schema
+    def _scan(self, versions: list[Version], partitions: list | None = None) -> DataFrame:
+        """The rows of some versions or, of a single one, those in the given partitions if it has any."""
+        options = READ_OPTIONS[self._format] | {"recursiveFileLookup": partitions is None}
+        schema = self._schema or self._written_schema(versions[0])
+        rows = self.spark.read.load([version.path for version in versions], self._format, schema, **options)
+        if partitions is not None and self._layout.name in rows.columns:
+            rows = rows.where(F.col(self._layout.name).isin(partitions)).drop(self._layout.name)
+        self._schema = schema or rows.schema
         return rows
 
-    def _numbered(self, versions: list[Version]) -> DataFrame:
-        scans = [self._scan([version]).withColumn("_version", F.lit(version.number)) for version in versions]
+    def _written_schema(self, version: Version) -> StructType | None:
+        noted = read_text(self.spark, f"{version.path}/{_SCHEMA_FILE}")
+        return StructType.fromJson(json.loads(noted)) if noted else None
+
+    def _numbered(self, versions: list[Version], partitions: list | None = None) -> DataFrame:
+        scans = [self._scan([one], partitions).withColumn("_version", F.lit(one.number)) for one in versions]
         return reduce(DataFrame.unionByName, scans)
 
+    def _look_up(self, versions: list[Version], matching: DataFrame) -> DataFrame:
+        """All versions of the matching rows. One pass over ``matching`` tells its size and where to look."""
+        ranged = [name for name in self._growing if name in matching.columns]
+        fits, partitions, *ranges = matching.agg(
+            within_broadcast_limit(self.spark),
+            F.collect_set(self._layout.value) if self._layout else F.lit(None),
+            *[F.array(F.min(name), F.max(name)) for name in ranged],
+        ).first()
+        rows = self._numbered(versions, partitions)
+        for name, ends in zip(ranged, ranges):
+            rows = rows.where(F.col(name).between(*ends))
+        return rows.join(broadcast_if(fits, matching), matching.columns, "left_semi")
+
     def _newest(self, numbered: DataFrame, changes: list[Version]) -> DataFrame:
         return latest_per_key(numbered, self._key_of(changes), ["_version"]).drop("_version")
 
@@ -174,33 +204,40 @@ class Table:
             return self.key
         return [field.name for field in self.spark.read.parquet(changes[0].path).schema if field.metadata.get("key")]
 
-    def _in_range_of(self, matching: DataFrame) -> Column:
-        condition = F.lit(True)
-        for name in set(self._growing) & set(matching.columns):
-            condition &= F.col(name).between(*matching.select(F.min(name), F.max(name)).first())
-        return condition
+    def _change(self, rows: DataFrame, kind: str) -> "Table":
+        if not self.exists():
+            return self.replace(rows)
+        with held(rows):
+            return self._write(rows, kind)._fold_if_due() if rows.count() else self
 
     def _fold_if_due(self) -> "Table":
         base, *changes = self.live_versions()
         if len(changes) < MAX_LIVE_VERSIONS:
             return self
         if self._scan(changes).count() >= REWRITE_SHARE * self._scan([base]).count():
-            return self.replace(self.read())
+            return self.compact()
         if all(version.kind == "append" for version in changes):
-            return self._write(self._scan(changes), "append", _FOLDED)
-        return self._write(self._newest(self._numbered(changes), changes), "upsert", _FOLDED)
-
-    def _write(self, rows: DataFrame, kind: str, batch: str | None) -> "Table":
-        if batch and not re.fullmatch(r"[\w-]+", batch):
-            raise ValueError(f"A batch name may hold letters, digits, '_' and '-', not {batch!r}.")
-        if kind == "full":
-            self._schema = rows.schema
-        if kind == "upsert":
+            return self._write(self._scan(changes), f"append-{FOLDED}")
+        return self._write(self._newest(self._numbered(changes), changes), f"upsert-{FOLDED}")
+
+    def _write(self, rows: DataFrame, kind: str, companions: Mapping[str, DataFrame] | None = None) -> "Table":
+        folder = self._versions.next_path(kind)
+        for name, companion in (companions or {}).items():
+            companion.write.parquet(f"{folder}/{_COMPANIONS}/{name}")
+        if kind.startswith("upsert"):
             rows = reduce(lambda marked, name: marked.withMetadata(name, {"key": True}), self.key, rows)
-        number = max((version.number for version in self._versions("v*")), default=0) + 1
-        folder = f"{self.path}/v{number:06d}-{kind}" + (f"-{batch}" if batch else "")
+        writer = rows.write
+        if self._layout:
+            # A partitioned write of no rows leaves no file from which to learn the columns.
+            write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
+            gathered = rows.withColumn(*self._layout).hint("rebalance", self._layout.name)
+            writer = gathered.write.partitionBy(self._layout.name)
         options = WRITE_OPTIONS[self._format] | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.write.save(folder, self._format, **options)
+        writer.save(folder, self._format, "append" if companions or self._layout else "error", **options)
+        self._versions.update_pointer()
+        if kind == "full":
+            self._schema = rows.schema
+            log.info("Wrote %s", folder)
         return self
 
 
@@ -211,9 +248,11 @@ class OutputFolder:
         self.spark = spark
         self.path = (path or fresh_folder(spark, "output")).rstrip("/")
 
-    def table(self, name: str, key: Sequence[str] = (), growing: Sequence[str] = ()) -> Table:
+    def table(
+        self, name: str, key: Sequence[str] = (), growing: Sequence[str] = (), layout: Layout | None = None
+    ) -> Table:
         """The Parquet table of that name."""
-        return Table(self.spark, f"{self.path}/{name}.parquet", key, growing=growing)
+        return Table(self.spark, f"{self.path}/{name}.parquet", key, growing=growing, layout=layout)
 
     def file(self, name: str, schema: StructType | None = None) -> Table:
         """An export in the format that the name's ending stands for, or CSV."""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sheafcast.filesystem import matching_paths
+from sheafcast.functions.months import delivered_month_number, month_name
+from sheafcast.operators.ordering import number_rows
 from sheafcast.sources.formats import FORMAT_BY_ENDING, READ_OPTIONS, format_of
 from sheafcast.sources.schemas import OPTIONAL_COLUMNS, require_columns, schema_of
 from sheafcast.sources.store import Table
@@ -42,7 +44,8 @@ def read_files(spark: SparkSession, path: str, schema: StructType, optional: Col
 
     Columns are found by name. An unknown ending or a missing column that isn't ``optional`` stops
     the job. Values of another type are converted, or null if they don't fit. CSV may use the
-    delivered header names and do without ``row_id`` and ``loaded_at``.
+    delivered header names. A CSV feed may give months as numbers, also under ``month_num``, and do
+    without ``row_id`` and ``loaded_at``; a later record then revises an earlier one.
     """
     file_format = format_of(path)
     if file_format is None:
@@ -56,7 +59,8 @@ def read_files(spark: SparkSession, path: str, schema: StructType, optional: Col
 
     found = load(None)
     if file_format == "csv":
-        return _as_declared(_as_delivery(found), schema, optional, path)
+        delivered = _as_feed(found) if "row_id" in schema.names else found
+        return _as_declared(delivered.withColumnsRenamed(DELIVERED_NAMES), schema, optional, path)
     types = {field.name: field.dataType.simpleString() for field in schema}
     if file_format == "parquet" and any(types.get(name, kind) != kind for name, kind in found.dtypes):
         return _as_declared(found, schema, optional, path)
@@ -66,14 +70,25 @@ def read_files(spark: SparkSession, path: str, schema: StructType, optional: Col
     return load(schema)
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """The named Parquet table as a stream of the files that land in it."""
+def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int, follow: bool = False) -> DataFrame:
+    """The named Parquet table as a stream of the files that land in it.
+
+    Of another job's output, it takes the versions that are complete now; a later run takes later ones.
+    Such a table is refused if the stream is to ``follow`` it, as files show before their version counts.
+    """
     if not matching_paths(spark, folder, f"{name}.parquet"):
         raise FileNotFoundError(f"{folder} holds no Parquet table {name}.")
+    # As a glob, the path may name a single file as well as a folder of files.
+    path = f"{folder}/{{{name}.parquet}}"
+    if versions := Table(spark, f"{folder}/{name}.parquet").live_versions():
+        if follow:
+            raise ValueError(f"{name} is another job's output and can't be polled; run the stream after each write.")
+        if any(version.kind == "upsert" for version in versions):
+            raise ValueError(f"{name} still holds rows that were replaced; compact() it before streaming it.")
+        path += f"/{{{','.join(version.path.rpartition('/')[2] for version in versions)}}}"
     # By default, Spark would ignore a file that was written over a week before the newest one.
     reader = spark.readStream.schema(schema_of(name)).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    # As a glob, the path may name a single file as well as a folder of files.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(path)
 
 
 def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,15 +107,18 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _whole_files(spark, folder, "*").toDF("file_path", "landed_at", "file_text")
 
 
-def _as_delivery(rows: DataFrame) -> DataFrame:
-    """Unless a file says otherwise, its equal rows are copies and were loaded when it was written."""
+def _as_feed(rows: DataFrame) -> DataFrame:
+    """Unless a CSV file says otherwise, it was loaded when it was written, and its records count in their order."""
     present = rows.columns
-    defaults = {
-        "row_id": F.xxhash64(F.to_json(F.struct("*"))),
-        "loaded_at": _in_utc("_metadata.file_modification_time"),
-    }
-    completed = rows.select("*", *[value.alias(name) for name, value in defaults.items() if name not in present])
-    return completed.withColumnsRenamed(DELIVERED_NAMES)
+    added = {} if "loaded_at" in present else {"loaded_at": _in_utc("_metadata.file_modification_time")}
+    if month_columns := [name for name in ("month_num", "month", "month_name") if name in present]:
+        text = F.coalesce(*month_columns)
+        added["month_name"] = F.coalesce(month_name(delivered_month_number(text)), text)
+    if "row_id" in present:
+        return rows.withColumns(added).drop("month")
+    # A file with multi-line fields is read whole by one task, so these ids rise through each file.
+    position = {"_file": F.col("_metadata.file_path"), "_record": F.monotonically_increasing_id()}
+    return number_rows(rows.withColumns(added | position).drop("month"), list(position), "row_id")
 
 
 def _in_utc(instant: str) -> Column:

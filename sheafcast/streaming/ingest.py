@@ -7,12 +7,13 @@ from sheafcast.functions.labels import SERIES, SERIES_MONTH
 from sheafcast.functions.months import is_plausible_year
 from sheafcast.functions.numbers import finite_or_null
 from sheafcast.functions.tails import TAIL_LENGTH, last_items, tail_inputs
+from sheafcast.operators.broadcasts import rows_matching
 from sheafcast.operators.grids import FETCH_ORDER, RECORD_COLUMNS, is_html_page, read_grids, seasonal_records
 from sheafcast.operators.latest import latest_per_key
 from sheafcast.operators.panel import DELIVERY_ORDER, monthly_history
 from sheafcast.operators.seasons import drop_reason, expand_to_months, seasonal_year
-from sheafcast.runtime import checkpoint, together
-from sheafcast.sources.store import OutputFolder
+from sheafcast.runtime import held, together
+from sheafcast.sources.store import Layout, OutputFolder
 from sheafcast.streaming.micro_batches import Pace, keep_current
 
 
@@ -24,14 +25,17 @@ def stream_page_ingest(
     ``seasonal_by_file`` holds each file's rows nested in one record, so that they are replaced
     together. A page without rows stays on record there, with a ``status`` that says why.
     """
-    files = OutputFolder(spark, output_dir).table("seasonal_by_file", ["file_path"])
+    files = OutputFolder(spark, output_dir).table("seasonal_by_file", ["file_path"], layout=Layout.by_hash("file_path"))
 
     def merge(fetches: DataFrame) -> None:
-        newest = latest_per_key(fetches.where(is_html_page()), files.key, FETCH_ORDER)
-        grids = checkpoint(read_grids(files.newer(newest, FETCH_ORDER)))
-        nested = F.collect_list(F.struct(*RECORD_COLUMNS)).alias("records")
-        records = seasonal_records(grids).groupBy("fetch_id").agg(nested)
-        files.upsert(grids.select("file_path", *FETCH_ORDER, "status").join(records, "fetch_id", "left"))
+        pages = fetches.where(is_html_page()).select("file_path", *FETCH_ORDER)
+        with (
+            held(files.newer(latest_per_key(pages, files.key, FETCH_ORDER), FETCH_ORDER)) as winners,
+            held(read_grids(rows_matching(fetches, winners))) as grids,
+        ):
+            nested = F.collect_list(F.struct(*RECORD_COLUMNS)).alias("records")
+            records = seasonal_records(grids).groupBy("fetch_id").agg(nested)
+            files.upsert(grids.select("file_path", *FETCH_ORDER, "status").join(records, "fetch_id", "left"))
 
     return keep_current(files, data_dir, "crop_pages", merge, pace).select("file_path", "fetch_id", F.inline("records"))
 
@@ -44,7 +48,7 @@ def stream_seasons_to_panel(
     Unusable rows go to ``unusable_seasonal_rows`` with a reason.
     """
     out = OutputFolder(spark, output_dir)
-    months = out.table("seasonal_months", SERIES_MONTH)
+    months = out.table("seasonal_months", SERIES_MONTH, layout=Layout.by_year(F.year("month_start")))
     unusable = out.table("unusable_seasonal_rows", ["row_id"], growing=["row_id"])
     columns = [*SERIES_MONTH, "row_id", "harvested", "production", "crop_yield"]
 
@@ -52,9 +56,10 @@ def stream_seasons_to_panel(
         assessed = rows.withColumn("reason", _unusable_reason())
         usable = assessed.where("reason IS NULL").withColumn("yr", seasonal_year()).drop("reason")
         winners = latest_per_key(usable, [*SERIES, "yr", "season"], DELIVERY_ORDER)
-        changes = months.newer(expand_to_months(winners).select(*columns, "loaded_at"), DELIVERY_ORDER)
         rejects = assessed.where("reason IS NOT NULL").distinct()
-        together(spark, lambda: months.upsert(changes), lambda: unusable.add_missing(rejects))
+        with held(expand_to_months(winners).select(*columns, "loaded_at")) as arrived:
+            changes = months.newer(arrived, DELIVERY_ORDER)
+            together(spark, lambda: months.upsert(changes), lambda: unusable.add_missing(rejects))
 
     return keep_current(months, data_dir, "seasonal_harvest", merge, pace).select(columns)
 
@@ -66,7 +71,7 @@ def stream_tail_state(
 
     Months are never withdrawn, so a series' last twelve are all that has to be remembered.
     """
-    tails = OutputFolder(spark, output_dir).table("series_tails", SERIES)
+    tails = OutputFolder(spark, output_dir).table("series_tails", SERIES, layout=Layout.by_hash(*SERIES))
 
     def merge(rows: DataFrame) -> None:
         months = monthly_history(rows, *DELIVERY_ORDER)

@@ -26,7 +26,7 @@ def keep_current(
     result: Table, data_dir: str, source: str, merge: Callable[[DataFrame], None], pace: Pace
 ) -> DataFrame:
     """Merge the files of the ``source`` table that ``result`` hasn't seen yet, and return ``result``."""
-    stream = read_stream(result.spark, data_dir, source, pace.files_per_batch)
+    stream = read_stream(result.spark, data_dir, source, pace.files_per_batch, follow=pace.poll_seconds > 0)
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(lambda rows, _: merge(rows))

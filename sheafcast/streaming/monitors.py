@@ -11,9 +11,11 @@ from sheafcast.functions.errors import Errors
 from sheafcast.functions.labels import series_key
 from sheafcast.functions.months import named_month_start
 from sheafcast.operators.champions import LOG_ORDER, PREDICTION_KEY, current_predictions
+from sheafcast.operators.latest import latest_per_key
 from sheafcast.operators.questions import look_up
 from sheafcast.plans.saved import SavedModels
-from sheafcast.sources.store import OutputFolder
+from sheafcast.runtime import held
+from sheafcast.sources.store import Layout, OutputFolder
 from sheafcast.streaming.micro_batches import Pace, keep_current
 
 
@@ -22,15 +24,20 @@ def stream_error_monitor(
 ) -> DataFrame:
     """Track each model's error per crop and year in ``yearly_errors``; a rescored month replaces the earlier row."""
     out = OutputFolder(spark, output_dir)
-    scored = out.table("current_predictions", PREDICTION_KEY)
+    scored = out.table("current_predictions", PREDICTION_KEY, layout=Layout.by_year(F.col("yr")))
     errors = out.table("yearly_errors", ["crop", "model_name", "yr"])
 
     def merge(log: DataFrame) -> None:
-        arrived = current_predictions(log, *LOG_ORDER).withColumn("yr", F.year("month_start"))
-        scored.upsert(scored.newer(arrived, LOG_ORDER))
-        touched = log.withColumn("yr", F.year("month_start")).select(errors.key).distinct()
+        year = F.year("month_start")
+        current = current_predictions(log, *LOG_ORDER).withColumns({"yr": year, "is_stored": F.lit(False)})
+        if scored.exists():
+            stored = scored.read(matching=log.withColumn("yr", year).select(errors.key).distinct())
+            both = current.unionByName(stored.withColumn("is_stored", F.lit(True)))
+            current = latest_per_key(both, scored.key, [*LOG_ORDER, "is_stored"])
         measures = [F.expr("count(actual, predicted) AS n_pairs"), *Errors.over_rows().columns("mae", "rmse")]
-        errors.upsert(scored.read(matching=touched).groupBy(errors.key).agg(*measures))
+        with held(current):
+            scored.upsert(current.where("NOT is_stored").drop("is_stored"))
+            errors.upsert(current.groupBy(errors.key).agg(*measures))
 
     return keep_current(errors, data_dir, "prediction_log", merge, pace).where("n_pairs > 0")
 

@@ -7,7 +7,7 @@ from sheafcast.operators.answers import one_shot_answers, one_shot_inputs
 from sheafcast.operators.bodies import REQUEST_FIELDS, validate_bodies
 from sheafcast.operators.questions import narrowed_to
 from sheafcast.plans.saved import SavedModels
-from sheafcast.runtime import checkpoint
+from sheafcast.runtime import checkpoint, held
 from sheafcast.sources.store import OutputFolder
 from sheafcast.streaming.micro_batches import Pace, keep_current
 
@@ -30,15 +30,16 @@ def serve_request_stream(
     models, series = saved.regressors(), checkpoint(one_shot_inputs(saved.served_series()))
 
     def reply(messages: DataFrame) -> None:
-        bodies = validate_bodies(replies.missing(messages.distinct()))
-        requests = checkpoint(bodies.selectExpr("message_id", "nullif(status, 'ok') AS refusal", *REQUEST_FIELDS))
-        answers = one_shot_answers(requests, "message_id", narrowed_to(series, requests), models).select(
-            "message_id",
-            F.when(F.isnotnull("refusal"), 400).when(F.col("status") == "ok", 200).otherwise(500).alias("reply_code"),
-            F.expr("coalesce(refusal, nullif(status, 'ok')) AS error_name"),
-            *REQUEST_FIELDS,
-            F.bround("predicted", 2).alias("predicted_production"),
-        )
-        replies.append(answers)
+        bodies = validate_bodies(replies.missing(messages))
+        code = F.when(F.isnotnull("refusal"), 400).when(F.col("status") == "ok", 200).otherwise(500)
+        with held(bodies.selectExpr("message_id", "nullif(status, 'ok') AS refusal", *REQUEST_FIELDS)) as requests:
+            answers = one_shot_answers(requests, "message_id", narrowed_to(series, requests), models).select(
+                "message_id",
+                code.alias("reply_code"),
+                F.expr("coalesce(refusal, nullif(status, 'ok')) AS error_name"),
+                *REQUEST_FIELDS,
+                F.bround("predicted", 2).alias("predicted_production"),
+            )
+            replies.append(answers)
 
     return keep_current(replies, data_dir, "request_bodies", reply, pace)

@@ -7,6 +7,8 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from sheafcast.models.arima import fit_fixed_order
+from sheafcast.models.forecaster import Order
 from sheafcast.plans import backtests, forecasters, forecasters_sql, outlooks, reports, series_sql
 from sheafcast.sources.store import OutputFolder
 from tests import brute_force
@@ -68,6 +70,24 @@ def test_pooled_holdout_error(spark, medium_sample, many_series, job, baseline,
         error += np.abs(values[-12:] - months.forecast).sum()
         naive_error += np.abs(values[-12:] - values[baseline]).sum()
     assert error <= limit * naive_error
+    orders = {tuple(months.filter(regex="^(order|season)_").iloc[0]) for months in result.values()}
+    assert len(orders) > 5 or job is forecasters.additive_trend_forecast
+    assert all(0 <= order <= most for one in orders for order, most in zip(one, (5, 2, 5, 2, 1, 2)))
+
+
+def test_the_best_of_three_is_not_much_worse_than_the_last_year(spark, medium_sample, many_series):
+    winners = forecasters.train_series_models(spark, medium_sample).collect()
+    naive = [np.abs(many_series[row[:2]][-12:] - many_series[row[:2]][-24:-12]).mean() for row in winners]
+    assert len(winners) >= 100 and fmean(row.mae for row in winners) <= 1.1 * fmean(naive)
+
+
+def test_short_rising_series_get_a_rising_trend(spark, tmp_path):
+    lines = {length: [100.0 + 10 * month for month in range(length)] for length in (24, 30, 35, 36)}
+    feed = [row for length in lines for row in feed_series("Red", str(length), date(2015, 1, 1), lines[length])]
+    result = by_series(forecasters.additive_trend_forecast(spark, write_tables(tmp_path, monthly_harvest=feed)))
+    assert (np.diff(result["Red", "24"].trend) > 0).all()
+    for length in (30, 35, 36):
+        assert list(result["Red", str(length)].forecast) == pytest.approx(lines[length][-12:], rel=1e-3)
 
 
 def test_the_stored_winner_has_the_least_error_and_reproduces_its_forecasts(spark, tables, series, tmp_path):
@@ -184,6 +204,24 @@ def test_rolling_origins(spark, tables, series):
     assert_same_rows(backtests.rolling_origin_backtest(spark, tables), expected, tolerance=1e-7)
 
 
+def continue_seasonal_model(train: list[float], n_months: int) -> list[float]:
+    """Fit order (1,1,1)(1,1,1,12) to one series without Spark, and step its equation on month by month."""
+    (fit,) = fit_fixed_order([np.array(train)], Order(1, 1, 1, 1, 1, 1))
+    values, errors = list(fit.past_values), list(fit.past_errors)
+    for _ in range(n_months):
+        values.insert(0, float(np.dot(fit.ar, values[: len(fit.ar)]) + np.dot(fit.ma, errors[: len(fit.ma)])))
+        errors.insert(0, 0.0)
+    return train + values[:n_months][::-1]
+
+
+def test_a_seasonal_report_continues_a_line_plus_a_pattern_exactly(spark, tmp_path):
+    values = [100.0 + 2 * month + 30 * (month % 12 < 5) for month in range(54)]
+    request = {"report_id": 1, "model_name": "sarima", "crop": "Red", "district": "Hill"}
+    feed = feed_series("Red", "Hill", date(2018, 1, 1), values[:48] + [0.0] * 6)
+    data = write_tables(tmp_path, monthly_harvest=feed, report_requests=[request])
+    assert reports.evaluation_reports_series(spark, data).first().forecasts == pytest.approx(values[48:])
+
+
 def test_reports_that_refit_a_series(spark, tables, series):
     result = {row["report_id"]: row for row in rows_of(reports.evaluation_reports_series(spark, tables))}
     requests = table_rows(tables, "report_requests")
@@ -194,8 +232,8 @@ def test_reports_that_refit_a_series(spark, tables, series):
         model = request["model_name"].upper()
         report = {"status": "no_data"} | dict.fromkeys(("forecasts", "mae", "rmse", "accuracy"))
         if len(train) >= 24 and test:
-            exact = brute_force.five_changes_model(train, len(test))[len(train) :]
-            forecasts = exact if model == "ARIMA" else result[request["report_id"]]["forecasts"]
+            continued = brute_force.five_changes_model if model == "ARIMA" else continue_seasonal_model
+            forecasts = continued(train, len(test))[len(train) :]
             errors = np.abs(np.subtract(test, forecasts))
             shares = [error / abs(actual) for error, actual in zip(errors, test) if actual] or [0]
             share = errors.mean() / (fmean(test) + 5) if fmean(test) < 10 else fmean(shares)
