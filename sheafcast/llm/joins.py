@@ -10,12 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheafcast.operators.broadcasts import fits_broadcast
 from sheafcast.runtime import never_broadcast
 
-BROADCAST_SETTING = "spark.sheafcast.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 32 << 20
-# A row's entry in a broadcast hash table, besides its values.
-_ENTRY_BYTES = 64
 _SALT, _SALTS = "_salt", "_salts"
 
 
@@ -51,8 +48,7 @@ def join_lookup(
     The table is measured. Up to ``spark.sheafcast.broadcastBytes`` (32 MB) it is broadcast and the
     rows stay where they are; a larger one meets them in a salted join. The result is the same.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    if _measured_bytes(table) <= limit:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table.drop(_SALTS)), list(keys), how)
     if _SALTS not in table.columns:
         table = table.join(never_broadcast(rows.groupBy(*keys).agg(salts_seen(spread_by))), list(keys))
@@ -61,8 +57,3 @@ def join_lookup(
 
 def _salt(spread_by: Column | str) -> Column:
     return F.pmod(F.xxhash64(spread_by), F.lit(64)).cast("int")
-
-
-def _measured_bytes(table: DataFrame) -> int:
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))).cast("long") + _ENTRY_BYTES
-    return table.agg(F.sum(row_bytes)).first()[0] or 0

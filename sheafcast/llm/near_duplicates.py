@@ -69,16 +69,16 @@ def group_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`group_near_duplicates` keeps.
 
-    Of rows with the same id and the same text, one stays.
+    Of rows with the same id and the same text, one stays. Rows without an id all stay.
     """
-    copies = group_near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id").distinct()
+    groups = group_near_duplicates(docs, similarity).dropna(subset="doc_id").groupBy("doc_id", "kept").count()
+    exceptions = stage(groups.where(~F.col("kept") | (F.col("count") > 1)).drop("count"), "copies")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    # Rows without an id would all meet in one task, so they are placed by their text.
-    placed = rows.withColumn("place", F.coalesce(F.col("doc_id").cast("long"), "text_hash"))
-    is_copy = (placed.place == copies.doc_id) & F.isnotnull(placed.doc_id)
-    alike = Window.partitionBy("place", "doc_id", "text_hash").orderBy(F.xxhash64(F.col("row").cast("string")))
-    numbered = placed.join(never_broadcast(copies), is_copy, "left_anti").withColumn("n", F.row_number().over(alike))
-    return numbered.where(F.col("n") == 1).select("row.*")
+    single = join_lookup(rows, exceptions.drop("kept"), ["doc_id"], "text_hash", "left_anti").select("row.*")
+    if (repeated := exceptions.where("kept")).isEmpty():
+        return single
+    alike = join_lookup(rows, repeated, ["doc_id"], "text_hash").groupBy("doc_id", "text_hash")
+    return single.union(alike.agg(F.min_by("row", F.col("row").cast("string")).alias("row")).select("row.*"))
 
 
 def sketch_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

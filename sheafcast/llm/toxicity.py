@@ -22,7 +22,7 @@ from sheafcast.llm.batches import pieces, text_function, with_fields
 from sheafcast.llm.hyperminhash import shingle_sets
 from sheafcast.llm.segments import maximal_segments, surprise
 from sheafcast.llm.words import Words, split_terms
-from sheafcast.runtime import stage, task_count
+from sheafcast.runtime import spread, stage
 
 MAX_TRAINING_DOCUMENTS = 20_000
 MAX_CUES = 100_000
@@ -141,8 +141,8 @@ def fit_toxicity(
 
     It sees the whole texts of at most ``max_training_documents`` labelled ids, drawn by hash, and keeps at
     most ``max_cues`` cues. The Dirichlet prior adds ``prior_count`` uses of each cue, shared between the
-    classes by their size. Null labels and ids are ignored; an id with both labels is toxic. Without
-    examples of both classes there is nothing to tell apart, and the model calls nothing toxic.
+    classes by their size. Null labels and ids are ignored. An id with both labels is toxic, and one with
+    several texts gives the greatest. Without examples of both classes, the model calls nothing toxic.
     """
     sample = stage(_training_sample(docs, labels, max_training_documents), "toxicity-sample")
     sizes = sample.groupBy("toxic").agg(F.count("*").alias("n_texts"), F.sum("n_terms").alias("n_terms"))
@@ -181,14 +181,14 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int) ->
         return as_structs(least_shingle=least, n_terms=split_terms(texts).counts)
 
     known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id").distinct(), "doc_id")
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    texts = found.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     described = texts.withColumn("about", text_function(describe, "least_shingle long, n_terms long")("text"))
     rows = described.select("toxic", "about.least_shingle", F.struct("text", "about.n_terms").alias("example"))
-    spark = docs.sparkSession
-    spread = rows.repartition(task_count(spark, spark.sparkContext.defaultParallelism), "least_shingle")
-    return spread.groupBy("least_shingle", "toxic").agg(F.min("example").alias("example")).select("toxic", "example.*")
+    alike = spread(rows, "least_shingle").groupBy("least_shingle", "toxic")
+    return alike.agg(F.min("example").alias("example")).select("toxic", "example.*")
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

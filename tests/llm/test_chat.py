@@ -70,7 +70,7 @@ def test_hostile_texts_and_endless_conversations_survive_a_round_trip(spark):
         for turn in [*range(-size // 2, size // 2), None]
     ]
     turns.append((50, 0, "assistant", "long <s> " * 200_000))
-    log = spark.createDataFrame([(conv_id, turn, 0, "message", role, text) for conv_id, turn, role, text in turns], EVENTS)
+    log = spark.createDataFrame([(*turn[:2], 0, "message", *turn[2:]) for turn in turns], EVENTS)
     parts = format_chats(log, turns_per_part=100)
     for part in parts.collect():
         assert part.n_turns < 200

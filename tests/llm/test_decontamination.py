@@ -68,13 +68,14 @@ def test_odd_rows_are_flagged_and_dropped_one_by_one(spark):
     item = prose(1, 20)
     words = item.split()
     benchmark = spark.createDataFrame([(7, item), (7, item), (8, None), (9, ""), (None, prose(2, 15))], BENCHMARK)
-    dirty = [(1, f"{prose(3, 200_000)} {item}"), (None, ",\n".join(words).upper()), (3, prose(2, 15)), (3, prose(2, 15))]
+    dirty = [(1, f"{prose(3, 200_000)} {item}"), (None, ",\n".join(words).upper()), *[(3, prose(2, 15))] * 2]
     clean = [(1, prose(4, 50)), (None, None), (4, ""), (5, " ".join(words[:10])), (6, " ".join(words[10:]))]
     docs = with_clashing_columns(documents(spark, dirty + clean))
     expected = [(1, True, [7], 20), (None, True, [7], 20), (3, True, [], 15), (3, True, [], 15)]
     expected += [(doc_id, False, [], 0) for doc_id, _ in clean]
     assert sorted_rows(flag_contamination(docs, with_clashing_columns(benchmark))) == sorted_rows(expected)
-    assert sorted_rows(drop_contaminated(docs, benchmark)) == sorted_rows(with_clashing_columns(documents(spark, clean)))
+    kept = drop_contaminated(docs, benchmark)
+    assert sorted_rows(kept) == sorted_rows(with_clashing_columns(documents(spark, clean)))
 
 
 def test_either_table_may_be_empty(spark):

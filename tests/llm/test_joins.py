@@ -10,7 +10,7 @@ from tests.llm.corpus import plan_of, sorted_rows, without_broadcasts
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_lookup_gives_the_same_rows_broadcast_or_salted(spark, how):
-    rows = spark.range(3000).select(F.when(F.col("id") < 2000, 0).otherwise(F.nullif("id", F.lit(2001))).alias("key"), "id")
+    rows = spark.range(3000).selectExpr("if(id < 2000, 0, nullif(id, 2001)) AS key", "id")
     table = spark.range(0, 4000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     expected = sorted_rows(rows.join(table, "key", how))
     small = join_lookup(rows, table, ["key"], "id", how)
@@ -33,7 +33,8 @@ def test_components_of_long_chains_hubs_and_odd_links(spark):
     chain = random.Random(1).sample(range(-60, 60), 120)
     links = [*zip(chain, chain[1:]), *((999, node) for node in range(500, 700)), (800, 800), (801, None)]
     links += [(901, 900), (900, 901), (901, 900)]
-    expected = [*((node, -60) for node in range(-59, 60)), *((node, 500) for node in [*range(501, 700), 999]), (901, 900)]
+    expected = [(node, -60) for node in range(-59, 60)] + [(node, 500) for node in [*range(501, 700), 999]]
+    expected.append((901, 900))
     with without_broadcasts(spark):
         found = connected_components(spark.createDataFrame(links, "a long, b long"))
     assert sorted_rows(found) == sorted_rows(expected)

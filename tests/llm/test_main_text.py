@@ -53,7 +53,7 @@ def test_stretches_run_from_a_surge_to_the_next_dive():
     [
         ("<P>a\n\t<B>b</B>c &amp;lt; &#233;&#x1F600;&nbsp;d </P>", "a bc &lt; é😀 d"),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c --><p title="a>b">1 < 2', "1 < 2"),
-        ('<p>see <a href="/">this</a> page<span hidden>no</span><button>no</button><p>next<a href="', "see this page\nnext"),
+        ('<p>see <a href="/">it</a> now<span hidden>no</span><button>no</button><p>next<a href="', "see it now\nnext"),
         ("</div></p>text<script>never closed", "text"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("<nav>only a menu</nav><article></article>", ""),
@@ -82,7 +82,8 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_sample_pages_give_exactly_their_article(spark, medium_sample):
     def article(html):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", html, re.DOTALL)[1].replace("<b>", ""))
+        inner = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1|br)>", inner.replace("<b>", ""))
         return "\n".join(" ".join(unescape(block).split()) for block in blocks if block.strip())
 
     expected = {page.page_id: article(page.html) for page in corpus_table(spark, medium_sample, "pages").collect()}

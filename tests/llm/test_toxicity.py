@@ -22,7 +22,8 @@ def brute_force_segments(scores, offset=0):
     first, last = max(spans, key=lambda at: (sum(scores[at[0] : at[1] + 1]), at[0] - at[1]), default=(0, 0))
     if (total := sum(scores[first : last + 1])) <= 0:
         return []
-    left, right = brute_force_segments(scores[:first], offset), brute_force_segments(scores[last + 1 :], offset + last + 1)
+    left = brute_force_segments(scores[:first], offset)
+    right = brute_force_segments(scores[last + 1 :], offset + last + 1)
     return [*left, (offset + first, offset + last, total), *right]
 
 
@@ -87,6 +88,7 @@ def test_held_out_labels_are_predicted_and_never_learnt_from(spark, medium_sampl
     held_out = F.col("doc_id").isin([row.doc_id for row in rows if row.held_out])
     flipped = labels.withColumn("toxic", F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic")))
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
-    corpus_table(spark, medium_sample, "documents").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    texts = corpus_table(spark, medium_sample, "documents").select("doc_id", "text")
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
     again = dict(document_toxicity(spark, str(tmp_path)).select("doc_id", "score").collect())
     assert again == pytest.approx(dict(scored.select("doc_id", "score").collect()))

@@ -54,7 +54,8 @@ def test_colliding_hash_prefixes_and_large_lists_equal_brute_force(spark):
 
 
 def test_either_table_may_be_empty(spark):
-    pages, rules = spark.createDataFrame([(1, "http://a.net/es/")], PAGES), spark.createDataFrame(URL_RULES, RULE_SCHEMA)
+    pages = spark.createDataFrame([(1, "http://a.net/es/")], PAGES)
+    rules = spark.createDataFrame(URL_RULES, RULE_SCHEMA)
     assert judge_urls(pages, rules.limit(0)).select("rule", "verdict").collect() == [(None, "allow")]
     assert judge_urls(pages.limit(0), rules).collect() == []
 

@@ -52,7 +52,8 @@ def archive(pages, tmp_path_factory):
 
 
 def test_records_come_back_exactly(spark, archive):
-    assert as_tuples(read_records(read_index(spark, str(archive)), str(archive))) == sorted_rows(list(expected_records()))
+    records = read_records(read_index(spark, str(archive)), str(archive))
+    assert as_tuples(records) == sorted_rows(list(expected_records()))
 
 
 def test_small_files_and_a_salted_join_change_nothing(spark, pages, tmp_path):
