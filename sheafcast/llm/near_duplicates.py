@@ -7,7 +7,8 @@
    texts are worth fetching.
 4. *Crowded* buckets, which come from mass copies and from boilerplate, skip that comparison. Each
    member is checked against one leader, which settles mass copies. An exact prefix filter regroups
-   the members by their rarest shingles, which parts those that share only boilerplate.
+   the members by their rarest shingles, which parts those that share only boilerplate, and sets aside
+   those whose sizes leave no room for a link.
 5. Circles are cut into tiles of bounded size. A tile confirms plausible pairs that aren't yet known
    to be connected, and returns a spanning forest instead of all pairs.
 6. Connected components name the groups.
@@ -17,6 +18,7 @@ shingles without being close to their leader. Those are still compared completel
 """
 
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,9 @@ BLOCK_SHINGLES = 2_000_000
 _LEAST_LOAD = 2_000
 # The fixed size of the broadcast table that ranks shingles by how common they are.
 _COMMONNESS_CELLS = 1 << 22
+# The sides of a circle. Those linked with its leader needn't be compared with one another, nor need
+# those too long to be one another's partners. Open members are compared with everyone.
+_SIDES = _OPEN, _LINKED, _TOO_LONG = range(3)
 
 
 def group_near_duplicates(
@@ -130,12 +135,12 @@ def _links_between_sets(
         "doc_id",
         "n_shingles",
         F.col("doc_id").alias("label"),
-        F.lit(False).alias("settled"),
+        F.lit(_OPEN).alias("side"),
     )
     if crowded.isEmpty():
         return _verify(members, texts, similarity, block_shingles)
     followers = stage(_follow_leaders(texts.where(F.isnotnull("leader")), similarity), "followers")
-    members = stage(members.unionByName(_circles_by_rare_shingles(followers)), "members")
+    members = stage(members.unionByName(_circles_by_rare_shingles(followers, similarity)), "members")
     return _verify(members, texts, similarity, block_shingles).union(followers.select("doc_id", "label"))
 
 
@@ -204,44 +209,55 @@ def _commonness(leaders: DataFrame, similarity: Similarity) -> np.ndarray:
     return table
 
 
-def _circles_by_rare_shingles(followers: DataFrame) -> DataFrame:
-    """Circles of followers that share a rare shingle. Those with their circle leader's label are ``settled``."""
-    entries = followers.withColumn("shingle", F.explode("prefix")).drop("prefix")
-    led = with_group_summary(
-        entries,
-        ["shingle"],
-        "doc_id",
-        F.col("divided"),
-        head=_most_central("label"),
-        divided=F.min("label") < F.max("label"),
+def _circles_by_rare_shingles(followers: DataFrame, similarity: Similarity) -> DataFrame:
+    """Circles of followers that share a rare shingle and might still add a link.
+
+    A pair needs to meet only under the first shingle that it shares, and the later that comes, the smaller
+    a partner must be. Every new link involves a *rival*, whose label isn't that of the circle's leader.
+    """
+    size, label = F.col("n_shingles"), F.col("label")
+    entries = followers.select("*", F.posexplode("prefix").alias("position", "shingle"))
+    entries = entries.withColumn("reach", similarity.largest_partner(size, F.col("position"))).drop("prefix")
+    about_all = {"head": _most_central("label"), "smallest": F.min(size), "divided": F.min(label) < F.max(label)}
+    led = with_group_summary(entries, ["shingle"], "doc_id", F.col("divided"), **about_all)
+    led = stage(led.where(F.col("reach") >= F.col("smallest")), "rare-shingles")
+
+    is_rival = label != F.col("head.label")
+    rivals_reach = F.max(F.when(is_rival, F.col("reach")))
+    bounded = with_group_summary(led, ["shingle"], "doc_id", F.isnotnull("rivals_reach"), rivals_reach=rivals_reach)
+    too_long = size > F.col("rivals_reach")
+    side = F.when(~is_rival, _LINKED).when(too_long, _TOO_LONG).otherwise(_OPEN)
+    members = bounded.where(is_rival | ~too_long).groupBy(F.col("head.doc_id").alias("circle"), "doc_id", "label")
+    return members.agg(F.lit(True).alias("crowded"), F.max(size).alias("n_shingles"), F.min(side).alias("side"))
+
+
+def _cut_into_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Give each member its ``block`` of the circle's ``n_blocks``, and the blocks of its own side to ``skip``."""
+    load, side = F.greatest("n_shingles", F.lit(_LEAST_LOAD)), F.col("side")
+    loads = [F.sum(F.when(side == one, load).otherwise(0)) for one in _SIDES]
+    counts = [F.least(F.ceil(total / block_shingles), F.count_if(side == one)) for one, total in zip(_SIDES, loads)]
+    bounds, is_small = F.array(*accumulate(counts, initial=F.lit(0))), F.sum(load) <= block_shingles
+    sized = with_group_summary(members, ["circle", "crowded"], "doc_id", bounds=bounds, is_small=is_small)
+
+    first, end, is_split = F.col("bounds")[side], F.col("bounds")[side + 1], ~F.col("is_small")
+    block = first + F.pmod(F.xxhash64("doc_id", "circle"), end - first)
+    return sized.select(
+        *("doc_id", "label", "circle", "crowded"),
+        F.when(is_split, block).otherwise(0).alias("block"),
+        F.when(is_split, F.array_max("bounds")).otherwise(1).alias("n_blocks"),
+        F.when(is_split & (side != _OPEN), F.array(first, end)).otherwise(F.lit([0, 0])).alias("skip"),
     )
-    return led.select(
-        F.col("head.label").alias("circle"),
-        F.lit(True).alias("crowded"),
-        "doc_id",
-        "n_shingles",
-        "label",
-        (F.col("label") == F.col("head.label")).alias("settled"),
-    ).distinct()
 
 
 def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
-    """Cut circles into blocks, unsettled members first, and compare each such block with all of its circle."""
-    load, settled = F.greatest("n_shingles", F.lit(_LEAST_LOAD)), F.col("settled")
+    """Send each member's text to the tiles of its block, and confirm the links there."""
 
-    def blocks_for(chosen: Column) -> Column:
-        return F.least(F.ceil(F.sum(F.when(chosen, load).otherwise(0)) / block_shingles), F.count_if(chosen))
+    def numbers(first: Column, end: Column) -> Column:
+        return F.slice(F.sequence(first, end), 1, (end - first).cast("int"))
 
-    sized = with_group_summary(
-        members, ["circle", "crowded"], "doc_id", n_open=blocks_for(~settled), n_settled=blocks_for(settled)
-    )
-    n_open, n_settled, draw = F.col("n_open"), F.col("n_settled"), F.xxhash64("doc_id", "circle")
-    block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
-    n_partners = F.when(settled, n_open).otherwise(n_open + n_settled)
-    placed = sized.select("doc_id", "label", "circle", "crowded", block.alias("block"), n_partners.alias("n_partners"))
-    paired = placed.join(never_broadcast(texts.select("doc_id", "text")), "doc_id").withColumn(
-        "partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1))
-    )
+    placed = _cut_into_blocks(members, block_shingles).join(never_broadcast(texts.select("doc_id", "text")), "doc_id")
+    partners = F.concat(numbers(F.lit(0), F.col("skip")[0]), numbers(F.col("skip")[1], F.col("n_blocks")))
+    paired = placed.withColumn("partner", F.explode(partners))
     low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
     return (
         paired.select(F.struct("circle", "crowded", low, high).alias("tile"), "doc_id", "label", "block", "text")

@@ -7,6 +7,8 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from sheafcast.llm import hyperminhash
 from sheafcast.llm.arrays import as_lists, bounds_of, contained, list_sums
@@ -52,6 +54,10 @@ class Similarity:
         """In any one order of all shingles, linked sets share one of the first so many of each."""
         return size * (100 - self.min_percent) // 100 + 1
 
+    def largest_partner(self, size: Column, position: Column) -> Column:
+        """How large a set's partner can be, if the first shingle that they share is the set's at ``position``."""
+        return F.call_function("div", (size - position) * (100 + self.min_percent), F.lit(self.min_percent)) - size
+
 
 def screen_circles(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """From sketches sorted by circle, the rows (circle, doc_id) that may have a partner in that circle.
@@ -98,7 +104,9 @@ def compare_with_leaders(
             prefixes.append(shingles[rarest_first[: similarity.prefix_size(len(shingles))]])
         yield pa.record_batch(
             {
-                **{name: piece[name] for name in ("doc_id", "centrality", "n_shingles")},
+                "doc_id": piece["doc_id"],
+                "centrality": piece["centrality"],
+                "n_shingles": list(map(len, sets)),
                 "label": np.where(linked, piece["leader"], piece["doc_id"]),
                 "prefix": as_lists(np.concatenate(prefixes), bounds_of([len(prefix) for prefix in prefixes])),
             }

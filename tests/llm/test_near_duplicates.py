@@ -48,6 +48,8 @@ def odd_corpus():
     rng = random.Random(7)
     base, drifting, boilerplate = (made_up_words(rng, n_words) for n_words in (150, 120, 90))
     texts = [edited(rng, base, rng.randint(0, 8)) for _ in range(200)]
+    texts += [edited(rng, base, rng.randint(0, 4))[rng.randint(0, 30) : rng.randint(110, 150)] for _ in range(60)]
+    texts += [base[: rng.randint(115, 150)] + made_up_words(rng, rng.randint(15, 50)) for _ in range(60)]
     texts += [drifting := edited(rng, drifting, 3) for _ in range(25)]
     texts += [boilerplate + made_up_words(rng, rng.randint(10, 60)) for _ in range(120)]
     texts += [edited(rng, text, 2) for text in texts[-20:]]
