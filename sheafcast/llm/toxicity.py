@@ -187,8 +187,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int) ->
     texts = found.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     described = texts.withColumn("about", text_function(describe, "least_shingle long, n_terms long")("text"))
     rows = described.select("toxic", "about.least_shingle", F.struct("text", "about.n_terms").alias("example"))
-    alike = spread(rows, "least_shingle").groupBy("least_shingle", "toxic")
-    return alike.agg(F.min("example").alias("example")).select("toxic", "example.*")
+    examples = rows.groupBy("least_shingle", "toxic").agg(F.min("example").alias("example"))
+    return spread(examples, "least_shingle").select("toxic", "example.*")
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
