@@ -139,9 +139,10 @@ def _links_between_sets(
     )
     if crowded.isEmpty():
         return _verify(members, texts, similarity, block_shingles)
-    followers = stage(_follow_leaders(texts.where(F.isnotnull("leader")), similarity), "followers")
-    members = stage(members.unionByName(_circles_by_rare_shingles(followers, similarity)), "members")
-    return _verify(members, texts, similarity, block_shingles).union(followers.select("doc_id", "label"))
+    prefixes = stage(_follow_leaders(texts.where(F.isnotnull("leader")), similarity), "prefixes")
+    members = stage(members.unionByName(_circles_by_rare_shingles(prefixes, similarity)), "members")
+    to_leaders = prefixes.where(F.col("position") == 0).select("doc_id", "label")
+    return _verify(members, texts, similarity, block_shingles).union(to_leaders)
 
 
 def _banded_originals(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -181,15 +182,16 @@ def _seat_in_circles(originals: DataFrame, crowd_size: int) -> DataFrame:
 
 
 def _follow_leaders(crowd: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member of a crowded bucket with its ``label`` and the ``prefix`` of its rarest shingles."""
+    """Each member of a crowded bucket with its ``label``, once for each ``position`` of its rarest shingles."""
     followings = crowd.groupBy("leader").agg(F.count("*").alias("n_followers"), salts_seen("doc_id"))
     leader_texts = crowd.select(F.col("doc_id").alias("leader"), F.coalesce("text", F.lit("")).alias("leader_text"))
     leaders = stage(leader_texts.join(never_broadcast(followings), "leader"), "leaders")
     commonness = crowd.sparkSession.sparkContext.broadcast(_commonness(leaders, similarity))
-    return join_lookup(crowd.drop("circles"), leaders, ["leader"], "doc_id").mapInArrow(
+    followers = join_lookup(crowd.drop("circles"), leaders, ["leader"], "doc_id").mapInArrow(
         lambda batches: compare_with_leaders(batches, similarity, commonness.value),
         "doc_id long, centrality long, n_shingles long, label long, prefix array<long>",
     )
+    return followers.select("*", F.posexplode("prefix").alias("position", "shingle")).drop("prefix")
 
 
 def _commonness(leaders: DataFrame, similarity: Similarity) -> np.ndarray:
@@ -209,15 +211,14 @@ def _commonness(leaders: DataFrame, similarity: Similarity) -> np.ndarray:
     return table
 
 
-def _circles_by_rare_shingles(followers: DataFrame, similarity: Similarity) -> DataFrame:
+def _circles_by_rare_shingles(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """Circles of followers that share a rare shingle and might still add a link.
 
     A pair needs to meet only under the first shingle that it shares, and the later that comes, the smaller
     a partner must be. Every new link involves a *rival*, whose label isn't that of the circle's leader.
     """
     size, label = F.col("n_shingles"), F.col("label")
-    entries = followers.select("*", F.posexplode("prefix").alias("position", "shingle"))
-    entries = entries.withColumn("reach", similarity.largest_partner(size, F.col("position"))).drop("prefix")
+    entries = prefixes.withColumn("reach", similarity.largest_partner(size, F.col("position"))).drop("position")
     about_all = {"head": _most_central("label"), "smallest": F.min(size), "divided": F.min(label) < F.max(label)}
     led = with_group_summary(entries, ["shingle"], "doc_id", F.col("divided"), **about_all)
     led = stage(led.where(F.col("reach") >= F.col("smallest")), "rare-shingles")
