@@ -1,4 +1,4 @@
-"""The command line: one command per job, and ``forecast`` and ``report`` for a single question."""
+"""The command line: one command per job, and ``forecast``, ``report`` and ``timeline`` for a single question."""
 
 import argparse
 import dataclasses
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sheafcast.catalog import all_jobs
 from sheafcast.models.per_series import REPORT_METHODS
 from sheafcast.plans.champions import champion_lookup
+from sheafcast.plans.charts import CHART_MODELS, requested_timelines, single_request
 from sheafcast.plans.reports import evaluation_reports, evaluation_reports_series
 from sheafcast.plans.requests import answer_requests_one_shot, answer_requests_recursive, answer_requests_series_models
 from sheafcast.plans.saved import ModelMismatchError
@@ -62,7 +63,10 @@ def build_parser() -> argparse.ArgumentParser:
     forecast.add_argument("--method", choices=FORECAST_METHODS, default="one-shot")
     report = add_command("report", "Report one model's test errors on one series.", _report)
     report.add_argument("--model", help="linear, random forest, boosted, arima or sarima; by default the champion")
-    for command in (forecast, report):
+    timeline = add_command("timeline", "Line up one series' production with one model's predictions.", _timeline)
+    timeline.add_argument("model", type=str.lower, choices=CHART_MODELS)
+    timeline.add_argument("--output-dir")
+    for command in (forecast, report, timeline):
         command.add_argument("crop")
         command.add_argument("district")
         command.add_argument("--model-dir")
@@ -120,10 +124,13 @@ def _forecast(spark: SparkSession, asked: argparse.Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, asked: argparse.Namespace) -> DataFrame:
-    request = spark.createDataFrame(
-        [(1, asked.model, asked.crop, asked.district)],
-        "report_id bigint, model_name string, crop string, district string",
-    )
+    request = single_request(spark, asked.model, asked.crop, asked.district)
     if (asked.model or "").upper() in REPORT_METHODS:
         return evaluation_reports_series(spark, asked.data_dir, requests=request).drop("report_id")
     return evaluation_reports(spark, asked.data_dir, requests=request, model_dir=asked.model_dir).drop("report_id")
+
+
+def _timeline(spark: SparkSession, asked: argparse.Namespace) -> DataFrame:
+    request = single_request(spark, asked.model, asked.crop, asked.district)
+    points = requested_timelines(spark, asked.data_dir, asked.output_dir, requests=request, model_dir=asked.model_dir)
+    return points.drop("n_requests").orderBy("month_start")

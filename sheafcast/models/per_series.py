@@ -137,6 +137,12 @@ def by_month(fitted: DataFrame) -> DataFrame:
     )
 
 
+def by_charted_month(fitted: DataFrame) -> DataFrame:
+    """:func:`by_month` for ARIMA fits, without a prediction for the months that only start the model up."""
+    n_start_up = F.expr("orders.order_p + orders.order_d + 12 * orders.season_d")
+    return by_month(fitted).withColumn("predicted", F.when(F.col("position") >= n_start_up, F.col("predicted")))
+
+
 def _cut(series: DataFrame, n_train: Column) -> DataFrame:
     return series.withColumn("n_train", n_train).selectExpr(
         "* EXCEPT (`values`)",

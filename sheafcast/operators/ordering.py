@@ -10,6 +10,7 @@ from sheafcast.runtime import checkpoint
 
 # A sketched quantile's rank is off by at most one part in this many.
 SKETCH_ACCURACY = 2000
+_GREATEST_ID = 2**63 - 1
 
 
 def sorted_by(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -34,6 +35,20 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     return ranges.select(number.alias(name), "*").drop("_range", "_id")
 
 
+def first_unused_id(rows: DataFrame, name: str, n_ids: int) -> int:
+    """The first of ``n_ids`` consecutive positive numbers that the named column doesn't hold.
+
+    They follow its greatest value. If that would overflow, they are the first block of that size that is free.
+    """
+    (greatest,) = rows.agg(F.greatest(F.max(name), F.lit(0))).first()
+    if greatest + n_ids <= _GREATEST_ID:
+        return greatest + 1
+    taken = rows.where(F.col(name) > 0).select(F.expr(f"(`{name}` - 1) div {n_ids}").alias("block")).distinct()
+    candidates = taken.select(F.col("block") + 1).union(rows.sparkSession.range(1))
+    (free,) = candidates.subtract(taken).toDF("block").agg(F.min("block")).first()
+    return free * n_ids + 1
+
+
 def exact_median(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
     """Each group's median of the non-null values; an even count averages the middle two.
 

@@ -21,7 +21,7 @@ from sheafcast.models.per_series import (
     AUTOMATIC_METHODS,
     BENCHMARK_METHODS,
     REPORT_METHODS,
-    by_month,
+    by_charted_month,
     by_test_month,
     cut_at,
     cut_off_last,
@@ -171,12 +171,8 @@ def _holdout_months(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _timelines(series: DataFrame, name: str) -> DataFrame:
-    return by_month(fit_each(cut_at(series), {name: REPORT_METHODS[name]})).selectExpr(
-        *SERIES_MONTH,
-        "production",
-        "if(is_train, 'fitted', 'forecast') AS kind",
-        "if(position < orders.order_p + orders.order_d + 12 * orders.season_d, NULL, predicted) AS predicted",
-    )
+    months = by_charted_month(fit_each(cut_at(series), {name: REPORT_METHODS[name]}))
+    return months.selectExpr(*SERIES_MONTH, "production", "if(is_train, 'fitted', 'forecast') AS kind", "predicted")
 
 
 def _winners(series: DataFrame) -> DataFrame:

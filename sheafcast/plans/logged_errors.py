@@ -1,4 +1,7 @@
-"""Jobs that assess models by their logged predictions. A month that was scored again counts by its last row."""
+"""Jobs that assess models by their logged predictions. A month that was scored again counts by its last row.
+
+Jobs that also read the feed take a ``log_dir``, for a log that is kept apart from the data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +32,13 @@ def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_test_months(_pairs(spark, data_dir)).groupBy(SERIES_MODEL).agg(*measures)
 
 
-def scaled_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaled_errors(spark: SparkSession, data_dir: str, *, log_dir: str | None = None) -> DataFrame:
     """Scale each model's test error by how much its series moves, so that small and large series compare.
 
     The three scales are the mean monthly and the mean yearly change before the test period, and the
     twelfth difference of the test actuals themselves.
     """
-    scores = in_test_months(_pairs(spark, data_dir)).groupBy(SERIES_MODEL).agg(
+    scores = in_test_months(_pairs(spark, log_dir or data_dir)).groupBy(SERIES_MODEL).agg(
         Errors.over_rows().mae().alias("mae"),
         F.sort_array(F.collect_list(F.struct("month_start", "actual")))["actual"].alias("actuals"),
     )
@@ -66,9 +69,9 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_predictions(spark: SparkSession, data_dir: str, *, log_dir: str | None = None) -> DataFrame:
     """Place each model's logged predictions beside the current history of every logged series, for charts."""
-    log = read_table(spark, data_dir, "prediction_log")
+    log = read_table(spark, log_dir or data_dir, "prediction_log")
     by_model = [
         F.max(F.when(F.col("model_name") == name, F.col("predicted"))).alias(column)
         for name, column in PREDICTION_COLUMNS.items()
