@@ -42,18 +42,19 @@ _FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar masthead topbar footer foot
     copyright sidebar side aside rail widget related recommended teaser share sharing social ad ads advert adverts
     advertisement advertising banner promo sponsor sponsored cookie cookies consent gdpr notice disclaimer popup
-    modal newsletter subscribe signup login search comment comments reply replies discussion""".split()
+    modal newsletter subscribe signup login search comment comments commentlist reply replies respond discussion
+    disqus adsbygoogle""".split()
 )
 _ARTICLE_WORDS = frozenset("article post entry story".split())
 # A class such as "has-sidebar" or "tag-social" describes an element instead of naming it.
-_DESCRIBING_WORDS = frozenset("has with without no is tag category layout".split())
+_DESCRIBING_WORDS = frozenset("has with without no is tag category layout enabled disabled".split())
 
 
 @dataclass(eq=False, slots=True)
 class Element:
     """An element and the lines from ``first`` up to ``end`` that it spans; ``parent`` is the block around it.
 
-    ``furniture`` is certain from the tag or role, while ``suspect`` is a guess from its names.
+    ``furniture`` is certain from the tag or role, while ``suspect`` is a guess from its names or place.
     """
 
     tag: str
@@ -127,6 +128,9 @@ class _Reader:
         if is_block:
             while (inner := self.open[-1].block.tag) == "p" or inner in _ENDED_BY.get(tag, ()):
                 self.end(inner)
+            # The main content is never part of these, so their end tags must have been forgotten.
+            for unclosed in ("nav", "header", "aside", "footer") if tag == "main" else ():
+                self.end(unclosed)
             self._break_line(leave_blank=tag in _CONTAINERS)
         elif tag == "a":
             self.end("a")
@@ -173,16 +177,22 @@ class _Reader:
         # Ids of headings repeat their text, and classes in code listings name kinds of syntax.
         named = attributes and not (tag in HEADINGS or self.n_open["pre"] or self.n_open["code"])
         words = _naming_words(f"{element.classes} {attributes.get('id', '')}") if named else set()
-        site_header = not (self.n_open["article"] or words & _ARTICLE_WORDS)
+        site_header = not (self.n_open["article"] or self.n_open["main"] or words & _ARTICLE_WORDS)
         element.content = tag in ("main", "article") or role == "main" or attributes.get("itemprop") == "articleBody"
         element.furniture = tag in _FURNITURE or role in _FURNITURE_ROLES or (tag == "header" and site_header)
-        element.suspect = tag == "form" or bool(words & _FURNITURE_WORDS) or ("header" in words and site_header)
-        hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        # An article inside another is how HTML marks a comment on it.
+        by_tag = tag == "form" or (tag == "article" and self.n_open["article"] > 0)
+        element.suspect = by_tag or bool(words & _FURNITURE_WORDS) or ("header" in words and site_header)
         inline_furniture = element.block is not element and (element.furniture or element.suspect)
-        element.silent = around.silent or tag in _NEVER_TEXT or hidden or inline_furniture
+        element.silent = around.silent or tag in _NEVER_TEXT or _is_hidden(attributes) or inline_furniture
         element.in_link = around.in_link or (tag == "a" and "href" in attributes)
 
 
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    declared = "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true"
+    return declared or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+
+
 def _naming_words(names: str) -> set[str]:
     each_name = ({part.lower() for part in _NAME_PART.findall(name)} for name in names.split())
     return set().union(*(words for words in each_name if not words & _DESCRIBING_WORDS))

@@ -4,12 +4,13 @@ Once markup is stripped, an article is a dense stretch of long lines, and what s
 between blank ones. Lengths are summed over a sliding window of lines. The article begins where that sum
 *surges* and ends where it *dives* to zero.
 
-Markup refines this in two ways. Lines weigh nothing if they are mere links, are marked as page furniture,
-or lie outside content that the page marks as such. And since a window can't tell an article's short last
-line from a neighbour's first, surge and dive move to the edges of the element that carries the stretch.
+Markup refines this in two ways. Lines weigh nothing if they are mere links, are marked as page furniture or
+headed as comments, or lie outside content that the page marks as such. And since a window can't tell an article's
+short last line from a neighbour's first, surge and dive move to the edges of the element that carries the stretch.
 Extraction is one pass without a shuffle.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -20,10 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafcast.llm.batches import text_function
-from sheafcast.llm.html_lines import Element, Page, strip_markup
+from sheafcast.llm.html_lines import HEADINGS, Element, Page, strip_markup
 
 Stretch = tuple[int, int]
 _PARTS_OF_PROSE = frozenset("p pre li ul ol dl dt dd blockquote figure".split())
+# Headings above reader comments in English, German, French and Spanish, with or without their number.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?((reader )?comments?|kommentare?|commentaires?|comentarios?)( ?\(\d+\))? ?:?"
+    r"|\d+ (responses?|repl(y|ies))|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 
 
 @dataclass(frozen=True)
@@ -91,22 +98,74 @@ def _sums_by_block(page: Page, values: Iterable[int]) -> dict[Element, int]:
     return {block: totals[block.end] - totals[block.first] for block in page.blocks}
 
 
+def _without(lengths: list[int], stretches: Iterable[Stretch]) -> list[int]:
+    return [0 if inside else length for length, inside in zip(lengths, _covered(len(lengths), stretches))]
+
+
+def _spans(blocks: Iterable[Element]) -> list[Stretch]:
+    return [(block.first, block.end) for block in blocks]
+
+
 def _line_lengths(page: Page) -> list[int]:
     """The length of each line that may belong to the article, and 0 for the others."""
     lengths = [0 if line.is_menu else len(line.text) for line in page.lines]
-    chars = _sums_by_block(page, lengths)
-    titles = _sums_by_block(page, (line.holder.tag == "h1" for line in page.lines))
-
-    def is_furniture(block: Element) -> bool:
-        wraps_the_article = titles[block] and 2 * chars[block] > chars[page.blocks[0]]
-        return block.furniture or (block.suspect and not wraps_the_article)
-
-    furniture = _covered(len(lengths), ((block.first, block.end) for block in page.blocks if is_furniture(block)))
-    lengths = [0 if inside else length for length, inside in zip(lengths, furniture)]
-    marked = [(one.first, one.end) for one, n_chars in _sums_by_block(page, lengths).items() if one.content and n_chars]
+    lengths = _without(lengths, _spans(block for block in page.blocks if block.furniture))
+    lengths = _without(lengths, _discussions(page, lengths))
+    titles = _sums_by_block(page, _title_lines(page))
+    lengths = _without_suspects(page, lengths, titles)
+    marked = _marked_content(page, lengths, titles)
     if not marked:
         return lengths
-    return [length if inside else 0 for length, inside in zip(lengths, _covered(len(lengths), marked))]
+    return [length if inside else 0 for length, inside in zip(lengths, _covered(len(lengths), _spans(marked)))]
+
+
+def _discussions(page: Page, lengths: list[int]) -> list[Stretch]:
+    """From each heading that announces comments to the end of the block around it.
+
+    If another heading of its rank follows in that block, it only names a section of the article.
+    """
+    starts: dict[tuple[Element, str], int] = {}
+    for number, line in enumerate(page.lines):
+        if lengths[number] and line.holder.tag in HEADINGS and line.holder.tag != "h1":
+            section = line.holder.parent, line.holder.tag
+            if _COMMENTS_HEADING.fullmatch(line.text):
+                starts.setdefault(section, number)
+            else:
+                starts.pop(section, None)
+    return [(first, block.end) for (block, _), first in starts.items()]
+
+
+def _title_lines(page: Page) -> list[bool]:
+    """Which lines are titles: h1 headings outside furniture or, without any, the first h2 of marked content."""
+    in_furniture = _covered(len(page.lines), _spans(block for block in page.blocks if block.furniture))
+    tags = [None if inside else line.holder.tag for line, inside in zip(page.lines, in_furniture)]
+    if "h1" in tags:
+        return [tag == "h1" for tag in tags]
+    in_content = _covered(len(tags), _spans(block for block in page.blocks if block.content))
+    first = next((number for number, tag in enumerate(tags) if tag == "h2" and in_content[number]), None)
+    return [number == first for number in range(len(tags))]
+
+
+def _without_suspects(page: Page, lengths: list[int], titles: dict[Element, int]) -> list[int]:
+    """Drop suspected furniture, unless it wraps the article: it has a title and outweighs all unsuspected text."""
+    suspects = [block for block in page.blocks if block.suspect]
+    chars, unsuspected = _sums_by_block(page, lengths), sum(_without(lengths, _spans(suspects)))
+    return _without(lengths, _spans(block for block in suspects if not titles[block] or chars[block] <= unsuspected))
+
+
+def _marked_content(page: Page, lengths: list[int], titles: dict[Element, int]) -> list[Element]:
+    """The blocks that the page marks as its content, as far as that can be believed.
+
+    Beside an article with a title, those without one are teasers or comments. So are all of them if
+    the title and most of the text lie elsewhere.
+    """
+    chars, root = _sums_by_block(page, lengths), page.blocks[0]
+    marked = [block for block in page.blocks if block.content and chars[block]]
+    if titled := [block for block in marked if titles[block]]:
+        return [block for block in titled if block.tag == "article"] or marked
+    outside = _without(lengths, _spans(marked))
+    title_outside = any(length and line.holder.tag == "h1" for line, length in zip(page.lines, outside))
+    return [] if title_outside and 2 * sum(outside) > chars[root] else marked
 
 
 def _moved_to_edges(stretches: list[Stretch], page: Page, lengths: list[int]) -> list[Stretch]:
@@ -118,10 +177,18 @@ def _moved_to_edges(stretches: list[Stretch], page: Page, lengths: list[int]) ->
     if carrier.classes or carrier.tag in ("section", "article"):
         likeness = (carrier.parent, carrier.tag, carrier.classes)
         kin = [block for block in page.blocks if (block.parent, block.tag, block.classes) == likeness]
-    before = [line for line in range(kin[0].first) if lengths[line]][-3:]
-    titles = [(line, line + 1) for line in before if page.lines[line].holder.tag == "h1"]
-    has_title = any(line.holder.tag == "h1" for line in page.lines[kin[0].first : kin[-1].end])
-    return [(block.first, block.end) for block in kin] + ([] if has_title else titles[-1:])
+    return _spans(kin) + _title_before(page, lengths, kin[0].first, kin[-1].end)
+
+
+def _title_before(page: Page, lengths: list[int], first: int, end: int) -> list[Stretch]:
+    """The h1 just before lines that have none. Beyond a menu, it names the site if they open with a heading."""
+    tags = [page.lines[line].holder.tag for line in range(first, end) if lengths[line]]
+    before = [line for line in range(first) if lengths[line]][-3:]
+    titles = [line for line in before if page.lines[line].holder.tag == "h1"]
+    if not titles or "h1" in tags:
+        return []
+    names_the_site = tags[0] in HEADINGS and any(line.is_menu for line in page.lines[titles[-1] : first])
+    return [] if names_the_site else [(titles[-1], titles[-1] + 1)]
 
 
 def _carrier(stretches: list[Stretch], page: Page, lengths: list[int]) -> Element:

@@ -17,6 +17,9 @@ BODY = STORY.partition("</h1>")[2]
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a></li>' for n in range(8)) + "</ul>"
 COMMENTS = "".join(f"<div><b>reader {n}</b><p>{prose(10 + n, 50)}</p></div>" for n in range(4))
 NOISE = prose(20, 45)
+LONG_NOISE = "".join(f"<p>{prose(30 + n, 90)}</p>" for n in range(5))
+MARKED_COMMENTS = "".join(f"<article><b>reader {n}</b><p>{prose(10 + n, 150)}</p></article>" for n in range(4))
+TEASER = f'<article><h2><a href="/other">Another story</a></h2><p>{prose(21, 20)}</p></article>'
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{MENU}</header><div role="dialog">{NOISE}</div><main><article>{STORY}
         <aside>{NOISE}</aside><section id="comments">{COMMENTS}</section><footer>tags</footer></article></main>
@@ -33,6 +36,20 @@ LAYOUTS = {
     "flat": f"Welcome{MENU}{STORY}{MENU}Imprint",
     "one form": f"<form>{MENU}<div>{STORY}</div></form>",
     "own header": f"<article><header><h1>The title</h1></header><div>{BODY}</div>{MENU}</article>",
+    "header in main": f"<header>{MENU}</header><main><header><h1>The title</h1></header>{BODY}</main>",
+    "comments inside": f"<article>{STORY}<section>{MARKED_COMMENTS}</section></article>",
+    "comments beside": f"<main><article>{STORY}</article><section>{MARKED_COMMENTS}</section></main>",
+    "counted comments": f"<div>{STORY}</div><div><h2>12 Comments</h2>{LONG_NOISE}</div>",
+    "headed comments": f"<article>{STORY}<h3>Kommentare (4)</h3>{COMMENTS}<h3>Leave a reply</h3>{NOISE}</article>",
+    "teaser beside": f"<main><article>{STORY}</article>{TEASER}</main>",
+    "only teasers marked": f"<div>{STORY}</div><div>{TEASER}</div>",
+    "article in article": f"<article>{MENU}<article>{STORY}</article></article>",
+    "misnamed wrapper": f'<div class="content-sidebar"><div>{STORY}</div></div><div id="comments">{LONG_NOISE}</div>',
+    "misnamed, no h1": f'<div class="content-sidebar"><article><h2>The title</h2>{BODY}</article>{MENU}</div>',
+    "form, long footer": f"<form><div>{STORY}</div></form><footer>{LONG_NOISE}</footer>",
+    "hidden": f'<article>{STORY}<div aria-hidden="true">{NOISE}</div><ol class="commentlist">{COMMENTS}</ol></article>',
+    "unclosed menu": f"<header><nav>{MENU}<main>{STORY}</main>",
+    "site name": f"<div><h1>Site</h1>{MENU}</div><div><h2>The title</h2>{BODY}</div><div>{NOISE}</div>",
 }
 
 
@@ -41,6 +58,11 @@ def test_only_the_article_is_kept(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == LINES
 
 
+def test_a_section_about_comments_stays():
+    html = f"<article>{STORY}<h2>Comments</h2><p>They start with #.</p><h2>Strings</h2><p>{NOISE}</p></article>"
+    assert main_text(html).split("\n") == [*LINES, "Comments", "They start with #.", "Strings", NOISE]
+
+
 def test_stretches_run_from_a_surge_to_the_next_dive():
     lengths = [9, 0, 0, 0, 5, 70, 0, 60, 0, 0, 4, 0, 0, 0, 30, 0, 0, 0, 200]
     assert LineBlocks(window=3, surge_chars=100).stretches(lengths) == [(4, 11), (18, 19)]
