@@ -14,13 +14,31 @@ _PIECE_BYTES = 1 << 20
 _ROW_BYTES = 256
 
 
-def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of batches with a column ``text``, in order, about a megabyte of text at a time."""
+def pieces(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of the batches, in order, about a megabyte of the ``text`` column at a time."""
     for batch in batches:
-        for start, end in _cuts(batch["text"]):
+        for start, end in _cuts(batch[text]):
             yield batch[start:end]
 
 
+def rows_of(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[dict]:
+    """The rows as dictionaries, of which only one of the :func:`pieces` exists at a time."""
+    return (row for piece in pieces(batches, text) for row in piece.to_pylist())
+
+
+def as_pieces(rows: Iterable[dict], schema: pa.Schema, text: str) -> Iterator[pa.RecordBatch]:
+    """The reverse of :func:`rows_of`."""
+    waiting, n_bytes = [], 0
+    for row in rows:
+        waiting.append(row)
+        n_bytes += len(row[text] or "") + _ROW_BYTES
+        if n_bytes >= _PIECE_BYTES:
+            yield pa.RecordBatch.from_pylist(waiting, schema)
+            waiting, n_bytes = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_pylist(waiting, schema)
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
     """A column function that gives ``compute`` whole texts, a piece at a time, with nulls as empty texts."""
 

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import batched, groupby
+from itertools import groupby
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -22,15 +22,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from sheafcast.filesystem import full_uri
 from sheafcast.llm import warc_records
-from sheafcast.llm.joins import join_lookup, salts_seen
-from sheafcast.runtime import stage, task_count
+from sheafcast.llm.batches import as_pieces, rows_of
+from sheafcast.llm.joins import join_lookup, join_salted, salts_seen
+from sheafcast.runtime import never_broadcast, stage, task_count
 
 MIN_REVISIT_BYTES = 1000
 FILE_BYTES = 1 << 30
 MAX_GAP_BYTES = 64 << 10
 MAX_READ_BYTES = 4 << 20
 _TASK_BYTES = 64 << 20
-_ROWS_AT_ONCE = 256
 _ABOUT_PAGE = {
     "page_id": pa.int64(),
     "url": pa.string(),
@@ -92,8 +92,8 @@ def read_records(
     """Fetch and parse the record of each row of (file, offset, length), such as a filtered index.
 
     Every column comes from the archive itself: those of the index that describe the page, and ``payload``,
-    which is checked against its digest. A revisit has a null payload; the response with the same digest
-    holds it. Records at most ``max_gap_bytes`` apart share a request of up to ``max_read_bytes``.
+    which is checked against its digest. A revisit has a null payload; :func:`read_pages` fills it
+    in. Records at most ``max_gap_bytes`` apart share a request of up to ``max_read_bytes``.
 
     A record selected twice is returned twice, and a row with a null position selects nothing. A damaged
     record stops the job with its file and offset.
@@ -112,6 +112,25 @@ def read_records(
     return in_order.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
+def read_pages(selection: DataFrame, folder: str) -> DataFrame:
+    """(page_id, url, html) for each row of a filtered index: the reverse of :func:`write_archive`.
+
+    A revisit gets the payload of its response, which needn't be selected and is fetched once, however many
+    revisit it. A row selected twice is returned twice. Null html comes back empty. Other columns are ignored.
+    """
+    is_revisit = F.col("record_type") == "revisit"
+    revisits = selection.where(is_revisit).select("page_id", "url", "payload_digest")
+    wanted = revisits.groupBy("payload_digest").agg(salts_seen("page_id"))
+    holders = read_index(selection.sparkSession, folder).where(~is_revisit)
+    holders = holders.join(never_broadcast(wanted), "payload_digest", "left_semi").groupBy("payload_digest")
+    places = holders.agg(F.min(F.struct("file", "offset", "length")).alias("place")).select("place.*")
+    payloads = read_records(stage(places, "revisited"), folder).select("payload_digest", "payload")
+    payloads = payloads.join(never_broadcast(wanted), "payload_digest")
+    filled = join_salted(revisits, payloads, ["payload_digest"], "page_id")
+    columns = "page_id", "url", F.col("payload").cast("string").alias("html")
+    return read_records(selection.where(~is_revisit), folder).select(*columns).union(filled.select(*columns))
+
+
 def coalesce_ranges(
     ranges: Iterable[tuple[int, int]], max_gap_bytes: int, max_read_bytes: int
 ) -> Iterator[list[tuple[int, int]]]:
@@ -126,16 +145,6 @@ def coalesce_ranges(
         yield together
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
-
-
-def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(rows, _ROWS_AT_ONCE))
-
-
 def _write_files(
     batches: Iterable[pa.RecordBatch], folder: str, date: str, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
@@ -154,7 +163,7 @@ def _write_files(
                     if offset >= file_bytes:
                         break
 
-    return _batches(entries(_rows(batches)), _INDEX)
+    return as_pieces(entries(rows_of(batches, "payload")), _INDEX, "url")
 
 
 def _index_entry(page: dict) -> dict:
@@ -173,7 +182,7 @@ def _read_ranges(
 ) -> Iterator[pa.RecordBatch]:
     def records() -> Iterator[dict]:
         file_system, root = FileSystem.from_uri(folder)
-        for name, places in groupby(_rows(batches), lambda place: place["file"]):
+        for name, places in groupby(rows_of(batches, "file"), lambda place: place["file"]):
             ranges = ((place["offset"], place["offset"] + place["length"]) for place in places)
             with file_system.open_input_file(f"{root}/{name}") as file:
                 for together in coalesce_ranges(ranges, max_gap_bytes, max_read_bytes):
@@ -185,4 +194,4 @@ def _read_ranges(
                         except ValueError as problem:
                             raise ValueError(f"{name} is damaged at offset {start}: {problem}") from problem
 
-    return _batches(records(), _RECORDS)
+    return as_pieces(records(), _RECORDS, "payload")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
-from sheafcast.llm.warc import coalesce_ranges, read_index, read_records, write_archive
+from sheafcast.llm.warc import coalesce_ranges, read_index, read_pages, read_records, write_archive
 from tests.llm.corpus import prose, sorted_rows, with_clashing_columns, without_broadcasts
 
 PAGES = "page_id long, url string, html string"
@@ -104,3 +104,14 @@ def test_an_archive_may_be_empty_and_is_never_overwritten(spark, pages, tmp_path
     assert read_records(write_archive(pages.limit(0), str(tmp_path)), str(tmp_path)).collect() == []
     with pytest.raises(AnalysisException, match="already exists"):
         write_archive(pages, str(tmp_path))
+
+
+def test_pages_come_back_whole_even_if_only_their_revisits_are_selected(spark, tmp_path):
+    shared, tied = "é" * 600, "x" * 3_000_000
+    rows = [(n, f"http://example.com/{n}", shared) for n in [None, *range(200)]]
+    rows += [(n, "http://example.com/tied", tied) for n in (300, 301, 301)] + [(400, "http://example.com/", "")]
+    folder = str(tmp_path / "archive")
+    index = write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    assert sorted_rows(read_pages(with_clashing_columns(index), folder)) == sorted_rows(rows)
+    assert sorted_rows(read_pages(index.where("page_id = 7"), folder)) == [(7, "http://example.com/7", shared)]
+    assert read_pages(index.limit(0), folder).collect() == []
