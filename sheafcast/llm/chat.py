@@ -66,6 +66,11 @@ class ChatTemplate:
             yield self.unescape(role), self.unescape(text)
 
 
+def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part in which a row's ``turn`` lies. Most conversations end within part 0."""
+    return F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_part))
+
+
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final messages of a log: conv_id, part, turn, message_no within the turn, role and text.
 
@@ -76,7 +81,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     Other columns are ignored.
     """
     kind, turn = F.col("kind"), F.col("turn").cast("long")
-    part = F.call_function("div", turn, F.lit(turns_per_part)).alias("part")
+    part = part_of_turn(turns_per_part).alias("part")
     known = events.where(kind.isin(*EVENT_KINDS)).select("conv_id", part, turn, "seq", "kind", "role", "text")
     log = known.repartition("conv_id", "part").distinct()
 

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sheafcast.llm.chat import ChatTemplate
+from sheafcast.llm.batches import rows_of
+from sheafcast.llm.chat import TURNS_PER_PART, ChatTemplate, format_chats, part_of_turn
+from sheafcast.llm.joins import join_lookup
+from sheafcast.runtime import stage
 
 _DIGESTS = pa.schema(
     {
@@ -32,13 +35,37 @@ def digest_chats(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     and ``loss_sha256`` cover the unescaped text under the mask. A digest must read its input in order, so
     a conversation's parts stream through one task, but are never held together.
     """
-    chosen = parts.select(F.col("conv_id").cast("long"), "part", "formatted", "loss_spans")
-    in_order = chosen.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-    return in_order.mapInArrow(partial(_digest_batches, template=template), from_arrow_schema(_DIGESTS))
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    return _digest_in_place(in_order, template)
+
+
+def audit_chats(
+    events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """:func:`digest_chats` of :func:`format_chats`, for about half the shuffle.
+
+    A conversation that ends within its first part is read back where it was rendered. Only the parts of
+    longer ones are brought together. Odd rows are treated as by :func:`format_chats`.
+    """
+    # Inside a struct, a null id equals itself.
+    keyed = events.withColumn("conversation", F.struct("conv_id"))
+    beyond_first_part = keyed.where(~part_of_turn(turns_per_part).eqNullSafe(0))
+    continued = stage(beyond_first_part.select("conversation").distinct(), "long-chats")
+    short, long = (
+        format_chats(join_lookup(keyed, continued, ["conversation"], "turn", how), template, turns_per_part)
+        for how in ("left_anti", "left_semi")
+    )
+    return _digest_in_place(short, template).union(digest_chats(long, template))
+
+
+def _digest_in_place(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The digests of conversations whose parts already lie together and in order."""
+    chosen = parts.select(F.col("conv_id").cast("long"), "formatted", "loss_spans")
+    return chosen.mapInArrow(partial(_digest_batches, template=template), from_arrow_schema(_DIGESTS))
 
 
 def _digest_batches(batches: Iterable[pa.RecordBatch], template: ChatTemplate) -> Iterator[pa.RecordBatch]:
-    parts = (part for batch in batches for part in batch.to_pylist())
+    parts = rows_of(batches, "formatted")
     digests = ({"conv_id": conv_id} | _digest(own, template) for conv_id, own in groupby(parts, itemgetter("conv_id")))
     return (pa.RecordBatch.from_pylist(list(some), _DIGESTS) for some in batched(digests, 10_000))
 

@@ -7,7 +7,7 @@ from itertools import groupby
 import pytest
 
 from sheafcast.llm.chat import ChatTemplate, fold_events, format_chats
-from sheafcast.llm.chat_audit import digest_chats
+from sheafcast.llm.chat_audit import audit_chats, digest_chats
 from tests.llm.corpus import plan_of, sorted_rows, with_clashing_columns, without_broadcasts
 
 EVENTS = "conv_id long, turn long, seq long, kind string, role string, text string"
@@ -85,10 +85,21 @@ def test_hostile_texts_and_endless_conversations_survive_a_round_trip(spark):
         expected.append((conv_id, len(own), whole_digest, len(loss), loss_digest))
     with without_broadcasts(spark):
         assert sorted_rows(digest_chats(parts).drop("formatted_chars")) == sorted_rows(expected)
+        assert sorted_rows(audit_chats(log, turns_per_part=100).drop("formatted_chars")) == sorted_rows(expected)
+
+
+def test_an_audit_gives_short_and_long_conversations_their_digests(spark):
+    sizes = {None: 12, 1: 10, 2: 11, 3: 1, 4: 35}
+    said = [(chat, turn, 0, "message", "assistant", f"<s>{turn}") for chat in sizes for turn in range(sizes[chat])]
+    log = with_clashing_columns(spark.createDataFrame(said, EVENTS)).withColumnRenamed("row", "conversation")
+    audited = sorted_rows(audit_chats(log, turns_per_part=10))
+    assert audited == sorted_rows(digest_chats(format_chats(log)))
+    assert {row[0]: row[1] for row in audited} == sizes
 
 
 def test_an_empty_log_gives_no_conversation(spark):
     assert digest_chats(format_chats(spark.createDataFrame([], EVENTS))).collect() == []
+    assert audit_chats(spark.createDataFrame([], EVENTS)).collect() == []
 
 
 def test_markers_that_cannot_be_escaped_are_refused():
