@@ -3,7 +3,10 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
+from itertools import pairwise
+from typing import NamedTuple
 
 _ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
 _TOKEN = re.compile(
@@ -18,6 +21,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_TITLE_TEXT = re.compile(r">([^<]*)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Beyond eight digits a decimal reference is invalid anyway, and Python refuses to convert thousands.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -42,10 +46,16 @@ _FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar masthead topbar footer foot
     copyright sidebar side aside rail widget related recommended teaser share sharing social ad ads advert adverts
     advertisement advertising banner promo sponsor sponsored cookie cookies consent gdpr notice disclaimer popup
-    modal newsletter subscribe signup login search comment comments commentlist reply replies respond discussion
-    disqus adsbygoogle""".split()
+    modal newsletter subscribe signup login search comment comments reply replies respond discussion disqus
+    adsbygoogle""".split()
+)
+# Words for a place or a kind of box, which names such as "topnav" and "commentsection" run together with those.
+_AFFIXES = re.compile(
+    "^(top|bottom|left|right|site|main|sub|user)(?=.)"
+    "|(?<=.)(area|bar|block|box|buttons|container|form|links|list|section|slot|unit|wrap|wrapper)$"
 )
 _ARTICLE_WORDS = frozenset("article post entry story".split())
+_BODY_WORDS = frozenset("body content text".split())
 # A class such as "has-sidebar" or "tag-social" describes an element instead of naming it.
 _DESCRIBING_WORDS = frozenset("has with without no is tag category layout enabled disabled".split())
 
@@ -55,6 +65,7 @@ class Element:
     """An element and the lines from ``first`` up to ``end`` that it spans; ``parent`` is the block around it.
 
     ``furniture`` is certain from the tag or role, while ``suspect`` is a guess from its names or place.
+    Likewise ``content`` is declared, while ``named_body`` and ``named_title`` rest on names like "post-title".
     """
 
     tag: str
@@ -64,9 +75,12 @@ class Element:
     classes: str = ""
     silent: bool = False
     in_link: bool = False
+    in_article: bool = False
     furniture: bool = False
     suspect: bool = False
     content: bool = False
+    named_body: bool = False
+    named_title: bool = False
 
     @property
     def block(self) -> "Element":
@@ -76,32 +90,49 @@ class Element:
 
 @dataclass(slots=True)
 class Line:
-    """Decoded text with single spaces, the block that holds it, and whether it is mere links."""
+    """Decoded text with single spaces, and the block that holds it.
+
+    A menu is mere links. An ``attributed`` line has a link, a cited name or a time, as a byline does.
+    """
 
     text: str
     holder: Element
     is_menu: bool = False
+    attributed: bool = False
 
 
 @dataclass
 class Page:
-    """The lines of a page and its blocks, both in page order."""
+    """The lines of a page and its blocks, both in page order, and the title in its head."""
 
     lines: list[Line] = field(default_factory=list)
     blocks: list[Element] = field(default_factory=list)
+    title: str = ""
+
+
+class _Naming(NamedTuple):
+    """What an element's classes and id suggest that it is."""
+
+    furniture: bool
+    header: bool
+    article: bool
+    body: bool
+    title: bool
 
 
 def strip_markup(html: str) -> Page:
     """Read a page in linear time. Missing end tags are implied and stray ones ignored."""
     reader = _Reader()
     for token in _TOKEN.finditer(html):
-        text, _, closing, tag, attributes = token.groups()
+        text, raw, closing, tag, attributes = token.groups()
         if text:
             reader.add_text(text)
         elif closing:
             reader.end(tag.lower())
         elif tag:
             reader.start(tag.lower(), attributes)
+        elif raw and raw.lower() == "title" and (title := _TITLE_TEXT.search(token[0])):
+            reader.page.title = reader.page.title or " ".join(_decoded(title[1]).split())
     return reader.finish()
 
 
@@ -111,13 +142,13 @@ class _Reader:
         self.page = Page(blocks=list(self.open))
         self.n_open = Counter()
         self.pending: list[str] = []
-        self.link_chars = self.n_links = 0
+        self.link_chars, self.n_links, self.attributed = 0, 0, False
 
     def add_text(self, text: str) -> None:
         if not self.open[-1].silent:
-            self.pending.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            self.pending.append(_decoded(text))
             if self.open[-1].in_link:
-                self.link_chars += len(self.pending[-1].strip())
+                self.link_chars += _n_alphanumerics(self.pending[-1])
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in ("br", "hr") and not self.open[-1].silent:
@@ -140,6 +171,7 @@ class _Reader:
         self.open.append(element)
         self.n_open[tag] += 1
         self.n_links += element.in_link and not around.in_link
+        self.attributed |= not element.silent and (element.in_link or tag in ("cite", "time"))
         if is_block:
             self.page.blocks.append(element)
 
@@ -167,22 +199,26 @@ class _Reader:
         text, holder = " ".join("".join(self.pending).split()), self.open[-1].block
         if text or leave_blank:
             lone_link_in_prose = self.n_links <= 1 and (holder.tag == "p" or holder.tag in HEADINGS)
-            self.page.lines.append(Line(text, holder, 3 * self.link_chars > 2 * len(text) and not lone_link_in_prose))
-        self.pending, self.link_chars, self.n_links = [], 0, 0
+            has_link = self.n_links > 0 or self.link_chars > 0
+            mere_links = bool(text) and has_link and 3 * self.link_chars >= 2 * _n_alphanumerics(text)
+            self.page.lines.append(Line(text, holder, mere_links and not lone_link_in_prose, self.attributed))
+        self.pending, self.link_chars, self.n_links, self.attributed = [], 0, 0, False
 
     def _describe(self, element: Element, around: Element, attribute_text: str) -> None:
         attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
         tag, role = element.tag, attributes.get("role", "").lower()
         element.classes = attributes.get("class", "")
-        # Ids of headings repeat their text, and classes in code listings name kinds of syntax.
-        named = attributes and not (tag in HEADINGS or self.n_open["pre"] or self.n_open["code"])
-        words = _naming_words(f"{element.classes} {attributes.get('id', '')}") if named else set()
-        site_header = not (self.n_open["article"] or self.n_open["main"] or words & _ARTICLE_WORDS)
+        # Classes in code listings name kinds of syntax, and ids of headings repeat their text.
+        in_listing, is_heading = self.n_open["pre"] or self.n_open["code"], tag in HEADINGS
+        naming = _naming("" if in_listing else f"{element.classes} {attributes.get('id', '')}")
+        element.in_article = around.in_article or tag in ("article", "main") or naming.article
+        element.named_body, element.named_title = naming.body, naming.title
+        site_header = not element.in_article
         element.content = tag in ("main", "article") or role == "main" or attributes.get("itemprop") == "articleBody"
         element.furniture = tag in _FURNITURE or role in _FURNITURE_ROLES or (tag == "header" and site_header)
         # An article inside another is how HTML marks a comment on it.
         by_tag = tag == "form" or (tag == "article" and self.n_open["article"] > 0)
-        element.suspect = by_tag or bool(words & _FURNITURE_WORDS) or ("header" in words and site_header)
+        element.suspect = by_tag or (not is_heading and (naming.furniture or (naming.header and site_header)))
         inline_furniture = element.block is not element and (element.furniture or element.suspect)
         element.silent = around.silent or tag in _NEVER_TEXT or _is_hidden(attributes) or inline_furniture
         element.in_link = around.in_link or (tag == "a" and "href" in attributes)
@@ -193,6 +229,24 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return declared or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
-def _naming_words(names: str) -> set[str]:
-    each_name = ({part.lower() for part in _NAME_PART.findall(name)} for name in names.split())
-    return set().union(*(words for words in each_name if not words & _DESCRIBING_WORDS))
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _n_alphanumerics(text: str) -> int:
+    return sum(map(str.isalnum, text))
+
+
+@lru_cache(maxsize=1024)
+def _naming(names: str) -> _Naming:
+    each_name = ([part.lower() for part in _NAME_PART.findall(name)] for name in names.split())
+    naming = [parts for parts in each_name if _DESCRIBING_WORDS.isdisjoint(parts)]
+    words = {_AFFIXES.sub("", part) for parts in naming for part in parts}.union(*naming)
+    of_article = {later for parts in naming for earlier, later in pairwise(parts) if earlier in _ARTICLE_WORDS}
+    return _Naming(
+        furniture=bool(words & _FURNITURE_WORDS),
+        header="header" in words,
+        article=bool(words & _ARTICLE_WORDS),
+        body=bool(of_article & _BODY_WORDS),
+        title="title" in of_article,
+    )

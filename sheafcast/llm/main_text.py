@@ -4,17 +4,16 @@ Once markup is stripped, an article is a dense stretch of long lines, and what s
 between blank ones. Lengths are summed over a sliding window of lines. The article begins where that sum
 *surges* and ends where it *dives* to zero.
 
-Markup refines this in two ways. Lines weigh nothing if they are mere links, are marked as page furniture or
-headed as comments, or lie outside content that the page marks as such. And since a window can't tell an article's
-short last line from a neighbour's first, surge and dive move to the edges of the element that carries the stretch.
-Extraction is one pass without a shuffle.
+Markup refines this in two ways. It tells which lines weigh nothing (see :mod:`line_weights`). And since a window
+can't tell an article's short last line from a neighbour's first, surge and dive move to the edges of the element
+that carries the stretch. Extraction is one pass without a shuffle.
 """
 
-import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, compress
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,15 +21,9 @@ from pyspark.sql import functions as F
 
 from sheafcast.llm.batches import text_function
 from sheafcast.llm.html_lines import HEADINGS, Element, Page, strip_markup
+from sheafcast.llm.line_weights import Stretch, covered, line_weights, next_weighty, spans, sums_by_block, title_lines
 
-Stretch = tuple[int, int]
 _PARTS_OF_PROSE = frozenset("p pre li ul ol dl dt dd blockquote figure".split())
-# Headings above reader comments in English, German, French and Spanish, with or without their number.
-_COMMENTS_HEADING = re.compile(
-    r"(\d+ )?((reader )?comments?|kommentare?|commentaires?|comentarios?)( ?\(\d+\))? ?:?"
-    r"|\d+ (responses?|repl(y|ies))|leave a (comment|reply)",
-    re.IGNORECASE,
-)
 
 
 @dataclass(frozen=True)
@@ -79,139 +72,97 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     """What :func:`extract_main_text` gives for one page."""
     page = strip_markup(html)
-    lengths = _line_lengths(page)
-    kept = _covered(len(lengths), _moved_to_edges(blocks.stretches(lengths), page, lengths))
+    is_title = title_lines(page)
+    lengths = line_weights(page, is_title)
+    article = _Layout(page, lengths, is_title, blocks.surge_chars).moved_to_edges(blocks.stretches(lengths))
+    kept = covered(len(lengths), article)
     return "\n".join(line.text for line, length, keep in zip(page.lines, lengths, kept) if length and keep)
 
 
-def _covered(n_lines: int, stretches: Iterable[Stretch]) -> list[int]:
-    """For each line, how many of the stretches hold it."""
-    changes = [0] * (n_lines + 1)
-    for first, end in stretches:
-        changes[first] += 1
-        changes[end] -= 1
-    return list(accumulate(changes))
-
-
-def _sums_by_block(page: Page, values: Iterable[int]) -> dict[Element, int]:
-    totals = [0, *accumulate(values)]
-    return {block: totals[block.end] - totals[block.first] for block in page.blocks}
-
-
-def _without(lengths: list[int], stretches: Iterable[Stretch]) -> list[int]:
-    return [0 if inside else length for length, inside in zip(lengths, _covered(len(lengths), stretches))]
-
-
-def _spans(blocks: Iterable[Element]) -> list[Stretch]:
-    return [(block.first, block.end) for block in blocks]
-
-
-def _line_lengths(page: Page) -> list[int]:
-    """The length of each line that may belong to the article, and 0 for the others."""
-    lengths = [0 if line.is_menu else len(line.text) for line in page.lines]
-    lengths = _without(lengths, _spans(block for block in page.blocks if block.furniture))
-    lengths = _without(lengths, _discussions(page, lengths))
-    titles = _sums_by_block(page, _title_lines(page))
-    lengths = _without_suspects(page, lengths, titles)
-    marked = _marked_content(page, lengths, titles)
-    if not marked:
-        return lengths
-    return [length if inside else 0 for length, inside in zip(lengths, _covered(len(lengths), _spans(marked)))]
-
-
-def _discussions(page: Page, lengths: list[int]) -> list[Stretch]:
-    """From each heading that announces comments to the end of the block around it.
-
-    If another heading of its rank follows in that block, it only names a section of the article.
-    """
-    starts: dict[tuple[Element, str], int] = {}
-    for number, line in enumerate(page.lines):
-        if lengths[number] and line.holder.tag in HEADINGS and line.holder.tag != "h1":
-            section = line.holder.parent, line.holder.tag
-            if _COMMENTS_HEADING.fullmatch(line.text):
-                starts.setdefault(section, number)
-            else:
-                starts.pop(section, None)
-    return [(first, block.end) for (block, _), first in starts.items()]
-
-
-def _title_lines(page: Page) -> list[bool]:
-    """Which lines are titles: h1 headings outside furniture or, without any, the first h2 of marked content."""
-    in_furniture = _covered(len(page.lines), _spans(block for block in page.blocks if block.furniture))
-    tags = [None if inside else line.holder.tag for line, inside in zip(page.lines, in_furniture)]
-    if "h1" in tags:
-        return [tag == "h1" for tag in tags]
-    in_content = _covered(len(tags), _spans(block for block in page.blocks if block.content))
-    first = next((number for number, tag in enumerate(tags) if tag == "h2" and in_content[number]), None)
-    return [number == first for number in range(len(tags))]
-
-
-def _without_suspects(page: Page, lengths: list[int], titles: dict[Element, int]) -> list[int]:
-    """Drop suspected furniture, unless it wraps the article: it has a title and outweighs all unsuspected text."""
-    suspects = [block for block in page.blocks if block.suspect]
-    chars, unsuspected = _sums_by_block(page, lengths), sum(_without(lengths, _spans(suspects)))
-    return _without(lengths, _spans(block for block in suspects if not titles[block] or chars[block] <= unsuspected))
-
-
-def _marked_content(page: Page, lengths: list[int], titles: dict[Element, int]) -> list[Element]:
-    """The blocks that the page marks as its content, as far as that can be believed.
-
-    Beside an article with a title, those without one are teasers or comments. So are all of them if
-    the title and most of the text lie elsewhere.
-    """
-    chars, root = _sums_by_block(page, lengths), page.blocks[0]
-    marked = [block for block in page.blocks if block.content and chars[block]]
-    if titled := [block for block in marked if titles[block]]:
-        return [block for block in titled if block.tag == "article"] or marked
-    outside = _without(lengths, _spans(marked))
-    title_outside = any(length and line.holder.tag == "h1" for line, length in zip(page.lines, outside))
-    return [] if title_outside and 2 * sum(outside) > chars[root] else marked
-
-
-def _moved_to_edges(stretches: list[Stretch], page: Page, lengths: list[int]) -> list[Stretch]:
-    """The element that carries the stretches, its like siblings and its title; on a flat page, the stretches."""
-    carrier = _carrier(stretches, page, lengths)
-    if carrier.parent is None:
-        return stretches
-    kin = [carrier]
-    if carrier.classes or carrier.tag in ("section", "article"):
+class _Layout:
+    """A page's weighed lines, each in its *group*: the innermost block that holds several and is no part of prose."""
+
+    def __init__(self, page: Page, lengths: list[int], is_title: list[bool], long_line: int):
+        self.page, self.lengths, self.is_title, self.long_line = page, lengths, is_title, long_line
+        n_lines = sums_by_block(page, map(bool, lengths))
+        self.group_of: dict[Element, Element] = {}
+        for block in page.blocks:
+            is_group = block.content or (n_lines[block] > 1 and block.tag not in _PARTS_OF_PROSE)
+            self.group_of[block] = block if is_group or block.parent is None else self.group_of[block.parent]
+        self.groups = [self.group_of[line.holder] for line in page.lines]
+        self.n_titles = Counter(compress(self.groups, is_title))
+        self.n_long_lines = Counter(group for group, length in zip(self.groups, lengths) if length >= long_line)
+
+    def moved_to_edges(self, stretches: list[Stretch]) -> list[Stretch]:
+        """The element that carries the stretches, its like siblings and its title; on a flat page, the stretches.
+
+        A title over long lines is the article, even if another group is heavier. That one joins it if it carries
+        the prose straight on, or if it has several long lines and the title just one, which may be a summary.
+        """
+        heaviest, n_long = self._heaviest(stretches), self.n_long_lines
+        story = max(self.n_titles, key=n_long.__getitem__, default=heaviest)
+        if not n_long[story] or (heaviest.first <= story.first and story.end <= heaviest.end):
+            carriers = [heaviest]
+        elif n_long[story] == 1 < n_long[heaviest] or self._carries_on(story, heaviest):
+            carriers = sorted([story, heaviest], key=attrgetter("first"))
+        else:
+            carriers = [story]
+        if any(carrier.parent is None for carrier in carriers):
+            return [self._within_paragraphs(*stretch) for stretch in stretches]
+        kin = [block for carrier in carriers for block in self._like_siblings(_article_around(carrier))]
+        return spans(kin) + self._title_before(kin[0].first, kin[-1].end)
+
+    def _heaviest(self, stretches: list[Stretch]) -> Element:
+        """The group that holds the most text of the stretches directly.
+
+        Text one level deeper counts half, so that a list of comments doesn't outweigh plain paragraphs, and
+        a group with the page's title counts double.
+        """
+        credit = Counter({self.page.blocks[0]: 0})
+        for line in (line for first, end in stretches for line in range(first, end) if self.lengths[line]):
+            group = self.groups[line]
+            credit[group] += 2 * self.lengths[line]
+            if group.parent and self.group_of[group.parent].parent:
+                credit[self.group_of[group.parent]] += self.lengths[line]
+        return max(credit, key=lambda group: credit[group] * (1 + (group in self.n_titles)))
+
+    def _carries_on(self, earlier: Element, later: Element) -> bool:
+        """Whether the next line after ``earlier`` is a long one or a plain heading of ``later``."""
+        number = next_weighty(self.lengths)[earlier.end]
+        if not later.first <= number < later.end:
+            return False
+        line = self.page.lines[number]
+        return self.lengths[number] >= self.long_line or (line.holder.tag == "h2" and not line.attributed)
+
+    def _within_paragraphs(self, first: int, end: int) -> Stretch:
+        """A stretch that is mostly paragraphs, without the loose text before and after them."""
+        tags = ((line, self.page.lines[line].holder.tag) for line in range(first, end) if self.lengths[line])
+        prose = [line for line, tag in tags if tag in _PARTS_OF_PROSE or tag in HEADINGS]
+        is_most = 2 * sum(self.lengths[line] for line in prose) > sum(self.lengths[first:end])
+        return (prose[0], prose[-1] + 1) if is_most else (first, end)
+
+    def _like_siblings(self, carrier: Element) -> list[Element]:
+        if not carrier.classes and carrier.tag not in ("section", "article"):
+            return [carrier]
         likeness = (carrier.parent, carrier.tag, carrier.classes)
-        kin = [block for block in page.blocks if (block.parent, block.tag, block.classes) == likeness]
-    return _spans(kin) + _title_before(page, lengths, kin[0].first, kin[-1].end)
-
-
-def _title_before(page: Page, lengths: list[int], first: int, end: int) -> list[Stretch]:
-    """The h1 just before lines that have none. Beyond a menu, it names the site if they open with a heading."""
-    tags = [page.lines[line].holder.tag for line in range(first, end) if lengths[line]]
-    before = [line for line in range(first) if lengths[line]][-3:]
-    titles = [line for line in before if page.lines[line].holder.tag == "h1"]
-    if not titles or "h1" in tags:
-        return []
-    names_the_site = tags[0] in HEADINGS and any(line.is_menu for line in page.lines[titles[-1] : first])
-    return [] if names_the_site else [(titles[-1], titles[-1] + 1)]
-
-
-def _carrier(stretches: list[Stretch], page: Page, lengths: list[int]) -> Element:
-    """The block that holds the most text of the stretches directly, or the article around it.
-
-    Text one level deeper counts half, so that a list of comments doesn't outweigh plain paragraphs, and
-    a block with the page's title counts double.
-    """
-    n_lines = _sums_by_block(page, map(bool, lengths))
-    group_of: dict[Element, Element] = {}
-    for block in page.blocks:
-        is_group = block.parent is None or block.content or (n_lines[block] > 1 and block.tag not in _PARTS_OF_PROSE)
-        group_of[block] = block if is_group else group_of[block.parent]
-    credit, titled = Counter({page.blocks[0]: 0}), set()
-    for line in (line for first, end in stretches for line in range(first, end) if lengths[line]):
-        group = group_of[page.lines[line].holder]
-        credit[group] += 2 * lengths[line]
-        if group.parent and group_of[group.parent].parent:
-            credit[group_of[group.parent]] += lengths[line]
-        if page.lines[line].holder.tag == "h1":
-            titled.add(group)
-    carrier = around = max(credit, key=lambda block: credit[block] * (1 + (block in titled)))
+        return [block for block in self.page.blocks if (block.parent, block.tag, block.classes) == likeness]
+
+    def _title_before(self, first: int, end: int) -> list[Stretch]:
+        """The title just before lines that have none. Beyond a menu, it names the site if they open with a heading."""
+        lines = self.page.lines
+        before = [line for line in range(first) if self.lengths[line]][-3:]
+        titles = [line for line in before if self.is_title[line]]
+        if not titles or any(self.is_title[first:end]):
+            return []
+        is_headed = lines[next_weighty(self.lengths)[first]].holder.tag in HEADINGS
+        names_the_site = is_headed and any(line.is_menu for line in lines[titles[-1] : first])
+        return [] if names_the_site else [(titles[-1], titles[-1] + 1)]
+
+
+def _article_around(block: Element) -> Element:
+    """The outermost article that holds the block, or else the block itself."""
+    around = block
     while around := around.parent:
         if around.tag == "article":
-            carrier = around
-    return carrier
+            block = around
+    return block

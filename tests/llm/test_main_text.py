@@ -20,6 +20,9 @@ NOISE = prose(20, 45)
 LONG_NOISE = "".join(f"<p>{prose(30 + n, 90)}</p>" for n in range(5))
 MARKED_COMMENTS = "".join(f"<article><b>reader {n}</b><p>{prose(10 + n, 150)}</p></article>" for n in range(4))
 TEASER = f'<article><h2><a href="/other">Another story</a></h2><p>{prose(21, 20)}</p></article>'
+TEASERS = "".join(f'<div><h3><a href="/{n}">{prose(n, 6)}</a></h3><p>{prose(50 + n, 45)}</p></div>' for n in range(14))
+THREAD = "".join(f'<div><div><a href="/{n}">reader {n}</a> 3 May</div><p>{prose(n, 70)}</p></div>' for n in range(12))
+LISTED_THREAD = "".join(f"<li><cite>reader {n}</cite> says:<p>{prose(n, 80)}</p></li>" for n in range(8))
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{MENU}</header><div role="dialog">{NOISE}</div><main><article>{STORY}
         <aside>{NOISE}</aside><section id="comments">{COMMENTS}</section><footer>tags</footer></article></main>
@@ -50,6 +53,22 @@ LAYOUTS = {
     "hidden": f'<article>{STORY}<div aria-hidden="true">{NOISE}</div><ol class="commentlist">{COMMENTS}</ol></article>',
     "unclosed menu": f"<header><nav>{MENU}<main>{STORY}</main>",
     "site name": f"<div><h1>Site</h1>{MENU}</div><div><h2>The title</h2>{BODY}</div><div>{NOISE}</div>",
+    "body in a widget": f"""<div class="header"><h1>Site</h1></div><div class="widget"><h3 class="post-title">The title
+        </h3><div class="post-body">{BODY}</div><div class="comments">{LONG_NOISE}</div></div>""",
+    "widget in a body": f'<h1>The title</h1><div class="post-content"><div class="widget">{BODY}</div></div>',
+    "misnamed body": f'<article><h1>The title</h1><div class="entry-content comments-open">{BODY}</div></article>',
+    "joined names": f'<div>{STORY}<div id="commentsection">{NOISE}</div><div class="adslot">{NOISE}</div></div>',
+    "header in a post": f'<div class="post"><header><h1>The title</h1></header><div>{BODY}</div></div>',
+    "thread beside": f"<div><h1>Site</h1>{MENU}</div><div><h2>The title</h2>{BODY}</div><div>{THREAD}</div>",
+    "thread inside": f"<article>{STORY}<section>{THREAD}</section></article><div><p>Imprint</p></div>",
+    "listed thread": f"<div>{STORY}</div><ol>{LISTED_THREAD}</ol>",
+    "one huge comment": f"<div>{STORY}</div><div><div><b>reader</b>{LONG_NOISE}</div></div>",
+    "long notice": f"<div>{LONG_NOISE}<button>Accept</button></div><div>{STORY}</div>",
+    "many teasers": f"<div>{STORY}</div><div>{TEASERS}</div>",
+    "title from the head": f"<title>The title | Site</title><div>{LONG_NOISE}</div><div><h3>The title</h3>{BODY}</div>",
+    "headed menus": f"<main><h1>The title</h1><div><h2>Contents</h2>{MENU}</div>{BODY}<h3>Read more</h3>{MENU}</main>",
+    "links in a line": f'<div><a href="/">Up</a> | <a href="/a">FAQ</a> | <a href="/b">Map</a><br>{STORY}</div>',
+    "flat with a footer": f"<div>{MENU}</div>{STORY}<div>{NOISE}</div>",
 }
 
 
@@ -63,6 +82,22 @@ def test_a_section_about_comments_stays():
     assert main_text(html).split("\n") == [*LINES, "Comments", "They start with #.", "Strings", NOISE]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<div><h1>The title</h1><p>{NOISE}</p></div><div><p>Short.</p>{LONG_NOISE}</div>",
+        f"<div>{STORY}</div><div>{LONG_NOISE}</div>",
+        f"<div><h1>A forum</h1><ol>{LISTED_THREAD}</ol></div>",
+        f"<article>{STORY}<ol>{LISTED_THREAD}</ol><p>{NOISE}</p></article>",
+        f"<article>{STORY}<ol><li><b>Step 1</b><p>{NOISE}</p><li><b>Step 2</b><p>{NOISE}</p></ol></article>",
+        f'<article>{STORY}<div class="commentary">{NOISE}</div><div class="address">{NOISE}</div></article>',
+    ],
+    ids=["summary apart", "rest apart", "only posts", "quoted posts", "steps", "similar names"],
+)
+def test_articles_that_resemble_their_surroundings_stay_whole(html):
+    assert main_text(html).split() == re.sub("<[^>]*>", " ", html).split()
+
+
 def test_stretches_run_from_a_surge_to_the_next_dive():
     lengths = [9, 0, 0, 0, 5, 70, 0, 60, 0, 0, 4, 0, 0, 0, 30, 0, 0, 0, 200]
     assert LineBlocks(window=3, surge_chars=100).stretches(lengths) == [(4, 11), (18, 19)]
