@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 
 from sheafcast.llm.arrays import as_structs, list_sums
 from sheafcast.llm.batches import text_function, with_fields
+from sheafcast.llm.pretokenizer import Pretokenizer
 from sheafcast.llm.vocabulary import Vocabulary
-from sheafcast.llm.words import Words, split_words
+from sheafcast.llm.words import Words
 
 # The automaton goes to every executor, at 60 bytes a state. A vocabulary of 250,000 pieces needs about 600,000.
 MAX_STATES = 2_000_000
@@ -39,6 +40,7 @@ class Automaton:
     failure: np.ndarray
     popped: np.ndarray
     closing: np.ndarray
+    pretokenizer: Pretokenizer
 
     @classmethod
     def of(cls, vocabulary: Vocabulary) -> "Automaton":
@@ -61,7 +63,7 @@ class Automaton:
                 rest = closing[failure[child]]
                 closing.append(popped[child] + rest if rest >= 0 else -1)
         numbers = (np.array(values, np.int32) for values in (first_child, failure, popped, closing))
-        return cls(np.array(edges, np.uint64), *numbers)
+        return cls(np.array(edges, np.uint64), *numbers, vocabulary.pretokenizer)
 
     def count(self, text: Column | str) -> Column:
         """A struct of n_words, n_tokens and n_unknown_words for a whole text."""
@@ -101,8 +103,9 @@ class Automaton:
         return state, count
 
     def _count_texts(self, texts: pa.Array) -> pa.Array:
-        words = split_words(texts)
+        words = self.pretokenizer.words(texts)
         n_pieces = self.count_pieces(words)
+        n_pieces[self.pretokenizer.overlong(words)] = 0
         n_unknown = list_sums(n_pieces == 0, words.bounds)
         n_tokens = list_sums(n_pieces, words.bounds) + n_unknown
         return as_structs(n_words=words.counts, n_tokens=n_tokens, n_unknown_words=n_unknown)
@@ -111,9 +114,10 @@ class Automaton:
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``docs`` with n_words, n_tokens and n_unknown_words of each whole ``text``.
 
-    Words lie between ASCII white space and count as written, however long. Each is split by always taking
-    the longest piece; where that gets stuck, the word is one unknown token. With a BPE vocabulary, the count
-    is close to that of its own tokenizer but not equal. A null or empty text has zeros. Repeated rows stay.
+    The vocabulary's pretokenizer finds the words; by default they lie between ASCII white space and count as
+    written, however long. Each is split by always taking the longest piece; where that gets stuck, the word is
+    one unknown token. Special tokens are neither added nor recognised. With a BPE vocabulary, the count is
+    close to that of its own tokenizer but not equal. A null or empty text has zeros. Repeated rows stay.
     Other columns are kept; those named like a result are replaced.
     """
     return with_fields(docs, Automaton.of(vocabulary).count("text"), _FIELDS)

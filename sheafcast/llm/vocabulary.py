@@ -3,9 +3,11 @@
 import base64
 import json
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
+from sheafcast.llm.pretokenizer import Pretokenizer
+
 # How the formats mark a piece that continues a word, and the space before one that begins it.
 _WORDPIECE_CONTINUATION = "##"
 _SENTENCEPIECE_SPACE = "▁"
@@ -17,6 +19,7 @@ class Vocabulary:
 
     first_pieces: frozenset[bytes]
     later_pieces: frozenset[bytes]
+    pretokenizer: Pretokenizer = Pretokenizer()
 
     @classmethod
     def from_wordpieces(cls, pieces: Iterable[str], continuation: str = _WORDPIECE_CONTINUATION) -> "Vocabulary":
@@ -37,8 +40,9 @@ class Vocabulary:
 
 
 def read_vocabulary(path: str) -> Vocabulary:
-    """Read a SentencePiece ``.model``, a ``.tiktoken`` rank file, or WordPiece as ``.txt`` or tokenizer ``.json``.
+    """Read a SentencePiece ``.model``, a ``.tiktoken`` rank file, a WordPiece ``.txt`` or a tokenizer's ``.json``.
 
+    The last may hold byte-level BPE or WordPiece, which comes with the :class:`Pretokenizer` that it declares.
     The file is read where the job is submitted; executors don't need it.
     """
     file = Path(path)
@@ -50,10 +54,21 @@ def read_vocabulary(path: str) -> Vocabulary:
         case ".txt":
             return Vocabulary.from_wordpieces(file.read_text("utf-8").split("\n"))
         case ".json":
-            model = json.loads(file.read_text("utf-8"))["model"]
-            if model.get("type") == "WordPiece":
-                return Vocabulary.from_wordpieces(model["vocab"], model["continuing_subword_prefix"])
-    raise ValueError(f"{path} is no SentencePiece model, rank file or WordPiece vocabulary.")
+            tokenizer = json.loads(file.read_text("utf-8"))
+            if (model := tokenizer["model"]).get("type") == "WordPiece":
+                pieces = Vocabulary.from_wordpieces(model["vocab"], model["continuing_subword_prefix"])
+                return replace(pieces, pretokenizer=Pretokenizer.declared_by(tokenizer))
+            if (tokenizer.get("pre_tokenizer") or {}).get("type") == "ByteLevel":
+                return Vocabulary.from_spaced_pieces(_byte_level_pieces(tokenizer))
+    raise ValueError(f"{path} is no SentencePiece model, rank file, WordPiece or byte-level vocabulary.")
+
+
+def _byte_level_pieces(tokenizer: dict) -> Iterable[bytes]:
+    """Such files write a visible byte as its Latin-1 character, and the others in order from U+0100 on."""
+    invisible = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
+    originals = dict(enumerate(invisible, 0x100))
+    special = {token["content"] for token in tokenizer.get("added_tokens", [])}
+    return (piece.translate(originals).encode("latin-1") for piece in tokenizer["model"]["vocab"].keys() - special)
 
 
 def _sentencepieces(file: Path) -> Iterable[bytes]:
