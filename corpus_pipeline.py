@@ -14,7 +14,7 @@ from sheafcast.llm.quality import drop_low_quality
 from sheafcast.llm.queries import corpus_table, corpus_toxicity_model, corpus_vocabulary
 from sheafcast.llm.token_counts import count_tokens
 from sheafcast.llm.toxicity import drop_toxic
-from sheafcast.runtime import stage
+from sheafcast.sources.store import OutputFolder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +51,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, resume: bool = False) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is stored under its stage's name and read again.
+
+    The results go to ``output_dir``, or else to a new place in the shared folder. With ``resume``, a stopped run
+    goes on after its last complete stage, whatever has happened to the input since. Without it, a folder
+    that already holds a stage is refused, so that the stages of two runs never mix.
+    """
+    docs, out = corpus_table(spark, sf_dir, "documents"), OutputFolder(spark, output_dir)
     for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name)
+        table = out.table(name)
+        if not table.exists():
+            table.replace(function(spark, docs, sf_dir))
+        elif not resume:
+            raise FileExistsError(f"{table.path} stems from an earlier run. Resume that or choose another folder.")
+        docs = table.read()
     return docs
