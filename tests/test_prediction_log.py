@@ -6,6 +6,7 @@ from math import inf, nan
 import pytest
 
 from sheafcast.functions.labels import ADDITIVE, ARIMA, BOOSTED, FOREST, GLOBAL_MODELS, LINEAR
+from sheafcast.models.regressors import predictions_by_model
 from sheafcast.operators.ordering import first_unused_id
 from sheafcast.plans.logged_errors import align_predictions, prediction_error_metrics
 from sheafcast.plans.prediction_log import update_prediction_log
@@ -61,6 +62,19 @@ def test_only_missing_failed_and_revised_predictions_are_appended(spark, tmp_pat
     )
 
 
+def test_months_whose_predictions_all_stand_are_not_scored(spark, tmp_path, monkeypatch):
+    scored = []
+
+    def noting_months(rows, *arguments):
+        scored.extend(row.month_start for row in rows.collect())
+        return predictions_by_model(rows, *arguments)
+
+    monkeypatch.setattr("sheafcast.plans.prediction_log.predictions_by_model", noting_months)
+    log = [logged(model, month, 5.0, 1.0) for model in GLOBAL_MODELS for month in (JAN, FEB)]
+    update_prediction_log(spark, data_folder(tmp_path, feed_series(*RED, JAN, [5.0, 6.0, 7.0]), log))
+    assert sorted(scored) == [FEB, MAR]
+
+
 def test_forecasters_cover_the_filled_months_since_their_training(spark, tmp_path):
     feed = [feed_row(*RED, JAN, 5.0), feed_row(*RED, MAR, 7.0)]
     for series in [("a_b", "c"), ("a", "b_c"), ("Wild", "Hill"), ("Old", "Hill"), ("Fresh", "Hill")]:
