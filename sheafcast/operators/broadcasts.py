@@ -1,5 +1,7 @@
 """Broadcasting by measured size. Spark's own guess, from compressed input bytes, can be far too low."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,20 @@ BROADCAST_SETTING = "spark.sheafcast.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 << 20
 # A row's entry in a broadcast hash table, besides its values.
 _ENTRY_BYTES = 32
+# A Bloom filter has at most this many words of 64 bits, and each key sets three bits of one word.
+_FILTER_WORDS = 1 << 20
+_FILTER_BIT_SHIFTS = (40, 46, 52)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast: ``spark.sheafcast.broadcastBytes``, by default 32 MB."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def within_broadcast_limit(spark: SparkSession) -> Column:
-    """An aggregate: whether the rows measure at most ``spark.sheafcast.broadcastBytes``, by default 32 MB."""
+    """An aggregate: whether the rows measure at most the :func:`broadcast_limit`."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))).cast("long") + _ENTRY_BYTES
-    return F.zeroifnull(F.sum(row_bytes)) <= int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    return F.zeroifnull(F.sum(row_bytes)) <= broadcast_limit(spark)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -30,3 +40,22 @@ def broadcast_if(fits: bool, rows: DataFrame) -> DataFrame:
 def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` in its columns. They aren't shuffled while the keys are few."""
     return rows.join(broadcast_if(fits_broadcast(keys), keys), keys.columns, "left_semi").select(rows.columns)
+
+
+def rows_probably_matching(rows: DataFrame, keys: DataFrame, n_words: int = _FILTER_WORDS) -> DataFrame:
+    """All rows that equal some row of ``keys`` in its columns, and a few others, without shuffling the rows.
+
+    What is broadcast is a Bloom filter of at most ``n_words`` rows, however many keys there are. More keys
+    only let more other rows through: with the default size, about one in twenty at ten million keys.
+    """
+
+    def probe(side: DataFrame) -> dict[str, Column]:
+        hashed = F.xxhash64(*[side[field.name].cast(field.dataType) for field in keys.schema])
+        # A shift takes only the lowest six bits of its distance.
+        places = [F.shiftrightunsigned(hashed, shift).cast("int") for shift in _FILTER_BIT_SHIFTS]
+        bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+        return {"_word": F.pmod(hashed, F.lit(n_words)), "_bits": reduce(lambda one, two: one.bitwiseOR(two), bits)}
+
+    words = keys.withColumns(probe(keys)).groupBy("_word").agg(F.bit_or("_bits").alias("_set_bits"))
+    probed = rows.withColumns(probe(rows)).join(F.broadcast(words), "_word")
+    return probed.where("_bits & _set_bits = _bits").drop("_word", "_bits", "_set_bits")

@@ -38,11 +38,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def stage(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that later readers prune columns and rows."""
     spark = rows.sparkSession
     path = fresh_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
