@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from sheafcast.llm.batches import rows_of
 from sheafcast.llm.chat import TURNS_PER_PART, ChatTemplate, format_chats, part_of_turn
-from sheafcast.llm.joins import join_lookup
+from sheafcast.operators.joins import join_lookup
 from sheafcast.runtime import stage
 
 _DIGESTS = pa.schema(

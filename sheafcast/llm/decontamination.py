@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from sheafcast.llm.arrays import as_lists, as_structs, bounds_of, owners_of, ranges
 from sheafcast.llm.batches import text_function
-from sheafcast.llm.joins import join_lookup
 from sheafcast.llm.words import Words, split_terms, window_hashes
+from sheafcast.operators.joins import join_lookup
 from sheafcast.runtime import never_broadcast, stage
 
 # The filter never exceeds 32 MB. A larger benchmark lets more seeds through to the join, and changes no result.

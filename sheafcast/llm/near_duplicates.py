@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from sheafcast.llm import hyperminhash
 from sheafcast.llm.arrays import as_lists, as_structs, mix
 from sheafcast.llm.batches import text_function
-from sheafcast.llm.components import connected_components
-from sheafcast.llm.joins import join_lookup, salts_seen, with_group_summary
 from sheafcast.llm.similarity import Similarity, compare_with_leaders, screen_circles, verify_tiles
+from sheafcast.operators.components import connected_components
+from sheafcast.operators.joins import join_lookup, salts_seen, with_group_summary
 from sheafcast.runtime import never_broadcast, stage
 
 CROWD_SIZE = 128

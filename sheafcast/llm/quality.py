@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from sheafcast.llm.arrays import as_structs, contained, list_sums, mix, owners_of
 from sheafcast.llm.batches import text_function, with_fields
-from sheafcast.llm.joins import join_lookup, salts_seen
 from sheafcast.llm.words import Words, split_words, window_hashes
+from sheafcast.operators.joins import join_lookup, salts_seen
 from sheafcast.runtime import stage
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")

@@ -10,7 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from sheafcast.llm.joins import join_lookup, join_salted, salts_seen
+from sheafcast.operators.joins import join_lookup, join_salted, salts_seen
 from sheafcast.runtime import stage
 
 VERDICTS = ("allow", "block")

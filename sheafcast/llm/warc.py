@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sheafcast.filesystem import full_uri
 from sheafcast.llm import warc_records
 from sheafcast.llm.batches import as_pieces, rows_of
-from sheafcast.llm.joins import join_lookup, join_salted, salts_seen
+from sheafcast.operators.joins import join_lookup, join_salted, salts_seen
 from sheafcast.runtime import never_broadcast, stage, task_count
 
 MIN_REVISIT_BYTES = 1000

@@ -2,13 +2,10 @@
 
 import random
 import re
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheafcast.operators.broadcasts import BROADCAST_SETTING
-
 # Names of results and of working columns, which an input may happen to use as well.
 CLASHING_NAMES = """row added n n_words n_tokens n_shingles score kept host place root document text_hash digest
     payload rule part step _salt _salts""".split()
@@ -32,35 +29,3 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in [*CLASHING_NAMES, "odd.name"]})
-
-
-def sorted_rows(rows: DataFrame | list) -> list[tuple]:
-    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
-def without_broadcasts(spark: SparkSession):
-    """Take the path of tables too large to broadcast, over many partitions and tiny Arrow batches."""
-    return settings(
-        spark,
-        {
-            BROADCAST_SETTING: "-1",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-        },
-    )

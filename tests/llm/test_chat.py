@@ -8,7 +8,8 @@ import pytest
 
 from sheafcast.llm.chat import ChatTemplate, fold_events, format_chats
 from sheafcast.llm.chat_audit import audit_chats, digest_chats
-from tests.llm.corpus import plan_of, sorted_rows, with_clashing_columns, without_broadcasts
+from tests.llm.corpus import with_clashing_columns
+from tests.sessions import plan_of, sorted_rows, without_broadcasts
 
 EVENTS = "conv_id long, turn long, seq long, kind string, role string, text string"
 

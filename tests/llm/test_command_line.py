@@ -1,6 +1,6 @@
 from sheafcast.llm.__main__ import main
 from sheafcast.llm.queries import page_main_texts
-from tests.llm.corpus import sorted_rows
+from tests.sessions import sorted_rows
 
 
 def test_a_command_writes_the_result_of_its_job(spark, small_sample, tmp_path):

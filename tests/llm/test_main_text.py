@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 
 from sheafcast.llm.main_text import LineBlocks, extract_main_text, main_text
 from sheafcast.llm.queries import corpus_table, page_main_texts
-from tests.llm.corpus import plan_of, prose, with_clashing_columns
+from tests.llm.corpus import prose, with_clashing_columns
+from tests.sessions import plan_of
 
 LINES = ["The title", prose(1, 60), "Short.", prose(2, 40), "End."]
 STORY = "<h1>{}</h1><p>{}</p><p>{}</p><p>{}</p><p>{}</p>".format(*LINES)

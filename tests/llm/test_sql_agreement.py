@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sheafcast.llm import queries, queries_sql
-from tests.llm.corpus import sorted_rows
+from tests.sessions import sorted_rows
 
 
 @pytest.fixture(scope="module")

@@ -15,7 +15,8 @@ from sheafcast.llm.queries import corpus_table, corpus_vocabulary, document_toke
 from sheafcast.llm.token_counts import Automaton, count_tokens
 from sheafcast.llm.vocabulary import Vocabulary, read_vocabulary
 from sheafcast.llm.words import split_words
-from tests.llm.corpus import documents, plan_of, with_clashing_columns, words_of
+from tests.llm.corpus import documents, with_clashing_columns, words_of
+from tests.sessions import plan_of
 
 PIECES = ["a", "abcdx", "##b", "##c", "##cdy", "##dz", "é", "##é", "##a"]
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from sheafcast.llm.queries import corpus_table, document_toxicity
 from sheafcast.llm.segments import maximal_segments, surprise
 from sheafcast.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.corpus import documents, made_up_words, plan_of, prose, sorted_rows, with_clashing_columns
+from tests.llm.corpus import documents, made_up_words, prose, with_clashing_columns
+from tests.sessions import plan_of, sorted_rows
 
 # Made-up words stand in for insults.
 INSULTS = ["zorpan", "zorpel", "zorpix", "zorpus", "wug"]

@@ -4,7 +4,8 @@ import pytest
 
 from sheafcast.llm.queries import URL_RULES, page_url_verdicts
 from sheafcast.llm.url_rules import RULE_SCHEMA, judge_urls
-from tests.llm.corpus import plan_of, sorted_rows, with_clashing_columns, without_broadcasts
+from tests.llm.corpus import with_clashing_columns
+from tests.sessions import plan_of, sorted_rows, without_broadcasts
 
 PAGES = "page_id long, url string"
 

@@ -8,7 +8,8 @@ from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
 from sheafcast.llm.warc import coalesce_ranges, read_index, read_pages, read_records, write_archive
-from tests.llm.corpus import prose, sorted_rows, with_clashing_columns, without_broadcasts
+from tests.llm.corpus import prose, with_clashing_columns
+from tests.sessions import sorted_rows, without_broadcasts
 
 PAGES = "page_id long, url string, html string"
 LARGE, SMALL = "é" * 500, "x" * 999
