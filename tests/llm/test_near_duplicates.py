@@ -10,15 +10,8 @@ from sheafcast.llm import hyperminhash
 from sheafcast.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from sheafcast.llm.queries import corpus_table, near_duplicate_groups
 from sheafcast.llm.similarity import Similarity, verify_tiles
-from tests.llm.corpus import (
-    documents,
-    made_up_words,
-    prose,
-    sorted_rows,
-    with_clashing_columns,
-    without_broadcasts,
-    words_of,
-)
+from tests.llm.corpus import documents, made_up_words, prose, with_clashing_columns, words_of
+from tests.sessions import sorted_rows, without_broadcasts
 
 
 def shingles_of(text):
