@@ -41,15 +41,12 @@ def as_pieces(rows: Iterable[dict], schema: pa.Schema, text: str) -> Iterator[pa
 
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
     """A column function that gives ``compute`` whole texts, a piece at a time, with nulls as empty texts."""
+    return _piecewise(compute, "string", result_type)
 
-    @F.arrow_udf(result_type)
-    def over_texts(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
-        return pa.concat_arrays([compute(texts[start:end]) for start, end in _cuts(texts)])
 
-    # Otherwise Spark copies the call into every filter on its result and runs it once per copy.
-    once = over_texts.asNondeterministic()
-    return lambda text: once((F.col(text) if isinstance(text, str) else text).cast("string"))
+def bytes_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
+    """:func:`text_function` for a binary column."""
+    return _piecewise(compute, "binary", result_type)
 
 
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
@@ -60,6 +57,17 @@ def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFr
     return rows.select(F.struct("*").alias("row"), struct.alias("added")).select(row.alias("row")).select("row.*")
 
 
+def _piecewise(compute: Callable, input_type: str, result_type: str) -> Callable[[Column | str], Column]:
+    @F.arrow_udf(result_type)
+    def over_texts(texts: pa.Array) -> pa.Array:
+        texts = texts.fill_null("")
+        return pa.concat_arrays([compute(texts[start:end]) for start, end in _cuts(texts)])
+
+    # Otherwise Spark copies the call into every filter on its result and runs it once per copy.
+    once = over_texts.asNondeterministic()
+    return lambda text: once((F.col(text) if isinstance(text, str) else text).cast(input_type))
+
+
 def _cuts(texts: pa.Array) -> Iterator[tuple[int, int]]:
     costs = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
     piece_numbers = (np.cumsum(costs) - costs) // _PIECE_BYTES

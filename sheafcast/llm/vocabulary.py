@@ -11,6 +11,8 @@ from sheafcast.llm.pretokenizer import Pretokenizer
 # How the formats mark a piece that continues a word, and the space before one that begins it.
 _WORDPIECE_CONTINUATION = "##"
 _SENTENCEPIECE_SPACE = "▁"
+# Byte-level files write a visible byte as its Latin-1 character, and the others in order from U+0100 on.
+_INVISIBLE_BYTES = dict(enumerate((byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()), 0x100))
 
 
 @dataclass(frozen=True)
@@ -63,21 +65,27 @@ def read_vocabulary(path: str) -> Vocabulary:
     raise ValueError(f"{path} is no SentencePiece model, rank file, WordPiece or byte-level vocabulary.")
 
 
+def byte_level_bytes(entry: str) -> bytes:
+    """What an entry of a byte-level vocabulary spells."""
+    return entry.translate(_INVISIBLE_BYTES).encode("latin-1")
+
+
+def sentencepiece_bytes(model, number: int) -> bytes:
+    """What an id of a SentencePiece model spells; nothing for a control token or the unknown one."""
+    piece = model.id_to_piece(number)
+    if model.is_byte(number):
+        return bytes([int(piece.strip("<>"), 16)])
+    is_special = model.is_control(number) or model.is_unknown(number)
+    return b"" if is_special else piece.replace(_SENTENCEPIECE_SPACE, " ").encode()
+
+
 def _byte_level_pieces(tokenizer: dict) -> Iterable[bytes]:
-    """Such files write a visible byte as its Latin-1 character, and the others in order from U+0100 on."""
-    invisible = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
-    originals = dict(enumerate(invisible, 0x100))
     special = {token["content"] for token in tokenizer.get("added_tokens", [])}
-    return (piece.translate(originals).encode("latin-1") for piece in tokenizer["model"]["vocab"].keys() - special)
+    return map(byte_level_bytes, tokenizer["model"]["vocab"].keys() - special)
 
 
 def _sentencepieces(file: Path) -> Iterable[bytes]:
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_proto=file.read_bytes())
-    for number in range(model.get_piece_size()):
-        piece = model.id_to_piece(number)
-        if model.is_byte(number):
-            yield bytes([int(piece.strip("<>"), 16)])
-        elif not (model.is_control(number) or model.is_unknown(number)):
-            yield piece.replace(_SENTENCEPIECE_SPACE, " ").encode()
+    return (sentencepiece_bytes(model, number) for number in range(model.get_piece_size()))
