@@ -14,8 +14,11 @@ JOBS = (
     queries.document_toxicity,
     queries.document_quality,
     queries.near_duplicate_groups,
+    queries.deduplicated_lines,
     queries.benchmark_contamination,
+    queries.spelling_variants,
     queries.document_token_counts,
+    queries.document_alignments,
     queries.document_batches,
 )
 

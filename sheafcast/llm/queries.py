@@ -9,11 +9,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheafcast.llm.alignment import SCORES, SIZES, align_tokens, alignment_digest, count_links, score_links
 from sheafcast.llm.decontamination import flag_contamination
+from sheafcast.llm.encoders import read_encoder
 from sheafcast.llm.main_text import extract_main_text
 from sheafcast.llm.near_duplicates import group_near_duplicates
 from sheafcast.llm.packing import pack_batches
 from sheafcast.llm.quality import MEASURES, judge_documents
+from sheafcast.llm.shared_lines import drop_shared_lines
+from sheafcast.llm.spelling import group_spellings, letter_runs
 from sheafcast.llm.token_counts import count_tokens
 from sheafcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from sheafcast.llm.url_rules import RULE_SCHEMA, judge_urls
@@ -22,6 +26,7 @@ from sheafcast.llm.warc import read_records, write_archive
 from sheafcast.runtime import fresh_folder
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 N_FOLDS = 5
 URL_RULES = (
     ("com", "/", "allow"),
@@ -87,6 +92,28 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "passages")
 
 
+def document_alignments(
+    spark: SparkSession, data_dir: str, path_a: str | None = None, path_b: str | None = None
+) -> DataFrame:
+    """How two tokenizers align on every document: its tokens, groups and links, their scores and a digest."""
+    a = read_encoder(path_a or _tokenizer_path(BYTE_LEVEL_FILE))
+    b = read_encoder(path_b or _tokenizer_path(VOCABULARY_FILE))
+    aligned = align_tokens(corpus_table(spark, data_dir, "documents"), a, b)
+    scored = score_links(aligned, count_links(aligned))
+    return scored.select("doc_id", *SIZES, *SCORES, alignment_digest("alignment").alias("groups_sha256"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of all documents with the spellings that they belong to: word, form, root, n, n_near and form_n."""
+    return group_spellings(letter_runs(corpus_table(spark, data_dir, "documents")))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What dropping shared lines does to every document: doc_id, n_lines, n_dropped and kept_sha256."""
+    kept = drop_shared_lines(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.ifnull("text", F.lit("")), 256).alias("kept_sha256"))
+
+
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -94,7 +121,7 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def corpus_vocabulary(path: str | None = None) -> Vocabulary:
     """The vocabulary at ``path``, or else :data:`VOCABULARY_FILE` in the folder that ``TOKENIZER_DIR`` names."""
-    return read_vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    return read_vocabulary(path or _tokenizer_path(VOCABULARY_FILE))
 
 
 def corpus_toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
@@ -102,5 +129,9 @@ def corpus_toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     return fit_toxicity(docs, corpus_table(docs.sparkSession, data_dir, "labels").where(~_held_out()))
 
 
+def _tokenizer_path(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(0)

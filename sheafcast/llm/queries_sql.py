@@ -54,3 +54,60 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0
        n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM docs LEFT JOIN covered USING (row_no)
 """
+
+DEDUPLICATED_LINES = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), placed AS (
+    SELECT row_no, doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM docs
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key
+    FROM placed
+), shared AS (
+    SELECT line_key, max(doc_id) AS keeper FROM keyed WHERE length(line_key) >= 20
+    GROUP BY line_key HAVING count(DISTINCT doc_id) >= 3
+), judged AS (
+    SELECT *, coalesce(doc_id < keeper, false) AS is_lost FROM keyed LEFT JOIN shared USING (line_key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_lost) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_lost), '')) AS kept_sha256
+FROM judged GROUP BY row_no, doc_id
+"""
+
+LETTER_RUNS = r"""
+SELECT doc_id, translate(unnest(regexp_extract_all(text, '[A-Za-z\x{C0}-\x{FF}]+')),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word
+FROM documents
+"""
+
+
+def spelling_groups(runs: str) -> str:
+    """The spellings of the words of a query. Near words are found by deleting each letter in turn."""
+    return f"""
+WITH RECURSIVE words AS MATERIALIZED (
+    SELECT word, count(*) AS n FROM ({runs}) WHERE length(word) >= 7 GROUP BY word HAVING n >= 2
+), shortened AS MATERIALIZED (
+    SELECT word, place, word[:place - 1] || word[place + 1:] AS rest
+    FROM (SELECT word, unnest(generate_series(1, length(word))) AS place FROM words)
+), near AS (
+    SELECT one.word, two.word AS other FROM shortened one JOIN shortened two USING (place, rest)
+    WHERE one.word <> two.word
+    UNION SELECT word, rest FROM shortened WHERE rest IN (SELECT word FROM words)
+    UNION SELECT rest, word FROM shortened WHERE rest IN (SELECT word FROM words)
+), best AS (
+    SELECT near.word, count(*) AS n_near, max(n) AS best_n, first(other ORDER BY n DESC, other) AS best
+    FROM near JOIN words ON other = words.word GROUP BY near.word
+), forms AS MATERIALIZED (
+    SELECT word, if(best_n >= 10 * n, best, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+           if(best_n >= 10 * n, best_n, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)
+), paths(word, root, onward) AS (
+    SELECT word, word, form FROM forms
+    UNION ALL SELECT paths.word, forms.word, forms.form FROM paths JOIN forms ON onward = forms.word
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN paths USING (word) WHERE onward IS NULL
+"""
+
+
+SPELLING_VARIANTS = spelling_groups(LETTER_RUNS)

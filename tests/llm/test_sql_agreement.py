@@ -26,8 +26,10 @@ def odd_tables(medium_sample, tmp_path_factory):
         (queries.page_url_verdicts, queries_sql.PAGE_URL_VERDICTS),
         (queries.archived_pages, queries_sql.ARCHIVED_PAGES),
         (queries.document_quality, queries_sql.DOCUMENT_MEASURES),
+        (queries.deduplicated_lines, queries_sql.DEDUPLICATED_LINES),
+        (queries.spelling_variants, queries_sql.SPELLING_VARIANTS),
     ],
-    ids=["urls", "archive", "measures"],
+    ids=["urls", "archive", "measures", "lines", "spellings"],
 )
 def test_a_query_agrees_with_its_sql(spark, odd_tables, query, sql):
     with duckdb.connect() as connection:
