@@ -1,17 +1,7 @@
 """The results of :mod:`sheafcast.plans.features` in DuckDB SQL."""
 
 from sheafcast.plans.panel_sql import DATED_ROWS, LATEST_DELIVERY, PANEL, REPORTED_MONTHS, SPLIT
-from sheafcast.plans.series_sql import FILL_SERIES_CALENDAR, IN_MONTH_ORDER
-
-
-def lags_and_means(value: str = "production", lags=(1, 2, 3, 6, 12), windows=(3, 6, 12), skip: int = 0) -> str:
-    """Select items over window ``w``; the means end ``skip`` rows before the current one."""
-    items = [f"lag({value}, {offset}) OVER w AS lag_{offset}" for offset in lags]
-    for length in windows:
-        frame = f"(w ROWS BETWEEN {length - 1 + skip} PRECEDING AND {skip} PRECEDING)"
-        items.append(f"if(count({value}) OVER {frame} = {length}, avg({value}) OVER {frame}, NULL) AS mean_{length}")
-    return ", ".join(items)
-
+from sheafcast.plans.series_sql import FILL_SERIES_CALENDAR, IN_MONTH_ORDER, lags_and_means
 
 MONTH_ON_CIRCLE = """
     sin(2 * pi() * month(month_start) / 12) AS month_sin, cos(2 * pi() * month(month_start) / 12) AS month_cos"""

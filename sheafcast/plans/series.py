@@ -1,4 +1,8 @@
-"""Jobs that put series in shape for forecasting."""
+"""Jobs that put series in shape for forecasting.
+
+Given a ``history_dir``, a job starts from the history that :func:`build_bucketed_history` stored there. It then
+neither reads the feed nor shuffles.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,14 +10,31 @@ from sheafcast.functions.labels import SERIES, SERIES_MONTH
 from sheafcast.functions.tails import LAG_COLUMNS, MEAN_COLUMNS, tail_inputs
 from sheafcast.operators.panel import SIDE_MEASURES, monthly_history
 from sheafcast.operators.series import HOLDOUT_MONTHS, MIN_MONTHS, series_profile, series_state
-from sheafcast.operators.windows import add_differences, fill_calendar, hold_out_last
+from sheafcast.operators.windows import add_differences, add_lags_and_means, fill_calendar, hold_out_last
+from sheafcast.sources.buckets import BucketedTable
+from sheafcast.sources.store import OutputFolder
 from sheafcast.sources.tables import read_table
 
 
-def fill_series_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_bucketed_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_buckets: int = 0
+) -> DataFrame:
+    """Store ``bucketed_history``, shuffled and sorted by series once, for later jobs to start from.
+
+    There are as many buckets as shuffle partitions unless ``n_buckets`` is given. Returns what the stored table
+    yields without any exchange: each series on its full calendar, with lags, means and differences.
+    """
+    table = _stored_history(spark, OutputFolder(spark, output_dir).path)
+    n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    history = table.replace(_history(spark, data_dir, None, *SIDE_MEASURES), SERIES, ["month_start"], n_buckets).read()
+    return add_differences(add_lags_and_means(fill_calendar(history))).selectExpr(
+        *SERIES_MONTH, "production", "is_filled", *LAG_COLUMNS, *MEAN_COLUMNS, "diff_1", "diff_period AS diff_year"
+    )
+
+
+def fill_series_calendar(spark: SparkSession, data_dir: str, *, history_dir: str | None = None) -> DataFrame:
     """Put every series on a regular monthly calendar, carrying the last known production over gaps."""
-    filled = fill_calendar(monthly_history(read_table(spark, data_dir, "monthly_harvest")))
-    return filled.withColumnRenamed("source_time", "source_month")
+    return fill_calendar(_history(spark, data_dir, history_dir)).withColumnRenamed("source_time", "source_month")
 
 
 def series_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,22 +42,34 @@ def series_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_profile(read_table(spark, data_dir, "monthly_harvest"))
 
 
-def series_tail_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_tail_state(spark: SparkSession, data_dir: str, *, history_dir: str | None = None) -> DataFrame:
     """Reduce each series to what forecasting starts from: its latest lags, recent means and long-run averages."""
-    state = series_state(monthly_history(read_table(spark, data_dir, "monthly_harvest"), *SIDE_MEASURES))
+    state = series_state(_history(spark, data_dir, history_dir, *SIDE_MEASURES))
     return state.withColumns(tail_inputs("last_values")).select(
         *SERIES, "n_rows", "last_month", *LAG_COLUMNS, *MEAN_COLUMNS, *SIDE_MEASURES, "last_values"
     )
 
 
-def series_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_differences(spark: SparkSession, data_dir: str, *, history_dir: str | None = None) -> DataFrame:
     """Difference every gap-filled series month on month, year on year, and twelve times over."""
-    return add_differences(fill_series_calendar(spark, data_dir)).selectExpr(
+    return add_differences(fill_series_calendar(spark, data_dir, history_dir=history_dir)).selectExpr(
         *SERIES_MONTH, "production", "diff_1", "diff_period AS diff_year", "diff_repeated AS diff_order_12"
     )
 
 
-def holdout_last_months(spark: SparkSession, data_dir: str, *, holdout: int = HOLDOUT_MONTHS) -> DataFrame:
+def holdout_last_months(
+    spark: SparkSession, data_dir: str, *, holdout: int = HOLDOUT_MONTHS, history_dir: str | None = None
+) -> DataFrame:
     """Split every gap-filled series of two years or more into training months and its own last months."""
-    marked = hold_out_last(fill_series_calendar(spark, data_dir), holdout, MIN_MONTHS)
+    marked = hold_out_last(fill_series_calendar(spark, data_dir, history_dir=history_dir), holdout, MIN_MONTHS)
     return marked.select(*SERIES_MONTH, "production", "split", "step")
+
+
+def _history(spark: SparkSession, data_dir: str, history_dir: str | None, *measures: str) -> DataFrame:
+    if history_dir:
+        return _stored_history(spark, history_dir).read().select(*SERIES_MONTH, "production", *measures)
+    return monthly_history(read_table(spark, data_dir, "monthly_harvest"), *measures)
+
+
+def _stored_history(spark: SparkSession, folder: str) -> BucketedTable:
+    return BucketedTable(spark, f"{folder}/bucketed_history.parquet")

@@ -5,6 +5,15 @@ from sheafcast.plans.panel_sql import DATED_ROWS, HISTORY
 IN_MONTH_ORDER = "WINDOW w AS (PARTITION BY crop, district ORDER BY month_start)"
 
 
+def lags_and_means(value: str = "production", lags=(1, 2, 3, 6, 12), windows=(3, 6, 12), skip: int = 0) -> str:
+    """Select items over window ``w``; the means end ``skip`` rows before the current one."""
+    items = [f"lag({value}, {offset}) OVER w AS lag_{offset}" for offset in lags]
+    for length in windows:
+        frame = f"(w ROWS BETWEEN {length - 1 + skip} PRECEDING AND {skip} PRECEDING)"
+        items.append(f"if(count({value}) OVER {frame} = {length}, avg({value}) OVER {frame}, NULL) AS mean_{length}")
+    return ", ".join(items)
+
+
 def differenced_twelve_times(rows: str, value: str, partition: str) -> str:
     """The rows with ``difference``, their value differenced twelve times over in month order."""
     rows = f"SELECT *, {value} AS difference FROM ({rows})"
@@ -24,6 +33,11 @@ SELECT crop, district, calendar.month_start, production, history.month_start AS
        history.month_start < calendar.month_start AS is_filled
 FROM calendar ASOF JOIN history USING (crop, district, month_start)"""
 
+BUILD_BUCKETED_HISTORY = f"""
+SELECT crop, district, month_start, production, is_filled, {lags_and_means()},
+       production - lag_1 AS diff_1, production - lag_12 AS diff_year
+FROM ({FILL_SERIES_CALENDAR}) {IN_MONTH_ORDER}"""
+
 SERIES_ELIGIBILITY = f"""
 WITH reported AS (
     SELECT crop, district, count(DISTINCT month_start) AS n_months FROM ({DATED_ROWS}) GROUP BY ALL

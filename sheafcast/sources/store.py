@@ -9,7 +9,6 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +17,9 @@ from pyspark.sql.types import StructType
 from sheafcast.filesystem import matching_paths, read_text, write_text
 from sheafcast.operators.broadcasts import broadcast_if, within_broadcast_limit
 from sheafcast.operators.latest import latest_per_key
-from sheafcast.runtime import fresh_folder, held
+from sheafcast.runtime import fresh_folder, held, together
 from sheafcast.sources.formats import READ_OPTIONS, WRITE_OPTIONS, format_of
+from sheafcast.sources.layouts import Layout
 from sheafcast.sources.versions import FOLDED, Version, Versions
 
 log = logging.getLogger(__name__)
@@ -34,27 +34,10 @@ _SCHEMA_FILE = "_schema.json"
 _COMPANIONS = "_companions"
 
 
-class Layout(NamedTuple):
-    """The partition folders of a Parquet table. Every lookup must name the columns that ``value`` uses."""
-
-    name: str
-    value: Column
-
-    @classmethod
-    def by_year(cls, year: Column) -> "Layout":
-        """For tables whose batches tend to touch a few years."""
-        return cls("in_year", year)
-
-    @classmethod
-    def by_hash(cls, *columns: str, n_buckets: int = 16) -> "Layout":
-        """For tables whose batches tend to touch a few values of ``columns``."""
-        return cls(f"in_bucket_of_{n_buckets}", F.pmod(F.xxhash64(*columns), F.lit(n_buckets)).cast("int"))
-
-
 class Table:
     """A stored table. Its format follows the path's ending and is CSV for an unknown one.
 
-    A lookup reads only the partitions of the ``layout`` that it touches. ``growing`` names columns whose
+    A lookup reads only the places of the ``layout`` that it touches. ``growing`` names columns whose
     values tend to rise as rows arrive, such as ids and days; a lookup by them skips the files that hold
     only older values.
     """
@@ -99,7 +82,7 @@ class Table:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that equal some row of ``matching`` in all its columns.
 
-        Those columns must be ones that an upsert of a key never changes. ``matching`` is read twice.
+        Those columns must be ones that an upsert of a key never changes. ``matching`` is read several times.
         """
         live = self._existing_versions()
         n_settled = next((at for at, version in enumerate(live) if version.kind == "upsert"), len(live))
@@ -164,33 +147,34 @@ class Table:
             raise FileNotFoundError(f"{self.path} holds no complete table.")
         return live
 
-    def _scan(self, versions: list[Version], partitions: list | None = None) -> DataFrame:
-        """The rows of some versions or, of a single one, those in the given partitions if it has any."""
-        options = READ_OPTIONS[self._format] | {"recursiveFileLookup": partitions is None}
-        schema = self._schema or self._written_schema(versions[0])
-        rows = self.spark.read.load([version.path for version in versions], self._format, schema, **options)
-        if partitions is not None and self._layout.name in rows.columns:
-            rows = rows.where(F.col(self._layout.name).isin(partitions)).drop(self._layout.name)
-        self._schema = schema or rows.schema
-        return rows
+    def _scan(self, versions: list[Version], places: Column | None = None) -> DataFrame:
+        """The rows of some versions or, of a single one, those at the given places if it has the layout."""
+        paths, options = [version.path for version in versions], READ_OPTIONS[self._format]
+        self._schema = self._schema or self._written_schema(versions[0])
+        if places is None or self._schema is None:
+            rows = self.spark.read.load(paths, self._format, self._schema, recursiveFileLookup=True, **options)
+            self._schema = self._schema or rows.schema
+            return rows
+        place = self._layout.column
+        rows = self.spark.read.load(paths, self._format, StructType([*self._schema, place]), **options)
+        return rows.where(places | F.isnull(place.name)).drop(place.name)
 
     def _written_schema(self, version: Version) -> StructType | None:
         noted = read_text(self.spark, f"{version.path}/{_SCHEMA_FILE}")
         return StructType.fromJson(json.loads(noted)) if noted else None
 
-    def _numbered(self, versions: list[Version], partitions: list | None = None) -> DataFrame:
-        scans = [self._scan([one], partitions).withColumn("_version", F.lit(one.number)) for one in versions]
+    def _numbered(self, versions: list[Version], places: Column | None = None) -> DataFrame:
+        scans = [self._scan([one], places).withColumn("_version", F.lit(one.number)) for one in versions]
         return reduce(DataFrame.unionByName, scans)
 
     def _look_up(self, versions: list[Version], matching: DataFrame) -> DataFrame:
-        """All versions of the matching rows. One pass over ``matching`` tells its size and where to look."""
+        """All versions of the matching rows."""
         ranged = [name for name in self._growing if name in matching.columns]
-        fits, partitions, *ranges = matching.agg(
-            within_broadcast_limit(self.spark),
-            F.collect_set(self._layout.value) if self._layout else F.lit(None),
-            *[F.array(F.min(name), F.max(name)) for name in ranged],
-        ).first()
-        rows = self._numbered(versions, partitions)
+        extent = matching.agg(within_broadcast_limit(self.spark), *[F.array(F.min(one), F.max(one)) for one in ranged])
+        (fits, *ranges), places = together(
+            self.spark, extent.first, lambda: self._layout and self._layout.places_of(matching)
+        )
+        rows = self._numbered(versions, places)
         for name, ends in zip(ranged, ranges):
             rows = rows.where(F.col(name).between(*ends))
         return rows.join(broadcast_if(fits, matching), matching.columns, "left_semi")
@@ -226,12 +210,10 @@ class Table:
             companion.write.parquet(f"{folder}/{_COMPANIONS}/{name}")
         if kind.startswith("upsert"):
             rows = reduce(lambda marked, name: marked.withMetadata(name, {"key": True}), self.key, rows)
-        writer = rows.write
+        writer = self._layout.writer(rows) if self._layout else rows.write
         if self._layout:
-            # A partitioned write of no rows leaves no file from which to learn the columns.
+            # The files have one more column than the table, and a write of no rows may leave none at all.
             write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
-            gathered = rows.withColumn(*self._layout).hint("rebalance", self._layout.name)
-            writer = gathered.write.partitionBy(self._layout.name)
         options = WRITE_OPTIONS[self._format] | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         writer.save(folder, self._format, "append" if companions or self._layout else "error", **options)
         self._versions.update_pointer()

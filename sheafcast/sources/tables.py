@@ -2,8 +2,9 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from sheafcast.filesystem import matching_paths
@@ -13,6 +14,7 @@ from sheafcast.sources.formats import FORMAT_BY_ENDING, READ_OPTIONS, format_of
 from sheafcast.sources.schemas import OPTIONAL_COLUMNS, require_columns, schema_of
 from sheafcast.sources.store import Table
 
+QUOTED_LINE_BREAKS_SETTING = "spark.sheafcast.csv.quotedLineBreaks"
 # Header names in delivered harvest files, and what this library calls those columns.
 DELIVERED_NAMES = {
     "year": "yr",
@@ -23,6 +25,12 @@ DELIVERED_NAMES = {
     "Productio": "production",
     "yield": "crop_yield",
 }
+_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length long, content binary"
+
+
+def declares_quoted_line_breaks(spark: SparkSession) -> bool:
+    """Whether ``spark.sheafcast.csv.quotedLineBreaks`` says that delivered CSV may have line breaks inside quotes."""
+    return spark.conf.get(QUOTED_LINE_BREAKS_SETTING, "false").lower() == "true"
 
 
 def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
@@ -46,6 +54,9 @@ def read_files(spark: SparkSession, path: str, schema: StructType, optional: Col
     the job. Values of another type are converted, or null if they don't fit. CSV may use the
     delivered header names. A CSV feed may give months as numbers, also under ``month_num``, and do
     without ``row_id`` and ``loaded_at``; a later record then revises an earlier one.
+
+    A delivered CSV file is split among tasks, unless the session :func:`declares_quoted_line_breaks`.
+    :func:`~sheafcast.sources.csv_scan.scan_csv` splits even such a file.
     """
     file_format = format_of(path)
     if file_format is None:
@@ -55,7 +66,8 @@ def read_files(spark: SparkSession, path: str, schema: StructType, optional: Col
     def load(declared: StructType | None) -> DataFrame:
         if is_stored:
             return Table(spark, path, schema=declared).read()
-        return spark.read.load(path, file_format, declared, **READ_OPTIONS[file_format])
+        splitting = {"multiLine": declares_quoted_line_breaks(spark)} if file_format == "csv" else {}
+        return spark.read.load(path, file_format, declared, **(READ_OPTIONS[file_format] | splitting))
 
     found = load(None)
     if file_format == "csv":
@@ -86,25 +98,25 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
         if any(version.kind == "upsert" for version in versions):
             raise ValueError(f"{name} still holds rows that were replaced; compact() it before streaming it.")
         path += f"/{{{','.join(version.path.rpartition('/')[2] for version in versions)}}}"
-    # By default, Spark would ignore a file that was written over a week before the newest one.
-    reader = spark.readStream.schema(schema_of(name)).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.parquet(path)
+    return _stream_reader(spark, files_per_batch).schema(schema_of(name)).parquet(path)
 
 
 def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.html`` files under a folder, each a whole UTF-8 document, shaped like ``crop_pages``."""
-    return _whole_files(spark, folder, "*.html").select(
-        F.xxhash64("file_path", "changed_at").alias("fetch_id"),
-        "file_path",
-        F.col("changed_at").alias("fetched_at"),
-        F.lit(200).alias("http_status"),
-        F.col("text").alias("html"),
-    )
+    """The ``*.html`` files under a folder, each a whole UTF-8 document, shaped like ``crop_pages``.
+
+    Spark passes over empty files, and over names that start with a dot or an underscore.
+    """
+    return _as_fetches(_whole_files(spark, spark.read, folder, "*.html"))
+
+
+def stream_page_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """:func:`read_page_folder` as a stream, which opens each file once and knows it by its path from then on."""
+    return _as_fetches(_whole_files(spark, _stream_reader(spark, files_per_batch), folder, "*.html"))
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty files under a folder, each as one text, shaped like ``harvest_files``."""
-    return _whole_files(spark, folder, "*").toDF("file_path", "landed_at", "file_text")
+    return _whole_files(spark, spark.read, folder, "*").toDF("file_path", "landed_at", "file_text")
 
 
 def _as_feed(rows: DataFrame) -> DataFrame:
@@ -116,8 +128,9 @@ def _as_feed(rows: DataFrame) -> DataFrame:
         added["month_name"] = F.coalesce(month_name(delivered_month_number(text)), text)
     if "row_id" in present:
         return rows.withColumns(added).drop("month")
-    # A file with multi-line fields is read whole by one task, so these ids rise through each file.
-    position = {"_file": F.col("_metadata.file_path"), "_record": F.monotonically_increasing_id()}
+    # The ids rise through each byte range of a file.
+    position = {"_file": F.col("_metadata.file_path"), "_range_start": F.col("_metadata.file_block_start")}
+    position["_record"] = F.monotonically_increasing_id()
     return number_rows(rows.withColumns(added | position).drop("month"), list(position), "row_id")
 
 
@@ -139,9 +152,26 @@ def _existing_table(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
-def _whole_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=name_pattern, recursiveFileLookup="true")
-    (root,) = matching_paths(spark, folder)
+def _stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default, Spark would ignore a file that was written over a week before the newest one.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def _as_fetches(files: DataFrame) -> DataFrame:
+    return files.select(
+        F.xxhash64("file_path", "changed_at").alias("fetch_id"),
+        "file_path",
+        F.col("changed_at").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("text").alias("html"),
+    )
+
+
+def _whole_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, names: str) -> DataFrame:
+    root = next(iter(matching_paths(spark, folder)), None)
+    if root is None:
+        raise FileNotFoundError(f"There is no folder {folder}.")
+    files = reader.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter=names, recursiveFileLookup="true")
     return files.select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
         _in_utc("modificationTime").alias("changed_at"),

@@ -1,5 +1,7 @@
 """Streams that keep the seasonal table, the monthly table and each series' tail current."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from sheafcast.operators.latest import latest_per_key
 from sheafcast.operators.panel import DELIVERY_ORDER, monthly_history
 from sheafcast.operators.seasons import drop_reason, expand_to_months, seasonal_year
 from sheafcast.runtime import held, together
-from sheafcast.sources.store import Layout, OutputFolder
-from sheafcast.streaming.micro_batches import Pace, keep_current
+from sheafcast.sources.layouts import ByKey, ByYear
+from sheafcast.sources.store import OutputFolder
+from sheafcast.sources.tables import stream_page_folder
+from sheafcast.streaming.micro_batches import Pace, keep_current, merge_stream
 
 
 def stream_page_ingest(
@@ -25,7 +29,7 @@ def stream_page_ingest(
     ``seasonal_by_file`` holds each file's rows nested in one record, so that they are replaced
     together. A page without rows stays on record there, with a ``status`` that says why.
     """
-    files = OutputFolder(spark, output_dir).table("seasonal_by_file", ["file_path"], layout=Layout.by_hash("file_path"))
+    files = OutputFolder(spark, output_dir).table("seasonal_by_file", ["file_path"], layout=ByKey(["file_path"]))
 
     def merge(fetches: DataFrame) -> None:
         pages = fetches.where(is_html_page()).select("file_path", *FETCH_ORDER)
@@ -40,6 +44,33 @@ def stream_page_ingest(
     return keep_current(files, data_dir, "crop_pages", merge, pace).select("file_path", "fetch_id", F.inline("records"))
 
 
+def stream_raw_page_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
+    """Follow a folder of raw ``*.html`` files, and append the rows of each new one to ``seasonal``.
+
+    ``data_dir`` is that folder. The stream remembers the paths that it has taken and never opens them again, so a
+    file must be complete when it gets its name. ``seen_pages`` records every page with a ``status`` that is 'ok'
+    or says why it gives no rows. ``run_no`` tells which run stored a row. The first run is 1; a later one counts
+    only if it finds a new page, and otherwise changes nothing.
+    """
+    out, key = OutputFolder(spark, output_dir), ["file_path"]
+    seasonal, seen = (out.table(name, key, layout=ByKey(key)) for name in ("seasonal", "seen_pages"))
+
+    @cache
+    def run_no() -> int:
+        return (seen.read().agg(F.max("run_no")).first()[0] or 1) + 1 if seen.exists() else 1
+
+    def merge(pages: DataFrame) -> None:
+        # Each table takes a path once, so a batch that is replayed after a stop adds only what is missing.
+        with held(read_grids(pages).withColumn("run_no", F.lit(run_no()))) as grids:
+            seasonal.append(seasonal_records(seasonal.missing(grids)).select(*key, "run_no", *RECORD_COLUMNS))
+            seen.add_missing(grids.select(*key, "run_no", "status"))
+
+    merge_stream(seen, stream_page_folder(spark, data_dir, pace.files_per_batch), merge, pace)
+    return seasonal.read()
+
+
 def stream_seasons_to_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
@@ -48,7 +79,7 @@ def stream_seasons_to_panel(
     Unusable rows go to ``unusable_seasonal_rows`` with a reason.
     """
     out = OutputFolder(spark, output_dir)
-    months = out.table("seasonal_months", SERIES_MONTH, layout=Layout.by_year(F.year("month_start")))
+    months = out.table("seasonal_months", SERIES_MONTH, layout=ByYear(F.year("month_start")))
     unusable = out.table("unusable_seasonal_rows", ["row_id"], growing=["row_id"])
     columns = [*SERIES_MONTH, "row_id", "harvested", "production", "crop_yield"]
 
@@ -71,7 +102,7 @@ def stream_tail_state(
 
     Months are never withdrawn, so a series' last twelve are all that has to be remembered.
     """
-    tails = OutputFolder(spark, output_dir).table("series_tails", SERIES, layout=Layout.by_hash(*SERIES))
+    tails = OutputFolder(spark, output_dir).table("series_tails", SERIES, layout=ByKey(SERIES))
 
     def merge(rows: DataFrame) -> None:
         months = monthly_history(rows, *DELIVERY_ORDER)

@@ -27,6 +27,11 @@ def keep_current(
 ) -> DataFrame:
     """Merge the files of the ``source`` table that ``result`` hasn't seen yet, and return ``result``."""
     stream = read_stream(result.spark, data_dir, source, pace.files_per_batch, follow=pace.poll_seconds > 0)
+    return merge_stream(result, stream, merge, pace)
+
+
+def merge_stream(result: Table, stream: DataFrame, merge: Callable[[DataFrame], None], pace: Pace) -> DataFrame:
+    """Merge what is new in the stream, whose progress is kept with ``result``, and return ``result``."""
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(lambda rows, _: merge(rows))

@@ -15,7 +15,8 @@ from sheafcast.operators.latest import latest_per_key
 from sheafcast.operators.questions import look_up
 from sheafcast.plans.saved import SavedModels
 from sheafcast.runtime import held
-from sheafcast.sources.store import Layout, OutputFolder
+from sheafcast.sources.layouts import ByYear
+from sheafcast.sources.store import OutputFolder
 from sheafcast.streaming.micro_batches import Pace, keep_current
 
 
@@ -24,7 +25,7 @@ def stream_error_monitor(
 ) -> DataFrame:
     """Track each model's error per crop and year in ``yearly_errors``; a rescored month replaces the earlier row."""
     out = OutputFolder(spark, output_dir)
-    scored = out.table("current_predictions", PREDICTION_KEY, layout=Layout.by_year(F.col("yr")))
+    scored = out.table("current_predictions", PREDICTION_KEY, layout=ByYear(F.col("yr")))
     errors = out.table("yearly_errors", ["crop", "model_name", "yr"])
 
     def merge(log: DataFrame) -> None:

@@ -41,6 +41,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def n_rows_scanned(collected: DataFrame) -> int:
+    """How many rows the file scans read when the rows were collected."""
+
+    def below(node) -> int:
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        return sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def task_sizes(rows: DataFrame) -> list[int]:
     """How many of the rows each task of the last stage produces."""
     return list(Counter(rows.withColumn("_task", F.spark_partition_id()).toArrow()["_task"].to_pylist()).values())
