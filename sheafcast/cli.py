@@ -34,7 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("sheafcast").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"sheafcast {arguments.command}").getOrCreate()
+    settings = dict(setting.partition("=")[::2] for setting in arguments.conf)
+    spark = SparkSession.builder.appName(f"sheafcast {arguments.command}").config(map=settings).getOrCreate()
     try:
         result = arguments.run(spark, arguments)
     except (FileNotFoundError, MissingColumnsError, ModelMismatchError) as problem:
@@ -54,6 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data-dir", required=True, help="the folder that holds the input tables")
         command.add_argument("--save-as", metavar="PATH", help="save the result (.csv, .json, .parquet), don't show it")
+        command.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
         command.set_defaults(run=run)
         return command
 
