@@ -1,5 +1,6 @@
 """The inputs of the global models: features per month, label codes and scaling."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,10 +49,15 @@ def scoring_features(feed: DataFrame) -> DataFrame:
 
 def assign_label_codes(feed: DataFrame) -> DataFrame:
     """(kind, label, code): the panel's crops, and its districts, numbered from 0 in code point order."""
-    labels = usable_rows(feed).unpivot([], SERIES, "kind", "label").distinct()
+    return number_labels(usable_rows(feed), SERIES)
+
+
+def number_labels(rows: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """(kind, label, code): the distinct non-null values of each named column, numbered from 0 in code point order."""
+    labels = rows.unpivot([], list(kinds), "kind", "label").where(F.isnotnull("label")).distinct()
     numbered = number_rows(labels, ["kind", "label"], "_number")
     firsts = numbered.groupBy("kind").agg(F.min("_number").alias("_first"))
-    # There are two kinds, hence two rows to broadcast.
+    # There is one row per column to broadcast.
     codes = numbered.join(F.broadcast(firsts), "kind").selectExpr("kind", "label", "_number - _first AS code")
     return stage(codes, "label-codes")
 
@@ -74,7 +80,7 @@ def add_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
     return rows
 
 
-def input_statistics(train: DataFrame) -> DataFrame:
+def input_statistics(train: DataFrame, names: Sequence[str] = SCALED_INPUTS) -> DataFrame:
     """(feature, n_rows, center, spread) of each scaled input; no rows if ``train`` has none.
 
     The spread is the population standard deviation, or 1 for a constant input. MLlib's scaler uses
@@ -83,7 +89,7 @@ def input_statistics(train: DataFrame) -> DataFrame:
     statistics = ", ".join(
         f"""struct('{name}' AS feature, count(*) AS n_rows, avg({name}) AS center,
                    if(min({name}) = max({name}), 1D, stddev_pop({name})) AS spread)"""
-        for name in SCALED_INPUTS
+        for name in names
     )
     return train.selectExpr(f"array({statistics}) AS inputs").select(F.inline("inputs")).where("n_rows > 0")
 

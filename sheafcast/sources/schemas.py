@@ -29,6 +29,10 @@ _TABLES = {
     "prediction_log": """
         log_id bigint, crop string, district string, month_start date, model_name string,
         actual double, predicted double, logged_at timestamp_ntz""",
+    "feature_table": """
+        crop string, district string, month_start date, yr int, production double, harvested double,
+        crop_yield double, month_sin double, month_cos double, lag_1 double, lag_2 double, lag_3 double,
+        lag_6 double, lag_12 double, mean_3 double, mean_6 double, mean_12 double""",
     "champion_map": "series_key string, best_model string, mae double, accuracy double",
     "label_codes": "kind string, label string, code bigint",
     "series_models": f"series_key string, model_name string, trained_through date, {FORECASTER_FIELDS}",
@@ -40,7 +44,7 @@ _TABLES = {
     "orders": "o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz",
     "customer": "c_custkey bigint, c_nationkey int, c_mktsegment string",
     "nation": "n_nationkey int, n_name string",
-    "events": "ts timestamp_ntz, user_id bigint, event_type string, value double",
+    "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double",
 }
 
 # Columns that a delivery may leave out; they read as null.
@@ -48,6 +52,7 @@ OPTIONAL_COLUMNS = {
     "monthly_harvest": ("harvested", "crop_yield"),
     "forecast_requests": ("received_at",),
     "report_requests": ("model_name",),
+    "events": ("event_id",),
 }
 
 
