@@ -1,9 +1,11 @@
-"""The panel operators on other keys, measures and frequencies: sales by month and events by day."""
+"""The panel operators on other keys, measures and frequencies: sales by month, and events by day or one by one."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheafcast.functions.numbers import is_finite
+from sheafcast.functions.numbers import finite_or_null, is_finite
+from sheafcast.functions.tails import LAG_COLUMNS, MEAN_COLUMNS
+from sheafcast.operators.long_series import add_long_series_features
 from sheafcast.operators.windows import Axes, add_lags_and_means, fill_calendar
 from sheafcast.sources.tables import read_table
 
@@ -32,7 +34,21 @@ def orders_monthly_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the daily calendar of event values per user and type, and build weekly lags and means on it."""
-    events = read_table(spark, data_dir, "events").dropna().where(is_finite("value"))
+    events = read_table(spark, data_dir, "events").drop("event_id").dropna().where(is_finite("value"))
     days = events.groupBy(*EVENT_VALUES.keys, F.to_date("ts").alias("event_day")).agg(F.sum("value").alias("day_value"))
     filled = fill_calendar(days, EVENT_VALUES).drop("source_time")
     return add_lags_and_means(filled, EVENT_VALUES, lags=(1, 7), windows=(7,))
+
+
+def long_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill, lag and average every single reading of each event type, without any task taking a whole series.
+
+    Readings follow each other by time, then event id, then value. One that isn't finite is missing and comes last.
+    """
+    events = read_table(spark, data_dir, "events").dropna(subset=["event_type", "ts"])
+    readings = events.select("event_type", "ts", "event_id", finite_or_null("value"))
+    order = ["ts", "event_id", F.asc_nulls_last("value")]
+    features = add_long_series_features(readings, ["event_type"], order, "value")
+    return features.withColumn("is_missing", F.isnull("value")).select(
+        "event_type", "seq_no", "event_id", "is_missing", "filled_value", *LAG_COLUMNS, *MEAN_COLUMNS
+    )

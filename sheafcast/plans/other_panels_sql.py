@@ -1,6 +1,6 @@
 """The results of :mod:`sheafcast.plans.other_panels` in DuckDB SQL."""
 
-from sheafcast.plans.features_sql import lags_and_means
+from sheafcast.plans.series_sql import lags_and_means
 
 ORDERS_MONTHLY_FEATURES = f"""
 SELECT *, {lags_and_means("revenue")}
@@ -27,3 +27,15 @@ WITH sums AS (
 )
 SELECT *, {lags_and_means("day_value", (1, 7), (7,))}
 FROM filled WINDOW w AS (PARTITION BY user_id, event_type ORDER BY event_day)"""
+
+LONG_SERIES_FEATURES = f"""
+WITH readings AS (
+    SELECT event_type, event_id, if(isfinite(value), value, NULL) AS reading,
+           row_number() OVER (PARTITION BY event_type ORDER BY ts, event_id NULLS FIRST, reading NULLS LAST) AS seq_no
+    FROM events WHERE event_type IS NOT NULL AND ts IS NOT NULL
+), filled AS (
+    SELECT event_type, seq_no, event_id, reading IS NULL AS is_missing,
+           last_value(reading IGNORE NULLS) OVER (PARTITION BY event_type ORDER BY seq_no) AS filled_value
+    FROM readings
+)
+SELECT *, {lags_and_means("filled_value")} FROM filled WINDOW w AS (PARTITION BY event_type ORDER BY seq_no)"""
