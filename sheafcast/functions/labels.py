@@ -52,7 +52,12 @@ def mentioned_model(free_text: Column) -> Column:
     )
 
 
+def plain_label(label: Column) -> Column:
+    """The label without outer white space of any kind, in lower case. Accents stay."""
+    return F.lower(F.regexp_replace(label, r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", ""))
+
+
 def fold_label(kind: Column, label: Column) -> Column:
-    """The label without outer white space and case and, for a crop, without a plural ending."""
-    plain = F.lower(F.regexp_replace(label, r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", ""))
+    """The :func:`plain_label`, for a crop without a plural ending."""
+    plain = plain_label(label)
     return F.when(kind == "crop", F.regexp_replace(plain, r"e?s\z", "")).otherwise(plain)
