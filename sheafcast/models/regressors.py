@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sheafcast.functions.labels import GLOBAL_MODELS
-from sheafcast.models.trees import Ensemble, Tree
+from sheafcast.models.tree_sql import sum_of_trees
+from sheafcast.models.trees import Ensemble, Tree, merge_equal_splits
 from sheafcast.sources.schemas import schema_of
 
+COMPILED_NODES_SETTING = "spark.sheafcast.compiledTreeNodes"
+_DEFAULT_COMPILED_NODES = 8000
+
 # Gives the predictions for a batch of unscaled inputs, which it takes by name.
 Predictor = Callable[[Mapping[str, np.ndarray]], np.ndarray]
 
@@ -92,16 +96,25 @@ def with_inputs_renamed(model: Regressor, names: Mapping[str, str]) -> Regressor
 def prediction(model: Regressor, only_where: Column | None = None) -> Column:
     """The model's unclamped prediction from the row's unscaled input columns; null inputs count as 0.
 
-    A linear model is plain Spark SQL. Trees are applied to Arrow batches, because thousands of nested
-    CASE branches exceed what the JVM compiles. Rows outside ``only_where`` are skipped and get null.
+    It runs in the JVM. Planning takes time for every node, so a model with more nodes than
+    ``spark.sheafcast.compiledTreeNodes`` is applied to Arrow batches instead, with the same result.
+    Rows outside ``only_where`` are skipped and get null.
     """
     wanted = F.lit(True) if only_where is None else only_where.eqNullSafe(True)
-    if not model.trees:
-        terms = [
-            f"{one.weight}D * ((coalesce(`{one.feature}`, 0) - {one.center}D) / {one.spread}D)" for one in model.inputs
-        ]
-        return F.when(wanted, F.expr(" + ".join([f"{model.intercept}D", *terms])))
-
+    trees = merge_equal_splits(model.trees)
+    most_nodes = int(SparkSession.active().conf.get(COMPILED_NODES_SETTING, str(_DEFAULT_COMPILED_NODES)))
+    if sum(len(tree.input_pos) for tree in trees) > most_nodes:
+        return _on_arrow_batches(model, wanted)
+    weighted = (one for one in model.inputs if one.weight)
+    terms = [f"{one.weight}D * ((coalesce(`{one.feature}`, 0) - {one.center}D) / {one.spread}D)" for one in weighted]
+    predicted = F.expr(" + ".join([f"{model.intercept}D", *terms]))
+    if trees:
+        features, centers, spreads, _ = zip(*model.inputs)
+        predicted += sum_of_trees(trees, features, np.array(centers), np.array(spreads))
+    return F.when(wanted, predicted)
+
+
+def _on_arrow_batches(model: Regressor, wanted: Column) -> Column:
     predict, names = model.predictor(), [one.feature for one in model.inputs]
 
     @F.arrow_udf("double")
