@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -28,11 +29,13 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # HTML elements by how they lay out and what they hold.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPHS = HEADINGS | frozenset("p pre li dt dd td th caption figcaption summary address legend".split())
-_CONTAINERS = frozenset(
-    """html body main article section div header footer nav aside form fieldset blockquote figure details dialog
-    center hgroup menu ul ol dl table thead tbody tfoot tr""".split()
+CELLS = frozenset(["td", "th"])
+_PARTS_OF_PROSE = frozenset(
+    """p pre li dt dd caption figcaption summary address legend blockquote figure details hgroup ul ol dl table thead
+    tbody tfoot tr""".split()
 )
+BOXES = frozenset("html body main article section div header footer nav aside form fieldset dialog center menu".split())
+_BLOCKS = HEADINGS | CELLS | _PARTS_OF_PROSE | BOXES
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_TEXT = frozenset("template svg canvas object audio video select option button label datalist".split())
 _FURNITURE = frozenset("nav aside footer dialog menu".split())
@@ -40,20 +43,24 @@ _FURNITURE = frozenset("nav aside footer dialog menu".split())
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
 
-# ARIA roles, and words in classes and ids, that sites use for what surrounds an article.
+# ARIA roles for what surrounds an article, and words for it in classes and ids: jargon, and everyday words that
+# may as well name a subject.
 _FURNITURE_ROLES = frozenset("banner navigation complementary contentinfo search menu dialog alert alertdialog".split())
-_FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar masthead topbar footer foot
-    copyright sidebar side aside rail widget related recommended teaser share sharing social ad ads advert adverts
-    advertisement advertising banner promo sponsor sponsored cookie cookies consent gdpr notice disclaimer popup
-    modal newsletter subscribe signup login search comment comments reply replies respond discussion disqus
-    adsbygoogle""".split()
+_JARGON = frozenset(
+    """nav navbar breadcrumb breadcrumbs pagination pager toolbar masthead topbar footer sidebar widget ad ads advert
+    adverts advertisement adsbygoogle promo sponsored popup modal newsletter subscribe signup comment comments
+    disqus""".split()
 )
-# Words for a place or a kind of box, which names such as "topnav" and "commentsection" run together with those.
-_AFFIXES = re.compile(
-    "^(top|bottom|left|right|site|main|sub|user)(?=.)"
-    "|(?<=.)(area|bar|block|box|buttons|container|form|links|list|section|slot|unit|wrap|wrapper)$"
+_FURNITURE_WORDS = _JARGON | frozenset(
+    """navigation menu foot copyright side aside rail related recommended teaser share sharing social advertising
+    banner sponsor cookie cookies consent gdpr notice disclaimer login search reply replies respond
+    discussion""".split()
 )
+# Words for a place or a kind of box, which names such as "topnav" and "commentsection" run together with those.
+_PLACES = "top bottom left right site main sub user".split()
+_BOX_WORDS = """area articles bar block box buttons container form icons links list posts section slot stories tools
+    unit wrap wrapper""".split()
+_AFFIXES = re.compile(f"^({'|'.join(_PLACES)})(?=.)|(?<=.)({'|'.join(_BOX_WORDS)})$")
 _ARTICLE_WORDS = frozenset("article post entry story".split())
 _BODY_WORDS = frozenset("body content text".split())
 # A class such as "has-sidebar" or "tag-social" describes an element instead of naming it.
@@ -64,7 +71,8 @@ _DESCRIBING_WORDS = frozenset("has with without no is tag category layout enable
 class Element:
     """An element and the lines from ``first`` up to ``end`` that it spans; ``parent`` is the block around it.
 
-    ``furniture`` is certain from the tag or role, while ``suspect`` is a guess from its names or place.
+    ``furniture`` is certain from the tag or role, while ``suspect`` is a guess from its names or place, and
+    ``doubtful`` one from a single word that may mean something else.
     Likewise ``content`` is declared, while ``named_body`` and ``named_title`` rest on names like "post-title".
     """
 
@@ -78,6 +86,7 @@ class Element:
     in_article: bool = False
     furniture: bool = False
     suspect: bool = False
+    doubtful: bool = False
     content: bool = False
     named_body: bool = False
     named_title: bool = False
@@ -85,7 +94,7 @@ class Element:
     @property
     def block(self) -> "Element":
         """The element itself if it is a block, or else the block around it."""
-        return self if self.tag in _CONTAINERS or self.tag in _PARAGRAPHS else self.parent
+        return self if self.tag in _BLOCKS else self.parent
 
 
 @dataclass(slots=True)
@@ -93,12 +102,14 @@ class Line:
     """Decoded text with single spaces, and the block that holds it.
 
     A menu is mere links. An ``attributed`` line has a link, a cited name or a time, as a byline does.
+    A time alone rather heads an entry of a live report.
     """
 
     text: str
     holder: Element
     is_menu: bool = False
     attributed: bool = False
+    is_time: bool = False
 
 
 @dataclass
@@ -115,6 +126,7 @@ class _Naming(NamedTuple):
 
     furniture: bool
     header: bool
+    doubtful: bool
     article: bool
     body: bool
     title: bool
@@ -142,27 +154,29 @@ class _Reader:
         self.page = Page(blocks=list(self.open))
         self.n_open = Counter()
         self.pending: list[str] = []
-        self.link_chars, self.n_links, self.attributed = 0, 0, False
+        self.link_chars, self.time_chars, self.n_links, self.attributed = 0, 0, 0, False
 
     def add_text(self, text: str) -> None:
         if not self.open[-1].silent:
             self.pending.append(_decoded(text))
             if self.open[-1].in_link:
                 self.link_chars += _n_alphanumerics(self.pending[-1])
+            if self.n_open["time"]:
+                self.time_chars += _n_alphanumerics(self.pending[-1])
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in ("br", "hr") and not self.open[-1].silent:
             self._break_line()
         if tag in _VOID or tag in ("html", "head", "body") or (tag in _NEVER_TEXT and attributes.endswith("/")):
             return
-        is_block = tag in _CONTAINERS or tag in _PARAGRAPHS
+        is_block = tag in _BLOCKS
         if is_block:
             while (inner := self.open[-1].block.tag) == "p" or inner in _ENDED_BY.get(tag, ()):
                 self.end(inner)
             # The main content is never part of these, so their end tags must have been forgotten.
             for unclosed in ("nav", "header", "aside", "footer") if tag == "main" else ():
                 self.end(unclosed)
-            self._break_line(leave_blank=tag in _CONTAINERS)
+            self._break_line(leave_blank=tag in BOXES)
         elif tag == "a":
             self.end("a")
         around = self.open[-1]
@@ -190,7 +204,7 @@ class _Reader:
     def _close_innermost(self) -> str:
         element = self.open[-1]
         if element.block is element:
-            self._break_line(leave_blank=element.tag in _CONTAINERS)
+            self._break_line(leave_blank=element.tag in BOXES)
         element.end = len(self.page.lines)
         self.n_open[self.open.pop().tag] -= 1
         return element.tag
@@ -198,19 +212,21 @@ class _Reader:
     def _break_line(self, leave_blank: bool = False) -> None:
         text, holder = " ".join("".join(self.pending).split()), self.open[-1].block
         if text or leave_blank:
-            lone_link_in_prose = self.n_links <= 1 and (holder.tag == "p" or holder.tag in HEADINGS)
+            in_prose = holder.tag == "p" or holder.tag in HEADINGS or (holder.tag in CELLS and holder.in_article)
             has_link = self.n_links > 0 or self.link_chars > 0
             mere_links = bool(text) and has_link and 3 * self.link_chars >= 2 * _n_alphanumerics(text)
-            self.page.lines.append(Line(text, holder, mere_links and not lone_link_in_prose, self.attributed))
-        self.pending, self.link_chars, self.n_links, self.attributed = [], 0, 0, False
+            is_menu = mere_links and not (in_prose and self.n_links <= 1)
+            is_time = 0 < self.time_chars == _n_alphanumerics(text)
+            self.page.lines.append(Line(text, holder, is_menu, self.attributed and not is_time, is_time))
+        self.pending, self.link_chars, self.time_chars, self.n_links, self.attributed = [], 0, 0, 0, False
 
     def _describe(self, element: Element, around: Element, attribute_text: str) -> None:
         attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
         tag, role = element.tag, attributes.get("role", "").lower()
         element.classes = attributes.get("class", "")
-        # Classes in code listings name kinds of syntax, and ids of headings repeat their text.
-        in_listing, is_heading = self.n_open["pre"] or self.n_open["code"], tag in HEADINGS
-        naming = _naming("" if in_listing else f"{element.classes} {attributes.get('id', '')}")
+        # Names inside a line never cost it any text, and classes in code listings name kinds of syntax.
+        is_named = tag in _BLOCKS and not (self.n_open["pre"] or self.n_open["code"])
+        naming = _naming(element.classes, attributes.get("id", "")) if is_named else _naming("", "")
         element.in_article = around.in_article or tag in ("article", "main") or naming.article
         element.named_body, element.named_title = naming.body, naming.title
         site_header = not element.in_article
@@ -218,8 +234,9 @@ class _Reader:
         element.furniture = tag in _FURNITURE or role in _FURNITURE_ROLES or (tag == "header" and site_header)
         # An article inside another is how HTML marks a comment on it.
         by_tag = tag == "form" or (tag == "article" and self.n_open["article"] > 0)
-        element.suspect = by_tag or (not is_heading and (naming.furniture or (naming.header and site_header)))
-        inline_furniture = element.block is not element and (element.furniture or element.suspect)
+        element.suspect = by_tag or (tag not in HEADINGS and (naming.furniture or (naming.header and site_header)))
+        element.doubtful = tag in BOXES and naming.doubtful
+        inline_furniture = element.furniture and tag not in _BLOCKS
         element.silent = around.silent or tag in _NEVER_TEXT or _is_hidden(attributes) or inline_furniture
         element.in_link = around.in_link or (tag == "a" and "href" in attributes)
 
@@ -238,15 +255,31 @@ def _n_alphanumerics(text: str) -> int:
 
 
 @lru_cache(maxsize=1024)
-def _naming(names: str) -> _Naming:
-    each_name = ([part.lower() for part in _NAME_PART.findall(name)] for name in names.split())
-    naming = [parts for parts in each_name if _DESCRIBING_WORDS.isdisjoint(parts)]
-    words = {_AFFIXES.sub("", part) for parts in naming for part in parts}.union(*naming)
-    of_article = {later for parts in naming for earlier, later in pairwise(parts) if earlier in _ARTICLE_WORDS}
+def _naming(classes: str, element_id: str) -> _Naming:
+    """A class names furniture if it has a word of jargon or says nothing else. An id often repeats a heading
+    instead, so it must say nothing else, and be more than one everyday word."""
+    *of_classes, of_id = names = [_words_of(name) for name in [*classes.split(), element_id]]
+    words = set().union(*names)
+    by_class = any(_JARGON.intersection(name) or _says_only(name, _FURNITURE_WORDS) for name in of_classes)
+    by_id = _says_only(of_id, _FURNITURE_WORDS) and (len(of_id) > 1 or of_id[0] in _JARGON)
+    of_article = {later for name in names for earlier, later in pairwise(name) if earlier in _ARTICLE_WORDS}
     return _Naming(
-        furniture=bool(words & _FURNITURE_WORDS),
-        header="header" in words,
+        furniture=by_class or by_id,
+        header=any(_says_only(name, {"header"}) for name in names),
+        doubtful=bool(words & _FURNITURE_WORDS) or "header" in words,
         article=bool(words & _ARTICLE_WORDS),
         body=bool(of_article & _BODY_WORDS),
         title="title" in of_article,
     )
+
+
+def _words_of(name: str) -> list[str]:
+    words = [part.lower() for part in _NAME_PART.findall(name)]
+    bare = [word if word in _FURNITURE_WORDS else _AFFIXES.sub("", word) for word in words]
+    return bare if _DESCRIBING_WORDS.isdisjoint(words) else []
+
+
+def _says_only(name: list[str], words: Set[str]) -> bool:
+    """Whether a name has some of the words, and besides them only a place, a kind of box or what it belongs to."""
+    telling = set(name).difference(_PLACES, _BOX_WORDS, _ARTICLE_WORDS)
+    return bool(telling) and telling <= words

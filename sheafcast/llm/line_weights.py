@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from itertools import accumulate
 
-from sheafcast.llm.html_lines import HEADINGS, Element, Line, Page
+from sheafcast.llm.html_lines import CELLS, HEADINGS, Element, Line, Page
 
 Stretch = tuple[int, int]
 # Headings above reader comments in English, German, French and Spanish, with or without their number.
@@ -45,7 +45,10 @@ def title_lines(page: Page) -> list[bool]:
 
 def line_weights(page: Page, is_title: list[bool]) -> list[int]:
     """The length of each line that may belong to the article, and 0 for the others."""
-    lengths = [0 if line.is_menu else len(line.text) for line in page.lines]
+    # A link beside a cell of plain text is a table's data.
+    plain = (line.holder for line in page.lines if line.text and not line.is_menu)
+    data_rows = {holder.parent for holder in plain if holder.tag in CELLS}
+    lengths = [0 if line.is_menu and line.holder.parent not in data_rows else len(line.text) for line in page.lines]
     lengths = _without(lengths, spans(block for block in page.blocks if block.furniture))
     lengths = _without(lengths, _headed_comments(page, lengths))
     titles = sums_by_block(page, is_title)

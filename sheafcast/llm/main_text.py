@@ -4,26 +4,23 @@ Once markup is stripped, an article is a dense stretch of long lines, and what s
 between blank ones. Lengths are summed over a sliding window of lines. The article begins where that sum
 *surges* and ends where it *dives* to zero.
 
-Markup refines this in two ways. It tells which lines weigh nothing (see :mod:`line_weights`). And since a window
-can't tell an article's short last line from a neighbour's first, surge and dive move to the edges of the element
-that carries the stretch. Extraction is one pass without a shuffle.
+Markup only shapes the distribution: clear furniture weighs nothing (see :mod:`line_weights`), and the gaps between
+lines follow the layout (see :mod:`line_gaps`). The result is always whole stretches from a surge to its dive.
+Extraction is one pass without a shuffle.
 """
 
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, compress
-from operator import attrgetter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheafcast.llm.batches import text_function
-from sheafcast.llm.html_lines import HEADINGS, Element, Page, strip_markup
-from sheafcast.llm.line_weights import Stretch, covered, line_weights, next_weighty, spans, sums_by_block, title_lines
-
-_PARTS_OF_PROSE = frozenset("p pre li ul ol dl dt dd blockquote figure".split())
+from sheafcast.llm.html_lines import strip_markup
+from sheafcast.llm.line_gaps import Spacing
+from sheafcast.llm.line_weights import Stretch, line_weights, title_lines
 
 
 @dataclass(frozen=True)
@@ -59,7 +56,7 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
     Character references are decoded, white space within a block becomes one space, and blocks are joined by
     line feeds in page order. Null, empty or textless html gives an empty text; broken or cut-off html gives
     what can be read. Of two equally heavy stretches the earlier wins. Repeated rows stay. Other columns
-    are kept; those named like a result are replaced.
+    are kept; those named like a result are replaced. An empty table gives no rows.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:
@@ -74,95 +71,30 @@ def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     page = strip_markup(html)
     is_title = title_lines(page)
     lengths = line_weights(page, is_title)
-    article = _Layout(page, lengths, is_title, blocks.surge_chars).moved_to_edges(blocks.stretches(lengths))
-    kept = covered(len(lengths), article)
-    return "\n".join(line.text for line, length, keep in zip(page.lines, lengths, kept) if length and keep)
-
-
-class _Layout:
-    """A page's weighed lines, each in its *group*: the innermost block that holds several and is no part of prose."""
-
-    def __init__(self, page: Page, lengths: list[int], is_title: list[bool], long_line: int):
-        self.page, self.lengths, self.is_title, self.long_line = page, lengths, is_title, long_line
-        n_lines = sums_by_block(page, map(bool, lengths))
-        self.group_of: dict[Element, Element] = {}
-        for block in page.blocks:
-            is_group = block.content or (n_lines[block] > 1 and block.tag not in _PARTS_OF_PROSE)
-            self.group_of[block] = block if is_group or block.parent is None else self.group_of[block.parent]
-        self.groups = [self.group_of[line.holder] for line in page.lines]
-        self.n_titles = Counter(compress(self.groups, is_title))
-        self.n_long_lines = Counter(group for group, length in zip(self.groups, lengths) if length >= long_line)
-
-    def moved_to_edges(self, stretches: list[Stretch]) -> list[Stretch]:
-        """The element that carries the stretches, its like siblings and its title; on a flat page, the stretches.
-
-        A title over long lines is the article, even if another group is heavier. That one joins it if it carries
-        the prose straight on, or if it has several long lines and the title just one, which may be a summary.
-        """
-        heaviest, n_long = self._heaviest(stretches), self.n_long_lines
-        story = max(self.n_titles, key=n_long.__getitem__, default=heaviest)
-        if not n_long[story] or (heaviest.first <= story.first and story.end <= heaviest.end):
-            carriers = [heaviest]
-        elif n_long[story] == 1 < n_long[heaviest] or self._carries_on(story, heaviest):
-            carriers = sorted([story, heaviest], key=attrgetter("first"))
-        else:
-            carriers = [story]
-        if any(carrier.parent is None for carrier in carriers):
-            return [self._within_paragraphs(*stretch) for stretch in stretches]
-        kin = [block for carrier in carriers for block in self._like_siblings(_article_around(carrier))]
-        return spans(kin) + self._title_before(kin[0].first, kin[-1].end)
-
-    def _heaviest(self, stretches: list[Stretch]) -> Element:
-        """The group that holds the most text of the stretches directly.
-
-        Text one level deeper counts half, so that a list of comments doesn't outweigh plain paragraphs, and
-        a group with the page's title counts double.
-        """
-        credit = Counter({self.page.blocks[0]: 0})
-        for line in (line for first, end in stretches for line in range(first, end) if self.lengths[line]):
-            group = self.groups[line]
-            credit[group] += 2 * self.lengths[line]
-            if group.parent and self.group_of[group.parent].parent:
-                credit[self.group_of[group.parent]] += self.lengths[line]
-        return max(credit, key=lambda group: credit[group] * (1 + (group in self.n_titles)))
-
-    def _carries_on(self, earlier: Element, later: Element) -> bool:
-        """Whether the next line after ``earlier`` is a long one or a plain heading of ``later``."""
-        number = next_weighty(self.lengths)[earlier.end]
-        if not later.first <= number < later.end:
-            return False
-        line = self.page.lines[number]
-        return self.lengths[number] >= self.long_line or (line.holder.tag == "h2" and not line.attributed)
-
-    def _within_paragraphs(self, first: int, end: int) -> Stretch:
-        """A stretch that is mostly paragraphs, without the loose text before and after them."""
-        tags = ((line, self.page.lines[line].holder.tag) for line in range(first, end) if self.lengths[line])
-        prose = [line for line, tag in tags if tag in _PARTS_OF_PROSE or tag in HEADINGS]
-        is_most = 2 * sum(self.lengths[line] for line in prose) > sum(self.lengths[first:end])
-        return (prose[0], prose[-1] + 1) if is_most else (first, end)
-
-    def _like_siblings(self, carrier: Element) -> list[Element]:
-        if not carrier.classes and carrier.tag not in ("section", "article"):
-            return [carrier]
-        likeness = (carrier.parent, carrier.tag, carrier.classes)
-        return [block for block in self.page.blocks if (block.parent, block.tag, block.classes) == likeness]
-
-    def _title_before(self, first: int, end: int) -> list[Stretch]:
-        """The title just before lines that have none. Beyond a menu, it names the site if they open with a heading."""
-        lines = self.page.lines
-        before = [line for line in range(first) if self.lengths[line]][-3:]
-        titles = [line for line in before if self.is_title[line]]
-        if not titles or any(self.is_title[first:end]):
-            return []
-        is_headed = lines[next_weighty(self.lengths)[first]].holder.tag in HEADINGS
-        names_the_site = is_headed and any(line.is_menu for line in lines[titles[-1] : first])
-        return [] if names_the_site else [(titles[-1], titles[-1] + 1)]
-
-
-def _article_around(block: Element) -> Element:
-    """The outermost article that holds the block, or else the block itself."""
-    around = block
-    while around := around.parent:
-        if around.tag == "article":
-            block = around
-    return block
+    spacing = Spacing(page, lengths, is_title, blocks.surge_chars)
+    rows = spacing.rows(blocks.window)
+    bounds = blocks.stretches([0 if line is None else lengths[line] for line in rows])
+    stretches = [[line for line in rows[first:end] if line is not None] for first, end in bounds]
+    return "\n".join(page.lines[line].text for kept in _of_the_article(stretches, lengths, spacing) for line in kept)
+
+
+def _of_the_article(stretches: list[list[int]], lengths: list[int], spacing: Spacing) -> Iterator[list[int]]:
+    """The stretch with a title over long lines, or else the heaviest, and the stretches that belong with it.
+
+    Those stand in the same box, or have several long lines that carry it straight on. A title over a single
+    long line may be a mere summary, so the heaviest stretch joins that too.
+    """
+
+    def n_long(stretch: list[int]) -> int:
+        return sum(spacing.is_long[line] for line in stretch)
+
+    heaviest = max(stretches, key=lambda stretch: sum(lengths[line] for line in stretch), default=[])
+    titled = (stretch for stretch in stretches if n_long(stretch) and any(spacing.is_title[line] for line in stretch))
+    story, last_kept = max(titled, key=n_long, default=heaviest), None
+    own_boxes, is_summary = {spacing.boxes[line] for line in story}, n_long(story) == 1
+    for stretch in stretches:
+        follows = last_kept is not None and spacing.carries_on(last_kept, stretch[0])
+        is_sequel = n_long(stretch) > 1 and (follows or (is_summary and stretch is heaviest))
+        if is_sequel or spacing.boxes[max(stretch, key=lengths.__getitem__)] in own_boxes:
+            last_kept = stretch[-1]
+            yield stretch

@@ -70,7 +70,11 @@ LAYOUTS = {
     "headed menus": f"<main><h1>The title</h1><div><h2>Contents</h2>{MENU}</div>{BODY}<h3>Read more</h3>{MENU}</main>",
     "links in a line": f'<div><a href="/">Up</a> | <a href="/a">FAQ</a> | <a href="/b">Map</a><br>{STORY}</div>',
     "flat with a footer": f"<div>{MENU}</div>{STORY}<div>{NOISE}</div>",
+    "title in a header": f'{MENU}<div class="page-header"><h1>The title</h1></div><div><div>{BODY}</div></div>',
+    "doubtful names": f'<div id="menu">Home, News</div><div>{STORY}</div><div class="related-reading">{BODY}</div>',
 }
+UNNAMED = ["unnamed", "table", "flat", "site name", "one huge comment", "long notice", "many teasers"]
+UNNAMED += ["title from the head", "flat with a footer", "doubtful names"]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -99,6 +103,55 @@ def test_articles_that_resemble_their_surroundings_stay_whole(html):
     assert main_text(html).split() == re.sub("<[^>]*>", " ", html).split()
 
 
+SUBJECTS = ["discussion", "side-effects", "binary-search", "social-history", "advertising", "ad-hoc-networks"]
+PARTS_OF_ARTICLES = {
+    "subjects": "".join(f'<section id="{name}"><h2>{name}</h2><p>{NOISE}</p></section>' for name in SUBJECTS),
+    "named link": '<p>The law was <a class="related-link" href="/">not approved</a> by the <b class="ad">senate</b>',
+    "anchored heading": f'<h2><span id="Side_effects">Side effects</span></h2><p>{NOISE}</p>',
+    "linked cells": "<table><tbody>" + '<tr><td><a href="/land">A country</a><td>12' * 5 + "</table>",
+    "unlike boxes": "".join(f'<div class="{name}"><p>{NOISE}</p><p>{NOISE}</p></div>' for name in ("a", "b", "c")),
+    "deep like boxes": f'<div class="row"><div><div class="col"><p>{NOISE}</p></div></div></div>' * 3,
+    "live blog": "".join(f"<div><time>12:0{n}</time><p>{prose(n, 40)}</p></div>" for n in range(4)),
+    "embedded figure": f"<div><div><div><figure><figcaption>A map</figure></div></div></div><p>{NOISE}</p>",
+}
+
+
+@pytest.mark.parametrize("wrapper", ["article", "main", "div"])
+@pytest.mark.parametrize("part", PARTS_OF_ARTICLES)
+def test_no_part_of_an_article_is_lost_for_its_names_or_its_markup(wrapper, part):
+    article = f"<{wrapper}>{STORY}{PARTS_OF_ARTICLES[part]}</{wrapper}>"
+    page = f"<div>{MENU}</div>{article}<div>{MENU}{NOISE}</div>"
+    assert main_text(page).split() == re.sub("<[^>]*>", " ", article).split()
+
+
+@pytest.mark.parametrize("layout", UNNAMED)
+def test_without_surges_and_dives_unnamed_surroundings_would_stay(layout, monkeypatch):
+    monkeypatch.setattr(LineBlocks, "stretches", lambda _, lengths: [(0, len(lengths))])
+    assert set(main_text(LAYOUTS[layout]).split("\n")) > set(LINES)
+
+
+def by_naive_line_blocks(html, window, surge_chars):
+    """Every div tag and menu item becomes a blank line, and every paragraph a line of text."""
+    lines = re.findall("</?div>|<li>.*?</li>|<p>(.*?)</p>", html) + [""] * window
+    sums = [sum(map(len, lines[at : at + window])) for at in range(len(lines))]
+    kept, foot = [], 0
+    for dive in (at for at, total in enumerate(sums) if total == 0):
+        if any(lines[at] and sums[at] >= min(surge_chars, max(sums)) for at in range(foot, dive)):
+            kept += filter(None, lines[foot:dive])
+        foot = dive
+    return "\n".join(kept)
+
+
+@given(
+    st.lists(st.sampled_from(["<div></div>", '<li><a href="/">Home</a></li>', MENU]) | st.integers(1, 30)),
+    st.integers(1, 5),
+    st.integers(1, 300),
+)
+def test_plain_pages_equal_the_naive_method(parts, window, surge_chars):
+    html = "".join(part if isinstance(part, str) else f"<p>{prose(at, part)}</p>" for at, part in enumerate(parts))
+    assert main_text(html, LineBlocks(window, surge_chars)) == by_naive_line_blocks(html, window, surge_chars)
+
+
 def test_stretches_run_from_a_surge_to_the_next_dive():
     lengths = [9, 0, 0, 0, 5, 70, 0, 60, 0, 0, 4, 0, 0, 0, 30, 0, 0, 0, 200]
     assert LineBlocks(window=3, surge_chars=100).stretches(lengths) == [(4, 11), (18, 19)]
