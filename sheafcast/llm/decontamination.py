@@ -1,26 +1,30 @@
 """Finding benchmark text in training documents, also where some words were replaced.
 
-Texts are compared as lower-cased terms without punctuation. A *spaced seed* hashes the terms under the
-ones of a mask and skips those under its zeros, so it survives substitutions there. The masks are chosen
-so that every overlap holds a seed. Seeds of both sides are joined, and each hit is verified on the terms
-around it. A bit filter of the benchmark's seeds keeps all other text out of the join, so the corpus is
+Texts are compared as lower-cased terms without punctuation; each Han ideograph is a term. A *spaced seed* hashes
+the terms under the ones of a mask and skips those under its zeros, so it survives substitutions there. The masks
+are chosen so that every overlap holds a seed. Seeds of both sides are joined, and each hit is verified on the
+terms around it. A bit filter of the benchmark's seeds keeps all other text out of the join, so the corpus is
 scanned but not shuffled.
+
+A *crowded* seed, such as one in a benchmark's fixed instructions, would pair each document that has it with every
+item that has it. It is joined together with two of the rarer terms around it, which any overlap must have as well.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheafcast.llm.arrays import as_lists, as_structs, bounds_of, owners_of, ranges
 from sheafcast.llm.batches import text_function
 from sheafcast.llm.words import Words, split_terms, window_hashes
-from sheafcast.operators.joins import join_lookup
+from sheafcast.operators.joins import join_lookup, with_group_summary
 from sheafcast.runtime import never_broadcast, stage
 
 # The filter never exceeds 32 MB. A larger benchmark lets more seeds through to the join, and changes no result.
@@ -29,6 +33,8 @@ _FILTER_BITS_PER_SEED = 256
 _PROBE_SHIFTS = (0, 18, 36)
 # Hits within one such stretch of a document share one excerpt of its terms.
 _EXCERPT_TERMS = 64
+# A seed with more places in the benchmark than this is crowded.
+_CROWD_SIZE = 32
 _SEEDS_TYPE = "seeds array<struct<seed: long, position: long>>"
 
 
@@ -36,18 +42,19 @@ _SEEDS_TYPE = "seeds array<struct<seed: long, position: long>>"
 class OverlapRule:
     """An overlap is ``min_matches`` equal terms in line, with up to ``max_substitutions`` others among them.
 
-    An item with fewer terms must occur whole; one with fewer than ``min_item_terms`` is too common a phrase
-    to be evidence and matches nothing. Masks that could miss an overlap are refused.
+    An item with fewer terms must occur whole, however short it is. Raise ``min_item_terms`` if a benchmark has
+    items so short that they are common phrases. Masks that could miss an overlap are refused.
     """
 
     min_matches: int = 12
     max_substitutions: int = 3
-    min_item_terms: int = 8
+    min_item_terms: int = 1
     masks: tuple[str, ...] = ("1111111", "111010111", "1110011011", "11011000111", "1110000100111")
 
     def __post_init__(self):
-        layouts = [*combinations(range(self.window), self.min_matches), range(self.min_item_terms)]
-        for matches in map(set, layouts):
+        if self.min_matches < 2 or self.min_item_terms < 1:
+            raise ValueError("An overlap needs at least two terms, and a whole item one.")
+        for matches in map(set, combinations(range(self.window), self.min_matches)):
             if not any(matches.issuperset(start + one for one in ones) for ones in self.offsets for start in matches):
                 raise ValueError(f"No mask fits matches at the positions {sorted(matches)}.")
 
@@ -61,24 +68,28 @@ class OverlapRule:
         """The positions of each mask's ones."""
         return [[place for place, bit in enumerate(mask.strip("0")) if bit == "1"] for mask in self.masks]
 
+    def shapes(self, short_sizes: Sequence[int]) -> dict[int, Sequence[int]]:
+        """The offsets of each kind of seed by its number: the masks, and minus its size for a short item's one."""
+        return dict(enumerate(self.offsets)) | {-size: range(size) for size in short_sizes}
+
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The overlaps of docs (doc_id, text) with a benchmark (item_id, text), one row per alignment of the two.
 
     Columns: doc_id, text_hash, item_id, n_matches, and first_term, last_term and item_first_term, counted
     from 0. Null and empty texts match nothing, texts of any length count in full, and repeated rows on
-    either side count once. Null ids are ids like any other. Other columns are ignored.
+    either side count once. Null ids are ids like any other. Other columns are ignored, and if either table is
+    empty there are no overlaps.
     """
     described = text_function(partial(_describe_items, rule=rule), f"terms array<long>, {_SEEDS_TYPE}")
     items = benchmark.select("item_id", "text").distinct().select("item_id", described("text").alias("item"))
     items = stage(items.select(F.monotonically_increasing_id().alias("item_no"), "item_id", "item.*"), "benchmark")
-    items = items.where(F.size("terms") >= rule.min_item_terms)
-    item_seeds = items.select("item_no", F.inline("seeds")).withColumnRenamed("position", "item_position")
-
-    excerpts = stage(_excerpts(docs, _seed_filter(item_seeds), rule), "excerpts")
-    hits = join_lookup(excerpts.select("excerpt_no", F.inline("seeds")), item_seeds, ["seed"], "excerpt_no")
-    alignments = hits.select("excerpt_no", "item_no", (F.col("item_position") - F.col("position")).alias("shift"))
-    aligned = alignments.distinct().join(never_broadcast(excerpts.drop("seeds")), "excerpt_no")
+    size = F.size("terms")
+    items = items.where(size >= rule.min_item_terms)
+    (short_sizes,) = items.where(size < rule.min_matches).agg(F.collect_set(size)).first()
+    seed_filter = _seed_filter(items.select(F.inline("seeds")))
+    excerpts = stage(_excerpts(docs, seed_filter, rule.shapes(short_sizes), rule.window), "excerpts")
+    aligned = _alignments(excerpts, items, rule).join(never_broadcast(excerpts.drop("seeds")), "excerpt_no")
     item_terms = items.select("item_no", "item_id", F.col("terms").alias("item_terms"))
     return _verify(join_lookup(aligned, item_terms, ["item_no"], "excerpt_no"), rule)
 
@@ -89,7 +100,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     A clean row has an empty list and 0. Odd rows are treated as by :func:`find_overlaps`; each gets its own result.
     """
     found = find_overlaps(docs, benchmark, rule).groupBy(_document(F.col("text_hash")))
-    found = found.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("n_matches").alias("n_matches"))
+    item_ids = F.sort_array(F.collect_set(F.struct("item_id")))["item_id"]
+    found = found.agg(item_ids.alias("item_ids"), F.max("n_matches").alias("n_matches"))
     rows = docs.select(_document(F.xxhash64("text")))
     return join_lookup(rows, stage(found, "contaminated"), ["document"], "document", "left").select(
         "document.doc_id",
@@ -111,31 +123,39 @@ def _document(text_hash: Column) -> Column:
     return F.struct("doc_id", text_hash.alias("text_hash")).alias("document")
 
 
+def _terms(texts: pa.Array) -> Words:
+    return split_terms(pc.replace_substring_regex(texts, r"\p{Han}", r" \0 "))
+
+
 def _seeds(
-    terms: Words, hashes: np.ndarray, rule: OverlapRule, seed_filter: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The seeds that lie within one text and pass the filter, and the term at which each begins, in order."""
+    terms: Words, hashes: np.ndarray, shapes: Mapping[int, Sequence[int]], seed_filter: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The seeds that lie within one text and pass the filter, the term at which each begins, and its kind, in order."""
 
-    def by_mask() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for number, offsets in enumerate(rule.offsets):
-            seeds = window_hashes(hashes, offsets) ^ np.uint64(number)
+    def by_shape() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for kind, offsets in shapes.items():
+            seeds = window_hashes(hashes, offsets) ^ np.int64(kind).view(np.uint64)
             starts = np.arange(len(seeds))
             for shift in _PROBE_SHIFTS if seed_filter is not None else ():
                 bits = (seeds >> np.uint64(shift)).view(np.int64) & (8 * len(seed_filter) - 1)
                 passing = np.flatnonzero(seed_filter.take(bits >> 3) >> (bits.astype(np.uint8) & 7) & 1)
                 seeds, starts = seeds[passing], starts[passing]
-            inside = starts + offsets[-1] < terms.bounds[terms.texts_of(starts) + 1]
-            yield seeds[inside].view(np.int64), starts[inside]
+            inside = np.flatnonzero(starts + offsets[-1] < terms.bounds[terms.texts_of(starts) + 1])
+            yield seeds[inside].view(np.int64), starts[inside], np.full(len(inside), kind)
 
-    seeds, starts = map(np.concatenate, zip(*by_mask()))
+    seeds, starts, kinds = map(np.concatenate, zip(*by_shape()))
     order = np.argsort(starts, kind="stable")
-    return seeds[order], starts[order]
+    return seeds[order], starts[order], kinds[order]
 
 
 def _describe_items(texts: pa.Array, rule: OverlapRule) -> pa.Array:
-    terms = split_terms(texts)
+    """An item that must occur whole has just one seed, of all its terms."""
+    terms = _terms(texts)
     hashes = terms.hashes()
-    seeds, starts = _seeds(terms, hashes, rule)
+    seeds, starts, kinds = _seeds(terms, hashes, rule.shapes(range(1, rule.min_matches)))
+    sizes = terms.counts[terms.texts_of(starts)]
+    is_own = np.where(sizes < rule.min_matches, kinds == -sizes, kinds >= 0)
+    seeds, starts = seeds[is_own], starts[is_own]
     placed = as_structs(seed=seeds, position=starts - terms.bounds[terms.texts_of(starts)])
     return as_structs(terms=as_lists(hashes, terms.bounds), seeds=as_lists(placed, starts.searchsorted(terms.bounds)))
 
@@ -151,20 +171,20 @@ def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
     return seed_filter.view(np.uint8)
 
 
-def _excerpts(docs: DataFrame, seed_filter: np.ndarray, rule: OverlapRule) -> DataFrame:
+def _excerpts(docs: DataFrame, seed_filter: np.ndarray, shapes: Mapping[int, Sequence[int]], window: int) -> DataFrame:
     """Short stretches of each document's terms around the seeds that pass the filter, with those seeds."""
     shared_filter = docs.sparkSession.sparkContext.broadcast(seed_filter)
 
     def cut(texts: pa.Array) -> pa.Array:
-        terms = split_terms(texts)
+        terms = _terms(texts)
         hashes = terms.hashes()
-        seeds, starts = _seeds(terms, hashes, rule, shared_filter.value)
+        seeds, starts, _ = _seeds(terms, hashes, shapes, shared_filter.value)
         stretches = starts - (starts - terms.bounds[terms.texts_of(starts)]) % _EXCERPT_TERMS
         hit_bounds = np.append(np.flatnonzero(np.diff(stretches, prepend=-1)), len(starts))
         first_hits, last_hits = starts[hit_bounds[:-1]], starts[hit_bounds[1:] - 1]
         owners = terms.texts_of(first_hits)
-        firsts = np.maximum(first_hits - rule.window, terms.bounds[owners])
-        sizes = np.minimum(last_hits + rule.window, terms.bounds[owners + 1]) - firsts
+        firsts = np.maximum(first_hits - window, terms.bounds[owners])
+        sizes = np.minimum(last_hits + window, terms.bounds[owners + 1]) - firsts
         found = as_structs(
             offset=firsts - terms.bounds[owners],
             terms=as_lists(hashes[ranges(firsts, sizes)], bounds_of(sizes)),
@@ -178,6 +198,56 @@ def _excerpts(docs: DataFrame, seed_filter: np.ndarray, rule: OverlapRule) -> Da
     return rows.withColumn("excerpt_no", F.monotonically_increasing_id())
 
 
+def _alignments(excerpts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The distinct (excerpt_no, item_no, shift) that seeds suggest."""
+    hits = excerpts.select("excerpt_no", "terms", F.inline("seeds"))
+    places = items.select("item_no", "terms", F.inline("seeds")).withColumn("item_position", F.col("position"))
+    by_seed = places.where(F.size("terms") >= rule.min_matches).groupBy("seed").count()
+    crowded = stage(by_seed.where(F.col("count") > _CROWD_SIZE).select("seed"), "crowded-seeds")
+    roomy_places = join_lookup(places.drop("terms", "position"), crowded, ["seed"], "item_no", "left_anti")
+    found = join_lookup(hits.drop("terms"), roomy_places, ["seed"], "excerpt_no").drop("seed")
+    if not crowded.isEmpty():
+        hits = join_lookup(hits.withColumn("terms", _around_seed(rule)), crowded, ["seed"], "excerpt_no")
+        places = join_lookup(places.withColumn("terms", _around_seed(rule)), crowded, ["seed"], "item_no")
+        found = found.unionByName(_through_rare_surroundings(hits, places, rule))
+    return found.select("excerpt_no", "item_no", (F.col("item_position") - F.col("position")).alias("shift")).distinct()
+
+
+def _around_seed(rule: OverlapRule) -> Column:
+    """The terms that the shortest overlaps with this seed can cover, each hashed with the seed and its offset."""
+
+    def placed(offset: Column) -> Column:
+        term = F.get("terms", (F.col("position") + offset).cast("int"))
+        return F.when(term.isNotNull(), F.xxhash64("seed", offset, term))
+
+    first = min(offsets[-1] for offsets in rule.offsets) + 1 - rule.window
+    return F.array_compact(F.transform(F.sequence(F.lit(first), F.lit(rule.window - 1)), placed))
+
+
+def _through_rare_surroundings(hits: DataFrame, places: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Join hits and places of crowded seeds, which both have the ``terms`` of :func:`_around_seed`.
+
+    An overlap shares ``min_matches`` of those terms. So it still shares two after the commonest others have been
+    taken from the item's, and every pair of the rest serves as a key. Places with equal terms are joined as one.
+    """
+
+    def pair_keys(terms: str) -> Column:
+        def with_later(term: Column, rank: Column) -> Column:
+            return F.transform(F.slice(terms, rank + 2, F.size(terms)), lambda later: later.bitwiseXOR(term))
+
+        return F.explode(F.flatten(F.transform(terms, with_later))).alias("key")
+
+    places = stage(places.select(F.xxhash64("terms").alias("context"), "terms", "item_no", "item_position"), "contexts")
+    terms = places.dropDuplicates(["context"]).select("context", F.explode("terms").alias("term"))
+    counted = with_group_summary(terms, ["term"], "context", n_contexts=F.count("*"))
+    by_commonness = F.sort_array(F.collect_list(F.struct("n_contexts", "term")), asc=False)["term"]
+    rare = counted.groupBy("context").agg(F.slice(by_commonness, rule.min_matches - 1, 2 * rule.window).alias("terms"))
+    keys = stage(rare.select("context", pair_keys("terms")), "rare-pairs")
+    probes = hits.select("excerpt_no", "position", pair_keys("terms"))
+    matched = join_lookup(probes, keys, ["key"], "excerpt_no").drop("key").distinct()
+    return join_lookup(matched, places.drop("terms"), ["context"], "excerpt_no").drop("context")
+
+
 def _verify(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     """Lay each excerpt along its item, and keep the equal terms that belong to a dense enough run."""
     places = F.sequence(F.lit(0), F.size("terms") - 1)

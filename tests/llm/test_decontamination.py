@@ -31,7 +31,7 @@ def brute_force_overlaps(docs, items):
                 diagonals[item_id, needed, place - at].append(at)
         for (item_id, needed, lead), equal in diagonals.items():
             runs = [equal[start : start + needed] for start in range(len(equal) - needed + 1)]
-            if needed >= 8 and (covered := {at for run in runs if run[-1] - run[0] < needed + 3 for at in run}):
+            if covered := {at for run in runs if run[-1] - run[0] < needed + 3 for at in run}:
                 found.append((doc_id, item_id, len(covered), min(covered), max(covered), min(covered) + lead))
     return sorted_rows(found)
 
@@ -65,6 +65,38 @@ def test_a_benchmark_beyond_filter_and_broadcast_gives_the_same(spark, monkeypat
         assert sorted_rows(found) == brute_force_overlaps(docs, items)
 
 
+def test_seeds_that_count_as_crowded_give_the_same(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_CROWD_SIZE", 0)
+    docs, items = corrupted_copies()
+    found = find_overlaps(documents(spark, docs), spark.createDataFrame(items, BENCHMARK)).select(COLUMNS)
+    assert sorted_rows(found) == brute_force_overlaps(docs, items)
+
+
+def test_a_phrase_of_all_items_and_all_documents_does_not_pair_them(spark, monkeypatch):
+    counts, alignments = [], decontamination._alignments
+
+    def counting(*arguments):
+        rows = alignments(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(decontamination, "_alignments", counting)
+    texts = [(n, f"own{n} " * 9 + prose(1, 11 - n % 5) + f" own{n}" * 9) for n in range(1500)]
+    docs, items = texts[:1001], texts[1000:]
+    found = find_overlaps(documents(spark, docs), spark.createDataFrame(items, BENCHMARK))
+    assert found.select("doc_id", "item_id").collect() == [(1000, 1000)] and counts[0] < len(docs) + len(items)
+
+
+def test_short_and_chinese_items_are_found_whole(spark):
+    items = ["Who wrote the novel Zorp and Wug?", "Define wug", "太阳系中最大的行星是哪一颗？", "谁写了这本书"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), BENCHMARK)
+    texts = [items[0], f"{prose(1, 30)} define: WUG.", f"老师问{items[2]}没人回答", "是谁写了这本书呢", "谁写了那本书"]
+    docs = documents(spark, list(enumerate([*texts, items[0].replace("the", "a")])))
+    found = [(0, True, [0], 7), (1, True, [1], 2), (2, True, [2], 13), (3, True, [3], 6)]
+    assert sorted(flag_contamination(docs, benchmark).collect()) == [*found, (4, False, [], 0), (5, False, [], 0)]
+    assert {row.doc_id for row in find_overlaps(docs, benchmark, OverlapRule(min_item_terms=7)).collect()} == {0, 2}
+
+
 def test_odd_rows_are_flagged_and_dropped_one_by_one(spark):
     item = prose(1, 20)
     words = item.split()
@@ -72,7 +104,7 @@ def test_odd_rows_are_flagged_and_dropped_one_by_one(spark):
     dirty = [(1, f"{prose(3, 200_000)} {item}"), (None, ",\n".join(words).upper()), *[(3, prose(2, 15))] * 2]
     clean = [(1, prose(4, 50)), (None, None), (4, ""), (5, " ".join(words[:10])), (6, " ".join(words[10:]))]
     docs = with_clashing_columns(documents(spark, dirty + clean))
-    expected = [(1, True, [7], 20), (None, True, [7], 20), (3, True, [], 15), (3, True, [], 15)]
+    expected = [(1, True, [7], 20), (None, True, [7], 20), (3, True, [None], 15), (3, True, [None], 15)]
     expected += [(doc_id, False, [], 0) for doc_id, _ in clean]
     assert sorted_rows(flag_contamination(docs, with_clashing_columns(benchmark))) == sorted_rows(expected)
     kept = drop_contaminated(docs, benchmark)
