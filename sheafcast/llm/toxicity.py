@@ -21,20 +21,23 @@ from sheafcast.llm.arrays import as_lists, as_structs, bounds_of, contained, mix
 from sheafcast.llm.batches import pieces, text_function, with_fields
 from sheafcast.llm.hyperminhash import shingle_sets
 from sheafcast.llm.segments import maximal_segments, surprise
+from sheafcast.llm.similarity import Similarity
 from sheafcast.llm.words import Words, split_terms
-from sheafcast.runtime import spread, stage
+from sheafcast.operators.joins import join_lookup, with_group_summary
+from sheafcast.runtime import spread_scan, stage
 
 MAX_TRAINING_DOCUMENTS = 20_000
-MAX_CUES = 100_000
+# A model with more cues than this is too large to send to tasks, and is refused.
+MAX_CUES = 1_000_000
 _STEM_BYTES = range(3, 9)
-# One text that repeats a term endlessly shouldn't decide about it.
-_MOST_COUNTED_PER_TEXT = 3
 # A cue needs this log-likelihood ratio against "unrelated to the label", and these log-odds.
 _LEAST_EVIDENCE = 8.0
 _LEAST_LOG_ODDS = 2.0
 # A toxic text doesn't speak for cues with less than this share of the evidence for its strongest one.
 _EXPLAINED_SHARE = 0.2
+_COPY = Similarity()
 _FILTER_BITS = 20
+_COUNTS = ("clean_texts", "toxic_texts", "clean_uses", "toxic_uses")
 _RESULT_TYPE = """score double, surprise double, best_segment double, n_terms long,
     passages array<struct<start: long, end: long, log_odds: double, p_value: double>>"""
 
@@ -119,7 +122,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
 
     Passages are (start, end, log_odds, p_value), in code points from 0 with the end excluded. Only the
     text enters a score. A null or empty text has no passage and the model's lowest score. Repeated rows
-    stay and score alike. Other columns are kept; those named like a result are replaced.
+    stay and score alike. Other columns are kept; those named like a result are replaced. An empty table gives no rows.
     """
     scored = with_fields(docs, model.assess("text", significance), ["score", "passages"])
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -131,18 +134,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_training_documents: int = MAX_TRAINING_DOCUMENTS,
-    max_cues: int = MAX_CUES,
-    prior_count: float = 1.0,
+    docs: DataFrame, labels: DataFrame, max_training_documents: int = MAX_TRAINING_DOCUMENTS, prior_count: float = 1.0
 ) -> ToxicityModel:
     """Learn a model from docs (doc_id, text) and labels (doc_id, toxic).
 
-    It sees the whole texts of at most ``max_training_documents`` labelled ids, drawn by hash, and keeps at
-    most ``max_cues`` cues. The Dirichlet prior adds ``prior_count`` uses of each cue, shared between the
-    classes by their size. Null labels and ids are ignored. An id with both labels is toxic, and one with
-    several texts gives the greatest. Without examples of both classes, the model calls nothing toxic.
+    It sees the whole texts of at most ``max_training_documents`` labelled ids, drawn by hash; that is its only
+    bound. Every use of a term counts, and the Dirichlet prior adds ``prior_count`` more, shared between the classes
+    by their size. So that no single repetitive text makes a cue, the texts that have a term must lean toxic too,
+    and be several. Null labels and ids are ignored. An id with both labels is toxic, and one with several texts
+    gives the greatest. Without examples of both classes, the model calls nothing toxic.
     """
     sample = stage(_training_sample(docs, labels, max_training_documents), "toxicity-sample")
     sizes = sample.groupBy("toxic").agg(F.count("*").alias("n_texts"), F.sum("n_terms").alias("n_terms"))
@@ -154,8 +154,8 @@ def fit_toxicity(
     toxic_share = max(n_texts[1] / n_texts.sum(), n_terms[1] / n_terms.sum())
 
     def telling(count_uses) -> pa.Table:
-        counts = sample.mapInArrow(count_uses, "key long, clean long, toxic long")
-        return _telling_cues(counts, toxic_share, prior_count, max_cues)
+        counts = sample.mapInArrow(count_uses, ", ".join(f"{name} long" for name in ["key", *_COUNTS]))
+        return _telling_cues(counts, toxic_share, prior_count)
 
     candidates = _as_cues(telling(_count_features))
     chosen = telling(partial(_count_cues, cues=candidates))
@@ -173,10 +173,10 @@ def _features(terms: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
-    """Labelled texts. Those with the same least shingle count once, so copies can't outvote other texts."""
+    """Labelled texts. Copies with the same label count once, so that they can't outvote other texts."""
 
     def describe(texts: pa.Array) -> pa.Array:
-        shingles, bounds = shingle_sets(texts, 5)
+        shingles, bounds = shingle_sets(texts, _COPY.shingle_words)
         least = np.where(np.diff(bounds) > 0, np.append(shingles.view(np.int64), 0)[bounds[:-1]], 0)
         return as_structs(least_shingle=least, n_terms=split_terms(texts).counts)
 
@@ -185,10 +185,42 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int) ->
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     texts = found.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    described = texts.withColumn("about", text_function(describe, "least_shingle long, n_terms long")("text"))
-    rows = described.select("toxic", "about.least_shingle", F.struct("text", "about.n_terms").alias("example"))
-    examples = rows.groupBy("least_shingle", "toxic").agg(F.min("example").alias("example"))
-    return spread(examples, "least_shingle").select("toxic", "example.*")
+    about = text_function(describe, "least_shingle long, n_terms long")("text")
+    described = texts.withColumns({"about": about, "text_hash": F.xxhash64("text")})
+    examples = stage(described.select("*", "about.*").drop("about"), "labelled-texts")
+    originals = examples.join(F.broadcast(_copies(examples)), "doc_id", "left_anti")
+    return spread_scan(originals, "text_hash").select("toxic", "text", "n_terms")
+
+
+def _copies(examples: DataFrame) -> DataFrame:
+    """The ids of the texts that equal an earlier one of their class, or are confirmed near copies of one.
+
+    A text is compared with the first that has the same least shingle. The sample's bound holds for all these ids.
+    """
+
+    def followers(likeness: str) -> DataFrame:
+        rows = examples.select("doc_id", "toxic", likeness)
+        led = with_group_summary(rows, ["toxic", likeness], "doc_id", leader=F.min("doc_id"))
+        return led.where("doc_id != leader").select("doc_id", "leader")
+
+    @F.arrow_udf("boolean")
+    def are_near(texts: pa.Array, others: pa.Array) -> pa.Array:
+        def is_near(row: int) -> bool:
+            shingles, (_, size, total) = shingle_sets(pa.array([texts[row], others[row]]), _COPY.shingle_words)
+            return bool(_COPY.reached(contained(shingles[:size], shingles[size:]).sum(), size, total - size))
+
+        return pa.array(map(is_near, range(len(texts))), pa.bool_())
+
+    suspects = stage(followers("least_shingle"), "suspected-copies")
+    leaders = examples.selectExpr("doc_id AS leader", "text AS leader_text")
+    pairs = join_lookup(
+        examples.join(F.broadcast(suspects), "doc_id"),
+        leaders.join(F.broadcast(suspects), "leader", "left_semi"),
+        ["leader"],
+        "doc_id",
+    )
+    judged = pairs.select("doc_id", are_near.asNondeterministic()("text", "leader_text").alias("is_near"))
+    return judged.where("is_near").select("doc_id").union(followers("text_hash").select("doc_id"))
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,20 +246,28 @@ def _count_uses(keys: np.ndarray, texts: np.ndarray, toxic: np.ndarray) -> pa.Re
     _, firsts, uses = np.unique(keys + mix(texts.astype(np.uint64)), return_index=True, return_counts=True)
     distinct, numbers = np.unique(keys[firsts], return_inverse=True)
     cells = 2 * numbers + toxic[texts[firsts]]
-    totals = np.bincount(cells, np.minimum(uses, _MOST_COUNTED_PER_TEXT), 2 * len(distinct)).astype(np.int64)
-    return pa.record_batch({"key": distinct.view(np.int64), "clean": totals[::2], "toxic": totals[1::2]})
+    totals = [np.bincount(cells, weights, 2 * len(distinct)).astype(np.int64) for weights in (None, uses)]
+    by_class = [total[toxic_class::2] for total in totals for toxic_class in (0, 1)]
+    return pa.record_batch([distinct.view(np.int64), *by_class], ["key", *_COUNTS])
 
 
-def _telling_cues(counts: DataFrame, toxic_share: float, prior_count: float, max_cues: int) -> pa.Table:
-    """The keys with the most evidence of leaning toxic, and their counts, in the order of the keys."""
-    totals = counts.groupBy("key").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+def _telling_cues(counts: DataFrame, toxic_share: float, prior_count: float) -> pa.Table:
+    """The keys that lean toxic with enough evidence, and their counts, in the order of the keys."""
+    totals = counts.groupBy("key").agg(*(F.sum(name).alias(name) for name in _COUNTS))
     shares = {"clean": 1 - float(toxic_share), "toxic": float(toxic_share)}
-    uses = F.col("clean") + F.col("toxic")
-    evidence = sum(F.col(name) * F.log(F.greatest(name, F.lit(1)) / (uses * share)) for name, share in shares.items())
-    clean, toxic = (F.log(F.col(name) / share + prior_count) for name, share in shares.items())
-    leaning = totals.withColumn("evidence", evidence).where(toxic - clean >= _LEAST_LOG_ODDS)
-    best = leaning.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "key").limit(max_cues)
-    table = best.toArrow()
+
+    def leans(unit: str) -> Column:
+        clean, toxic = (F.log(F.col(f"{name}_{unit}") / share + prior_count) for name, share in shares.items())
+        return toxic - clean >= _LEAST_LOG_ODDS
+
+    uses = F.col("clean_uses") + F.col("toxic_uses")
+    observed = ((F.col(f"{name}_uses"), share) for name, share in shares.items())
+    evidence = sum(own * F.log(F.greatest(own, F.lit(1)) / (uses * share)) for own, share in observed)
+    leaning = totals.withColumn("evidence", evidence).where(leans("uses") & leans("texts") & (F.col("toxic_texts") > 1))
+    telling = stage(leaning.where(F.col("evidence") >= _LEAST_EVIDENCE), "cues")
+    if (n_cues := telling.count()) > MAX_CUES:
+        raise ValueError(f"{n_cues} cues are too many to send to tasks; lower max_training_documents.")
+    table = telling.toArrow()
     return table.take(np.argsort(table["key"].to_numpy().view(np.uint64)))
 
 
@@ -237,7 +277,7 @@ def _as_cues(table: pa.Table) -> Cues:
 
 def _with_log_odds(cues: Cues, counts: pa.Table, n_terms: np.ndarray, prior_count: float) -> ToxicityModel:
     """Scores from each class's posterior mean over the cues and one more outcome, "any other token"."""
-    uses = np.array([counts["clean"].to_numpy(), counts["toxic"].to_numpy()], float)
+    uses = np.array([counts["clean_uses"].to_numpy(), counts["toxic_uses"].to_numpy()], float)
     posterior = np.column_stack([uses, n_terms - uses.sum(axis=1)]) + prior_count * n_terms[:, None] / n_terms.sum()
     clean, toxic = np.log(posterior / posterior.sum(axis=1, keepdims=True))
     return ToxicityModel(cues, (toxic - clean)[:-1], float(toxic[-1] - clean[-1]))

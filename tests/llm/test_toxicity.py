@@ -1,12 +1,14 @@
 import math
 import random
 import zlib
+from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sheafcast.llm import toxicity
 from sheafcast.llm.queries import corpus_table, document_toxicity
 from sheafcast.llm.segments import maximal_segments, surprise
 from sheafcast.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
@@ -58,10 +60,53 @@ def test_every_passage_is_found_wherever_it_lies(spark, model):
     assert [text[passage.start : passage.end] for passage in row.passages] == [first, last]
 
 
+def test_scores_equal_a_token_by_token_recomputation(spark):
+    rng, common = random.Random(8), ["ab", "cd", "ef", "gh"]
+    rates = [0.2 if n < 60 else 0.002 for n in range(300)]
+    texts = [[rng.choice(["xx", "yy"] if rng.random() < rate else common) for _ in range(30)] for rate in rates]
+    texts[0] += ["xx"] * 25
+    docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
+    fitted = fit_toxicity(docs, spark.createDataFrame([(n, int(n < 60)) for n in range(300)], LABELS))
+
+    def posterior(own_texts):
+        counts = Counter("other" if word in common else word for words in own_texts for word in words)
+        prior = counts.total() / sum(map(len, texts))
+        return {word: (counts[word] + prior) / (counts.total() + 3 * prior) for word in ("xx", "yy", "other")}
+
+    toxic, clean = posterior(texts[:60]), posterior(texts[60:])
+    odds = {word: math.log(toxic[word] / clean[word]) for word in toxic}
+    found = [brute_force_segments([odds.get(word, odds["other"]) for word in words]) for words in texts]
+    weakest = min(odds["xx"], odds["yy"])
+    exposure = sum(30 * math.exp(-max([weakest, *(score for *_, score in segments)])) for segments in found[60:])
+    density = (sum(map(bool, found[60:])) + 1) / (exposure + math.exp(-weakest))
+    excesses = [[score - math.log(density * len(words)) for *_, score in own] for words, own in zip(texts, found)]
+    logits = [fitted.intercept + fitted.slope * math.log1p(surprise(own)) for own in excesses]
+    expected = [1 / (1 + math.exp(-logit)) for logit in logits]
+    assert [row.score for row in score_toxicity(docs, fitted).collect()] == pytest.approx(expected)
+    assert sum(expected) == pytest.approx(60 - 0.1 * fitted.intercept)
+
+
+def test_only_true_copies_and_the_stated_bound_shrink_the_sample(spark):
+    rows = [(n, f"{prose(n, 60)} {prose(5000 + n % 3, 40)}") for n in range(1000)]
+    copies = [(1000, rows[0][1]), (1001, rows[0][1]), *((n, f"{prose(7000, 200)} {n}") for n in range(1002, 1010))]
+    docs = documents(spark, rows + copies)
+    labels = docs.select("doc_id", (docs.doc_id == 1001).alias("toxic"))
+    assert toxicity._training_sample(docs, labels, 5000).count() == 1000 + 1 + 1
+    assert toxicity._training_sample(documents(spark, rows), labels, 70).count() == 70
+
+
+def test_a_model_too_large_to_ship_is_refused_and_not_cut(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_CUES", 1)
+    counts = spark.range(2).selectExpr("id AS key", "0L", "50L", "0L", "90L").toDF("key", *toxicity._COUNTS)
+    with pytest.raises(ValueError, match="2 cues"):
+        toxicity._telling_cues(counts, 0.1, 1.0)
+
+
 def test_odd_rows_have_defined_scores(spark, model):
     rows = [(1, None), (2, ""), (None, prose(5, 300)), (4, prose(99, 100)), (5, "wug zorpan"), (5, "wug zorpan")]
     docs = with_clashing_columns(documents(spark, rows))
-    scored = score_toxicity(docs, model)
+    scored = score_toxicity(docs.withColumns({"predicted": docs.kept, "passages": docs.kept}), model)
+    assert len(scored.columns) == len(set(scored.columns))
     assert "Exchange" not in plan_of(scored) and plan_of(scored).count("ArrowEvalPython") == 1
     found = scored.collect()
     assert [row.predicted for row in found] == [0, 0, 0, 0, 1, 1]
