@@ -1,8 +1,8 @@
 """Quality rules for single documents, and verdicts on the hosts that publish them.
 
 Each document is measured once. Failures are counted by host, and each host's rate is shrunk towards a
-beta prior fitted to all hosts, so that a few bad pages don't condemn a small site. A host whose shrunk
-rate is too high loses all its documents, also those that happened to pass.
+beta prior fitted to all hosts, so that a few bad pages don't condemn a small site. A host whose own and
+shrunk rates are both too high loses all its documents, also those that happened to pass.
 """
 
 from dataclasses import dataclass
@@ -23,8 +23,8 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 _IS_SYMBOL = bytes(chr(byte) in SYMBOLS for byte in range(256))
-# The prior weighs as much as this many documents. The upper end applies if hosts differ no more than by chance.
-_PRIOR_WEIGHTS = (2.0, 1000.0)
+# How alike two documents of one host are under a uniform prior, which weighs as much as two documents.
+_UNIFORM_CORRELATION = 1 / 3
 
 
 @dataclass(frozen=True)
@@ -66,29 +66,32 @@ def judge_hosts(measured: DataFrame, rules: QualityRules = QualityRules()) -> Da
     """From measured rows with doc_id and host, each host's n_docs, n_failed, host_failure_rate and host_blocked.
 
     The rate is the posterior mean under a beta prior whose mean and spread are estimated from all
-    hosts. Rows without a host are left out.
+    hosts. The prior can spare a host but never condemn it: its own share of failures must be too high as well.
+    So a host with one document is never blocked unless that fails. Rows without a host are left out.
     """
     by_host = measured.where(F.isnotnull("host")).groupBy("host")
     counts = F.count("*").alias("n_docs"), F.count_if(rules.failed()).alias("n_failed")
     hosts = stage(by_host.agg(*counts, salts_seen("doc_id")), "hosts")
     mean, weight = beta_prior(hosts)
     rate = (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight)
-    return hosts.withColumns({"host_failure_rate": rate, "host_blocked": rate > rules.max_host_failure_rate})
+    blocked = F.least(rate, F.col("n_failed") / F.col("n_docs")) > rules.max_host_failure_rate
+    return hosts.withColumns({"host_failure_rate": rate, "host_blocked": blocked})
 
 
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     """The mean, and the weight alpha + beta, of hosts' true failure rates, by the method of moments.
 
-    Every host counts alike, so a huge one doesn't set the prior. The observed rates vary by
-    mean (1 - mean) (1/n + (1 - 1/n) / (weight + 1)), which is solved for the weight.
+    Every host counts alike, so a huge one doesn't set the prior. The rate of n documents varies by
+    mean (1 - mean) (1/n + (1 - 1/n) c), where the correlation c is 1 / (weight + 1). A host thus tells 1 - 1/n
+    about it, and one with a single document nothing. One imagined host with a uniform prior joins the real
+    ones, so that the weight falls smoothly to 2 as they tell less.
     """
     rate = F.col("n_failed") / F.col("n_docs")
-    mean, variance, by_chance = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("n_docs"))).first()
-    least, most = _PRIOR_WEIGHTS
-    if not variance or by_chance == 1:
-        return mean or 0.0, most
-    correlation = (variance / (mean * (1 - mean)) - by_chance) / (1 - by_chance)
-    return mean, min(max(1 / correlation - 1, least), most) if correlation > 0 else most
+    moments = F.count("*"), F.avg(rate), F.var_pop(rate), F.sum(1 / F.col("n_docs"))
+    n_hosts, mean, variance, by_chance = hosts.agg(*map(F.zeroifnull, moments)).first()
+    beyond_chance = max(n_hosts * variance / (mean * (1 - mean)) - by_chance, 0.0) if variance else 0.0
+    correlation = (beyond_chance + _UNIFORM_CORRELATION) / (n_hosts - by_chance + 1)
+    return mean, 1 / min(correlation, _UNIFORM_CORRELATION) - 1
 
 
 def judge_documents(docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
@@ -96,7 +99,8 @@ def judge_documents(docs: DataFrame, host: Column | str = "source", rules: Quali
 
     A document is kept if it fails no rule and its host isn't blocked. Without a host, it is judged
     alone and has a null rate. A null or empty text fails. Repeated rows each count and each get a
-    result, as do rows without an id. A value exactly at a limit passes. Other columns are ignored.
+    result, as do rows without an id. A value exactly at a limit passes. Other columns are ignored, and an
+    empty table gives no rows.
     """
     measured = stage(measure_documents(docs.select("doc_id", "text", _as_host(host))).drop("text"), "measures")
     judged = join_lookup(measured, judge_hosts(measured, rules).drop("n_docs", "n_failed"), ["host"], "doc_id", "left")
