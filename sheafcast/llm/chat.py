@@ -78,7 +78,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     then by role and text; a null ``seq`` comes last. A message has the last role that its events name. Null
     texts and roles are empty, events of an unknown or null kind are ignored, and events before any
     ``message`` open one themselves. Null conv_ids form one conversation, and null turns its last turn.
-    Other columns are ignored.
+    Other columns are ignored, and an empty log gives no rows.
     """
     kind, turn = F.col("kind"), F.col("turn").cast("long")
     part = part_of_turn(turns_per_part).alias("part")

@@ -61,7 +61,8 @@ def pack_batches(lengths: DataFrame, shape: BatchShape = BatchShape(), seed: int
     bucket that holds most of the corpus is no burden.
 
     A document with no tokens, or a null or negative count, keeps one row of length 0 without a bucket or
-    batch. Repeated rows and rows without an id are packed like any other. Other columns are ignored.
+    batch. Repeated rows and rows without an id are packed like any other. Other columns are ignored, and an
+    empty table gives no rows.
     """
     sequences = stage(_cut(lengths, shape.max_length), "sequences")
     filled = sequences.where(F.col("n_tokens") > 0)

@@ -118,7 +118,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     written, however long. Each is split by always taking the longest piece; where that gets stuck, the word is
     one unknown token. Special tokens are neither added nor recognised. With a BPE vocabulary, the count is
     close to that of its own tokenizer but not equal. A null or empty text has zeros. Repeated rows stay.
-    Other columns are kept; those named like a result are replaced.
+    Other columns are kept; those named like a result are replaced. An empty table gives no rows.
     """
     return with_fields(docs, Automaton.of(vocabulary).count("text"), _FIELDS)
 

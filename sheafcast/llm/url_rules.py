@@ -37,6 +37,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     as for a null or malformed URL, ``rule`` is null and the verdict is ``default``. A rule's null path fits
     every path; a rule without a host fits nothing, and one with an unknown verdict is refused. URLs of any
     length count in full. Repeated rows and rows without an id each get a result. Other columns are ignored.
+    An empty table gives no rows.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default verdict must be one of {VERDICTS}.")

@@ -56,6 +56,7 @@ def write_archive(
     a response and the others as revisits of it. Rows that tie for the largest id are all responses, and a
     null id is the smallest. Null html is an empty payload and a null URL is written as ``about:blank``.
     Pages of any size are stored whole. Other columns are ignored. Records are dated ``date``, or now.
+    An empty table gives an empty index.
 
     Every task attempt writes files under new names, and the index is committed last. So the files of a
     lost or repeated attempt are never read. An existing archive is not overwritten.

@@ -1,4 +1,7 @@
-"""The corpus queries against their DuckDB SQL, on the sample with made-up odd rows mixed in."""
+"""The corpus queries against their DuckDB SQL and plain Python, on the sample with made-up odd rows mixed in."""
+
+import hashlib
+import re
 
 import duckdb
 import pyarrow as pa
@@ -37,3 +40,25 @@ def test_a_query_agrees_with_its_sql(spark, odd_tables, query, sql):
             connection.read_parquet(str(file)).create_view(file.stem)
         expected = connection.sql(sql)
         assert sorted_rows(query(spark, str(odd_tables)).select(expected.columns)) == sorted_rows(expected.fetchall())
+
+
+def test_url_verdicts_equal_trying_every_rule_on_every_url(spark, odd_tables):
+    expected = []
+    for page in pq.read_table(odd_tables / "pages.parquet").to_pylist():
+        host, path = re.search("://([^/?#]*)([^?#]*)|$", page["url"] or "").groups("")
+        host = host.encode().lower().decode()
+        fitting = [one for one in queries.URL_RULES if f".{host}".endswith(f".{one[0]}") and path.startswith(one[1])]
+        *rule, verdict = max(fitting, key=lambda rule: len(rule[0] + rule[1]), default=["allow"])
+        expected.append((page["page_id"], host, path, "".join(rule) or None, verdict))
+    found = queries.page_url_verdicts(spark, str(odd_tables)).select("page_id", "host", "path", "rule", "verdict")
+    assert sorted_rows(found) == sorted_rows(expected)
+
+
+def test_archived_pages_equal_digests_taken_straight_from_the_rows(spark, odd_tables):
+    pages = pq.read_table(odd_tables / "pages.parquet").to_pylist()
+    payloads, expected = [(page["page_id"], (page["html"] or "").encode()) for page in pages], []
+    for page_id, payload in payloads:
+        last = max(other_id for other_id, other in payloads if other == payload) if len(payload) >= 1000 else page_id
+        kind = ("response", None) if last == page_id else ("revisit", last)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    assert sorted_rows(queries.archived_pages(spark, str(odd_tables))) == sorted_rows(expected)
