@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder with the tables documents, labels
 and benchmark. All stages but the last return those rows of ``docs`` that they keep, with every column
-unchanged, whatever it is called. An empty input gives an empty output.
+unchanged, whatever it is called. Every stage takes texts of any length in full, and an empty input gives an
+empty output.
 """
 
 from pyspark.sql import DataFrame, SparkSession
