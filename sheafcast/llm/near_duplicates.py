@@ -4,7 +4,7 @@
 2. Bands of registers put documents into *buckets*. A bucket's *leader* is its most central member,
    and all buckets of one leader merge into a *circle*, so a family meets once and not in every band.
 3. Within a circle, collision-corrected estimates from the stored sketches pick the documents whose
-   texts are worth fetching.
+   texts are worth fetching. A Bloom filter of fixed size keeps the other texts out of that shuffle.
 4. *Crowded* buckets, which come from mass copies and from boilerplate, skip that comparison. Each
    member is checked against one leader, which settles mass copies. An exact prefix filter regroups
    the members by their rarest shingles, which parts those that share only boilerplate, and sets aside
@@ -29,6 +29,7 @@ from sheafcast.llm import hyperminhash
 from sheafcast.llm.arrays import as_lists, as_structs, mix
 from sheafcast.llm.batches import text_function
 from sheafcast.llm.similarity import Similarity, compare_with_leaders, screen_circles, verify_tiles
+from sheafcast.operators.broadcasts import rows_probably_matching
 from sheafcast.operators.components import connected_components
 from sheafcast.operators.joins import join_lookup, salts_seen, with_group_summary
 from sheafcast.runtime import never_broadcast, stage
@@ -58,7 +59,8 @@ def group_near_duplicates(
 
     A null or wordless text has no shingles and is linked with nothing. So is a row without an id,
     which has a null component and is kept. Rows with the same id are one document, linked through any
-    of its texts, and each gets its row. Texts of any length count in full. Other columns are ignored.
+    of its texts, and each gets its row. Texts of any length count in full. Other columns are ignored,
+    and an empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketches = stage(sketch_documents(docs, similarity), "sketches")
@@ -126,7 +128,8 @@ def _links_between_sets(
     wanted = screened.unionByName(crowded, allowMissingColumns=True).groupBy("doc_id")
     wanted = wanted.agg(F.collect_set("circle").alias("circles"), *(F.max(c).alias(c) for c in crowded.columns[1:]))
     sizes = seats.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles"))
-    fetched = docs.join(never_broadcast(wanted.join(never_broadcast(sizes), "doc_id")), "doc_id")
+    wanted = stage(wanted.join(never_broadcast(sizes), "doc_id"), "candidates")
+    fetched = rows_probably_matching(docs, wanted.select("doc_id")).join(never_broadcast(wanted), "doc_id")
     texts = stage(fetched.dropDuplicates(["doc_id", "text"]), "candidate-texts")
 
     members = texts.select(
