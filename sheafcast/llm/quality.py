@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sheafcast.llm.arrays import as_structs, contained, list_sums, mix, owners_of
 from sheafcast.llm.batches import text_function, with_fields
 from sheafcast.llm.words import Words, split_words, window_hashes
+from sheafcast.operators.broadcasts import fits_broadcast
 from sheafcast.operators.joins import join_lookup, salts_seen
 from sheafcast.runtime import stage
 
@@ -120,11 +121,16 @@ def judge_documents(docs: DataFrame, host: Column | str = "source", rules: Quali
 def drop_low_quality(docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`judge_documents` keeps.
 
-    The texts are measured a second time, which costs less than writing or shuffling them.
+    Failing texts are remembered by their hashes. If those are too many to broadcast, the texts are measured a
+    second time instead, which costs less than shuffling them.
     """
-    rows = docs.select("doc_id", "text", _as_host(host), F.struct("*").alias("row"))
-    blocked = judge_hosts(measure_documents(rows.drop("row")), rules).where("host_blocked")
+    text_hash = F.xxhash64("text").alias("text_hash")
+    rows = docs.select("doc_id", "text", text_hash, _as_host(host), F.struct("*").alias("row"))
+    measured = stage(measure_documents(rows.drop("row")).drop("text"), "measures")
+    blocked = judge_hosts(measured, rules).where("host_blocked")
     allowed = join_lookup(rows.drop("text"), blocked, ["host"], "doc_id", "left_anti")
+    if fits_broadcast(failing := measured.where(rules.failed()).select("text_hash")):
+        return allowed.join(F.broadcast(failing), "text_hash", "left_anti").select("row.*")
     return measure_documents(allowed.select("row", "row.text")).where(~rules.failed()).select("row.*")
 
 
