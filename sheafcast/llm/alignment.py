@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sheafcast.llm.arrays import as_lists, as_structs, bounds_of, list_sums, owners_of, ranges
-from sheafcast.llm.batches import bytes_function, pieces, text_function, with_fields
+from sheafcast.llm.batches import bytes_function, pieces
 from sheafcast.llm.encoders import Encoder
 from sheafcast.llm.lockstep import ID_BITS, Alignments, Tokens, merge
 from sheafcast.operators.broadcasts import broadcast_limit
@@ -29,7 +29,7 @@ from sheafcast.runtime import stage
 
 SIZES = ("n_a", "n_b", "n_groups", "n_links")
 SCORES = ("n_best", "count_sum")
-_SCORES_TYPE = ", ".join(f"{name} long" for name in SCORES)
+DIGEST = "groups_sha256"
 # What is left of a 64-bit number beside an id pair.
 _OWNER_BITS = 63 - 2 * ID_BITS
 _BYTES_PER_COUNT = 17
@@ -47,10 +47,9 @@ def align_tokens(docs: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
     """
     if max(len(a.token_bytes), len(b.token_bytes)) > 1 << ID_BITS:
         raise ValueError(f"A tokenizer may have at most {1 << ID_BITS} ids.")
-    result_type = ", ".join([*(f"{name} long" for name in SIZES), "alignment binary, place long"])
-    found = docs.select("doc_id", text_function(partial(_align, encoders=(a, b)), result_type)("text").alias("found"))
-    block = F.monotonically_increasing_id() - F.col("found.place")
-    return stage(found.select("doc_id", "found.*", block.alias("block")).drop("place"), "alignments", "zstd")
+    texts = docs.select("doc_id", F.col("text").cast("string"), F.monotonically_increasing_id().alias("row_no"))
+    schema = _with_columns(texts.select("doc_id"), *(f"{name} long" for name in SIZES), "alignment binary, block long")
+    return stage(texts.mapInArrow(partial(_align, encoders=(a, b)), schema), "alignments", "zstd")
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -69,22 +68,23 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
 
 def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """:func:`align_tokens` rows with n_best, their links that are best, and count_sum, the n_docs of all their links.
+    """:func:`align_tokens` rows with these columns in place of their alignment:
+
+    * n_best, the links that are best; and count_sum, the n_docs of all links.
+    * groups_sha256, the digest of the groups written as ``a1,a2|b1;a3|b2,b3``; empty if there are none.
 
     The counts may stem from another corpus; a pair that they lack has 0. They are broadcast if they measure
     within the limit. Otherwise each block fetches the counts of its own distinct pairs in a salted join.
     """
-    spark = aligned.sparkSession
+    spark, rows = aligned.sparkSession, aligned.drop(*SCORES, DIGEST)
+    schema = _with_columns(rows.drop("alignment"), *(f"{name} long" for name in SCORES), f"{DIGEST} string")
     pair = F.shiftleft(F.col("a_id").cast("long"), ID_BITS) + F.col("b_id")
     counts = stage(counts.select(pair.alias("pair"), "n_docs", "is_best"), "link-counts")
     if counts.count() * _BYTES_PER_COUNT <= broadcast_limit(spark):
         shared = spark.sparkContext.broadcast(_Counts.of(counts.toArrow()))
-        scores = bytes_function(lambda alignments: shared.value.score(alignments), _SCORES_TYPE)
-        return with_fields(aligned, scores("alignment"), SCORES)
-    wanted = aligned.select("block", "alignment").mapInArrow(_pairs_of_blocks, "pair long, block long")
+        return rows.mapInArrow(lambda batches: map(shared.value.score, pieces(batches, "alignment")), schema)
+    wanted = rows.select("block", "alignment").mapInArrow(_pairs_of_blocks, "pair long, block long")
     fetched = join_lookup(stage(wanted.distinct(), "block-pairs"), counts, ["pair"], "block")
-    rows = aligned.drop(*SCORES)
-    schema = StructType([*rows.schema, *StructType.fromDDL(_SCORES_TYPE)])
     return rows.groupBy("block").cogroup(fetched.groupBy("block")).applyInArrow(_score_block, schema)
 
 
@@ -100,16 +100,6 @@ def alignment_groups(alignment: Column | str) -> Column:
     return bytes_function(unpack, "array<struct<a: array<int>, b: array<int>>>")(alignment)
 
 
-def alignment_digest(alignment: Column | str) -> Column:
-    """The hexadecimal SHA-256 of an alignment written as ``a1,a2|b1;a3|b2,b3``; empty if it has no tokens."""
-
-    def digest(values: pa.Array) -> pa.Array:
-        notations = Alignments.from_binary(values).notations()
-        return pa.array([sha256(notation).hexdigest() if notation else "" for notation in notations], pa.string())
-
-    return bytes_function(digest, "string")(alignment)
-
-
 class _Counts(NamedTuple):
     """Rows of :func:`count_links` in the order of their pairs, after one that stands for all unknown pairs."""
 
@@ -123,30 +113,32 @@ class _Counts(NamedTuple):
         unknown = {"pair": -1, "n_docs": 0, "is_best": False}
         return cls(*(np.insert(in_order[name].to_numpy(), 0, value) for name, value in unknown.items()))
 
-    def score(self, alignments: pa.Array) -> pa.Array:
-        links = Alignments.from_binary(alignments).links()
+    def score(self, aligned: pa.RecordBatch) -> pa.RecordBatch:
+        alignments, rest = Alignments.from_binary(aligned["alignment"]), aligned.drop_columns("alignment")
+        links = alignments.links()
         distinct = pc.dictionary_encode(links.pairs)
         wanted = distinct.dictionary.to_numpy()
         rows = np.searchsorted(self.pairs, wanted, side="right") - 1
         rows = np.where(self.pairs[rows] == wanted, rows, 0)[distinct.indices.to_numpy()]
-        return as_structs(
-            n_best=list_sums(links.times * self.is_best[rows], links.bounds),
-            count_sum=list_sums(links.times * self.n_docs[rows], links.bounds),
-        )
-
-
-def _align(texts: pa.Array, encoders: Sequence[Encoder]) -> pa.Array:
-    a, b = _tokenize(texts.to_pylist(), encoders)
-    groups = merge(a, b)
-    alignments = Alignments.of(a, b, groups)
-    return as_structs(
-        n_a=np.diff(a.bounds),
-        n_b=np.diff(b.bounds),
-        n_groups=np.diff(alignments.group_bounds),
-        n_links=list_sums(groups[:, 0] * groups[:, 1], alignments.group_bounds),
-        alignment=alignments.to_binary(),
-        place=np.arange(len(texts)),
-    )
+        scores = [list_sums(links.times * of_pair[rows], links.bounds) for of_pair in (self.is_best, self.n_docs)]
+        digests = pa.array([sha256(one).hexdigest() if one else "" for one in alignments.notations()], pa.string())
+        return pa.record_batch([*rest.columns, *scores, digests], [*rest.column_names, *SCORES, DIGEST])
+
+
+def _with_columns(rows: DataFrame, *added: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(", ".join(added))])
+
+
+def _align(batches: Iterable[pa.RecordBatch], encoders: Sequence[Encoder]) -> Iterator[pa.RecordBatch]:
+    """Alignments are three times the size of their texts, so each piece's are handed back at once."""
+    for piece in filter(len, pieces(batches)):
+        a, b = _tokenize(piece["text"].fill_null("").to_pylist(), encoders)
+        groups = merge(a, b)
+        alignments = Alignments.of(a, b, groups)
+        sizes = [np.diff(bounds) for bounds in (a.bounds, b.bounds, alignments.group_bounds)]
+        sizes.append(list_sums(groups[:, 0] * groups[:, 1], alignments.group_bounds))
+        columns = [piece["doc_id"], *sizes, alignments.to_binary(), pa.repeat(piece["row_no"][0], len(piece))]
+        yield pa.record_batch(columns, ["doc_id", *SIZES, "alignment", "block"])
 
 
 def _tokenize(texts: list[str], encoders: Sequence[Encoder]) -> Iterator[Tokens]:
@@ -189,5 +181,4 @@ def _pairs_of_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _score_block(rows: pa.Table, counts: pa.Table) -> pa.Table:
-    scores = _Counts.of(counts).score(rows["alignment"])
-    return pa.table([*rows.columns, *scores.flatten()], [*rows.column_names, *SCORES])
+    return pa.Table.from_batches(map(_Counts.of(counts).score, rows.to_batches()))

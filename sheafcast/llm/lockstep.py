@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from sheafcast.llm.arrays import bounds_of, owners_of, ranges
+from sheafcast.llm.arrays import bounds_of, ranges
 
 ID_BITS = 20
 # What follows a token in the notation ``a1,a2|b1;a3|b2,b3``: more of its side, the B side, or the next group.

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheafcast.llm.alignment import SCORES, SIZES, align_tokens, alignment_digest, count_links, score_links
+from sheafcast.llm.alignment import DIGEST, SCORES, SIZES, align_tokens, count_links, score_links
 from sheafcast.llm.decontamination import flag_contamination
 from sheafcast.llm.encoders import read_encoder
 from sheafcast.llm.main_text import extract_main_text
@@ -99,8 +99,7 @@ def document_alignments(
     a = read_encoder(path_a or _tokenizer_path(BYTE_LEVEL_FILE))
     b = read_encoder(path_b or _tokenizer_path(VOCABULARY_FILE))
     aligned = align_tokens(corpus_table(spark, data_dir, "documents"), a, b)
-    scored = score_links(aligned, count_links(aligned))
-    return scored.select("doc_id", *SIZES, *SCORES, alignment_digest("alignment").alias("groups_sha256"))
+    return score_links(aligned, count_links(aligned)).select("doc_id", *SIZES, *SCORES, DIGEST)
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

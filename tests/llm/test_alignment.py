@@ -12,15 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from sheafcast.llm.alignment import (
-    SCORES,
-    SIZES,
-    align_tokens,
-    alignment_digest,
-    alignment_groups,
-    count_links,
-    score_links,
-)
+from sheafcast.llm.alignment import DIGEST, SCORES, SIZES, align_tokens, alignment_groups, count_links, score_links
 from sheafcast.llm.encoders import ByteLevelEncoder, read_encoder
 from sheafcast.llm.queries import BYTE_LEVEL_FILE, VOCABULARY_FILE, corpus_table, document_alignments
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -85,7 +77,7 @@ def brute_force(rows):
 
 def scored(docs):
     aligned = align_tokens(docs, *encoders())
-    return score_links(aligned, count_links(aligned)).select("doc_id", *SIZES, *SCORES, alignment_digest("alignment"))
+    return score_links(aligned, count_links(aligned)).select("doc_id", *SIZES, *SCORES, DIGEST)
 
 
 @settings(deadline=None)
