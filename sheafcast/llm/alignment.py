@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheafcast.llm.arrays import as_lists, as_structs, bounds_of, list_sums, owners_of, ranges
+from sheafcast.llm.arrays import as_lists, as_structs, bounds_of, list_sums, owners_of
 from sheafcast.llm.batches import bytes_function, pieces
-from sheafcast.llm.encoders import Encoder
+from sheafcast.llm.encoders import Encoder, Wording
 from sheafcast.llm.lockstep import ID_BITS, Alignments, Tokens, merge
 from sheafcast.operators.broadcasts import broadcast_limit
 from sheafcast.operators.joins import join_lookup
@@ -143,19 +143,13 @@ def _align(batches: Iterable[pa.RecordBatch], encoders: Sequence[Encoder]) -> It
 
 def _tokenize(texts: list[str], encoders: Sequence[Encoder]) -> Iterator[Tokens]:
     """Each encoder's tokens of the texts that aren't empty and that all encoders spell back."""
-    spaced = pa.array([f" {text}".encode() for text in texts], pa.large_binary())
-    is_sound, sides = np.array([bool(text) for text in texts], bool), []
-    for encoder in encoders:
-        encoded = [encoder.encode(text) for text in texts]
-        ids, bounds = np.concatenate([np.empty(0, np.uint32), *encoded]), bounds_of(list(map(len, encoded)))
-        spelt = encoder.token_bytes.take(ids)
-        joined = pc.binary_join(as_lists(spelt, bounds), pa.scalar(b"", spelt.type))
-        is_sound &= np.asarray(pc.equal(joined, spaced))
-        sides.append((ids, pc.binary_length(spelt).to_numpy(), bounds))
-    for ids, lengths, bounds in sides:
-        sizes = np.diff(bounds) * is_sound
-        kept = ranges(bounds[:-1], sizes)
-        yield Tokens(ids[kept], np.cumsum(lengths[kept]), bounds_of(sizes))
+    wording = Wording(texts)
+    sides = [encoder.encode_all(wording) for encoder in encoders]
+    is_sound = np.all([list(map(bool, texts)), *(is_spelt for *_, is_spelt in sides)], axis=0)
+    for encoder, (ids, bounds, _) in zip(encoders, sides):
+        kept = ids[np.repeat(is_sound, np.diff(bounds))]
+        ends = np.cumsum(pc.binary_length(encoder.token_bytes).to_numpy()[kept])
+        yield Tokens(kept, ends, bounds_of(np.diff(bounds) * is_sound))
 
 
 def _distinct_pairs(alignments: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

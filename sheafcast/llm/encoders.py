@@ -6,6 +6,7 @@ package of its kind: ``sentencepiece``, or ``tiktoken`` and ``tokenizers``.
 
 import json
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import pairwise
@@ -13,11 +14,43 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+from sheafcast.llm.arrays import as_lists, bounds_of, ranges
 from sheafcast.llm.vocabulary import byte_level_bytes, sentencepiece_bytes
 
 # How a byte-level tokenizer splits a text before it merges bytes.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_WORDS_PER_PHRASE = 32
+
+
+class Wording:
+    """Some texts as uses of their distinct *words*, which are strung together into ``phrases`` for tokenizing.
+
+    A word begins with the space before a text, or with a space that follows a visible ASCII character. In a
+    phrase, every word but the last therefore ends in such a character, and is cut off there just as in its text.
+    """
+
+    def __init__(self, texts: Sequence[str]):
+        self.texts = texts
+        spaced = [f" {text}".encode() for text in texts]
+        data, text_bounds = np.frombuffer(b"".join(spaced), np.uint8), bounds_of(list(map(len, spaced)))
+        begins_word = np.concatenate([[True], _is_visible(data[:-1]) & (data[1:] == 0x20), [True]])
+        begins_word[text_bounds] = True
+        cuts = np.flatnonzero(begins_word)
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, data))])
+        distinct = words.dictionary_encode()
+        self.uses, self.use_bounds = distinct.indices.to_numpy(), np.searchsorted(cuts, text_bounds)
+        self.word_bounds = bounds_of(pc.binary_length(distinct.dictionary).to_numpy())
+        listed = np.frombuffer(distinct.dictionary.buffers()[2], np.uint8)
+        ends_phrase = ~_is_visible(listed[self.word_bounds[1:] - 1])
+        ends_phrase[::-_WORDS_PER_PHRASE] = True
+        phrase_bounds = [0, *self.word_bounds[1:][ends_phrase].tolist()]
+        self.phrases = [listed[start + 1 : end].tobytes().decode() for start, end in pairwise(phrase_bounds)]
+
+
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    return (data > 0x20) & (data < 0x7F)
 
 
 @dataclass(frozen=True)
@@ -35,6 +68,32 @@ class Encoder(ABC):
     def encode(self, text: str) -> np.ndarray:
         """The ids of a space and the text."""
 
+    @property
+    @abstractmethod
+    def _keeps_words_apart(self) -> bool:
+        """Whether a word of a :class:`Wording` gets the same ids wherever it stands."""
+
+    def encode_all(self, wording: Wording) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' ids end to end, where each text's begin, and whether they spell a space and that text.
+
+        Each distinct word is tokenized once, unless that could give other ids or some word isn't spelt back.
+        """
+        if self._keeps_words_apart:
+            ids, _, is_spelt = self._encode_each(wording.phrases)
+            if is_spelt.all():
+                token_bounds = bounds_of(pc.binary_length(self.token_bytes).to_numpy()[ids])
+                firsts = np.searchsorted(token_bounds, wording.word_bounds)
+                sizes = np.diff(firsts)[wording.uses]
+                all_spelt = np.ones(len(wording.texts), bool)
+                return ids[ranges(firsts[wording.uses], sizes)], bounds_of(sizes)[wording.use_bounds], all_spelt
+        return self._encode_each(wording.texts)
+
+    def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        encoded = list(map(self.encode, texts))
+        ids, bounds = np.concatenate(encoded), bounds_of(list(map(len, encoded)))
+        spelt = pc.binary_join(as_lists(self.token_bytes.take(ids), bounds), pa.scalar(b"", pa.large_binary()))
+        return ids, bounds, np.array([own == f" {text}".encode() for own, text in zip(spelt.to_pylist(), texts)])
+
     def __getstate__(self) -> dict:
         return {"source": self.source}
 
@@ -50,6 +109,10 @@ class SentencePieceEncoder(Encoder):
     def encode(self, text: str) -> np.ndarray:
         return np.array(self._model.encode(text), np.uint32)
 
+    @cached_property
+    def _keeps_words_apart(self) -> bool:
+        return not pc.any(pc.match_substring_regex(self.token_bytes, "[!-~] ")).as_py()
+
     @cached_property
     def _model(self):
         import sentencepiece
@@ -82,6 +145,10 @@ class ByteLevelEncoder(Encoder):
     def _encode_as_declared(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(f" {text}", add_special_tokens=False).ids, np.uint32)
 
+    @property
+    def _keeps_words_apart(self) -> bool:
+        return self._by_ranks is not None
+
     @cached_property
     def _declared(self) -> dict:
         return json.loads(self.source)

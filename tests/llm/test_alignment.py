@@ -4,7 +4,7 @@ import os
 import random
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import accumulate, product
+from itertools import accumulate, pairwise, product
 
 import pytest
 import sentencepiece
@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sheafcast.llm.alignment import DIGEST, SCORES, SIZES, align_tokens, alignment_groups, count_links, score_links
-from sheafcast.llm.encoders import ByteLevelEncoder, read_encoder
+from sheafcast.llm.encoders import ByteLevelEncoder, Wording, read_encoder
 from sheafcast.llm.queries import BYTE_LEVEL_FILE, VOCABULARY_FILE, corpus_table, document_alignments
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.sessions import plan_of, sorted_rows, without_broadcasts
@@ -86,6 +86,15 @@ def test_the_fast_encoder_gives_the_ids_of_the_declared_tokenizer(text):
     assert encoders()[0].encode(text).tolist() == libraries()[0].encode(f" {text}", add_special_tokens=False).ids
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("ab   's\n\t1é!\xa0", max_size=60) | st.text(max_size=9) | st.just("a ▁ b"), min_size=1))
+def test_tokenizing_each_distinct_word_once_changes_no_id(texts):
+    for encoder in encoders():
+        ids, bounds, _ = encoder.encode_all(Wording(texts))
+        for text, (start, end) in zip(texts, pairwise(bounds), strict=True):
+            assert not text or list(ids[start:end]) == list(encoder.encode(text))
+
+
 def test_other_byte_level_files_and_huge_gaps_run_as_declared():
     lowering = json.loads(encoders()[0].source) | {"normalizer": {"type": "Lowercase"}}
     assert list(ByteLevelEncoder(json.dumps(lowering).encode()).encode("HELLO")) == list(encoders()[0].encode("hello"))
