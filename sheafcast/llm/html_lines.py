@@ -167,6 +167,8 @@ class _Reader:
     def start(self, tag: str, attributes: str) -> None:
         if tag in ("br", "hr") and not self.open[-1].silent:
             self._break_line()
+        if tag == "button" and not any(map(str.strip, self.pending)):
+            self._break_line(leave_blank=True)
         if tag in _VOID or tag in ("html", "head", "body") or (tag in _NEVER_TEXT and attributes.endswith("/")):
             return
         is_block = tag in _BLOCKS
@@ -226,7 +228,8 @@ class _Reader:
         element.classes = attributes.get("class", "")
         # Names inside a line never cost it any text, and classes in code listings name kinds of syntax.
         is_named = tag in _BLOCKS and not (self.n_open["pre"] or self.n_open["code"])
-        naming = _naming(element.classes, attributes.get("id", "")) if is_named else _naming("", "")
+        names = (element.classes, attributes.get("id", "")) if is_named else ("", "")
+        naming = _naming(*names, may_be_prose=around.in_article or tag == "section")
         element.in_article = around.in_article or tag in ("article", "main") or naming.article
         element.named_body, element.named_title = naming.body, naming.title
         site_header = not element.in_article
@@ -255,13 +258,13 @@ def _n_alphanumerics(text: str) -> int:
 
 
 @lru_cache(maxsize=1024)
-def _naming(classes: str, element_id: str) -> _Naming:
-    """A class names furniture if it has a word of jargon or says nothing else. An id often repeats a heading
-    instead, so it must say nothing else, and be more than one everyday word."""
+def _naming(classes: str, element_id: str, may_be_prose: bool) -> _Naming:
+    """A class names furniture if it has a word of jargon or says nothing else. An id must say nothing else. That of
+    a part of an article often repeats its heading, so there it must also be more than one everyday word."""
     *of_classes, of_id = names = [_words_of(name) for name in [*classes.split(), element_id]]
     words = set().union(*names)
     by_class = any(_JARGON.intersection(name) or _says_only(name, _FURNITURE_WORDS) for name in of_classes)
-    by_id = _says_only(of_id, _FURNITURE_WORDS) and (len(of_id) > 1 or of_id[0] in _JARGON)
+    by_id = _says_only(of_id, _FURNITURE_WORDS) and (len(of_id) > 1 or of_id[0] in _JARGON or not may_be_prose)
     of_article = {later for name in names for earlier, later in pairwise(name) if earlier in _ARTICLE_WORDS}
     return _Naming(
         furniture=by_class or by_id,

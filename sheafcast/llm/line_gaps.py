@@ -5,10 +5,10 @@ is a dive. Source text is a rough guide to layout, though, so gaps are corrected
 
 * An article has none inside it, however much markup a figure or an advert brings.
 * A title, a column of a layout table and a box that may be furniture all begin after a full one.
-* It is wider between paragraphs and loose text, such as a signature or a notice.
+* It is wider between a box of paragraphs and one of loose or little text, or with a minor heading of its own.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import accumulate, pairwise
 
@@ -32,6 +32,10 @@ class Spacing:
         for block in page.blocks:
             box_of[block] = block if block.tag in BOXES or block in columns else box_of[block.parent]
         self.boxes = [box_of[line.holder] for line in page.lines]
+        box_chars = Counter()
+        for number in self.weighty:
+            box_chars[self.boxes[number]] += lengths[number]
+        self._wordy_boxes = {box for box, n_chars in box_chars.items() if n_chars >= long_line}
         walled = [block for block in page.blocks if n_lines[block] and (block.doubtful or block in columns)]
         self._n_walls = covered(len(lengths), [(edge, len(lengths)) for span in spans(walled) for edge in span])
         self._n_texts = list(accumulate(bool(line.text) for line in page.lines))
@@ -60,7 +64,8 @@ class Spacing:
     def _gap(self, earlier: int, later: int, full_gap: int) -> int:
         line, boxes = self.page.lines[later], {self.boxes[earlier], self.boxes[later]}
         is_prose = self.is_long[later] or not (self._is_loose(later) or line.attributed)
-        if is_prose and self._in_content[earlier] and self._in_content[later]:
+        in_one_box = len(boxes) == 1 and self.boxes[later].parent
+        if in_one_box or (is_prose and self._in_content[earlier] and self._in_content[later]):
             return 0
         opens_section = line.holder.tag in HEADINGS and self.boxes[later].parent is self.boxes[earlier]
         is_walled_off = self._n_walls[later] > self._n_walls[earlier] and not opens_section
@@ -68,8 +73,9 @@ class Spacing:
             return full_gap
         # The page itself is the one box whose edge leaves no blank line.
         widening = 1 + any(box.parent is None for box in boxes)
-        is_change = len(boxes) > 1 and self._is_loose(earlier) != self._is_loose(later)
-        return min(later - earlier - 1 + widening * is_change, full_gap)
+        is_change = len({(self._is_loose(one), self.boxes[one] in self._wordy_boxes) for one in (earlier, later)}) > 1
+        is_change |= line.holder.tag in HEADINGS - {"h2"} and not opens_section
+        return min(later - earlier - 1 + widening * (is_change and len(boxes) > 1), full_gap)
 
     def _is_loose(self, number: int) -> bool:
         line = self.page.lines[number]
