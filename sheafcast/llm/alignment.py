@@ -81,8 +81,9 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     pair = F.shiftleft(F.col("a_id").cast("long"), ID_BITS) + F.col("b_id")
     counts = stage(counts.select(pair.alias("pair"), "n_docs", "is_best"), "link-counts")
     if counts.count() * _BYTES_PER_COUNT <= broadcast_limit(spark):
-        shared = spark.sparkContext.broadcast(_Counts.of(counts.toArrow()))
-        return rows.mapInArrow(lambda batches: map(shared.value.score, pieces(batches, "alignment")), schema)
+        # Unlike a task's function, a broadcast doesn't bring the code of its classes along.
+        arrays = spark.sparkContext.broadcast(tuple(_Counts.of(counts.toArrow())))
+        return rows.mapInArrow(lambda batches: map(_Counts(*arrays.value).score, pieces(batches, "alignment")), schema)
     wanted = rows.select("block", "alignment").mapInArrow(_pairs_of_blocks, "pair long, block long")
     fetched = join_lookup(stage(wanted.distinct(), "block-pairs"), counts, ["pair"], "block")
     return rows.groupBy("block").cogroup(fetched.groupBy("block")).applyInArrow(_score_block, schema)

@@ -1,6 +1,7 @@
 import hashlib
 import json
 import os
+import pickle
 import random
 from collections import Counter, defaultdict
 from functools import cache
@@ -132,9 +133,12 @@ def test_counts_too_many_to_broadcast_give_the_same(spark):
         assert "CoGroups" in plan_of(found) and sorted_rows(found) == brute_force(rows)
 
 
-def test_pairs_that_the_counts_lack_score_nothing(spark):
+def test_pairs_that_the_counts_lack_score_nothing_and_executors_need_no_installation(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
     known, new = (align_tokens(documents(spark, [(1, text)]), *encoders()) for text in ("the the", "the cat the"))
     assert score_links(new, count_links(known)).select("n_links", *SCORES).collect() == [(3, 2, 2)]
+    assert b"sheafcast" not in pickle.dumps(sent[-1])
 
 
 def test_the_query_equals_brute_force_on_the_sample(spark, small_sample):
