@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Set
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cache
 from html import unescape
 from itertools import pairwise
 from typing import NamedTuple
@@ -153,6 +153,8 @@ class _Reader:
         self.open = [Element("html")]
         self.page = Page(blocks=list(self.open))
         self.n_open = Counter()
+        # A cached function of the module wouldn't travel to executors that lack the package.
+        self.naming = cache(_naming)
         self.pending: list[str] = []
         self.link_chars, self.time_chars, self.n_links, self.attributed = 0, 0, 0, False
 
@@ -229,7 +231,7 @@ class _Reader:
         # Names inside a line never cost it any text, and classes in code listings name kinds of syntax.
         is_named = tag in _BLOCKS and not (self.n_open["pre"] or self.n_open["code"])
         names = (element.classes, attributes.get("id", "")) if is_named else ("", "")
-        naming = _naming(*names, may_be_prose=around.in_article or tag == "section")
+        naming = self.naming(*names, may_be_prose=around.in_article or tag == "section")
         element.in_article = around.in_article or tag in ("article", "main") or naming.article
         element.named_body, element.named_title = naming.body, naming.title
         site_header = not element.in_article
@@ -257,7 +259,6 @@ def _n_alphanumerics(text: str) -> int:
     return sum(map(str.isalnum, text))
 
 
-@lru_cache(maxsize=1024)
 def _naming(classes: str, element_id: str, may_be_prose: bool) -> _Naming:
     """A class names furniture if it has a word of jargon or says nothing else. An id must say nothing else. That of
     a part of an article often repeats its heading, so there it must also be more than one everyday word."""

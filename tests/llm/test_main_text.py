@@ -1,11 +1,14 @@
 """All pages here are made up for the tests."""
 
 import re
+import subprocess
+import sys
 from html import unescape
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from sheafcast.llm.main_text import LineBlocks, extract_main_text, main_text
 from sheafcast.llm.queries import corpus_table, page_main_texts
@@ -186,6 +189,12 @@ def test_any_soup_of_tags_gives_tidy_lines(parts):
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())
 
 
+def test_extraction_travels_to_a_python_that_lacks_the_package():
+    script = "import pickle, sys; sys.modules['sheafcast'] = None; print(pickle.load(sys.stdin.buffer)('<p>text'))"
+    done = subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(main_text), capture_output=True)
+    assert done.stdout.strip() == b"text", done.stderr
+
+
 def test_odd_rows_have_defined_results(spark):
     long, deep = "<p>é😀 word</p>" * 100_000, "<div><b>" * 30_000 + "deep"
     rows = [(1, None), (2, ""), (None, long), (4, deep), (4, deep)]
