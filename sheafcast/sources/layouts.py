@@ -16,6 +16,8 @@ PAGE_ROWS = 500
 MAX_SOUGHT_KEYS = 1000
 # Spark hands a longer list of values to Parquet in a form that skips no pages between them.
 _LISTED_VALUES = 10
+# Beside a year, a long has room for this many bits of a hash.
+_HASH_BITS = 40
 
 
 @dataclass(frozen=True)
@@ -48,15 +50,21 @@ class ByKey:
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that lays the rows out."""
-        in_order = rows.withColumn(self.column.name, F.xxhash64(*self.key)).orderBy(self.column.name)
+        in_order = rows.withColumn(self.column.name, self._place()).orderBy(self.column.name)
         return in_order.write.option("parquet.page.row.count.limit", PAGE_ROWS)
 
     def places_of(self, wanted: DataFrame) -> Column:
         """A filter on the layout's column that all stored rows pass which match a wanted one."""
-        hashes = wanted.select(F.xxhash64(*self.key)).distinct().limit(MAX_SOUGHT_KEYS + 1).collect()
-        if len(hashes) > MAX_SOUGHT_KEYS or not hashes:
-            return F.lit(bool(hashes))
-        return F.expr(self._binary_search(sorted(value for (value,) in hashes)))
+        hashes = wanted.select(self._place()).dropna().distinct().limit(MAX_SOUGHT_KEYS + 1).collect()
+        if len(hashes) > MAX_SOUGHT_KEYS:
+            return self._places_of_many(wanted)
+        return F.expr(self._binary_search(sorted(value for (value,) in hashes))) if hashes else F.lit(False)
+
+    def _place(self) -> Column:
+        return F.xxhash64(*self.key)
+
+    def _places_of_many(self, wanted: DataFrame) -> Column:
+        return F.lit(True)
 
     def _binary_search(self, hashes: list[int]) -> str:
         """SQL for being one of the sorted hashes, which takes a row only a few comparisons."""
@@ -67,4 +75,24 @@ class ByKey:
         return f"({name} < {hashes[middle]}L AND {lower} OR {name} >= {hashes[middle]}L AND {upper})"
 
 
+@dataclass(frozen=True)
+class ByYearAndKey(ByKey):
+    """Like :class:`ByKey` within each ``year``, which lookups must allow for.
+
+    A few corrections read their own pages, and a delivery for all keys reads only the years that it touches.
+    """
+
+    year: Column
+
+    def _place(self) -> Column:
+        key_bits = F.shiftrightunsigned(super()._place(), 64 - _HASH_BITS)
+        return F.shiftleft(self.year.cast("long"), _HASH_BITS).bitwiseOR(key_bits)
+
+    def _places_of_many(self, wanted: DataFrame) -> Column:
+        years = wanted.agg(F.collect_set(self.year)).first()[0]
+        spans = [(year, year) for year in years] if len(years) <= _LISTED_VALUES else [(min(years), max(years))]
+        bounds = [(first << _HASH_BITS, ((last + 1) << _HASH_BITS) - 1) for first, last in spans]
+        return F.expr(" OR ".join(f"{self.column.name} BETWEEN {low}L AND {high}L" for low, high in bounds))
+
+
 Layout = ByYear | ByKey

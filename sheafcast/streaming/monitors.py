@@ -1,22 +1,22 @@
 """Streams that keep error and demand figures current.
 
-Both store what each item contributes and recompute the groups that a micro-batch touches. Adding
-and subtracting running totals instead would count a replayed batch twice and let rounding build up.
+Both keep running totals beside a table of the items that count. A micro-batch looks up only its own items and
+their totals, so it costs what its rows cost, however large the groups have become. The totals are exact sums:
+no rounding builds up, and the figures are the same to the last bit for any order or batching of the rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheafcast.functions.errors import Errors
-from sheafcast.functions.labels import series_key
+from sheafcast.functions.labels import SERIES, series_key
 from sheafcast.functions.months import named_month_start
 from sheafcast.operators.champions import LOG_ORDER, PREDICTION_KEY, current_predictions
-from sheafcast.operators.latest import latest_per_key
+from sheafcast.operators.exact_sums import add_up, as_parts, total_of
 from sheafcast.operators.questions import look_up
 from sheafcast.plans.saved import SavedModels
 from sheafcast.runtime import held
-from sheafcast.sources.layouts import ByYear
-from sheafcast.sources.store import OutputFolder
+from sheafcast.sources.layouts import ByYearAndKey
+from sheafcast.sources.store import OutputFolder, Table
 from sheafcast.streaming.micro_batches import Pace, keep_current
 
 
@@ -24,23 +24,30 @@ def stream_error_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Track each model's error per crop and year in ``yearly_errors``; a rescored month replaces the earlier row."""
-    out = OutputFolder(spark, output_dir)
-    scored = out.table("current_predictions", PREDICTION_KEY, layout=ByYear(F.col("yr")))
+    out, year = OutputFolder(spark, output_dir), F.year("month_start")
+    scored = out.table("current_predictions", PREDICTION_KEY, layout=ByYearAndKey(SERIES, year))
     errors = out.table("yearly_errors", ["crop", "model_name", "yr"])
+    figures = {
+        "n_pairs": total_of("pairs").cast("long"),
+        "mae": F.try_divide(total_of("absolute"), total_of("pairs")),
+        "rmse": F.sqrt(F.try_divide(total_of("squared"), total_of("pairs"))),
+    }
+
+    def with_displaced_error(arrived: DataFrame) -> DataFrame:
+        if not scored.exists():
+            return arrived.withColumn("displaced", F.lit(None).cast("double"))
+        return scored.newer(arrived, LOG_ORDER, carry=["error"]).withColumnRenamed("error", "displaced")
 
     def merge(log: DataFrame) -> None:
-        year = F.year("month_start")
-        current = current_predictions(log, *LOG_ORDER).withColumns({"yr": year, "is_stored": F.lit(False)})
-        if scored.exists():
-            stored = scored.read(matching=log.withColumn("yr", year).select(errors.key).distinct())
-            both = current.unionByName(stored.withColumn("is_stored", F.lit(True)))
-            current = latest_per_key(both, scored.key, [*LOG_ORDER, "is_stored"])
-        measures = [F.expr("count(actual, predicted) AS n_pairs"), *Errors.over_rows().columns("mae", "rmse")]
-        with held(current):
-            scored.upsert(current.where("NOT is_stored").drop("is_stored"))
-            errors.upsert(current.groupBy(errors.key).agg(*measures))
+        with (
+            held(current_predictions(log, *LOG_ORDER)) as arrived,
+            held(with_displaced_error(arrived).withColumn("error", F.expr("actual - predicted"))) as winners,
+        ):
+            _add_once(errors, _error_changes(winners.withColumn("yr", year), errors.key), figures, ahead_of=scored)
+            scored.upsert(winners.drop("displaced"))
 
-    return keep_current(errors, data_dir, "prediction_log", merge, pace).where("n_pairs > 0")
+    current = keep_current(errors, data_dir, "prediction_log", merge, pace)
+    return current.where("n_pairs > 0").select(*errors.key, *figures)
 
 
 def stream_request_demand(
@@ -56,9 +63,15 @@ def stream_request_demand(
     A request counts once, however late or often it arrives.
     """
     out = OutputFolder(spark, output_dir)
-    seen = out.table("seen_requests", ["request_id"], growing=["request_id", "request_day"])
+    seen = out.table("seen_requests", ["request_id"], growing=["request_id"])
     demand = out.table("request_demand", ["request_day", "crop"])
     champions = SavedModels(spark, data_dir, model_dir).champion_map().select("series_key", "best_model")
+    counted = {
+        "n_requests": F.lit(True),
+        "n_invalid": F.col("is_invalid"),
+        "n_unmapped": F.expr("NOT is_invalid AND best_model IS NULL"),
+    }
+    figures = {name: total_of(name).cast("long") for name in counted}
 
     def merge(rows: DataFrame) -> None:
         requests = rows.where(F.isnotnull("crop")).select(
@@ -68,12 +81,31 @@ def stream_request_demand(
             series_key().alias("series_key"),
             (F.isnull("district") | named_month_start().isNull()).alias("is_invalid"),
         )
-        seen.append(look_up(seen.missing(requests.distinct()), "request_id", champions, ["series_key"]))
-        counts = seen.read(matching=requests.select(demand.key).distinct()).groupBy(demand.key).agg(
-            F.count("*").alias("n_requests"),
-            F.count_if("is_invalid").alias("n_invalid"),
-            F.expr("count_if(NOT is_invalid AND best_model IS NULL) AS n_unmapped"),
-        )
-        demand.upsert(counts)
+        with held(look_up(seen.missing(requests.distinct()), "request_id", champions, ["series_key"])) as unseen:
+            _add_once(demand, as_parts(unseen, demand.key, **counted), figures, ahead_of=seen)
+            seen.append(unseen)
+
+    return keep_current(demand, data_dir, "forecast_requests", merge, pace).select(*demand.key, *figures)
+
 
-    return keep_current(demand, data_dir, "forecast_requests", merge, pace)
+def _error_changes(winners: DataFrame, key: list[str]) -> DataFrame:
+    """Each row adds its own ``error`` and withdraws the ``displaced`` one, as far as they are known."""
+    signed = winners.selectExpr(*key, "stack(2, 1, error, -1, displaced) AS (sign, error)").where(F.isnotnull("error"))
+    error = F.col("error")
+    return as_parts(signed, key, F.col("sign"), pairs=F.lit(1), absolute=F.abs(error), squared=error * error)
+
+
+def _add_once(totals: Table, changes: DataFrame, figures: dict[str, Column], ahead_of: Table) -> None:
+    """Add a micro-batch's changes to ``totals``. Its items must be written to the table ``ahead_of`` next.
+
+    Changed totals note the version of that table which the changes were worked out against. A batch that is
+    replayed after a stop between the two writes finds that note, and one replayed after both finds no changes.
+    """
+    basis = max((version.number for version in ahead_of.live_versions()), default=0)
+    with held(add_up(changes, totals.key)) as sums:
+        if totals.exists():
+            stored = totals.read(matching=sums.select(totals.key))
+            if not stored.where(F.col("basis") == basis).isEmpty():
+                return
+            sums = add_up(sums.unionByName(stored.select(sums.columns)), totals.key)
+        totals.upsert(sums.withColumns(figures | {"basis": F.lit(basis).cast("long")}))
