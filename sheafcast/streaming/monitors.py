@@ -1,8 +1,8 @@
 """Streams that keep error and demand figures current.
 
-Both keep running totals beside a table of the items that count. A micro-batch looks up only its own items and
-their totals, so it costs what its rows cost, however large the groups have become. The totals are exact sums:
-no rounding builds up, and the figures are the same to the last bit for any order or batching of the rows.
+Both keep a row of running totals per group, beside a table of the items that count. A micro-batch looks up only
+its own items and rewrites the totals, so its cost doesn't depend on how large the groups have become. The totals are
+exact sums: no rounding builds up, and the figures are the same to the last bit for any order or batching of the rows.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,8 +43,9 @@ def stream_error_monitor(
             held(current_predictions(log, *LOG_ORDER)) as arrived,
             held(with_displaced_error(arrived).withColumn("error", F.expr("actual - predicted"))) as winners,
         ):
-            _add_once(errors, _error_changes(winners.withColumn("yr", year), errors.key), figures, ahead_of=scored)
-            scored.upsert(winners.drop("displaced"))
+            if winners.count() or not scored.exists():
+                _add_once(errors, _error_changes(winners.withColumn("yr", year), errors.key), figures, ahead_of=scored)
+                scored.upsert(winners.drop("displaced"))
 
     current = keep_current(errors, data_dir, "prediction_log", merge, pace)
     return current.where("n_pairs > 0").select(*errors.key, *figures)
@@ -82,8 +83,9 @@ def stream_request_demand(
             (F.isnull("district") | named_month_start().isNull()).alias("is_invalid"),
         )
         with held(look_up(seen.missing(requests.distinct()), "request_id", champions, ["series_key"])) as unseen:
-            _add_once(demand, as_parts(unseen, demand.key, **counted), figures, ahead_of=seen)
-            seen.append(unseen)
+            if unseen.count() or not seen.exists():
+                _add_once(demand, as_parts(unseen, demand.key, **counted), figures, ahead_of=seen)
+                seen.append(unseen)
 
     return keep_current(demand, data_dir, "forecast_requests", merge, pace).select(*demand.key, *figures)
 
@@ -96,16 +98,15 @@ def _error_changes(winners: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _add_once(totals: Table, changes: DataFrame, figures: dict[str, Column], ahead_of: Table) -> None:
-    """Add a micro-batch's changes to ``totals``. Its items must be written to the table ``ahead_of`` next.
+    """Add a micro-batch's changes to ``totals``. The batch must then give the table ``ahead_of`` a new version.
 
-    Changed totals note the version of that table which the changes were worked out against. A batch that is
-    replayed after a stop between the two writes finds that note, and one replayed after both finds no changes.
+    The totals note the version of that table which the changes were worked out against. A batch that is
+    replayed after a stop between the two writes finds that note, and one replayed after both brings no news.
     """
     basis = max((version.number for version in ahead_of.live_versions()), default=0)
-    with held(add_up(changes, totals.key)) as sums:
-        if totals.exists():
-            stored = totals.read(matching=sums.select(totals.key))
-            if not stored.where(F.col("basis") == basis).isEmpty():
-                return
-            sums = add_up(sums.unionByName(stored.select(sums.columns)), totals.key)
-        totals.upsert(sums.withColumns(figures | {"basis": F.lit(basis).cast("long")}))
+    if totals.exists():
+        stored = totals.read()
+        if not stored.where(F.col("basis") == basis).isEmpty():
+            return
+        changes = changes.unionByName(stored.select(changes.columns))
+    totals.replace(add_up(changes, totals.key).withColumns(figures | {"basis": F.lit(basis).cast("long")}))
