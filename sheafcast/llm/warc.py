@@ -24,13 +24,13 @@ from sheafcast.filesystem import full_uri
 from sheafcast.llm import warc_records
 from sheafcast.llm.batches import as_pieces, rows_of
 from sheafcast.operators.joins import join_lookup, join_salted, salts_seen
-from sheafcast.runtime import never_broadcast, stage, task_count
+from sheafcast.runtime import never_broadcast, stage
 
 MIN_REVISIT_BYTES = 1000
 FILE_BYTES = 1 << 30
 MAX_GAP_BYTES = 64 << 10
 MAX_READ_BYTES = 4 << 20
-_TASK_BYTES = 64 << 20
+TASK_BYTES = 64 << 20
 _ABOUT_PAGE = {
     "page_id": pa.int64(),
     "url": pa.string(),
@@ -88,21 +88,26 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(
-    selection: DataFrame, folder: str, max_gap_bytes: int = MAX_GAP_BYTES, max_read_bytes: int = MAX_READ_BYTES
+    selection: DataFrame,
+    folder: str,
+    max_gap_bytes: int = MAX_GAP_BYTES,
+    max_read_bytes: int = MAX_READ_BYTES,
+    task_bytes: int = TASK_BYTES,
 ) -> DataFrame:
     """Fetch and parse the record of each row of (file, offset, length), such as a filtered index.
 
     Every column comes from the archive itself: those of the index that describe the page, and ``payload``,
     which is checked against its digest. A revisit has a null payload; :func:`read_pages` fills it
-    in. Records at most ``max_gap_bytes`` apart share a request of up to ``max_read_bytes``.
+    in. Records at most ``max_gap_bytes`` apart share a request of up to ``max_read_bytes``. There is a task for
+    every ``task_bytes`` selected, so losing one costs no more in a large archive than in a small one.
 
     A record selected twice is returned twice, and a row with a null position selects nothing. A damaged
     record stops the job with its file and offset.
     """
     spark = selection.sparkSession
     places = selection.select("file", "offset", "length").dropna()
-    n_shares = math.ceil((places.agg(F.sum("length")).first()[0] or 0) / _TASK_BYTES)
-    n_tasks = task_count(spark, max(n_shares, spark.sparkContext.defaultParallelism))
+    n_shares = math.ceil((places.agg(F.sum("length")).first()[0] or 0) / task_bytes)
+    n_tasks = max(n_shares, spark.sparkContext.defaultParallelism)
     read = partial(
         _read_ranges,
         folder=full_uri(spark, f"{folder}/records"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sheafcast.llm.warc import coalesce_ranges, read_index, read_pages, read_records, write_archive
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.sessions import sorted_rows, without_broadcasts
+from tests.sessions import sorted_rows, task_sizes, without_broadcasts
 
 PAGES = "page_id long, url string, html string"
 LARGE, SMALL = "é" * 500, "x" * 999
@@ -95,6 +95,15 @@ def test_only_selected_records_are_parsed_and_damage_is_reported(spark, tmp_path
         read_records(index, str(tmp_path)).collect()
 
 
+def test_the_number_of_tasks_follows_the_selected_bytes_beyond_the_cores(spark, tmp_path):
+    n_tasks = 3 * max(spark.sparkContext.defaultParallelism, 8)
+    pages = spark.range(10 * n_tasks).selectExpr("id AS page_id", "'http://a/' AS url", "sha1(string(id)) AS html")
+    index = write_archive(pages, str(tmp_path))
+    share = index.agg(F.sum("length")).first()[0] // n_tasks
+    sizes = task_sizes(read_records(index, str(tmp_path), task_bytes=share))
+    assert sum(sizes) == 10 * n_tasks and max(sizes) <= 12
+
+
 def test_neighbouring_ranges_share_a_request():
     ranges = [(0, 10), (10, 20), (25, 30), (36, 40), (40, 90), (90, 500), (500, 510)]
     requests = coalesce_ranges(ranges, max_gap_bytes=5, max_read_bytes=100)
