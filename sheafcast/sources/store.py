@@ -19,8 +19,8 @@ from sheafcast.operators.broadcasts import broadcast_if, within_broadcast_limit
 from sheafcast.operators.latest import latest_per_key
 from sheafcast.runtime import fresh_folder, held, together
 from sheafcast.sources.formats import READ_OPTIONS, WRITE_OPTIONS, format_of
-from sheafcast.sources.layouts import Layout
-from sheafcast.sources.versions import FOLDED, Version, Versions
+from sheafcast.sources.layouts import ByKey, Layout
+from sheafcast.sources.versions import FOLDED, Version, Versions, version_of_row
 
 log = logging.getLogger(__name__)
 
@@ -148,7 +148,7 @@ class Table:
         return live
 
     def _scan(self, versions: list[Version], places: Column | None = None) -> DataFrame:
-        """The rows of some versions or, of a single one, those at the given places if it has the layout."""
+        """The rows of some versions, or those at the given places. Folders by year allow only one version then."""
         paths, options = [version.path for version in versions], READ_OPTIONS[self._format]
         self._schema = self._schema or self._written_schema(versions[0])
         if places is None or self._schema is None:
@@ -164,6 +164,9 @@ class Table:
         return StructType.fromJson(json.loads(noted)) if noted else None
 
     def _numbered(self, versions: list[Version], places: Column | None = None) -> DataFrame:
+        if places is not None and isinstance(self._layout, ByKey):
+            # A filter for many keys is slow to plan, so it is given to one scan rather than one per version.
+            return self._scan(versions, places).withColumn("_version", version_of_row())
         scans = [self._scan([one], places).withColumn("_version", F.lit(one.number)) for one in versions]
         return reduce(DataFrame.unionByName, scans)
 

@@ -4,7 +4,8 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from sheafcast.filesystem import matching_paths, read_text, write_text
 
@@ -68,6 +69,11 @@ class Versions:
         return sorted(Version(int(name[1]), name[2], name[3] == FOLDED, name.string) for name in names)
 
 
+def version_of_row() -> Column:
+    """In a scan of several versions, the number of the one that holds the row."""
+    return F.regexp_extract("_metadata.file_path", r".*/v(\d+)-[^/]*/", 1).cast("int")
+
+
 def _globs_above(number: int) -> list[str]:
     """Globs for all greater numbers: those with a greater digit after an equal start, and longer ones."""
     digits = f"{number:0{_DIGITS}d}"
