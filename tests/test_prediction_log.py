@@ -1,5 +1,6 @@
 """Updating the prediction log, on a few made-up rows whose predictions can be worked out by hand."""
 
+import re
 from datetime import date, datetime
 from math import inf, nan
 
@@ -7,12 +8,14 @@ import pytest
 
 from sheafcast.functions.labels import ADDITIVE, ARIMA, BOOSTED, FOREST, GLOBAL_MODELS, LINEAR
 from sheafcast.models.regressors import predictions_by_model
-from sheafcast.operators.ordering import first_unused_id
+from sheafcast.operators.ordering import first_unused_id, number_staged_rows
 from sheafcast.plans.logged_errors import align_predictions, prediction_error_metrics
 from sheafcast.plans.prediction_log import update_prediction_log
+from sheafcast.runtime import stage
 from sheafcast.sources.store import OutputFolder
 from sheafcast.streaming.monitors import stream_error_monitor
 from tests.compare import assert_same_rows, assert_values, rows_of
+from tests.sessions import plan_of
 from tests.tables import feed_row, feed_series, files_under, new_id, write_tables
 
 JAN, FEB, MAR = (date(2022, month, 1) for month in (1, 2, 3))
@@ -126,3 +129,28 @@ def test_the_stored_log_only_grows_and_serves_the_other_jobs(spark, tmp_path):
 )
 def test_unused_ids_never_overflow(spark, taken, first):
     assert first_unused_id(spark.createDataFrame([(one,) for one in taken], "id long"), "id", 3) == first
+
+
+def test_features_are_never_shuffled_and_predictions_are_staged_only_once(spark, tmp_path, monkeypatch):
+    plans, copied, frame = [], [], type(spark.range(0))
+
+    def noting_plan(rows, purpose):
+        plans.append(plan_of(rows))
+        return stage(rows, purpose)
+
+    def noting_columns(copy):
+        return lambda rows: copied.extend(rows.columns) or copy(rows)
+
+    monkeypatch.setattr("sheafcast.plans.prediction_log.stage", noting_plan)
+    for name in ("checkpoint", "persist"):
+        monkeypatch.setattr(frame, name, noting_columns(getattr(frame, name)))
+    assert update_prediction_log(spark, data_folder(tmp_path, feed_series(*RED, JAN, [5.0, 6.0]))).count() == 6
+    assert "predicted" not in copied
+    assert re.search(r"BroadcastHashJoin \[crop.*SortMergeJoin \[[^]]*month_start#\d+\]", plans[0], re.DOTALL)
+
+
+def test_staged_rows_are_numbered_without_gaps_across_files(spark):
+    numbered = number_staged_rows(stage(spark.range(0, 100, 1, 7), "numbers"), "number", start=5).collect()
+    assert sorted(row.number for row in numbered) == list(range(5, 105))
+    assert sorted(row.id for row in numbered) == list(range(100))
+    assert number_staged_rows(stage(spark.range(0), "numbers"), "number").isEmpty()
