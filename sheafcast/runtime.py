@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sheafcast.filesystem import input_bytes, input_file_count
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # The usual size of a Parquet row group, which one task must read alone.
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -61,6 +62,17 @@ def task_count(spark: SparkSession, n_pieces: int) -> int:
     return min(n_pieces, max(spark.sparkContext.defaultParallelism, shuffle_partitions))
 
 
+@contextmanager
+def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, list files in :func:`task_count` tasks. Spark would start one for every path."""
+    before = spark.conf.get(_LISTING_TASKS_SETTING)
+    spark.conf.set(_LISTING_TASKS_SETTING, task_count(spark, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS_SETTING, before)
+
+
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal rows out to all cores ahead of work that costs far more than their bytes suggest."""
     spark = rows.sparkSession

@@ -1,6 +1,7 @@
 """Streams that keep the seasonal table, the monthly table and each series' tail current."""
 
 from functools import cache
+from itertools import chain, repeat
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,15 @@ from sheafcast.operators.grids import FETCH_ORDER, RECORD_COLUMNS, is_html_page,
 from sheafcast.operators.latest import latest_per_key
 from sheafcast.operators.panel import DELIVERY_ORDER, monthly_history
 from sheafcast.operators.seasons import drop_reason, expand_to_months, seasonal_year
-from sheafcast.runtime import held, together
+from sheafcast.runtime import held, listing_in_few_tasks, task_count, together
 from sheafcast.sources.layouts import ByKey, ByYear
 from sheafcast.sources.store import OutputFolder
 from sheafcast.sources.tables import stream_page_folder
 from sheafcast.streaming.micro_batches import Pace, keep_current, merge_stream
 
+# A file is a single page here and not a part of a table, so it takes many to outweigh the fixed cost of a batch.
+PAGE_FOLDER_PACE = Pace(files_per_batch=100_000)
+
 
 def stream_page_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
@@ -45,7 +49,7 @@ def stream_page_ingest(
 
 
 def stream_raw_page_folder(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = PAGE_FOLDER_PACE
 ) -> DataFrame:
     """Follow a folder of raw ``*.html`` files, and append the rows of each new one to ``seasonal``.
 
@@ -56,6 +60,8 @@ def stream_raw_page_folder(
     """
     out, key = OutputFolder(spark, output_dir), ["file_path"]
     seasonal, seen = (out.table(name, key, layout=ByKey(key)) for name in ("seasonal", "seen_pages"))
+    # Only a run's first batch can have been stopped between its two writes. Later ones ask the far smaller table.
+    records_of_paths = chain([seasonal], repeat(seen))
 
     @cache
     def run_no() -> int:
@@ -63,11 +69,14 @@ def stream_raw_page_folder(
 
     def merge(pages: DataFrame) -> None:
         # Each table takes a path once, so a batch that is replayed after a stop adds only what is missing.
+        pages = pages.coalesce(task_count(spark, pace.files_per_batch))
         with held(read_grids(pages).withColumn("run_no", F.lit(run_no()))) as grids:
-            seasonal.append(seasonal_records(seasonal.missing(grids)).select(*key, "run_no", *RECORD_COLUMNS))
+            unstored = next(records_of_paths).missing(grids)
+            seasonal.append(seasonal_records(unstored).select(*key, "run_no", *RECORD_COLUMNS))
             seen.add_missing(grids.select(*key, "run_no", "status"))
 
-    merge_stream(seen, stream_page_folder(spark, data_dir, pace.files_per_batch), merge, pace)
+    with listing_in_few_tasks(spark):
+        merge_stream(seen, stream_page_folder(spark, data_dir, pace.files_per_batch), merge, pace)
     return seasonal.read()
 
 

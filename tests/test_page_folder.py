@@ -88,3 +88,19 @@ def test_a_stop_after_either_write_loses_and_repeats_nothing(spark, tmp_path, pu
 def test_a_missing_folder_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         stream_raw_page_folder(spark, f"{tmp_path}/nowhere")
+
+
+def test_over_a_thousand_pages_are_stored_by_one_write(spark, tmp_path, put, run):
+    for number in range(1001):
+        put(f"Crop {number}.html")
+    assert run().count() == 4 * 1001
+    assert len(OutputFolder(spark, f"{tmp_path}/out").table("seasonal").live_versions()) == 1
+
+
+def test_only_the_first_batch_of_a_run_searches_the_seasonal_table(put, run, monkeypatch):
+    searched, missing = [], Table.missing
+    monkeypatch.setattr(Table, "missing", lambda table, rows: searched.append(table.path) or missing(table, rows))
+    put("Red.html")
+    put("Yam.html")
+    assert_values(run(pace=Pace(files_per_batch=1)), *rows_of_page("Red.html", 1), *rows_of_page("Yam.html", 1))
+    assert sum(path.endswith("seasonal.parquet") for path in searched) == 1
