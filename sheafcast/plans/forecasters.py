@@ -28,7 +28,7 @@ from sheafcast.models.per_series import (
     fit_each,
 )
 from sheafcast.operators.champions import SERIES_MODEL, one_per_series_key, pick_best
-from sheafcast.operators.panel import monthly_history
+from sheafcast.operators.panel import dealt_by_series, monthly_history
 from sheafcast.operators.questions import narrowed_to
 from sheafcast.operators.series import HOLDOUT_MONTHS, eligible_series, regular_series, series_profile
 from sheafcast.runtime import checkpoint, together
@@ -47,7 +47,7 @@ def train_series_models(spark: SparkSession, data_dir: str, output_dir: str | No
     errors and ``series_wins`` counts them per method.
     """
     out = OutputFolder(spark, output_dir)
-    winners = _winners(eligible_series(read_table(spark, data_dir, "monthly_harvest")))
+    winners = _winners(eligible_series(dealt_by_series(read_table(spark, data_dir, "monthly_harvest"))))
     together(
         spark,
         lambda: _store(winners, out.table("series_models", ["series_key"])),
