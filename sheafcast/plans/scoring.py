@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from sheafcast.functions.months import SPLITS, Splits
 from sheafcast.models.pipelines import fit_pipeline, load_pipeline, save_pipeline
 from sheafcast.operators.features import training_features
+from sheafcast.operators.panel import dealt_by_series
 from sheafcast.sources.store import OutputFolder
 from sheafcast.sources.tables import read_table
 
@@ -33,13 +34,14 @@ def score_later_deliveries(
     """
     if pipeline_path is None:
         earlier = read_table(spark, data_dir, "monthly_harvest").where(F.col("loaded_at") < loaded_from)
-        pipeline = fit_pipeline(training_features(earlier), splits=splits)
+        pipeline = fit_pipeline(training_features(dealt_by_series(earlier)), splits=splits)
         if pipeline is None:
             return spark.createDataFrame([], _SCORED)
         pipeline_path = save_pipeline(spark, pipeline, f"{OutputFolder(spark, output_dir).path}/linear_pipeline")
     if features:
         return score_features(pipeline_path, read_table(spark, data_dir, "feature_table", features))
-    return score_features(pipeline_path, training_features(read_table(spark, data_dir, "monthly_harvest")))
+    feed = dealt_by_series(read_table(spark, data_dir, "monthly_harvest"))
+    return score_features(pipeline_path, training_features(feed))
 
 
 def score_features(pipeline_path: str, features: DataFrame) -> DataFrame:
