@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sheafcast.filesystem import matching_paths, read_text, write_text
-from sheafcast.operators.broadcasts import broadcast_if, rows_probably_matching, within_broadcast_limit
+from sheafcast.operators.broadcasts import rows_probably_matching, within_broadcast_limit
 from sheafcast.operators.latest import latest_per_key
-from sheafcast.runtime import fresh_folder, held, together
+from sheafcast.runtime import fresh_folder, held, never_broadcast, together
 from sheafcast.sources.formats import READ_OPTIONS, WRITE_OPTIONS, format_of
 from sheafcast.sources.layouts import ByKey, Layout
 from sheafcast.sources.versions import FOLDED, Version, Versions, version_of_row
@@ -186,10 +186,10 @@ class Table:
         rows = self._numbered(versions, places)
         for name, ends in zip(ranged, ranges):
             rows = rows.where(F.col(name).between(*ends))
-        if not fits:
-            # Otherwise every large batch would shuffle all stored rows of the places that it touches.
-            rows = rows_probably_matching(rows, matching)
-        return rows.join(broadcast_if(fits, matching), matching.columns, "left_semi")
+        if fits:
+            return rows.join(F.broadcast(matching), matching.columns, "left_semi")
+        # Spark would move a semi join ahead of the filter, and so shuffle all stored rows of the places touched.
+        return rows_probably_matching(rows, matching).join(never_broadcast(matching.distinct()), matching.columns)
 
     def _newest(self, numbered: DataFrame, changes: list[Version]) -> DataFrame:
         return latest_per_key(numbered, self._key_of(changes), ["_version"]).drop("_version")
