@@ -67,7 +67,9 @@ def refresh_series_models(spark: SparkSession, data_dir: str, output_dir: str |
     if not store.exists():
         store.replace(read_table(spark, data_dir, "series_models"))
     feed = read_table(spark, data_dir, "monthly_harvest")
-    eligible = series_profile(feed).where("eligible").withColumn("series_key", series_key())
+    profile = series_profile(feed).withColumn("series_key", series_key())
+    # Its two readers need different columns, so each would profile the whole feed for itself.
+    eligible = checkpoint(profile.where("eligible").select(*SERIES, "series_key", "last_month"))
     backlog = _backlog(eligible, store.read()).where("status IN ('missing', 'stale')")
     due = checkpoint(eligible.join(backlog, "series_key").selectExpr(*SERIES, "status AS reason"))
     winners = _winners(regular_series(monthly_history(narrowed_to(feed, due))).join(due, SERIES, "left_semi"))

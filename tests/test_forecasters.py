@@ -6,9 +6,11 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sheafcast.models.arima import fit_fixed_order
 from sheafcast.models.forecaster import Order
+from sheafcast.operators.series import series_profile
 from sheafcast.plans import backtests, forecasters, forecasters_sql, outlooks, reports, series_sql
 from sheafcast.sources.store import OutputFolder
 from tests import brute_force
@@ -242,3 +244,20 @@ def test_reports_that_refit_a_series(spark, tables, series):
         sizes = {"n_train": len(train), "n_test": len(test)}
         expected.append({"report_id": request["report_id"], "model_used": model} | sizes | report)
     assert_same_rows(result.values(), expected, tolerance=1e-7)
+
+
+def test_a_refresh_profiles_each_series_once(spark, tmp_path, monkeypatch):
+    n_profiled = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(is_eligible):
+        n_profiled.add(1)
+        return is_eligible
+
+    def counting_profile(feed):
+        return series_profile(feed).withColumn("eligible", counted.asNondeterministic()("eligible"))
+
+    monkeypatch.setattr(forecasters, "series_profile", counting_profile)
+    feed = [row for crop in ("Red", "Yam") for row in feed_series(crop, "Hill", date(2010, 1, 1), [5.0] * 30)]
+    data = write_tables(tmp_path, monthly_harvest=feed, series_models=[])
+    assert forecasters.refresh_series_models(spark, data).count() == n_profiled.value == 2
