update_arima_weights: stop rereading and refitting a batch

Symptom: The first batch, which holds every series' whole past, was staged and read three times and every series was fitted twice. Each later batch was grouped by series four times.
Evidence: On 6.3 million feed rows the job read 51,998,067 rows in 68 file scans. Sorting a table samples its input first, so the fitting stage over 5.3 million months ran twice.
Fix: Write the first months straight to their table in equal hash ranges, which need no sample, and fit them once from there. Group a later batch once for both its lookup and its join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2304 -> 1850 s, shuffle 8.00 -> 7.45 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 6.38 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 974 -> 570 MB; at 6 GB of input CPU 8492 -> 6978 s, shuffle 53.60 -> 48.34 GB, spill 0.00 -> 0.00 GB, read 54.55 -> 37.37 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1898 -> 1994 s, shuffle 8.00 -> 7.45 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 6.39 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 974 -> 570 MB.

@@ -8,8 +8,8 @@ from sheafcast.models.change_sums import N_LAGS, extend_fits, with_weights
 from sheafcast.operators.latest import latest_per_key
 from sheafcast.operators.panel import DELIVERY_ORDER, monthly_history
 from sheafcast.operators.series import MIN_MONTHS
-from sheafcast.runtime import never_broadcast, stage
-from sheafcast.sources.layouts import ByKey
+from sheafcast.runtime import held, never_broadcast, stage
+from sheafcast.sources.layouts import ByKey, ByKeyInOnePass
 from sheafcast.sources.store import OutputFolder
 from sheafcast.sources.tables import read_table
 
@@ -21,6 +21,7 @@ class ArimaStore:
         out = OutputFolder(spark, folder)
         self.fits = out.table("arima_fits", SERIES, layout=ByKey(SERIES))
         self.months = out.table("arima_months", layout=ByKey(SERIES))
+        self._first_months = out.table("arima_months", layout=ByKeyInOnePass(SERIES))
 
     def weights(self) -> DataFrame:
         """The current weights and next forecast of every series with at least two years."""
@@ -35,17 +36,28 @@ class ArimaStore:
         series with a late or revised month, which are summed anew: taking old products out of the sums would
         leave their rounding behind. A repeated batch writes nothing, and a stopped update is simply repeated.
         """
-        arrived = stage(monthly_history(feed_rows, *DELIVERY_ORDER).withColumn("is_stored", F.lit(False)), "arrived")
-        growing, months = self._sort_out(arrived) if self.months.exists() else (None, arrived)
+        history = monthly_history(feed_rows, *DELIVERY_ORDER)
+        if not (self.months.exists() and self.fits.exists()):
+            return self._start_with(history)
+        growing, months = self._sort_out(stage(history.withColumn("is_stored", F.lit(False)), "arrived"))
         # Months are stored last. Until then they count as news, so a repeat corrects their series.
         self.fits.upsert(with_weights(extend_fits(growing, months)))
         self.months.append(months.where("NOT is_stored").drop("is_stored"))
         return self
 
+    def _start_with(self, history: DataFrame) -> "ArimaStore":
+        """Store the first batch and fit it from there. Until both tables exist, a repeat starts anew."""
+        months = self._first_months.replace(history).read()
+        # Sorting the fits reads them twice, the first time to sample their ranges.
+        with held(with_weights(extend_fits(None, months))) as fits:
+            self.fits.upsert(fits)
+        return self
+
     def _sort_out(self, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The fits that can be continued, and the months to sum: later ones for those, and all for the others."""
-        earliest = never_broadcast(arrived.groupBy(SERIES).agg(F.min("month_start").alias("earliest")))
-        known = stage(self.fits.read(matching=arrived.select(SERIES).distinct()).join(earliest, SERIES), "known-fits")
+        with held(arrived.groupBy(SERIES).agg(F.min("month_start").alias("earliest"))) as earliest:
+            fits = self.fits.read(matching=earliest.select(SERIES))
+            known = stage(fits.join(never_broadcast(earliest), SERIES), "known-fits")
         only_grows = F.col("earliest") > F.col("trained_through")
         corrected = known.where(~only_grows).select(SERIES)
         if corrected.isEmpty():

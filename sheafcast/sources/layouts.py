@@ -75,6 +75,22 @@ class ByKey:
         return f"({name} < {hashes[middle]}L AND {lower} OR {name} >= {hashes[middle]}L AND {upper})"
 
 
+@dataclass(frozen=True)
+class ByKeyInOnePass(ByKey):
+    """:class:`ByKey` for writing a whole table whose rows are too many to hold and too costly to compute twice.
+
+    A sort reads its input twice, the first time to sample its ranges. Hashes are spread evenly, so ranges of equal
+    width do as well. Each shuffle partition then leaves a file, so small changes are better written as :class:`ByKey`.
+    """
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that lays the rows out."""
+        name, n_ranges = self.column.name, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hash_range = F.width_bucket(name, F.lit(-(2.0**63)), F.lit(2.0**63), n_ranges) - 1
+        dealt = rows.withColumn(name, self._place()).repartitionById(n_ranges, hash_range.cast("int"))
+        return dealt.sortWithinPartitions(name).write.option("parquet.page.row.count.limit", PAGE_ROWS)
+
+
 @dataclass(frozen=True)
 class ByYearAndKey(ByKey):
     """Like :class:`ByKey` within each ``year``, which lookups must allow for.

@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,16 @@ def n_rows_scanned(collected: DataFrame) -> int:
     return below(collected._jdf.queryExecution().executedPlan())
 
 
+def counted(rows: DataFrame, n_computed: Accumulator) -> DataFrame:
+    """The same rows, each of which adds 1 to the accumulator whenever it is computed."""
+
+    def count_row(_) -> bool:
+        n_computed.add(1)
+        return True
+
+    return rows.where(F.udf(count_row, "boolean", useArrow=False).asNondeterministic()(rows.columns[0]))
+
+
 def task_sizes(rows: DataFrame) -> list[int]:
     """How many of the rows each task of the last stage produces."""
     return list(Counter(rows.withColumn("_task", F.spark_partition_id()).toArrow()["_task"].to_pylist()).values())

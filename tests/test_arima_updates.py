@@ -4,12 +4,15 @@ from collections import defaultdict
 from datetime import date, datetime
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from sheafcast.models.change_sums import smallest_solutions
+from sheafcast.models.change_sums import extend_fits, smallest_solutions
 from sheafcast.plans.arima_updates import ArimaStore, update_arima_weights
 from sheafcast.plans.series_sql import FILL_SERIES_CALENDAR
+from sheafcast.runtime import stage
 from tests.compare import assert_same_rows, sql_rows
+from tests.sessions import counted
 from tests.tables import as_arrow, feed_series, files_under, table_rows, write_tables
 
 START = date(2010, 1, 1)
@@ -97,3 +100,52 @@ def test_a_stopped_update_with_late_and_revised_months_is_repeated(store, delive
         deliver(second)
     assert_same_rows(deliver(second).weights(), full_refit(first + second, tmp_path))
     assert store.months.read().count() == len(first) + len(second) - 1
+
+
+def test_a_first_batch_fits_each_series_once(spark, deliver, monkeypatch):
+    n_fitted = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr("sheafcast.plans.arima_updates.extend_fits", lambda *of: counted(extend_fits(*of), n_fitted))
+    deliver([row for name in "abc" for row in feed_series("Red", name, START, NOISE[:30])])
+    assert n_fitted.value == 3
+
+
+def test_only_later_batches_are_staged_and_they_are_grouped_once(spark, deliver, monkeypatch):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def stage_and_count(rows, purpose):
+        return counted(stage(rows, purpose), n_read) if purpose == "arrived" else stage(rows, purpose)
+
+    monkeypatch.setattr("sheafcast.plans.arima_updates.stage", stage_and_count)
+    deliver(feed_series("Red", "a", START, NOISE[:30]))
+    assert n_read.value == 0
+    deliver(feed_series("Red", "a", date(2014, 1, 1), NOISE[:10]))
+    # Once each to find their series, to sum them and to store them.
+    assert n_read.value == 3 * 10
+
+
+def test_the_first_months_lie_in_order_of_their_hash_across_files(deliver, tmp_path):
+    deliver([row for name in range(200) for row in feed_series("Red", str(name), START, NOISE[:2])])
+    parts = sorted(tmp_path.glob("store/arima_months.parquet/v*/part-*"))
+    hashes = [pq.read_table(part)["key_hash"].to_pylist() for part in parts]
+    in_file_order = [value for of_file in hashes for value in of_file]
+    assert in_file_order == sorted(in_file_order) and len(in_file_order) == 400
+    assert max(map(len, hashes)) < 100
+
+
+def test_a_first_update_that_stops_before_its_fits_is_repeated(store, deliver, tmp_path, monkeypatch):
+    first = feed_series("Red", "a", START, NOISE[:30])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store.fits, "upsert", lambda _: 1 / 0)
+        deliver(first)
+    assert_same_rows(deliver(first).weights(), full_refit(first, tmp_path))
+    assert store.months.read().count() == len(first)
+
+
+@pytest.mark.parametrize("starts_empty", [False, True])
+def test_empty_batches_null_labels_and_repeated_rows_change_no_fit(store, deliver, tmp_path, starts_empty):
+    usable = feed_series("Red", "a", START, NOISE[:30])
+    odd = feed_series(None, "a", START, NOISE[:30]) + feed_series("Red", "a", START, [None, float("nan")])
+    if starts_empty:
+        assert deliver([]).weights().isEmpty()
+    assert_same_rows(deliver(usable + odd + usable).weights(), full_refit(usable, tmp_path))
+    assert store.months.read().count() == len(usable)
