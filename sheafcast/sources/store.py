merge_monthly_revisions: look up the stored panel once

Symptom: Every load year scanned the stored panel again, because late rows reach into all of its year folders.
Evidence: On 6.3 million feed rows the job read 45,821,425 rows, 16.7 million of them in three lookups of the same table.
Fix: Look up the keys of all late rows once and compare each year with that result, as a later year always beats an earlier one. Each year is still its own atomic upsert.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1696 -> 1402 s, shuffle 6.95 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 5.16 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7333 -> 6973 s, shuffle 50.13 -> 56.28 GB, spill 0.00 -> 0.00 GB, read 55.44 -> 31.39 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 1 GB of input CPU 1683 -> 1560 s, shuffle 6.95 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 8.88 -> 5.16 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -110,14 +110,18 @@ class Table:
         stored = self._look_up(self.live_versions(), rows.select(self.key).distinct()).select(self.key).distinct()
         return rows.join(stored, self.key, "left_anti").select(rows.columns)
 
-    def newer(self, rows: DataFrame, order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    def newer(
+        self, rows: DataFrame, order: Sequence[str], carry: Sequence[str] = (), than: DataFrame | None = None
+    ) -> DataFrame:
         """Those of ``rows``, unique by key, that are new or come later in ``order`` than the stored row.
 
-        They take over the ``carry`` columns from the row that they displace.
+        They take over the ``carry`` columns from the row that they displace. A caller that has already
+        :meth:`read` the stored rows of these keys gives them as ``than``, which spares the lookup.
         """
         if not carry and not self.exists():
             return rows
-        stored = self.read(matching=rows.select(self.key)).select(*self.key, *carry, F.struct(*order).alias("_stored"))
+        found = self.read(matching=rows.select(self.key)) if than is None else than
+        stored = found.select(*self.key, *carry, F.struct(*order).alias("_stored"))
         beside = rows.join(stored, self.key, "left")
         return beside.where(F.isnull("_stored") | (F.struct(*order) > F.col("_stored"))).select(*rows.columns, *carry)
 
